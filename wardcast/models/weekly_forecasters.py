@@ -1,0 +1,121 @@
+"""Forecasts of every weekly series on its own.
+
+A series is one row whose length is bounded by the calendar, so fitting is a fold over an array. All
+series are fitted in parallel, without a shuffle.
+"""
+
+import math
+from bisect import bisect_left
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wardcast.functions import dates
+from wardcast.functions.literals import constant_array
+from wardcast.models.linear import LinearModel
+from wardcast.operators.panel import SERIES_KEY, WeeklyPanel
+from wardcast.runtime import evaluate_once
+
+SMOOTHING_RATES = (0.02, 0.05, 0.1, 0.2, 0.3)
+
+# Slower rates for forecasts that must hold for months. At 0 the forecast is the series' mean.
+LONG_RANGE_RATES = (0.0, 0.005, 0.01, 0.02, 0.05, 0.1)
+
+# A series needs this many reports before half of its apparent seasonal swing is believed.
+SEASON_PRIOR_REPORTS = 300
+LOWEST_SEASON = 0.2
+
+
+def _best_smoothing(values: str, start: str, rates: Sequence[float]) -> Column:
+    """The ``sse``, ``alpha`` and final ``level`` of the rate with the least one-step error, or the slowest tied."""
+    fits = [
+        f"""reduce({values}, struct(0D AS sse, double({start}) AS level),
+                   (fit, y) -> struct(fit.sse + (y - fit.level) * (y - fit.level) AS sse,
+                                      fit.level + {rate}D * (y - fit.level) AS level),
+                   fit -> struct(fit.sse AS sse, {rate}D AS alpha, fit.level AS level))"""
+        for rate in rates
+    ]
+    return F.expr(f"array_min(array({', '.join(fits)}))")
+
+
+def smoothed_series(panel: WeeklyPanel, rates: Sequence[float] = SMOOTHING_RATES) -> DataFrame:
+    """Per series, simple exponential smoothing from its first week: ``alpha``, ``sse`` and ``forecast``."""
+    series = panel.series.where(F.lit(bool(panel.weeks)))
+    return evaluate_once(series, "fit", _best_smoothing("counts", "counts[0]", rates)).selectExpr(
+        *SERIES_KEY, "fit.alpha", "fit.sse", "fit.level AS forecast"
+    )
+
+
+def seasonal_forecasts(panel: WeeklyPanel, start: date) -> DataFrame:
+    """The panel's cells from ``start`` on, with a ``forecast`` from their own series' earlier weeks.
+
+    The forecast is a smoothed level times a yearly wave. There are no rows without earlier weeks.
+    """
+    n_past = bisect_left(panel.weeks, start)
+    angles = [2 * math.pi * week.timetuple().tm_yday / 365.25 for week in panel.weeks]
+    waves = constant_array([{"x": math.cos(a), "y": math.sin(a)} for a in angles], "struct<x double, y double>")
+
+    def swing(axis: str) -> str:
+        moment = f"reduce(transform(past, (n, i) -> (n - mean) * waves[i].{axis}), 0D, (a, b) -> a + b)"
+        return f"2 * {moment} / (mean * {n_past} + {SEASON_PRIOR_REPORTS}) AS {axis}"
+
+    steps = {
+        "past": F.slice("counts", 1, n_past),
+        "mean": F.expr(f"try_divide(reduce(past, 0L, (a, b) -> a + b), {n_past})"),
+        "swing": F.expr(f"struct({swing('x')}, {swing('y')})"),
+        "season": F.expr(f"transform(waves, w -> greatest(1 + swing.x * w.x + swing.y * w.y, {LOWEST_SEASON}D))"),
+        "adjusted": F.expr("transform(past, (n, i) -> n / season[i])"),
+        "fit": _best_smoothing("adjusted", "mean", LONG_RANGE_RATES),
+    }
+    fitted = panel.series.where(F.lit(n_past > 0)).withColumn("waves", waves)
+    for name, value in steps.items():
+        fitted = evaluate_once(fitted, name, value)
+    return (
+        replace(panel, series=fitted)
+        .cells()
+        .where(F.col("week_no") >= n_past)
+        .selectExpr("week_date", *SERIES_KEY, "n_current", "fit.level * season[week_no] AS forecast")
+    )
+
+
+def recursive_forecasts(model: LinearModel, samples: DataFrame, n_steps: int) -> DataFrame:
+    """Roll a next-week model forward from each series' latest row, feeding every forecast back in.
+
+    The categories of all steps are known beforehand, so they are looked up together. What remains is a
+    short recurrence in the count and its change.
+    """
+    series = ["ward_text", "primary_type"]
+    start = ["week_date", "n_change", "n_current"]
+    latest = F.max_by(F.struct(*start, "year_text", "week_text"), F.struct("week_date", "row_id"))
+    week, is_first = F.expr("date_add(week_date, 7 * step)"), F.col("step") == 0
+    steps = (
+        samples.groupBy(series)
+        .agg(latest.alias("latest"))
+        .select(*series, "latest.*", F.explode(F.sequence(F.lit(0), F.lit(n_steps - 1))).alias("step"))
+        .withColumns(
+            {
+                "year_text": F.when(is_first, F.col("year_text")).otherwise(dates.year_text(week)),
+                "week_text": F.when(is_first, F.col("week_text")).otherwise(dates.week_text(week)),
+            }
+        )
+    )
+    categories_only = replace(model, encoding=model.encoding.only(model.encoding.categories))
+    slopes = model.encoding.scales
+
+    def next_count(counts: Column, step: Column) -> Column:
+        current, previous = F.element_at(counts, -1), F.element_at(counts, -2)
+        from_counts = current * slopes.get("n_current", 0.0) + (current - previous) * slopes.get("n_change", 0.0)
+        return F.array_append(counts, F.greatest(step.prediction + from_counts, F.lit(0.0)))
+
+    known_counts = F.expr("array(double(n_current) - n_change, double(n_current))")
+    forecasts = F.slice(F.reduce("steps", known_counts, next_count), 3, n_steps)
+    return (
+        categories_only.predict(steps)
+        .groupBy(*series, *start)
+        .agg(F.sort_array(F.collect_list(F.struct("step", "prediction"))).alias("steps"))
+        .select("*", F.posexplode(forecasts).alias("i", "forecast"))
+        .selectExpr(*series, "i + 1 AS step_no", "date_add(week_date, 7 * (i + 1)) AS target_week", "forecast")
+    )

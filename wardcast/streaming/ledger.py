@@ -1,0 +1,115 @@
+"""Stored tables that grow by one part per micro-batch, exactly once.
+
+A batch writes only what it changes. Readers fold the parts into one row per key, and from time to time
+the fold is stored so that the number of parts to read stays small. A part is filed under its batch
+number and a batch reads only earlier parts, so a batch that is run again replaces its own work.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wardcast.functions.literals import constant_rows
+from wardcast.operators.joins import lookup_join
+from wardcast.runtime import run_together
+from wardcast.sources.warehouse import Version, Warehouse
+
+PARTS_PER_SNAPSHOT = 32
+
+_CHANGES, _SNAPSHOT = "changes", "snapshot"
+
+
+class Ledger:
+    """A table of ``schema``. Its rows are grouped by ``keys`` and combined by the aggregates in ``fold``.
+
+    Folding folded rows again must change nothing. Without ``keys``, rows are simply appended.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, name: str, schema: str, keys: Sequence[str] = (), fold: Sequence[Column] = ()
+    ):
+        self.warehouse, self.name, self.schema, self.keys, self.fold = warehouse, name, schema, keys, fold
+
+    def _parts(self, before: int | None) -> list[Version]:
+        """The last snapshot before a batch, and one part for each batch after that snapshot."""
+        parts = [part for part in self.warehouse.versions(self.name) if before is None or part.number < before]
+        snapshots = [part for part in parts if part.tag == _SNAPSHOT][-1:]
+        covered = snapshots[0].number if snapshots else -1
+        return snapshots + list({part.number: part for part in parts if part.number > covered}.values())
+
+    def _rows(self, parts: list[Version]) -> DataFrame:
+        spark = self.warehouse.spark
+        if not parts:
+            return constant_rows(spark, [], self.schema).limit(0)
+        return spark.read.schema(self.schema).parquet(*[part.path for part in parts])
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*self.fold) if self.keys else rows
+
+    def read(self) -> DataFrame:
+        """The table as it stands."""
+        parts = self._parts(None)
+        return self._folded(self._rows(parts)) if len(parts) > 1 else self._rows(parts)
+
+    def earlier_rows(self, batch_no: int, batch: DataFrame, key: str) -> DataFrame:
+        """What the table held before a batch for the values of ``key`` in that batch.
+
+        Ids mostly rise with time, so the batch's range of them lets Parquet skip most of the history.
+        """
+        parts = self._parts(batch_no)
+        rows = self._rows(parts)
+        if parts:
+            n_rows, low, high = batch.agg(F.count("*"), F.min(key), F.max(key)).first()
+            in_range = rows.where(F.col(key).between(low, high))
+            rows = lookup_join(in_range, batch.select(key).distinct(), [key], "left_semi", n_rows)
+        return self._folded(rows)
+
+    def unseen(self, batch_no: int, batch: DataFrame, key: str) -> DataFrame:
+        """One row of the batch for each value of ``key`` that no earlier batch has put in this table."""
+        seen = self.earlier_rows(batch_no, batch, key).select(key)
+        return batch.dropDuplicates([key]).join(seen, key, "left_anti")
+
+    def add(self, batch_no: int, rows: DataFrame) -> DataFrame:
+        """Store the changes that a batch makes, and return them as stored."""
+        written = self._store(_CHANGES, batch_no, rows)
+        parts = self._parts(batch_no + 1)
+        if self.keys and len(parts) > PARTS_PER_SNAPSHOT:
+            self._store(_SNAPSHOT, batch_no, self._rows(parts))
+        return written
+
+    def _store(self, tag: str, batch_no: int, rows: DataFrame) -> DataFrame:
+        part = self.warehouse.draft(self.name, tag, batch_no)
+        written = self.warehouse.write(part, self._folded(rows))
+        self.warehouse.publish(part)
+        return written
+
+
+def totals(*columns: str) -> list[Column]:
+    """The fold that adds these columns up."""
+    return [F.sum(name).alias(name) for name in columns]
+
+
+def latest(order: str, *columns: str) -> list[Column]:
+    """The fold that keeps these columns, and ``order`` itself, from the row that is last in ``order``."""
+    row = F.max_by(F.struct(order, *columns), order)
+    return [row[name].alias(name) for name in (order, *columns)]
+
+
+def add_together(batch_no: int, changes: dict[Ledger, DataFrame]) -> None:
+    """Store a batch's changes to several tables at the same time."""
+    spark = next(iter(changes)).warehouse.spark
+    run_together(spark, [partial(ledger.add, batch_no, rows) for ledger, rows in changes.items()])
+
+
+def catch_up(warehouse: Warehouse, name: str, stream: DataFrame, process: Callable[[DataFrame, int], object]) -> None:
+    """Call ``process`` with every micro-batch that the stream called ``name`` hasn't finished yet."""
+    (
+        stream.writeStream.foreachBatch(process)
+        .outputMode("update")
+        .option("checkpointLocation", warehouse.path("_streams", name))
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
