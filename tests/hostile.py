@@ -144,7 +144,8 @@ def _predictions(pick) -> list[dict]:
 
 
 def _spoiled(pick, document: str) -> str | None:
-    return pick([document] * 8 + [f" {document}\n", document[:-1], document + "x", document * 2, pick(BROKEN_DOCUMENTS)])
+    variants = [f" {document}\n", document[:-1], document + "x", document * 2, pick(BROKEN_DOCUMENTS)]
+    return pick([document] * 8 + variants)
 
 
 def _object(pick, keys: list[str]) -> str:

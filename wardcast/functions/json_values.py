@@ -4,21 +4,23 @@ A document is parsed once into a variant. The readers below return null for a va
 kind instead of converting it, so the string "0.5" is not a number.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.runtime import evaluate_once
+
 _END_MARK = "end of document"
 
 
-def parse_document(text: Column | str) -> Column:
-    """The JSON value in ``text``; null if it is invalid, cut off or followed by other text.
+def with_document(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
+    """Add the JSON value in ``text`` as ``name``; null if it is invalid, cut off or followed by other text.
 
     Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
     first element of an array, whose second element is reached only if nothing stands in between.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-    return F.try_variant_get(pair, F.when(is_whole, "$[0]"), "variant")
+    pairs = evaluate_once(rows, name, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))))
+    is_whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
+    return evaluate_once(pairs, name, F.when(is_whole, F.try_variant_get(name, "$[0]", "variant")))
 
 
 def json_number(document: Column | str, path: str = "$") -> Column:

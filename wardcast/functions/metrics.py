@@ -4,6 +4,7 @@ Names that start with ``neg_`` are negated so that a higher score is always bett
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,3 +63,20 @@ def neg_smape(actual: Column, predicted: Column) -> Column:
 def standard_error(value: Column | str) -> Column:
     """Standard error of the mean; null for a single value."""
     return F.try_divide(F.stddev_samp(value), F.sqrt(F.count(value)))
+
+
+# The scores by which models are judged and chosen.
+METRICS = {
+    "neg_mean_squared_error": lambda actual, predicted: -mse(actual, predicted),
+    "neg_mean_absolute_error": lambda actual, predicted: -mae(actual, predicted),
+    "neg_sym_mean_abs_percent_error": neg_smape,
+    "r2": r2,
+}
+DEFAULT_METRIC = "neg_mean_squared_error"
+
+
+def named_metric(name: str) -> Callable[[Column, Column], Column]:
+    """One of ``METRICS``, as a function of the actual and the predicted value."""
+    if name not in METRICS:
+        raise ValueError(f"unknown metric {name!r}; choose from {', '.join(METRICS)}")
+    return METRICS[name]

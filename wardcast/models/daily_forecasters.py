@@ -1,36 +1,40 @@
-"""Forecasters for a few daily series that stand side by side in one table, one row per ``event_date``.
+"""Forecasters for a few daily series that stand side by side in one table, one row per date.
 
-All of them predict how far a day deviates from each series' mean:
+All of them predict how far a day deviates from each series' mean, and each builds on the one before:
 
 * 'mean' predicts no deviation;
 * 'weekday_mean' goes by the weekday;
-* 'calendar' adds a trend over the years and a smooth effect of the week;
+* 'calendar' adds a trend over the years, a smooth effect of the week, and any exogenous columns;
 * 'lagged' adds a vector autoregression on what the calendar leaves unexplained in all series.
 
-Spark sums the normal equations of all series at once. A forecast needs nothing but its date.
+Spark sums the normal equations of all series at once. A forecast never reads the series themselves.
 """
 
 import math
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, timedelta
-from functools import partial
 from typing import ClassVar
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.functions import dates, metrics
+from wardcast.functions import dates
 from wardcast.functions.literals import constant_array
+from wardcast.functions.metrics import DEFAULT_METRIC, named_metric
 from wardcast.models.least_squares import gram_matrix, solve_semidefinite
-from wardcast.runtime import run_together
+from wardcast.runtime import materialize, run_together
 from wardcast.settings import FORECAST_HOLDOUT_DAYS
 
 FORECASTERS = ("mean", "weekday_mean", "calendar", "lagged")
 
+# The plain mean is a yardstick for comparisons, and no candidate for real forecasts.
+LEARNED_FORECASTERS = FORECASTERS[1:]
+
 DAYS_PER_YEAR = 365.25
+N_WEEKDAYS = 7
 N_HARMONICS = 2
 N_LAGS = 7
 
@@ -41,6 +45,18 @@ PRIOR_DAYS = 5.0
 ECHO_DAYS = 366
 
 
+@dataclass(frozen=True)
+class SeriesColumns:
+    """The counts to forecast, the date column, and numbers that are known ahead, such as a holiday flag.
+
+    Year, week and weekday follow from the date and needn't be listed.
+    """
+
+    series: Sequence[str]
+    day: str = "event_date"
+    exogenous: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class DailyForecaster:
     """A fitted forecaster. Every list of coefficients has one inner list per series."""
@@ -48,84 +64,92 @@ class DailyForecaster:
     task: ClassVar[str] = "forecasting"
 
     algorithm: str
-    series: list[str]
+    columns: SeriesColumns
     first_date: date
     last_date: date
-    means: list[float]
-    effects: list[list[float]] = field(default_factory=list)
+    means: dict[str, float]
+    effects: list[list[float]]
     lag_effects: list[list[float]] = field(default_factory=list)
     last_residuals: list[float] = field(default_factory=list)
 
     @property
     def feature_names(self) -> list[str]:
-        calendar = {"mean": [], "weekday_mean": ["Weekday"]}.get(self.algorithm, ["Year", "Week", "Weekday"])
-        return [*map(str.upper, self.series), *calendar]
-
-    def calendar_inputs(self) -> list[Column]:
-        """What the forecaster knows about a date. The trend stays level after the last training day."""
-        if self.algorithm == "mean":
-            return []
-        weekdays = [F.expr(f"double(weekday(event_date) = {day})") for day in range(7)]
-        if self.algorithm == "weekday_mean":
-            return weekdays
+        inputs = {"mean": [], "weekday_mean": ["Weekday"]}
+        everything = ["Year", "Week", "Weekday", *self.columns.exogenous]
+        return [*map(str.upper, self.columns.series), *inputs.get(self.algorithm, everything)]
+
+    def inputs(self) -> list[Column]:
+        """What is known about a day beforehand, weekdays first. The trend stays level after training ends."""
+        day = self.columns.day
+        weekdays = [F.expr(f"double(weekday(`{day}`) = {weekday})") for weekday in range(N_WEEKDAYS)]
         middle = self.first_date + (self.last_date - self.first_date) // 2
-        years = F.datediff(F.least("event_date", F.lit(self.last_date)), F.lit(middle)) / DAYS_PER_YEAR
-        angle = dates.week_number("event_date") * (2 * math.pi * 7 / DAYS_PER_YEAR)
+        years = F.datediff(F.least(day, F.lit(self.last_date)), F.lit(middle)) / DAYS_PER_YEAR
+        angle = dates.week_number(day) * (2 * math.pi * N_WEEKDAYS / DAYS_PER_YEAR)
         waves = [wave(angle * k) for k in range(1, N_HARMONICS + 1) for wave in (F.sin, F.cos)]
-        return [*weekdays, years, *waves]
-
-    def _echo(self) -> np.ndarray:
-        """The residuals expected on the days after training, each day feeding the next."""
-        recent, days = np.array(self.last_residuals), []
-        for _ in range(ECHO_DAYS):
-            days.append(np.dot(self.lag_effects, recent))
-            recent = np.concatenate([days[-1], recent[: -len(self.series)]])
-        return np.array(days)
+        exogenous = [F.zeroifnull(F.col(name).cast("double") - self.means[name]) for name in self.columns.exogenous]
+        return [*weekdays, years, *waves, *exogenous]
+
+    def _echoes(self) -> list[list[float]]:
+        """Per series, the residuals expected on the days after training, each day feeding the next."""
+        n_series = len(self.columns.series)
+        recent, echoes = np.array(self.last_residuals), np.zeros((ECHO_DAYS if self.lag_effects else 0, n_series))
+        for echo in echoes:
+            echo[:] = np.dot(self.lag_effects, recent)
+            recent = np.concatenate([echo, recent[:-n_series]])
+        return echoes.T.tolist()
+
+    def with_inputs(self, days: DataFrame) -> DataFrame:
+        """Add the column that ``forecasts`` are computed from."""
+        return days.withColumn("_inputs", F.array(*self.inputs()))
+
+    def forecasts(self) -> dict[str, Column]:
+        """By series, its forecast for a day. Counts can't be negative."""
+        days_ahead = F.datediff(self.columns.day, F.lit(self.last_date)) - 1
+        forecasts = {}
+        for name, effects, echo in zip(self.columns.series, self.effects, self._echoes()):
+            terms = [f"{self.means[name]!r}D", *[f"{effect!r}D * _inputs[{i}]" for i, effect in enumerate(effects)]]
+            from_lags = F.zeroifnull(F.get(constant_array(echo, "double"), days_ahead))
+            forecasts[name] = F.greatest(F.expr(" + ".join(terms)) + from_lags, F.lit(0.0))
+        return forecasts
 
     def predict(self, days: DataFrame) -> DataFrame:
-        """Add ``<series>_predict`` for every series. Only ``event_date`` is read."""
-        forecasts = [
-            F.expr(" + ".join([f"{mean!r}D", *[f"{effect!r}D * _inputs[{i}]" for i, effect in enumerate(effects)]]))
-            for mean, effects in zip(self.means, self.effects or [[]] * len(self.series))
-        ]
-        if self.lag_effects:
-            day_no = F.datediff("event_date", F.lit(self.last_date)) - 1
-            forecasts = [
-                forecast + F.zeroifnull(F.get(constant_array(echo, "double"), day_no))
-                for forecast, echo in zip(forecasts, self._echo().T.tolist())
-            ]
-        return days.withColumn("_inputs", F.array(*self.calendar_inputs())).select(
-            *days.columns,
-            *[F.greatest(value, F.lit(0.0)).alias(f"{name}_predict") for name, value in zip(self.series, forecasts)],
-        )
+        """Add ``<series>_predict`` for every series."""
+        forecasts = [forecast.alias(f"{name}_predict") for name, forecast in self.forecasts().items()]
+        return self.with_inputs(days).select(*days.columns, *forecasts)
 
     def save(self, folder: str) -> dict:
         """The forecaster as JSON values. It has no tables to write under ``folder``."""
-        return asdict(self) | {"first_date": str(self.first_date), "last_date": str(self.last_date)}
+        return asdict(self)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, algorithm: str, saved: dict) -> "DailyForecaster":
         """The reverse of ``save``."""
-        return cls(**saved | {key: date.fromisoformat(saved[key]) for key in ("first_date", "last_date")})
+        span = {key: date.fromisoformat(saved[key]) for key in ("first_date", "last_date")}
+        return cls(**saved | span | {"columns": SeriesColumns(**saved["columns"])})
+
+
+def fit_forecasters(days: DataFrame, columns: SeriesColumns) -> Iterator[DailyForecaster]:
+    """Fit the ``FORECASTERS`` one after the other, as they are asked for. Days may be missing, but not all."""
+    numbers = [*columns.series, *columns.exogenous]
+    averages = [F.avg(F.col(name).cast("double")) for name in numbers]
+    first, last, *means = days.agg(F.min(columns.day), F.max(columns.day), *averages).first()
+    model = DailyForecaster("mean", columns, first, last, dict(zip(numbers, means)), [[]] * len(columns.series))
+    yield model
 
+    inputs = model.inputs()
+    deviations = [F.col(name) - model.means[name] for name in columns.series]
+    gram = gram_matrix(days, F.array(*inputs, *deviations), len(inputs) + len(deviations))
+    yield replace(model, algorithm="weekday_mean", effects=_regress(gram, N_WEEKDAYS, len(deviations), 0.0))
 
-def fit_forecaster(days: DataFrame, series: Sequence[str], algorithm: str) -> DailyForecaster:
-    """Fit one of ``FORECASTERS`` on at least one day. Days may be missing in between."""
-    if algorithm not in FORECASTERS:
-        raise ValueError(f"unknown forecaster {algorithm!r}; choose from {', '.join(FORECASTERS)}")
-    first, last, *means = days.agg(F.min("event_date"), F.max("event_date"), *map(F.avg, series)).first()
-    model = DailyForecaster(algorithm, list(series), first, last, means)
-    if inputs := model.calendar_inputs():
-        vector = F.array(*inputs, *[F.col(name) - mean for name, mean in zip(series, means)])
-        gram = gram_matrix(days, vector, len(inputs) + len(series))
-        model = replace(model, effects=_regress(gram, len(inputs), 0.0 if algorithm == "weekday_mean" else PRIOR_DAYS))
-    return _with_lags(model, days) if algorithm == "lagged" else model
+    model = replace(model, algorithm="calendar", effects=_regress(gram, len(inputs), len(deviations), PRIOR_DAYS))
+    yield model
+    yield _with_lags(model, days)
 
 
-def _regress(gram: np.ndarray, n_inputs: int, ridge: float) -> list[list[float]]:
-    """The coefficients of each of the last columns on the first ``n_inputs`` columns."""
+def _regress(gram: np.ndarray, n_inputs: int, n_targets: int, ridge: float) -> list[list[float]]:
+    """The coefficients of each of the last ``n_targets`` columns on the first ``n_inputs`` columns."""
     inputs = gram[:n_inputs, :n_inputs] + ridge * np.eye(n_inputs)
-    return solve_semidefinite(inputs, gram[:n_inputs, n_inputs:], inputs.diagonal()).T.tolist()
+    return solve_semidefinite(inputs, gram[:n_inputs, -n_targets:], inputs.diagonal()).T.tolist()
 
 
 def _with_lags(model: DailyForecaster, days: DataFrame) -> DailyForecaster:
@@ -134,60 +158,68 @@ def _with_lags(model: DailyForecaster, days: DataFrame) -> DailyForecaster:
     Each day hands its residuals to the days that follow it, and a missing day counts as 0. These are
     the Yule-Walker equations, whose solution dies away instead of growing when it is fed to itself.
     """
+    series = model.columns.series
     lagged = [
-        f"sum(if(lag = {lag}, `{name}` - `{name}_predict`, 0))"
+        f"coalesce(sum(`{name}` - `{name}_predict`) FILTER (WHERE lag = {lag}), 0)"
         for lag in (*range(1, N_LAGS + 1), 0)
-        for name in model.series
+        for name in series
     ]
-    history = (
+    history = materialize(
         model.predict(days)
         .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(N_LAGS))))
-        .groupBy(F.date_add("event_date", F.col("lag")).alias("day"))
+        .groupBy(F.date_add(model.columns.day, F.col("lag")).alias("day"))
         .agg(F.expr(f"array({', '.join(lagged)})").alias("residuals"))
     )
     gram, next_day = run_together(
         days.sparkSession,
         [
-            partial(gram_matrix, history, F.col("residuals"), len(lagged)),
+            lambda: gram_matrix(history, F.col("residuals"), len(lagged)),
             history.where(F.col("day") == model.last_date + timedelta(days=1)).first,
         ],
     )
-    n_inputs = N_LAGS * len(model.series)
-    return replace(
-        model, lag_effects=_regress(gram, n_inputs, PRIOR_DAYS), last_residuals=next_day.residuals[:n_inputs]
-    )
+    n_inputs = N_LAGS * len(series)
+    lag_effects = _regress(gram, n_inputs, len(series), PRIOR_DAYS)
+    return replace(model, algorithm="lagged", lag_effects=lag_effects, last_residuals=next_day.residuals[:n_inputs])
 
 
-def try_forecasters(days: DataFrame, series: Sequence[str], fit_end: date, algorithms: Sequence[str]) -> list[dict]:
-    """Fit each algorithm on the days through ``fit_end`` and score it on the later ones.
+def try_forecasters(
+    days: DataFrame, columns: SeriesColumns, fit_end: date, algorithms: Sequence[str], metric: str = DEFAULT_METRIC
+) -> list[dict]:
+    """Fit each algorithm on the days through ``fit_end`` and score it on the later ones, in one pass.
 
-    The score is minus the mean squared error over all series. The best trial comes first, ties by name.
-    There are no trials if either part is empty.
+    The score is the mean of ``metric`` over the series. The best trial comes first, ties by name. There
+    are no trials if either part is empty.
     """
-    is_past = F.col("event_date") <= fit_end
+    if not algorithms or not set(algorithms) <= set(FORECASTERS):
+        raise ValueError(f"choose forecasters from {', '.join(FORECASTERS)}")
+    is_past = F.col(columns.day) <= fit_end
     n_past, n_later = days.agg(F.count_if(is_past), F.count_if(~is_past)).first()
-
-    def trial(algorithm: str) -> dict:
-        started = time.perf_counter()
-        forecasts = fit_forecaster(days.where(is_past), series, algorithm).predict(days.where(~is_past))
-        errors = forecasts.agg(*[metrics.mse(F.col(name), F.col(f"{name}_predict")) for name in series]).first()
-        seconds = round(time.perf_counter() - started, 3)
-        return {"algorithm": algorithm, "score": -sum(errors) / len(series), "seconds": seconds, "n_days": n_later}
-
-    trials = run_together(days.sparkSession, [partial(trial, name) for name in algorithms if n_past and n_later])
-    return sorted(trials, key=lambda trial: (-trial["score"], trial["algorithm"]))
+    if not (n_past and n_later):
+        return []
+    started = time.perf_counter()
+    trials, scores = [], []
+    for model in fit_forecasters(days.where(is_past), columns):
+        if model.algorithm in algorithms:
+            trials.append({"algorithm": model.algorithm, "seconds": time.perf_counter() - started, "n_days": n_later})
+            by_series = [named_metric(metric)(F.col(name), forecast) for name, forecast in model.forecasts().items()]
+            scores.append(sum(map(F.zeroifnull, by_series)) / len(by_series))
+    for trial, score in zip(trials, model.with_inputs(days.where(~is_past)).agg(*scores).first()):
+        trial["score"] = score
+    trials.sort(key=lambda trial: (-trial["score"], trial["algorithm"]))
+    return [trial | {"stage": "algorithm", "is_best": trial is trials[0]} for trial in trials]
 
 
 def choose_forecaster(
-    days: DataFrame, series: Sequence[str], algorithms: Sequence[str]
+    days: DataFrame, columns: SeriesColumns, algorithms: Sequence[str], metric: str = DEFAULT_METRIC
 ) -> tuple[DailyForecaster | None, list[dict]]:
     """The algorithm that best forecasts the last year from the days before, fitted on all days; and the trials.
 
     A history of under two years is split in the middle. Without any day there is no forecaster.
     """
-    first, last = days.agg(F.min("event_date"), F.max("event_date")).first()
+    first, last = days.agg(F.min(columns.day), F.max(columns.day)).first()
     if first is None:
         return None, []
     fit_end = last - min(timedelta(days=FORECAST_HOLDOUT_DAYS), (last - first) // 2)
-    trials = try_forecasters(days, series, fit_end, algorithms)
-    return fit_forecaster(days, series, trials[0]["algorithm"] if trials else algorithms[0]), trials
+    trials = try_forecasters(days, columns, fit_end, algorithms, metric)
+    chosen = trials[0]["algorithm"] if trials else algorithms[0]
+    return next(model for model in fit_forecasters(days, columns) if model.algorithm == chosen), trials

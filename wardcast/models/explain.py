@@ -9,8 +9,8 @@ is expanded, scored and summed inside one task, so mixtures are never shuffled.
 import math
 import random
 from collections import defaultdict
-from collections.abc import Collection, Sequence
-from itertools import permutations
+from collections.abc import Callable, Collection, Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -23,8 +23,13 @@ from wardcast.models.features import code_column
 from wardcast.models.regressor import Regressor
 from wardcast.runtime import spread
 
+# Takes a model, rows, the columns that identify a row, and a background. Returns those columns with
+# ``prediction``, the background's mean prediction ``base_value``, and one of ``attributions`` per feature.
+Method = Callable[[Regressor, DataFrame, list[str], DataFrame], DataFrame]
+
 ROWS_PER_RING = 50_000
 MAX_BACKGROUND_ROWS = 1000
+MAX_EXACT_FEATURES = 10
 
 # Sums that cancel leave this share of the prediction, or less, as floating-point residue.
 RESIDUE = 1e-12
@@ -124,52 +129,61 @@ def _additive(model: Regressor, rows: DataFrame, keys: list[str], background: Da
     )
 
 
-def _by_feature(model: Regressor, explained: DataFrame) -> DataFrame:
+def by_feature(model: Regressor, explained: DataFrame) -> DataFrame:
+    """Unfold the ``attributions`` of a ``Method`` into one row for each ``feature`` and ``attribution``."""
     by_name = F.map_from_arrays(F.lit(list(model.feature_names)), "attributions")
     return explained.select("*", F.explode(by_name).alias("feature", "attribution")).drop("attributions")
 
 
 def replacement_effects(model: Regressor, rows: DataFrame, keys: list[str], background: DataFrame) -> DataFrame:
-    """Per row and feature: the prediction minus its mean when that feature alone is the background's.
-
-    The result has ``keys``, which must identify a row, ``prediction``, ``base_value``, ``feature`` and
-    ``attribution``.
-    """
+    """The ``Method`` that takes the prediction minus its mean when one feature alone is the background's."""
     if model.is_additive:
-        return _by_feature(model, _additive(model, rows, keys, background))
+        return _additive(model, rows, keys, background)
     features = set(range(len(model.feature_names)))
     others, base = _background_codes(model, background)
     mixtures = _Mixtures(len(features))
     for other in others:
         for feature in features:
             mixtures.add_step(other, features - {feature}, feature, 1 / len(others))
-    return _by_feature(model, _sum_mixtures(model, rows, keys, mixtures, base))
+    return _sum_mixtures(model, rows, keys, mixtures, base)
 
 
 def shapley_values(
-    model: Regressor,
-    rows: DataFrame,
-    keys: list[str],
-    background: DataFrame,
-    n_orders: int | None = None,
-    seed: int = 0,
+    model: Regressor, rows: DataFrame, keys: list[str], background: DataFrame, n_orders: int = 0, seed: int = 0
 ) -> DataFrame:
-    """Per row and feature, its Shapley value, in the columns of ``replacement_effects``.
+    """The ``Method`` that gives each feature its Shapley value.
 
     The values are exact unless ``n_orders`` is given. Then they are estimated from that many random
     feature orders per background row, each walked in both directions. Either way, a row's values add
     up to its prediction minus ``base_value``.
     """
     if model.is_additive:
-        return _by_feature(model, _additive(model, rows, keys, background))
-    features = range(len(model.feature_names))
+        return _additive(model, rows, keys, background)
+    n_features = len(model.feature_names)
+    if not n_orders and n_features > MAX_EXACT_FEATURES:
+        raise ValueError(f"exact values take 2^{n_features} predictions per background row; pass n_orders")
     others, base = _background_codes(model, background)
     shuffler = random.Random(seed)
-    mixtures = _Mixtures(len(features))
+    mixtures = _Mixtures(n_features)
     for other in others:
-        drawn = [shuffler.sample(features, len(features)) for _ in range(n_orders or 0)]
-        orders = drawn + [order[::-1] for order in drawn] or list(permutations(features))
-        for order in orders:
+        steps = _drawn_steps(n_features, n_orders, shuffler) if n_orders else _all_steps(n_features)
+        for own, feature, share in steps:
+            mixtures.add_step(other, own, feature, share / len(others))
+    return _sum_mixtures(model, rows, keys, mixtures, base)
+
+
+def _all_steps(n_features: int) -> Iterator[tuple[Sequence[int], int, float]]:
+    """Every set that a feature can join, with the share of all feature orders in which it does."""
+    for feature in range(n_features):
+        for size in range(n_features):
+            for own in combinations(set(range(n_features)) - {feature}, size):
+                yield own, feature, 1 / (n_features * math.comb(n_features - 1, size))
+
+
+def _drawn_steps(n_features: int, n_orders: int, shuffler: random.Random) -> Iterator[tuple[Sequence[int], int, float]]:
+    """The same for some random orders and their reverses."""
+    for _ in range(n_orders):
+        drawn = shuffler.sample(range(n_features), n_features)
+        for order in (drawn, drawn[::-1]):
             for place, feature in enumerate(order):
-                mixtures.add_step(other, order[:place], feature, 1 / (len(orders) * len(others)))
-    return _by_feature(model, _sum_mixtures(model, rows, keys, mixtures, base))
+                yield order[:place], feature, 1 / (2 * n_orders)

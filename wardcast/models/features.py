@@ -14,7 +14,7 @@ CODES_SCHEMA = "feature string, category string, code double"
 
 @dataclass(frozen=True)
 class Features:
-    """Columns taken as numbers, which must not be null, and columns taken as categories.
+    """Columns taken as numbers, and columns taken as categories.
 
     ``wide`` names the category whose number of values grows with the data.
     """
@@ -54,6 +54,11 @@ WEEKLY_FEATURES = Features(
 )
 
 
+def number_of(feature: str) -> Column:
+    """A number column as a double. A missing value counts as 0."""
+    return F.expr(f"coalesce(double(`{feature}`), 0)")
+
+
 def category_of(feature: str) -> Column:
     """A category column as text. A missing value counts as the blank category."""
     return F.expr(f"coalesce(string(`{feature}`), '')")
@@ -97,7 +102,7 @@ class Encoding:
             )
             rows = rows.withColumn("_category", category_of(feature))
             rows = lookup_join(rows, codes, ["_category"], size=self.n_codes).drop("_category")
-        numbers = {code_column(name): F.col(name) * float(scale) for name, scale in self.scales.items()}
+        numbers = {code_column(name): number_of(name) * float(scale) for name, scale in self.scales.items()}
         categories = {name: F.zeroifnull(name) for name in map(code_column, self.categories)}
         return rows.withColumns(numbers | categories)
 

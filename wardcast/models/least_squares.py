@@ -10,14 +10,11 @@ from collections.abc import Collection
 from itertools import combinations, combinations_with_replacement
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.literals import constant_array, constant_rows
-from wardcast.models.features import CODES_SCHEMA, Encoding, Features, category_of
+from wardcast.models.features import CODES_SCHEMA, Encoding, Features, category_of, number_of
 from wardcast.runtime import materialize, run_together
 
 # The most values that all categories but the wide one may have together.
@@ -31,9 +28,19 @@ _CONSTANT, _TARGET, _FIRST_NUMBER = 0, 1, 2
 
 
 def gram_matrix(rows: DataFrame, vector: Column, size: int) -> np.ndarray:
-    """The sum of each row's ``vector`` times its transpose, reduced as a tree. Rows must exist."""
-    vectors = MLUtils.convertVectorColumnsFromML(rows.select(array_to_vector(vector).alias("vector")))
-    return RowMatrix(vectors, numCols=size).computeGramianMatrix().toArray()
+    """The sum of each row's ``vector``, an array of ``size`` numbers, times its transpose."""
+    sums = (
+        rows.select(vector.alias("vector"))
+        .selectExpr("vector", "posexplode(vector) AS (i, x)")
+        .where("x != 0")
+        .selectExpr("i", "x", "posexplode(slice(vector, 1, i + 1)) AS (j, y)")
+        .groupBy("i", "j")
+        .agg(F.expr("coalesce(sum(x * y), 0)"))
+    )
+    gram = np.zeros((size, size))
+    for i, j, total in sums.collect():
+        gram[i, j] = gram[j, i] = total
+    return gram
 
 
 def solve_semidefinite(matrix: np.ndarray, right: np.ndarray, magnitudes: np.ndarray) -> np.ndarray:
@@ -53,7 +60,7 @@ class NormalEquations:
         self.features = features
         self._narrow = [name for name in features.categories if name != features.wide]
         self._n_values = _FIRST_NUMBER + len(features.numbers)
-        values = [F.lit(1), target, *map(F.col, features.numbers)]
+        values = [F.lit(1), target, *map(number_of, features.numbers)]
         data = rows.select(
             (F.lit(1.0) if weight is None else weight).alias("w"),
             *[value.cast("double").alias(f"x{i}") for i, value in enumerate(values)],

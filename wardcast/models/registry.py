@@ -1,7 +1,8 @@
 """The model catalog: trained models saved under handles, with how they were trained and chosen.
 
 The catalog is a warehouse table with the columns of ``model_catalog``, so every catalog job also works
-on models trained here. A model's files are written before its row, so a listed model can be loaded.
+on models trained here. A model's files are written before its row is published, so a listed model can
+be loaded.
 """
 
 import json
@@ -13,15 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.literals import constant_rows
+from wardcast.functions.metrics import DEFAULT_METRIC
 from wardcast.models.daily_forecasters import FORECASTERS, DailyForecaster
 from wardcast.models.linear import LinearModel
 from wardcast.models.regressor import Regressor
-from wardcast.models.search import DEFAULT_METRIC
 from wardcast.models.stored import weight_entries
 from wardcast.models.trees import TREE_CLASSES, TreeModel
-from wardcast.sources.schemas import FEATURE_KEYS, TABLE_SCHEMAS
+from wardcast.sources import files
+from wardcast.sources.schemas import FEATURE_KEYS, TABLE_SCHEMAS, feature_key
 from wardcast.sources.warehouse import Warehouse
 
+Model = Regressor | DailyForecaster
+
 CATALOG = "model_catalog"
 
 # A linear model with up to this many weights also lists them in its catalog row.
@@ -40,6 +44,8 @@ class ModelRegistry:
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.spark = warehouse.spark
+        self._metadata: dict[str, dict] = {}
+        self._loaded: dict[str, Model] = {}
 
     def catalog(self) -> DataFrame:
         """One row per model."""
@@ -47,22 +53,21 @@ class ModelRegistry:
             return self.warehouse.read(CATALOG, TABLE_SCHEMAS[CATALOG])
         return constant_rows(self.spark, [], TABLE_SCHEMAS[CATALOG]).limit(0)
 
+    def entry(self, handle: str) -> DataFrame:
+        """The catalog row of one model."""
+        return self.catalog().where(F.col("model_handle") == handle)
+
     def register(
-        self,
-        model: Regressor | DailyForecaster,
-        train_table: str,
-        trials: Sequence[dict] = (),
-        metric: str = DEFAULT_METRIC,
+        self, model: Model, train_table: str, target: str, trials: Sequence[dict] = (), metric: str = DEFAULT_METRIC
     ) -> str:
-        """Save a model and list it in the catalog. Returns its new handle."""
-        model_id = 1
-        if self.warehouse.exists(CATALOG):
-            model_id += self.catalog().agg(F.zeroifnull(F.max("model_id"))).first()[0]
+        """Save a model of the column ``target`` and list it in the catalog. Returns its new handle."""
+        model_id = self._next_id()
         folder = f"{model_id}_{uuid.uuid4().hex[:8]}"
         metadata = {
             "optimization_metric": metric,
-            "selected_column_names": sorted(FEATURE_KEYS.get(name, name) for name in model.feature_names),
+            "selected_column_names": sorted(map(feature_key, model.feature_names)),
             "trials": list(trials),
+            "target": target,
             "algorithm": model.algorithm,
             "folder": folder,
             "parameters": model.save(self.warehouse.path("_models", folder)),
@@ -73,22 +78,43 @@ class ModelRegistry:
             "train_table_name": train_table,
             "task_name": model.task,
             "built_at": datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="milliseconds"),
-            "model_metadata": json.dumps(metadata),
+            "model_metadata": json.dumps(metadata, default=str),
         }
+        files.create_file(self.spark, self.warehouse.path("_models", folder, "model.json"), entry["model_metadata"])
         row = constant_rows(self.spark, [entry], TABLE_SCHEMAS[CATALOG])
         if _fits_in_catalog(model):
             row = row.withColumn("weights", weight_entries(model).agg(F.collect_list(F.struct("*"))).scalar())
         self.warehouse.replace(CATALOG, self.catalog().unionByName(row))
         return entry["model_handle"]
 
-    def load(self, handle: str) -> Regressor | DailyForecaster:
-        """The model saved under ``handle``."""
-        row = self.catalog().where(F.col("model_handle") == handle).select("model_metadata").first()
-        if row is None:
-            raise LookupError(f"there is no model {handle!r} in the catalog")
-        metadata = json.loads(row.model_metadata)
-        folder, algorithm = self.warehouse.path("_models", metadata["folder"]), metadata["algorithm"]
-        return _MODEL_CLASSES[algorithm].load(self.spark, folder, algorithm, metadata["parameters"])
+    def _next_id(self) -> int:
+        # The folder of a deleted model stays, so its id, which stored predictions may carry, isn't given out again.
+        used = [int(name.split("_")[0]) for name in files.list_names(self.spark, self.warehouse.path("_models"))]
+        if self.warehouse.exists(CATALOG):
+            used.append(self.catalog().agg(F.zeroifnull(F.max("model_id"))).first()[0])
+        return max(used, default=0) + 1
+
+    def metadata(self, handle: str) -> dict:
+        """How a model was trained, and its ``model_id``."""
+        if handle not in self._metadata:
+            row = self.entry(handle).select("model_id", "model_metadata").first()
+            if row is None:
+                raise LookupError(f"there is no model {handle!r} in the catalog")
+            self._metadata[handle] = json.loads(row.model_metadata) | {"model_id": row.model_id}
+        return self._metadata[handle]
+
+    def load(self, handle: str) -> Model:
+        """The model saved under ``handle``. It is read once and then kept until it is unloaded."""
+        if handle not in self._loaded:
+            metadata = self.metadata(handle)
+            folder, algorithm = self.warehouse.path("_models", metadata["folder"]), metadata["algorithm"]
+            self._loaded[handle] = _MODEL_CLASSES[algorithm].load(self.spark, folder, algorithm, metadata["parameters"])
+        return self._loaded[handle]
+
+    def unload(self) -> None:
+        """Let go of the loaded models."""
+        self._metadata.clear()
+        self._loaded.clear()
 
     def latest_handle(self, train_table: str) -> str | None:
         """The handle of the model last trained on a table, if there is one."""
@@ -97,17 +123,18 @@ class ModelRegistry:
 
     def store_importance(self, handle: str, importance: dict[str, float | None]) -> None:
         """Keep a model's permutation importance, by feature, in its catalog row."""
-        scores = {FEATURE_KEYS.get(name, name): score for name, score in importance.items()}
+        scores = {feature_key(name): score for name, score in importance.items()}
         explanation = F.when(F.col("model_handle") == handle, json.dumps({"permutation_importance": scores}))
         updated = self.catalog().withColumn("model_explanation", F.coalesce(explanation, "model_explanation"))
         self.warehouse.replace(CATALOG, updated)
 
     def delete(self, model_id: int | None) -> DataFrame:
         """Take a model out of the catalog, if it is in it, and return the catalog. Its files stay."""
+        self.unload()
         return self.warehouse.replace(CATALOG, self.catalog().where(~F.col("model_id").eqNullSafe(model_id)))
 
 
-def _fits_in_catalog(model: Regressor | DailyForecaster) -> bool:
+def _fits_in_catalog(model: Model) -> bool:
     return (
         model.algorithm == "linear"
         and set(model.feature_names) <= set(FEATURE_KEYS)

@@ -6,7 +6,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.models.features import Encoding
+from wardcast.models.features import Encoding, Features
 
 
 @dataclass(frozen=True)
@@ -21,6 +21,10 @@ class Regressor(ABC):
     algorithm: str
     encoding: Encoding
 
+    @property
+    def features(self) -> Features:
+        return Features(tuple(self.encoding.scales), self.encoding.categories)
+
     @property
     def feature_names(self) -> tuple[str, ...]:
         return self.encoding.names

@@ -4,15 +4,18 @@ A request is unfolded into its seven inputs, which are joined to the models' ter
 request is the same however many weights its model has, and a popular model is no hot spot.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions import json_values as js
-from wardcast.models.features import WEEKLY_FEATURES
+from wardcast.models.features import WEEKLY_FEATURES, Features
 from wardcast.models.stored import INTERCEPT, model_terms
 from wardcast.operators.joins import lookup_join
-from wardcast.runtime import evaluate_once, materialize, run_together
-from wardcast.sources.schemas import FEATURE_KEYS
+from wardcast.runtime import materialize, run_together
+from wardcast.sources.schemas import FEATURE_KEYS, feature_key
 
 _TERM_KEY = ["model_id", "feature", "category"]
 
@@ -23,17 +26,16 @@ def row_input(pretty: bool = False) -> Column:
     return js.json_object({key: F.col(name) for name, key in columns.items()}, pretty)
 
 
-def with_features(requests: DataFrame) -> DataFrame:
-    """Add the six feature columns from ``row_input``; null where a value is absent or of another kind."""
-    numbers = {name: js.json_number("document", f"$.{FEATURE_KEYS[name]}") for name in WEEKLY_FEATURES.numbers}
-    categories = {name: js.json_string("document", f"$.{FEATURE_KEYS[name]}") for name in WEEKLY_FEATURES.categories}
-    parsed = evaluate_once(requests, "document", js.parse_document("row_input"))
-    return parsed.withColumns(numbers | categories).drop("document")
+def with_features(requests: DataFrame, features: Features = WEEKLY_FEATURES) -> DataFrame:
+    """Replace ``row_input`` by the feature columns; null where a value is absent or of another kind."""
+    readers = dict.fromkeys(features.numbers, js.json_number) | dict.fromkeys(features.categories, js.json_string)
+    values = {name: read("document", f"$['{feature_key(name)}']") for name, read in readers.items()}
+    return js.with_document(requests, "document", "row_input").withColumns(values).drop("document", "row_input")
 
 
-def has_numbers() -> Column:
+def has_numbers(features: Features = WEEKLY_FEATURES) -> Column:
     """Whether a request gives the numbers without which it can't be answered."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in WEEKLY_FEATURES.numbers))
+    return reduce(and_, map(F.isnotnull, features.numbers), F.lit(True))
 
 
 def _inputs() -> Column:
@@ -50,22 +52,25 @@ class RequestBatch:
     """A set of requests, retries counted once, with the terms of just those models that they name."""
 
     def __init__(self, requests: DataFrame, catalog: DataFrame):
-        models = materialize(
+        # Only the narrow columns are shuffled to find the models; their weights are then picked out by id.
+        named = (
             catalog.join(requests.select("model_handle").distinct(), "model_handle", "left_semi")
             .groupBy("model_handle")
-            .agg(F.max("model_id").alias("model_id"), F.max_by("weights", "model_id").alias("weights"))
+            .agg(F.max("model_id").alias("model_id"), F.max_by(F.array_size("weights"), "model_id").alias("n_weights"))
+        )
+        models, parsed = run_together(
+            requests.sparkSession,
+            [lambda: materialize(named), lambda: materialize(with_features(requests.distinct()))],
         )
-        n_models, n_weights = models.agg(F.count("*"), F.zeroifnull(F.sum(F.array_size("weights")))).first()
-        handles = models.selectExpr("model_handle", "model_id", "weights IS NOT NULL AS has_weights")
+        n_models, n_weights = models.agg(F.count("*"), F.zeroifnull(F.sum("n_weights"))).first()
         status = (
             F.when(F.isnull("model_id"), "unknown_model")
-            .when(~F.col("has_weights"), "no_weights")
+            .when(F.isnull("n_weights"), "no_weights")
             .when(~has_numbers(), "bad_input")
             .otherwise("ok")
         )
-        parsed = with_features(requests.dropDuplicates(["request_id"]))
-        self._requests = evaluate_once(lookup_join(parsed, handles, ["model_handle"], size=n_models), "status", status)
-        self._terms = model_terms(models)
+        self._requests = lookup_join(parsed, models, ["model_handle"], size=n_models).withColumn("status", status)
+        self._terms = model_terms(lookup_join(catalog, models.select("model_id"), ["model_id"], "left_semi", n_models))
         self._n_terms = n_models + n_weights
 
     def answers(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 import time
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from threading import Lock
@@ -10,8 +10,8 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.functions import metrics
 from wardcast.functions.draws import uniform_draw
+from wardcast.functions.metrics import DEFAULT_METRIC, named_metric
 from wardcast.models.features import Features
 from wardcast.models.least_squares import NormalEquations
 from wardcast.models.linear import fit_linear, fit_poisson
@@ -43,15 +43,6 @@ ALGORITHMS = {
     ),
 }
 
-# The scores that a search can optimise, all of them better when higher.
-METRICS = {
-    "neg_mean_squared_error": lambda actual, predicted: -metrics.mse(actual, predicted),
-    "neg_mean_absolute_error": lambda actual, predicted: -metrics.mae(actual, predicted),
-    "neg_sym_mean_abs_percent_error": metrics.neg_smape,
-    "r2": metrics.r2,
-}
-DEFAULT_METRIC = "neg_mean_squared_error"
-
 
 @dataclass(frozen=True)
 class Candidate:
@@ -71,8 +62,9 @@ class Candidate:
 
 @dataclass(frozen=True)
 class Trial:
-    """A fitted candidate. It has no score if there were no rows to score it on."""
+    """A candidate as fitted in some stage of a search. It has no score without rows to score it on."""
 
+    stage: str
     candidate: Candidate
     model: Regressor
     score: float | None
@@ -81,6 +73,7 @@ class Trial:
     def summary(self) -> dict:
         """The trial as it is kept in the catalog."""
         return {
+            "stage": self.stage,
             "algorithm": self.candidate.algorithm,
             "settings": self.candidate.settings,
             "features": list(self.candidate.features.names),
@@ -94,11 +87,6 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
     return max(trials, key=lambda trial: -math.inf if trial.score is None else trial.score)
 
 
-def score_model(model: Regressor, rows: DataFrame, label: Column, metric: str = DEFAULT_METRIC) -> float | None:
-    """One of ``METRICS`` for the model's predictions of ``label``."""
-    return model.predict(rows).agg(METRICS[metric](label, F.col("prediction"))).first()[0]
-
-
 class Trainer:
     """Fits candidates on one table. Candidates share the passes over it that they have in common."""
 
@@ -143,36 +131,33 @@ class Search:
         key: str = "row_id",
     ):
         is_held_out = uniform_draw(seed, "holdout", key) < HOLDOUT_SHARE
-        self.metric = metric
+        self._score = named_metric(metric)(target, F.col("prediction"))
         self._holdout = rows.where(is_held_out)
         self._trainer = Trainer(rows.where(~is_held_out), features, target, seed, key)
 
-    def _try(self, candidate: Candidate) -> Trial:
+    def _try(self, stage: str, candidate: Candidate) -> Trial:
         started = time.perf_counter()
         model = self._trainer.fit(candidate)
-        score = score_model(model, self._holdout, self._trainer.target, self.metric)
-        return Trial(candidate, model, score, round(time.perf_counter() - started, 3))
+        score = model.predict(self._holdout).agg(self._score).first()[0]
+        return Trial(stage, candidate, model, score, time.perf_counter() - started)
 
-    def run(self, candidates: Sequence[Candidate]) -> list[Trial]:
+    def run(self, stage: str, candidates: Sequence[Candidate]) -> list[Trial]:
         """Try the candidates side by side."""
-        return run_together(self._holdout.sparkSession, [partial(self._try, each) for each in candidates])
+        return run_together(self._holdout.sparkSession, [partial(self._try, stage, each) for each in candidates])
 
-    def compare_algorithms(
-        self, include: Sequence[str] = tuple(ALGORITHMS), exclude: Collection[str] = ()
-    ) -> list[Trial]:
-        """Try each included algorithm that isn't excluded, with its default settings."""
-        return self.run([Candidate.default(name, self._trainer.features) for name in include if name not in exclude])
+    def compare_algorithms(self, algorithms: Sequence[str]) -> list[Trial]:
+        """Try each algorithm with its default settings."""
+        return self.run("algorithm", [Candidate.default(name, self._trainer.features) for name in algorithms])
 
-    def tune(self, algorithms: Sequence[str] = tuple(ALGORITHMS)) -> dict[str, list[Trial]]:
-        """Search in three stages, each from the best trial so far, and return the trials by stage.
+    def tune(self, algorithms: Sequence[str]) -> list[Trial]:
+        """Search in three stages, each from the best trial so far.
 
         First come the algorithms, then other settings, then the feature sets that lack one feature.
         """
-        families = self.compare_algorithms(algorithms)
-        best = best_trial(families).candidate
-        settings = self.run(
-            [replace(best, settings=best.settings | change) for change in ALGORITHMS[best.algorithm][1:]]
-        )
-        best = best_trial(families + settings).candidate
-        subsets = self.run([replace(best, features=best.features.without(name)) for name in best.features.names])
-        return {"algorithm": families, "settings": settings, "features": subsets}
+        trials = self.compare_algorithms(algorithms)
+        best = best_trial(trials).candidate
+        changes = ALGORITHMS[best.algorithm][1:]
+        trials += self.run("settings", [replace(best, settings=best.settings | change) for change in changes])
+        best = best_trial(trials).candidate
+        subsets = [best.features.without(name) for name in best.features.names]
+        return trials + self.run("features", [replace(best, features=subset) for subset in subsets if subset.names])

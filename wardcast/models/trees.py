@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardcast.models.features import Encoding, Features, category_of, code_column
 from wardcast.models.regressor import Regressor
-from wardcast.runtime import materialize
+from wardcast.runtime import materialize, run_together
 
 # By algorithm: the estimator, and the class of the model that it fits.
 TREE_CLASSES = {
@@ -46,8 +46,9 @@ class TreeModel(Regressor):
         return self.trees.transform(_with_inputs(encoded, self.encoding, self.mean)).drop("features")
 
     def save(self, folder: str) -> dict:
-        self.trees.save(f"{folder}/trees")
-        return {"mean": self.mean, "encoding": self.encoding.save(folder)}
+        writes = [lambda: self.encoding.save(folder), lambda: self.trees.save(f"{folder}/trees")]
+        encoding, _ = run_together(self.encoding.codes.sparkSession, writes)
+        return {"mean": self.mean, "encoding": encoding}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, algorithm: str, saved: dict) -> "TreeModel":

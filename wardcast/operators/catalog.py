@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions import json_values as js
-from wardcast.runtime import evaluate_once
 
 # The features whose importance is charted, in the order of the wide table's columns.
 IMPORTANCE_KEYS = ("Ward", "Week", "Year", "N_change", "N_current", "Primary_Type")
@@ -12,11 +11,11 @@ _IMPORTANCE = "$.permutation_importance"
 
 
 def _with_metadata(catalog: DataFrame) -> DataFrame:
-    return evaluate_once(catalog, "metadata", js.parse_document("model_metadata"))
+    return js.with_document(catalog, "metadata", "model_metadata")
 
 
 def _with_explanation(catalog: DataFrame) -> DataFrame:
-    return evaluate_once(catalog, "explanation", js.parse_document("model_explanation"))
+    return js.with_document(catalog, "explanation", "model_explanation")
 
 
 def _importance(key: str) -> Column:

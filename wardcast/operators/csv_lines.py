@@ -16,6 +16,12 @@ _TEXT_SCHEMA = ", ".join(f"{name} string" for name in (*REPORT_COLUMNS, "miscoun
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "miscounted"}
 _HEADER_FIRST_FIELD = "ID"
 
+# The CSV reader stops the job at a line with this many fields. A line that is long enough to have them
+# reaches it only if a pattern finds the right number of fields first.
+_READER_FIELD_LIMIT = 20_480
+_FIELD = r'(?:(?:"[^"]*+")++|[^,]*+)'
+_RIGHT_FIELD_COUNT = rf"\A{_FIELD}(?:,{_FIELD}){{{len(EXPORT_FIELDS) - 1}}}\z"
+
 # What the load accepts as a number.
 _PLAIN_DIGITS = r"\A\d+\z"
 _DECIMAL_NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)\z"
@@ -37,8 +43,10 @@ def _split_lines(lines: DataFrame) -> DataFrame:
     """The lines that aren't skipped, with their text ``fields`` or the ``flaw`` that prevents a split."""
     text = _without_carriage_return(F.col("line_text"))
     n_quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
-    flaw = F.when(n_quotes % 2 == 1, "quotes").when(F.isnotnull("fields.miscounted"), "field_count")
-    fields = F.from_csv(text, _TEXT_SCHEMA, _DIALECT)
+    is_miscounted = F.isnull("fields") | F.isnotnull("fields.miscounted")
+    flaw = F.when(n_quotes % 2 == 1, "quotes").when(is_miscounted, "field_count")
+    is_safe = (F.octet_length("line_text") < _READER_FIELD_LIMIT - 1) | text.rlike(_RIGHT_FIELD_COUNT)
+    fields = F.when(is_safe, F.from_csv(text, _TEXT_SCHEMA, _DIALECT))
     return evaluate_once(lines.where(~is_skipped()), "fields", fields).withColumn("flaw", flaw)
 
 
@@ -66,9 +74,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def loaded_reports(parsed: DataFrame) -> DataFrame:
-    """The typed report of every accepted line, with its ``line_id``."""
+    """The typed report of every accepted line, with the ``file_name`` and ``line_no`` that it came from."""
     return parsed.where("reason IS NULL").selectExpr(
-        "line_id", *[f"{_typed(field)} AS {field.name}" for field in EXPORT_FIELDS]
+        "file_name", "line_no", *[f"{_typed(field)} AS {field.name}" for field in EXPORT_FIELDS]
     )
 
 

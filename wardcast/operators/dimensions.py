@@ -76,11 +76,12 @@ def all_weeks() -> list[date]:
     return [settings.FIRST_DATE + timedelta(weeks=week) for week in range(n_weeks)]
 
 
-def grid(crimes: DataFrame) -> DataFrame:
+def grid(crimes: DataFrame, weekly: bool = False) -> DataFrame:
     """Every combination of observed date, real ward and study type, numbered in that order.
 
     Each ward is expanded by the two bounded lists. A cell's number follows from its three positions,
-    so the grid itself is neither shuffled nor sorted.
+    so the grid itself is neither shuffled nor sorted. The ``weekly`` grid is the part of it that lies on
+    each week's first observed date; the other cells are never built.
     """
     days, types, wards = run_together(
         crimes.sparkSession,
@@ -90,11 +91,17 @@ def grid(crimes: DataFrame) -> DataFrame:
             lambda: number_rows(real_wards(crimes), "ward_no", ["ward"]),
         ],
     )
+    week_of = [(day - settings.FIRST_DATE).days // 7 for day in days]
+    numbered = [
+        {"day_no": day_no, "event_date": day}
+        for day_no, day in enumerate(days)
+        if not (weekly and day_no and week_of[day_no] == week_of[day_no - 1])
+    ]
     cells_per_day = wards.count() * len(types)
     series = wards.select("*", F.posexplode(constant_array(types, "string")).alias("type_no", "primary_type"))
     return (
         spread(series, "ward", "type_no")
-        .select("*", F.posexplode(constant_array(days, "date")).alias("day_no", "event_date"))
+        .select("*", F.inline(constant_array(numbered, "struct<day_no int, event_date date>")))
         .selectExpr(
             "event_date",
             "ward",

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from wardcast import settings
 from wardcast.functions import dates, metrics
-from wardcast.functions.json_values import json_number, json_object, parse_document
+from wardcast.functions.json_values import json_number, json_object, with_document
 from wardcast.operators import scoring
-from wardcast.runtime import evaluate_once
+
+OUTPUT_KEYS = ["model_id", "forecast_date", "year_text", "week_text", "weekday_text"]
 
 
 def results_json(predictions: dict[str, Column]) -> Column:
@@ -21,7 +22,7 @@ def with_forecasts(outputs: DataFrame) -> DataFrame:
         f"{series}_predict": json_number("results", f"$.predictions.{series.upper()}")
         for series in settings.DAILY_SERIES
     }
-    return evaluate_once(outputs, "results", parse_document("ml_results")).withColumns(forecasts).drop("results")
+    return with_document(outputs, "results", "ml_results").withColumns(forecasts).drop("results")
 
 
 def side_by_side(forecasts: DataFrame, keys: list[str], data_type: str = "double") -> DataFrame:

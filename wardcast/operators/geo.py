@@ -14,12 +14,17 @@ AXES = ("latitude", "longitude")
 LONGITUDE_SCALE = 0.5
 CELLS_PER_DEGREE = 100
 
+# Exact medians start from a histogram with buckets of a few dozen metres.
+HISTOGRAM_STEP = 5e-6
+
 # Estimated medians are off by at most 1 / 1000 of a ward's reports.
 CENTRE_ACCURACY = 1000
 
 
-def _by_axis(reports: DataFrame, *keys: str) -> DataFrame:
-    return reports.unpivot(list(keys), list(AXES), "axis", "degrees")
+def _medians(reports: DataFrame, *keys: str) -> DataFrame:
+    """The exact ``median`` and ``n_records`` per group and ``axis``."""
+    degrees = reports.unpivot(list(keys), [F.col(axis).cast("double") for axis in AXES], "axis", "degrees")
+    return exact_medians(degrees, [*keys, "axis"], F.col("degrees"), HISTOGRAM_STEP)
 
 
 def _median_of(axis: str) -> Column:
@@ -28,14 +33,13 @@ def _median_of(axis: str) -> Column:
 
 def median_position(reports: DataFrame) -> dict:
     """The exact median of each coordinate over any number of reports; none if it is always null."""
-    medians = exact_medians(_by_axis(reports), ["axis"], F.col("degrees"))
-    return dict.fromkeys(AXES) | dict(medians.select("axis", "median").collect())
+    return dict.fromkeys(AXES) | dict(_medians(reports).select("axis", "median").collect())
 
 
 def with_offsets(reports: DataFrame, centre: dict) -> DataFrame:
     """Add ``delta_latitude`` and ``delta_longitude``, the distances from ``centre`` in degrees."""
     return reports.withColumns(
-        {f"delta_{axis}": (F.col(axis) - F.lit(centre[axis])).cast("double") for axis in AXES}
+        {f"delta_{axis}": F.col(axis).cast("double") - F.lit(centre[axis]) for axis in AXES}
     )
 
 
@@ -52,9 +56,8 @@ def ward_labels(kept: DataFrame) -> DataFrame:
     """Each ward's exact median position on the map that is centred on the median of all reports."""
     # No kept report is in the unknown ward, so that number can stand for all wards together.
     everywhere = F.lit(settings.UNKNOWN_WARD)
-    values = _by_axis(kept.withColumn("ward", F.explode(F.array("ward", everywhere))), "ward")
     centres = materialize(
-        exact_medians(values, ["ward", "axis"], F.col("degrees"))
+        _medians(kept.withColumn("ward", F.explode(F.array("ward", everywhere))), "ward")
         .groupBy("ward")
         .agg(F.max("n_records").alias("n_records"), *map(_median_of, AXES))
     )

@@ -11,6 +11,7 @@ from wardcast.runtime import materialize
 # Lookup rows are a few keys and numbers, so this many take about 100 MB at most.
 MAX_BROADCAST_ROWS = 1_000_000
 ROWS_PER_SALT = 2_000_000
+PROBES_PER_SALT = 200
 MAX_SALTED_KEYS = 10_000
 
 
@@ -28,10 +29,13 @@ def lookup_join(
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    # A key beyond the most frequent ones holds under 1 / MAX_SALTED_KEYS of the rows and joins unsplit.
+    # A probe of the keys decides only how finely each is split; every row is joined. A key beyond the most
+    # frequent ones holds under 1 / MAX_SALTED_KEYS of the rows and joins unsplit.
     hot_keys = materialize(
-        rows.groupBy(keys)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).cast("int").alias("_n_salts"))
+        rows.select(keys)
+        .sample(min(PROBES_PER_SALT / ROWS_PER_SALT, 1.0), seed=0)
+        .groupBy(keys)
+        .agg(F.ceil(F.count("*") / PROBES_PER_SALT).cast("int").alias("_n_salts"))
         .where("_n_salts > 1")
         .orderBy(F.desc("_n_salts"))
         .limit(MAX_SALTED_KEYS)
@@ -47,6 +51,12 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     return salted.drop("_n_salts").join(copies.drop("_n_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def repeated_keys(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """The values of ``key`` that occur more than once, as a lookup, and their number."""
+    repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key))
+    return repeated, repeated.count()
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, repeats kept, with columns matched by name."""
     return reduce(lambda left, right: left.unionByName(right), frames)

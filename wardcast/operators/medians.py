@@ -12,18 +12,19 @@ from pyspark.sql import functions as F
 from wardcast.operators.joins import lookup_join
 from wardcast.runtime import materialize
 
-N_BUCKETS = 4096
-MAX_ORDERED_VALUES = 1_000_000
+N_BUCKETS = 16_384
+MAX_ORDERED_VALUES = 100_000
 
 
-def exact_medians(rows: DataFrame, keys: list[str], value: Column) -> DataFrame:
+def exact_medians(rows: DataFrame, keys: list[str], value: Column, first_step: float = 1e-3) -> DataFrame:
     """Per group: ``n_records``, the two middle values ``lower`` and ``upper``, and their ``median``.
 
     Null values count as records but not towards the median. Keys must not be null, nor values NaN.
+    The first histogram is on a logarithmic scale, which needs no knowledge of the values' range. A small
+    ``first_step`` on that scale saves passes where values lie close together; it never changes the result.
     """
-    values = rows.select(*keys, value.alias("value"))
-    # The first histogram is on a logarithmic scale, which needs no knowledge of the values' range.
-    log_bucket = F.floor(F.signum("value") * F.log1p(F.abs("value")) * N_BUCKETS)
+    values = rows.select(*keys, value.cast("double").alias("value"))
+    log_bucket = F.floor(F.signum("value") * F.log(F.abs("value") + 1) / first_step)
     ranges = materialize(_middle_ranges(values, keys, log_bucket))
     while True:
         n_groups, n_unordered = ranges.agg(F.count("*"), F.max("n_unordered")).first()

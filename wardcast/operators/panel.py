@@ -145,6 +145,13 @@ def reconcile(panel: WeeklyPanel, wards: DataFrame) -> DataFrame:
     ).selectExpr("*", "n_cells = n_weeks * n_wards * n_types AND panel_total = n_kept AS is_balanced")
 
 
+def filled_cells(kept: DataFrame) -> DataFrame:
+    """The weekly cells that have reports, with their count, earliest date and lowest report key."""
+    return kept.groupBy(dates.yearweek("event_date").alias("yearweek"), *SERIES_KEY).agg(
+        F.count("*").alias("n_records"), F.min("event_date").alias("first_date"), F.min("id_key").alias("first_id_key")
+    )
+
+
 def sparse_weekly_features(kept: DataFrame, series_key: Sequence[str]) -> DataFrame:
     """Counts and neighbours of only those weekly cells that have reports.
 

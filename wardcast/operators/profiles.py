@@ -3,12 +3,12 @@
 from itertools import accumulate
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardcast import settings
 from wardcast.functions import dates
-from wardcast.functions.literals import constant_rows
+from wardcast.functions.literals import constant_array, constant_rows
 from wardcast.operators import reports
 from wardcast.operators.joins import union_all
 from wardcast.operators.numbering import number_rows
@@ -116,3 +116,23 @@ def row_counts(tables: dict[str, DataFrame], name_column: str) -> DataFrame:
     return union_all(
         rows.agg(F.lit(name).alias(name_column), F.count("*").alias("n_rows")) for name, rows in tables.items()
     )
+
+
+def column_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per column of each table, with its type, rows and nulls. Each table is scanned once."""
+    declared = "table_name string, column_no int, column_name string, data_type string"
+
+    def counted(name: str, rows: DataFrame) -> DataFrame:
+        columns = [
+            {"table_name": name, "column_no": number, "column_name": column, "data_type": data_type}
+            for number, (column, data_type) in enumerate(rows.dtypes, 1)
+        ]
+        n_nulls = F.array(*[F.count_if(F.isnull(column)) for column in rows.columns])
+        return (
+            rows.agg(F.count("*").alias("n_rows"), n_nulls.alias("n_null"))
+            .select(F.inline(constant_array(columns, f"struct<{declared}>")), "*")
+            .withColumn("n_null", F.expr("element_at(n_null, column_no)"))
+        )
+
+    no_tables = constant_rows(spark, [], f"{declared}, n_rows bigint, n_null bigint").limit(0)
+    return union_all([no_tables, *[counted(name, rows) for name, rows in tables.items()]])

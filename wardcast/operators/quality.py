@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast import settings
-from wardcast.operators.joins import lookup_join
+from wardcast.operators.joins import lookup_join, repeated_keys
 from wardcast.operators.reports import lies_beyond
-from wardcast.runtime import materialize
 from wardcast.sources.schemas import EXPORT_FIELDS, REPORT_COLUMNS, ExportField
 
 
@@ -38,9 +37,9 @@ def repeated_ids(crimes: DataFrame) -> DataFrame:
 
     The ids are found from their own column alone, so whole rows are compared only for those.
     """
-    repeated = materialize(crimes.groupBy("crime_id").count().where("count > 1").select("crime_id"))
+    repeated, n_repeated = repeated_keys(crimes, "crime_id")
     return (
-        lookup_join(crimes, repeated, ["crime_id"], "left_semi")
+        lookup_join(crimes, repeated, ["crime_id"], "left_semi", n_repeated)
         .groupBy(*REPORT_COLUMNS)
         .agg(F.count("*").alias("n_copies"), F.min("id_key").alias("low"), F.max("id_key").alias("high"))
         .groupBy("crime_id")

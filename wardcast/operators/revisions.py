@@ -2,7 +2,9 @@
 
 The version with the latest readable ``updated_on`` is current. Ties go to the feed, and then to the
 later row. This is a total order, so versions can be merged in any portions and any number of times.
-Every choice is an aggregate, which thins out a much-revised report before the shuffle.
+
+Few reports have a second version. They are found from the id column alone, and their winners from a few
+narrow columns, by aggregates that thin out a much-revised report before the shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,54 +13,59 @@ from pyspark.sql import functions as F
 from wardcast.functions import dates
 from wardcast.functions.text import clean_label
 from wardcast.operators import reports
-from wardcast.operators.joins import lookup_join
-from wardcast.runtime import materialize
+from wardcast.operators.joins import lookup_join, repeated_keys
+from wardcast.runtime import evaluate_once, materialize
 from wardcast.sources.schemas import REPORT_COLUMNS
 
 WEEKLY_CELL = ("week_start", "ward", "primary_type")
-RECENCY_TYPE = "struct<updated_at timestamp_ntz, from_feed boolean, row_key bigint>"
+
+_ORIGIN = ("from_feed", "row_key", "is_new")
+_NEEDED_FOR_COUNTS = ("crime_id", "updated_on", "date_text", "ward", "primary_type", *_ORIGIN)
 
 
-def recency(row_key: str, from_feed: bool) -> Column:
+def recency(tie_breaker: Column) -> Column:
     """A value that is greater for the more current of two versions. A null time sorts first."""
-    return F.struct(
-        dates.parse_time(F.col("updated_on")).alias("updated_at"),
-        F.lit(from_feed).alias("from_feed"),
-        F.col(row_key).alias("row_key"),
-    )
+    return F.struct(dates.parse_time(F.col("updated_on")).alias("updated_at"), tie_breaker.alias("tie_breaker"))
 
 
 def loaded_versions(crimes: DataFrame) -> DataFrame:
-    """Loaded reports as versions: the report's columns, its ``recency`` and ``is_new``."""
-    return crimes.select(*REPORT_COLUMNS, recency("id_key", False).alias("recency"), F.lit(False).alias("is_new"))
+    """Loaded reports as versions: the report's columns, ``from_feed``, ``row_key`` and ``is_new``."""
+    return crimes.selectExpr(*REPORT_COLUMNS, "false AS from_feed", "id_key AS row_key", "false AS is_new")
 
 
 def feed_versions(feed: DataFrame) -> DataFrame:
     """Deliveries as versions. A report stays new unless it meets a loaded version."""
-    return feed.select(*REPORT_COLUMNS, recency("delivery_id", True).alias("recency"), F.lit(True).alias("is_new"))
-
-
-def current_versions(versions: DataFrame) -> DataFrame:
-    """The current version of each report."""
-    content = F.struct(*REPORT_COLUMNS[1:], "recency")
-    return (
-        versions.groupBy("crime_id")
-        .agg(F.max_by(content, "recency").alias("current"), F.bool_and("is_new").alias("is_new"))
-        .select("crime_id", "current.*", "is_new")
+    return feed.selectExpr(*REPORT_COLUMNS, "true AS from_feed", "delivery_id AS row_key", "true AS is_new")
+
+
+def _judged(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """All versions, with whether each ``was_current`` among the stored ones and ``is_current`` now."""
+    stored, arrivals = stored.withColumn("is_stored", F.lit(True)), arrivals.withColumn("is_stored", F.lit(False))
+    versions = stored.unionByName(arrivals)
+    identity = F.struct("from_feed", "row_key", "is_stored")
+    contested, n_contested = repeated_keys(versions, "crime_id")
+    winners = (
+        lookup_join(versions, contested, ["crime_id"], "left_semi", n_contested)
+        .withColumn("recency", recency(identity))
+        .groupBy("crime_id")
+        .agg(
+            F.max("recency").tie_breaker.alias("winner"),
+            F.max(F.when(F.col("is_stored"), F.col("recency"))).tie_breaker.alias("earlier_winner"),
+            F.bool_and("is_new").alias("all_new"),
+        )
+    )
+    return lookup_join(stored.unionByName(arrivals.distinct()), winners, ["crime_id"], size=n_contested).withColumns(
+        {
+            "was_current": F.coalesce(F.col("earlier_winner") == identity, "is_stored"),
+            "is_current": F.coalesce(F.col("winner") == identity, F.lit(True)),
+            "is_new": F.coalesce("all_new", "is_new"),
+        }
     )
 
 
-def _ids(versions: DataFrame) -> DataFrame:
-    return materialize(versions.select("crime_id").distinct())
-
-
-def merge_versions(current: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Bring a table of current versions up to date. Only reports that have arrivals are compared."""
-    ids = _ids(arrivals)
-    n_ids = ids.count()
-    untouched = lookup_join(current, ids, ["crime_id"], "left_anti", n_ids)
-    touched = lookup_join(current, ids, ["crime_id"], "left_semi", n_ids)
-    return untouched.unionByName(current_versions(touched.unionByName(arrivals)))
+def merge_versions(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The current version of each report. Arrivals may repeat each other or a stored version."""
+    return _judged(stored, arrivals).where("is_current").select(stored.columns)
 
 
 def with_weekly_cell(versions: DataFrame) -> DataFrame:
@@ -67,22 +74,17 @@ def with_weekly_cell(versions: DataFrame) -> DataFrame:
     cell = F.struct(
         dates.week_start("event_date").alias("week_start"), "ward", clean_label("primary_type").alias("primary_type")
     )
-    return reports.with_event_date(versions).withColumn("cell", F.when(counts_somewhere, cell))
+    return evaluate_once(reports.with_event_date(versions), "cell", F.when(counts_somewhere, cell))
 
 
 def weekly_counts(loaded: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Per weekly cell, the reports in it before and after the arrivals: ``n_before`` and ``n_after``."""
+    judged = _judged(loaded.select(*_NEEDED_FOR_COUNTS), arrivals.select(*_NEEDED_FOR_COUNTS))
     return (
-        with_weekly_cell(loaded.unionByName(arrivals))
-        .groupBy("crime_id")
-        .agg(
-            F.max_by("cell", F.when(~F.col("is_new"), F.col("recency"))).alias("before"),
-            F.max_by("cell", "recency").alias("after"),
-        )
-        .selectExpr("stack(2, before, false, after, true) AS (cell, is_after)")
+        with_weekly_cell(judged.where("was_current OR is_current"))
         .where("cell IS NOT NULL")
         .groupBy(*[F.col(f"cell.{name}").alias(name) for name in WEEKLY_CELL])
-        .agg(F.count_if(~F.col("is_after")).alias("n_before"), F.count_if("is_after").alias("n_after"))
+        .agg(F.count_if("was_current").alias("n_before"), F.count_if("is_current").alias("n_after"))
     )
 
 
@@ -92,8 +94,8 @@ def refreshed_weekly_counts(stored: DataFrame, loaded: DataFrame, arrivals: Data
     Only the reports that have arrivals are placed again. ``arrivals`` is all of them, not only those
     since the earlier result.
     """
-    touched = lookup_join(loaded, _ids(arrivals), ["crime_id"], "left_semi")
-    changes = weekly_counts(touched, arrivals).selectExpr(
+    touched = lookup_join(loaded, materialize(arrivals.select("crime_id").distinct()), ["crime_id"], "left_semi")
+    changes = weekly_counts(materialize(touched.select(*_NEEDED_FOR_COUNTS)), arrivals).selectExpr(
         *WEEKLY_CELL, "0L AS n_before", "n_after - n_before AS n_after"
     )
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardcast import settings
 from wardcast.functions.draws import uniform_draw, uniform_noise
 from wardcast.operators.joins import union_all
-from wardcast.operators.panel import WeeklyPanel, with_categories
+from wardcast.operators.panel import SERIES_KEY, WeeklyPanel, with_categories
 from wardcast.sources.schemas import WEEKLY_CELL_COLUMNS
 
 CELL_KEY = ("week_date", "ward_text", "primary_type")
@@ -23,15 +23,16 @@ def weekly_samples(panel: WeeklyPanel, seed: int = settings.SEED) -> DataFrame:
     The latest weeks are 'valid' and the others are divided at random. The training label
     ``n_next_noisy`` carries a little noise, which smooths the many ties among small counts.
     """
+    cell = ("week_date", *SERIES_KEY)
     sample_name = (
         F.when(F.col("week_date") >= settings.VALID_FROM, "valid")
-        .when(uniform_draw(seed, "split", *CELL_KEY) < settings.TRAIN_SHARE, "train")
+        .when(uniform_draw(seed, "split", *cell) < settings.TRAIN_SHARE, "train")
         .otherwise("test")
     )
     return with_categories(panel.inner_cells()).select(
         panel.cell_id().alias("row_id"),
         *WEEKLY_CELL_COLUMNS,
-        (F.col("n_next") + uniform_noise(settings.LABEL_NOISE, seed, *CELL_KEY)).alias("n_next_noisy"),
+        (F.col("n_next") + uniform_noise(settings.LABEL_NOISE, seed, *cell)).alias("n_next_noisy"),
         sample_name.alias("sample_name"),
     )
 

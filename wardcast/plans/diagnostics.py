@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.operators import forecast_results, scoring
-from wardcast.runtime import materialize, run_together
+from wardcast.runtime import materialize, run_together, use_all_cores
 from wardcast.sources.tables import read_table
 from wardcast.sources.warehouse import Warehouse
 
@@ -13,7 +13,7 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast_results.with_forecasts(read_table(spark, data_dir, "forecast_outputs"))
+    return forecast_results.with_forecasts(use_all_cores(read_table(spark, data_dir, "forecast_outputs")))
 
 
 def regression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +78,7 @@ def prediction_calibration_report(spark: SparkSession, data_dir: str, output_dir
 
 def parse_forecast_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the forecasters' JSON output as plain number columns beside the actual counts."""
-    keys = ["model_id", "forecast_date", "year_text", "week_text", "weekday_text"]
-    flat = forecast_results.side_by_side(_forecasts(spark, data_dir), keys, "float")
+    flat = forecast_results.side_by_side(_forecasts(spark, data_dir), forecast_results.OUTPUT_KEYS, "float")
     return Warehouse(spark, output_dir).replace("flat_forecasts", flat)
 
 

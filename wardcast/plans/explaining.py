@@ -1,65 +1,67 @@
-"""Training a regressor and explaining it. Each job explains the model as loaded from the registry."""
+"""Explaining a regressor: the one registered under ``handle``, or else one that is trained for the purpose."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.functions.literals import constant_rows
 from wardcast.models import explain
-from wardcast.models.registry import ModelRegistry
-from wardcast.models.regressor import Regressor
+from wardcast.models.workbench import Workbench
 from wardcast.operators.sampling import sample_rows
 from wardcast.operators.splits import sample
-from wardcast.plans.training import train_and_reload
+from wardcast.plans.training import train_next_week_model
 from wardcast.runtime import run_together
 from wardcast.settings import SEED
 from wardcast.sources.tables import read_table
 from wardcast.sources.warehouse import Warehouse
 
-_IMPORTANCE_SCHEMA = "feature string, base_r2 double, shuffled_r2 double, importance double, feature_rank int"
-
 
 def _model_and_background(
-    warehouse: Warehouse, samples: DataFrame, algorithm: str, n_background: int, seed: int
-) -> tuple[Regressor, DataFrame]:
-    train = sample(samples, "train")
-    (_, model), background = run_together(
-        warehouse.spark,
+    workbench: Workbench, samples: DataFrame, handle: str | None, algorithm: str, n_background: int, seed: int
+) -> tuple[str, DataFrame]:
+    handle, background = run_together(
+        samples.sparkSession,
         [
-            lambda: train_and_reload(ModelRegistry(warehouse), train, algorithm, seed),
-            lambda: sample_rows(train, n_background, "row_id", seed),
+            lambda: handle or train_next_week_model(workbench, samples, [algorithm], seed=seed),
+            lambda: sample_rows(sample(samples, "train"), n_background, "row_id", seed),
         ],
     )
-    return model, background
+    return handle, background
 
 
 def explain_model_importance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, algorithm: str = "linear", seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    handle: str | None = None,
+    algorithm: str = "linear",
+    seed: int = SEED,
 ) -> DataFrame:
     """Measure how much R² on the test rows drops when each feature is shuffled, and store the scores."""
     samples = read_table(spark, data_dir, "weekly_samples")
-    warehouse = Warehouse(spark, output_dir)
-    registry = ModelRegistry(warehouse)
-    handle, model = train_and_reload(registry, sample(samples, "train"), algorithm, seed)
-    scores = explain.permutation_scores(model, sample(samples, "test"), "n_next", "row_id", seed)
-    registry.store_importance(handle, {score["feature"]: score["importance"] for score in scores})
-    return warehouse.replace("permutation_importance", constant_rows(spark, scores, _IMPORTANCE_SCHEMA))
+    workbench = Workbench(Warehouse(spark, output_dir))
+    handle = handle or train_next_week_model(workbench, samples, [algorithm], seed=seed)
+    scores = workbench.importance(sample(samples, "test"), handle, "n_next", seed=seed)
+    return workbench.warehouse.replace("permutation_importance", scores)
 
 
 def explain_test_rows(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    handle: str | None = None,
     algorithm: str = "linear",
     n_background: int = 50,
     seed: int = SEED,
 ) -> DataFrame:
     """Explain every test prediction by giving one feature at a time the values of typical train rows."""
     samples = read_table(spark, data_dir, "weekly_samples")
-    warehouse = Warehouse(spark, output_dir)
-    model, background = _model_and_background(warehouse, samples, algorithm, n_background, seed)
-    effects = explain.replacement_effects(model, sample(samples, "test"), ["row_id", *model.feature_names], background)
-    value = F.coalesce(*[F.when(F.col("feature") == name, F.col(name).cast("string")) for name in model.feature_names])
-    return warehouse.replace(
+    workbench = Workbench(Warehouse(spark, output_dir))
+    handle, background = _model_and_background(workbench, samples, handle, algorithm, n_background, seed)
+    features = workbench.registry.load(handle).feature_names
+    effects = workbench.explain(sample(samples, "test"), handle, background, keys=["row_id", *features])
+    value = F.coalesce(*[F.when(F.col("feature") == name, F.col(name).cast("string")) for name in features])
+    return workbench.warehouse.replace(
         "test_explanations",
         effects.select("row_id", "feature", value.alias("feature_value"), "prediction", "attribution"),
     )
@@ -69,20 +71,42 @@ def shapley_test_rows(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    handle: str | None = None,
     algorithm: str = "decision_tree",
     n_background: int = 10,
-    n_orders: int | None = 1,
+    n_orders: int = 1,
     seed: int = SEED,
 ) -> DataFrame:
     """Split every test prediction of a non-linear model into the Shapley values of its features.
 
-    They are estimated from ``n_orders`` feature orders per background row, or exact if that is None.
+    They are estimated from ``n_orders`` feature orders per background row, or exact if that is 0.
     """
     samples = read_table(spark, data_dir, "weekly_samples")
-    warehouse = Warehouse(spark, output_dir)
-    model, background = _model_and_background(warehouse, samples, algorithm, n_background, seed)
-    values = explain.shapley_values(model, sample(samples, "test"), ["row_id"], background, n_orders, seed)
-    return warehouse.replace(
+    workbench = Workbench(Warehouse(spark, output_dir))
+    handle, background = _model_and_background(workbench, samples, handle, algorithm, n_background, seed)
+    method = partial(explain.shapley_values, n_orders=n_orders, seed=seed)
+    values = workbench.explain(sample(samples, "test"), handle, background, method)
+    return workbench.warehouse.replace(
         "test_shapley_values",
         values.selectExpr("row_id", "feature", "prediction", "base_value", "attribution AS shapley_value"),
     )
+
+
+def answer_json_requests(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    handle: str | None = None,
+    algorithm: str = "decision_tree",
+    n_background: int = 20,
+    seed: int = SEED,
+) -> DataFrame:
+    """Answer every JSON request with one regressor of any kind, as JSON with prediction and explanation.
+
+    The handles in the requests are ignored, so past requests can be replayed against a new model.
+    """
+    samples = read_table(spark, data_dir, "weekly_samples")
+    workbench = Workbench(Warehouse(spark, output_dir))
+    handle, background = _model_and_background(workbench, samples, handle, algorithm, n_background, seed)
+    answers = workbench.answer(read_table(spark, data_dir, "prediction_requests"), handle, background)
+    return workbench.warehouse.replace("explained_answers", answers)

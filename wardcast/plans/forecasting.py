@@ -1,5 +1,6 @@
 """Forecasts made straight from the loaded reports: daily over all wards, and weekly per ward."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
 
@@ -12,16 +13,14 @@ from wardcast.models import daily_forecasters, linear, weekly_forecasters
 from wardcast.models.features import WEEKLY_FEATURES
 from wardcast.models.least_squares import NormalEquations
 from wardcast.models.registry import ModelRegistry
+from wardcast.models.workbench import Workbench
 from wardcast.operators import daily, forecast_results, panel, reports
+from wardcast.operators.joins import union_all
 from wardcast.operators.splits import daily_samples, sample
-from wardcast.runtime import run_together
 from wardcast.sources.tables import read_table
 from wardcast.sources.warehouse import Warehouse
 
-SERIES = tuple(settings.DAILY_SERIES)
-
-# The plain mean is a yardstick for comparisons, and no candidate for real forecasts.
-_CANDIDATES = ("weekday_mean", "calendar", "lagged")
+DAILY_COLUMNS = daily_forecasters.SeriesColumns(tuple(settings.DAILY_SERIES))
 
 
 def _daily_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,12 +28,13 @@ def _daily_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_samples(daily.daily_series(mapped))
 
 
-def _trial_table(spark: SparkSession, trials: list[dict]) -> DataFrame:
-    return constant_rows(
-        spark,
-        [trial | {"is_chosen": trial is trials[0]} for trial in trials],
-        "algorithm string, n_days bigint, score double, seconds double, is_chosen boolean",
-    )
+def _forecast_test_days(workbench: Workbench, days: DataFrame, handle: str | None) -> DataFrame:
+    """The test days with a forecaster's ``model_id`` and its output; no rows without a forecaster."""
+    if handle is None:
+        forecasts = [f"double(NULL) AS {name}_predict" for name in DAILY_COLUMNS.series]
+        return days.limit(0).selectExpr("*", *forecasts, "string(NULL) AS ml_results", "bigint(NULL) AS model_id")
+    model_id = workbench.registry.metadata(handle)["model_id"]
+    return workbench.predict(sample(days, "test"), handle).withColumn("model_id", F.lit(model_id).cast("bigint"))
 
 
 def seasonal_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,33 +46,43 @@ def compare_daily_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the kinds of daily forecaster by their squared error on the last year of the training days."""
     train = sample(_daily_samples(spark, data_dir), "train")
     fit_end = settings.FORECAST_TRAIN_END - timedelta(days=settings.FORECAST_HOLDOUT_DAYS)
-    trials = daily_forecasters.try_forecasters(train, SERIES, fit_end, daily_forecasters.FORECASTERS)
-    return _trial_table(spark, trials).selectExpr("algorithm AS candidate", "n_days", "score AS neg_mse", "is_chosen")
+    trials = daily_forecasters.try_forecasters(train, DAILY_COLUMNS, fit_end, daily_forecasters.FORECASTERS)
+    found = constant_rows(spark, trials, "algorithm string, n_days bigint, score double, is_best boolean")
+    return found.toDF("candidate", "n_days", "neg_mse", "is_chosen")
 
 
 def forecast_daily_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Choose and register a forecaster of the daily series, forecast all test days and report its errors."""
     days = _daily_samples(spark, data_dir)
-    warehouse = Warehouse(spark, output_dir)
-    registry = ModelRegistry(warehouse)
-    model, trials = daily_forecasters.choose_forecaster(sample(days, "train"), SERIES, _CANDIDATES)
-    if model:
-        handle, _ = run_together(
-            spark,
-            [
-                lambda: registry.register(model, "forecast_train", trials),
-                lambda: warehouse.replace("forecast_training_report", _trial_table(spark, trials)),
-            ],
-        )
-        forecasts = registry.load(handle).predict(sample(days, "test"))
-    else:
-        forecasts = days.limit(0).withColumns({f"{name}_predict": F.lit(None) for name in SERIES})
-    written = warehouse.replace("daily_forecasts", forecast_results.side_by_side(forecasts, ["event_date"]))
+    workbench = Workbench(Warehouse(spark, output_dir))
+    handle = workbench.train_forecaster(sample(days, "train"), DAILY_COLUMNS)
+    tables = {
+        "daily_forecasts": forecast_results.side_by_side(_forecast_test_days(workbench, days, handle), ["event_date"]),
+        "forecast_training_report": workbench.training_report(handle),
+    }
+    written = workbench.warehouse.replace_all(tables)["daily_forecasts"]
     scores = forecast_results.error_scores(written, []).collect()
-    warehouse.report("daily_forecast_errors", **{row.target_name: row.asDict() for row in scores})
+    workbench.warehouse.report("daily_forecast_errors", **{row.target_name: row.asDict() for row in scores})
     return written
 
 
+def store_forecast_outputs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, handles: Sequence[str] = ()
+) -> DataFrame:
+    """Write forecasters' JSON output for all test days as the table that the diagnostics jobs score.
+
+    Without ``handles``, a forecaster is trained first.
+    """
+    days = _daily_samples(spark, data_dir)
+    workbench = Workbench(Warehouse(spark, output_dir))
+    handles = handles or [workbench.train_forecaster(sample(days, "train"), DAILY_COLUMNS)]
+    outputs = union_all(_forecast_test_days(workbench, days, handle) for handle in handles)
+    outputs = outputs.withColumnRenamed("event_date", "forecast_date")
+    return workbench.warehouse.replace(
+        "forecast_outputs", outputs.select(*forecast_results.OUTPUT_KEYS, *DAILY_COLUMNS.series, "ml_results")
+    )
+
+
 def smooth_weekly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit exponential smoothing to every ward and type's weekly history, and forecast the coming week."""
     return weekly_forecasters.smoothed_series(panel.build_panel(read_table(spark, data_dir, "crimes")))
@@ -102,8 +112,9 @@ def predict_weekly_crimes(spark: SparkSession, data_dir: str, output_dir: str |
     )
     change = linear.fit_linear(equations, WEEKLY_FEATURES)
     slopes = change.encoding.scales | {"n_current": change.encoding.scales["n_current"] + 1}
+    model = replace(change, encoding=replace(change.encoding, scales=slopes))
     registry = ModelRegistry(Warehouse(spark, output_dir))
-    handle = registry.register(replace(change, encoding=replace(change.encoding, scales=slopes)), "weekly_panel")
+    handle = registry.register(model, "weekly_panel", "n_next")
     predictions = (
         registry.load(handle)
         .predict(cells.where(~is_past))

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from wardcast.operators import csv_lines
 from wardcast.operators.checks import require_equal, require_unique
-from wardcast.runtime import materialize, run_together
+from wardcast.runtime import materialize, run_together, use_all_cores
 from wardcast.sources.schemas import TABLE_SCHEMAS
 from wardcast.sources.tables import read_table
 from wardcast.sources.warehouse import Warehouse
@@ -33,7 +33,7 @@ def write_loaded(warehouse: Warehouse, lines: DataFrame) -> dict[str, DataFrame]
         require_equal("loaded, rejected and skipped lines", n_loaded + n_rejected + n_skipped, n_lines)
         warehouse.report("load", n_loaded=n_loaded, n_rejected=n_rejected, n_skipped=n_skipped)
 
-    parsed = csv_lines.parse_lines(lines)
+    parsed = csv_lines.parse_lines(use_all_cores(lines))
     tables = {"crimes": csv_lines.keyed_reports(parsed), "rejected_lines": csv_lines.rejected_lines(parsed)}
     return warehouse.replace_all(tables, confirm)
 
@@ -45,7 +45,7 @@ def load_crimes_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def csv_reject_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every line that a load would reject, with the reason, so that it can be repaired."""
-    parsed = csv_lines.parse_lines(read_table(spark, data_dir, "crime_lines"))
+    parsed = csv_lines.parse_lines(use_all_cores(read_table(spark, data_dir, "crime_lines")))
     return Warehouse(spark, output_dir).replace("rejected_lines", csv_lines.rejected_lines(parsed))
 
 
@@ -54,6 +54,6 @@ def propose_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The proposal is also logged as a CREATE TABLE statement.
     """
-    proposal = materialize(csv_lines.propose_schema(read_table(spark, data_dir, "crime_lines")))
+    proposal = materialize(csv_lines.propose_schema(use_all_cores(read_table(spark, data_dir, "crime_lines"))))
     log.info("proposed table:\n%s", csv_lines.table_definition("crimes", proposal.collect()))
     return proposal

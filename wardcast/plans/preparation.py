@@ -12,10 +12,10 @@ from wardcast.operators.checks import require_equal, require_unique
 from wardcast.operators.joins import union_all
 from wardcast.operators.panel import SERIES_KEY, WeeklyPanel
 from wardcast.runtime import run_together
+from wardcast.sources.schemas import WEEKLY_TABLES
 from wardcast.sources.tables import read_table
 from wardcast.sources.warehouse import Warehouse
 
-WEEKLY_TABLES = ("train", "test", "valid")
 FORECAST_TABLES = {"forecast_train": "train", "forecast_test": "test"}
 
 
@@ -85,6 +85,19 @@ def daily_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return Warehouse(spark, output_dir).replace("daily_grid", dimensions.grid(read_table(spark, data_dir, "crimes")))
 
 
+def weekly_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the daily grid rolled up to weeks. A cell has the date and the number of its first daily cell."""
+    cells = dimensions.grid(read_table(spark, data_dir, "crimes"), weekly=True).select(
+        "grid_id",
+        F.col("event_date").alias("week_date"),
+        F.year("event_date").alias("week_year"),
+        dates.week_number("event_date").alias("week_number"),
+        dates.yearweek("event_date").alias("yearweek"),
+        *SERIES_KEY,
+    )
+    return Warehouse(spark, output_dir).replace("weekly_grid", cells, lambda rows: require_unique(rows, "grid_id"))
+
+
 def filter_crimes_to_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the ward, type and date lists, and the fact table of the reports that lie on their grid."""
     warehouse = Warehouse(spark, output_dir)
@@ -105,6 +118,11 @@ def build_map_subset(spark: SparkSession, data_dir: str, output_dir: str | None
     return write_map_subset(Warehouse(spark, output_dir), reports.fact_table(read_table(spark, data_dir, "crimes")))
 
 
+def weekly_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count just the weekly cells that have reports, each with the key of one report to trace it back by."""
+    return panel.filled_cells(reports.kept_reports(read_table(spark, data_dir, "crimes")))
+
+
 def weekly_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the report count of every week, ward and type, zeros included."""
     cells = panel.with_categories(panel.build_panel(read_table(spark, data_dir, "crimes")).cells()).select(

@@ -7,7 +7,12 @@ from wardcast import settings
 from wardcast.functions.text import clean_label
 from wardcast.operators import profiles, quality, reports, sketches
 from wardcast.operators.sampling import sample_rows
-from wardcast.sources.tables import read_table
+from wardcast.sources.tables import read_all_tables, read_table
+
+
+def describe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the columns of every table in a data folder, with their types, row counts and null counts."""
+    return profiles.column_counts(spark, read_all_tables(spark, data_dir))
 
 
 def profile_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +57,11 @@ def edge_week_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.edge_weeks(reports.with_event_date(read_table(spark, data_dir, "crimes").where("ward > 0")))
 
 
+def kept_edge_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the same weeks for the kept reports, to confirm that the incomplete ones are gone."""
+    return profiles.edge_weeks(reports.kept_reports(read_table(spark, data_dir, "crimes")))
+
+
 def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many reports survive each filter on the way from the loaded table to the map."""
     return profiles.funnel(read_table(spark, data_dir, "crimes"))

@@ -9,8 +9,9 @@ from wardcast.models.requests import RequestBatch, row_input
 from wardcast.models.stored import latest_linear_model
 from wardcast.models.weekly_forecasters import recursive_forecasts
 from wardcast.operators.forecast_results import results_json
+from wardcast.operators.joins import union_all
 from wardcast.operators.splits import sample
-from wardcast.plans.training import TARGET, write_predictions
+from wardcast.plans.training import TARGET, prediction_tables
 from wardcast.sources.schemas import FEATURE_KEYS, WEEKLY_CELL_COLUMNS
 from wardcast.sources.tables import read_table
 from wardcast.sources.warehouse import Warehouse
@@ -57,7 +58,8 @@ def predict_table_stored_model(spark: SparkSession, data_dir: str, output_dir: s
         F.col("prediction").alias("n_next_predict"),
         results_json({TARGET: F.col("prediction")}).alias("ml_results"),
     )
-    return write_predictions(Warehouse(spark, output_dir), predictions).drop("ml_results")
+    written = Warehouse(spark, output_dir).replace_all(prediction_tables(predictions))
+    return union_all(written.values()).drop("ml_results")
 
 
 def shapley_stored_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,7 +71,7 @@ def shapley_stored_model(spark: SparkSession, data_dir: str, output_dir: str | N
     train = sample(samples, "train")
     model_id, model = latest_linear_model(read_table(spark, data_dir, "model_catalog"))
     values = (
-        explain.shapley_values(model, sample(samples, "test"), ["row_id"], train)
+        explain.by_feature(model, explain.shapley_values(model, sample(samples, "test"), ["row_id"], train))
         .replace(FEATURE_KEYS, subset="feature")
         .withColumnRenamed("attribution", "shapley_value")
     )

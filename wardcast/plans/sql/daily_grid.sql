@@ -1,3 +1,2 @@
-WITH series AS (SELECT ward, unnest((SELECT list(primary_type) FROM ${study_types})) AS primary_type FROM ${real_wards}),
-cells AS (SELECT unnest((SELECT list(event_date) FROM ${observed_days})) AS event_date, * FROM series)
+WITH cells AS (SELECT unnest((SELECT list(event_date) FROM ${observed_days})) AS event_date, * FROM ${study_series})
 SELECT *, row_number() OVER (ORDER BY event_date, ward, primary_type) AS grid_id FROM cells

@@ -1,8 +1,7 @@
 WITH counted AS (SELECT week_start, ward, primary_type, count(*) AS n FROM ${kept_reports} GROUP BY ALL),
-series AS (SELECT ward, unnest((SELECT list(primary_type) FROM ${study_types})) AS primary_type FROM ${real_wards}),
 cells AS (
     SELECT unnest(generate_series(DATE '2002-05-05', DATE '2023-07-09', INTERVAL 7 DAYS))::DATE AS week_start, *
-    FROM series
+    FROM ${study_series}
 )
 SELECT *, lead(n_current) OVER in_order AS n_next,
        n_current - lag(n_current) OVER in_order AS n_change,

@@ -1,6 +1,5 @@
 """Training regressors of next week's count, choosing among them and checking them."""
 
-import json
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -14,9 +13,8 @@ from wardcast.functions.literals import constant_rows
 from wardcast.models import linear, search
 from wardcast.models.features import WEEKLY_FEATURES, Features
 from wardcast.models.least_squares import NormalEquations
-from wardcast.models.registry import ModelRegistry
-from wardcast.models.regressor import Regressor
 from wardcast.models.trees import TREE_CLASSES
+from wardcast.models.workbench import Workbench
 from wardcast.operators import scoring
 from wardcast.operators.joins import union_all
 from wardcast.operators.splits import sample
@@ -27,59 +25,23 @@ from wardcast.sources.warehouse import Warehouse
 
 TARGET = "n_next_noisy"
 
-_REPORT_SCHEMA = (
-    "trial_no int, stage string, algorithm string, settings string, features string, "
-    "score double, seconds double, is_best boolean"
-)
-
-
-def train_and_reload(
-    registry: ModelRegistry, train: DataFrame, algorithm: str, seed: int = settings.SEED
-) -> tuple[str, Regressor]:
-    """Fit one algorithm on the train rows and register it. Returns its handle and the model loaded by that."""
-    trainer = search.Trainer(train, WEEKLY_FEATURES, F.col(TARGET), seed)
-    handle = registry.register(trainer.fit(search.Candidate.default(algorithm, WEEKLY_FEATURES)), "train")
-    return handle, registry.load(handle)
-
-
-def write_predictions(warehouse: Warehouse, predictions: DataFrame) -> DataFrame:
-    """Replace ``test_predict`` and ``valid_predict``, and return the rows of both."""
-    tables = {f"{name}_predict": sample(predictions, name) for name in scoring.HELD_OUT}
-    return union_all(warehouse.replace_all(tables).values())
-
-
-def _register_best(
-    registry: ModelRegistry, stages: dict[str, list[search.Trial]], metric: str
-) -> tuple[str, DataFrame]:
-    """Register the best trial's model and replace ``training_report``. Returns the handle and the report."""
-    trials = [(stage, trial) for stage, tried in stages.items() for trial in tried]
-    best = search.best_trial([trial for _, trial in trials])
-    rows = [
-        trial.summary()
-        | {
-            "trial_no": trial_no,
-            "stage": stage,
-            "settings": json.dumps(trial.candidate.settings),
-            "features": ", ".join(trial.candidate.features.names),
-            "is_best": trial is best,
-        }
-        for trial_no, (stage, trial) in enumerate(trials, 1)
-    ]
-    handle, report = run_together(
-        registry.spark,
-        [
-            lambda: registry.register(best.model, "train", [trial.summary() for _, trial in trials], metric),
-            lambda: registry.warehouse.replace("training_report", constant_rows(registry.spark, rows, _REPORT_SCHEMA)),
-        ],
-    )
-    return handle, report
+
+def train_next_week_model(workbench: Workbench, samples: DataFrame, algorithms: Sequence[str], **options) -> str:
+    """Train a regressor of next week's count on the 'train' rows, and return its handle."""
+    return workbench.train_regressor(sample(samples, "train"), TARGET, WEEKLY_FEATURES, algorithms, **options)
+
+
+def prediction_tables(predictions: DataFrame) -> dict[str, DataFrame]:
+    """The held-out rows as the tables ``test_predict`` and ``valid_predict``."""
+    return {f"{name}_predict": sample(predictions, name) for name in scoring.HELD_OUT}
 
 
 def train_linear_regressor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and register the least-squares model of next week's count, and predict every row with it."""
     samples = read_table(spark, data_dir, "weekly_samples")
-    _, model = train_and_reload(ModelRegistry(Warehouse(spark, output_dir)), sample(samples, "train"), "linear")
-    return model.predict(samples).select("row_id", "sample_name", "n_next", "prediction")
+    workbench = Workbench(Warehouse(spark, output_dir))
+    handle = train_next_week_model(workbench, samples, ["linear"])
+    return workbench.predict(samples, handle).select("row_id", "sample_name", "n_next", "prediction")
 
 
 def train_best_regressor(
@@ -87,23 +49,23 @@ def train_best_regressor(
     data_dir: str,
     output_dir: str | None = None,
     algorithms: Sequence[str] = tuple(TREE_CLASSES),
-    metric: str = search.DEFAULT_METRIC,
+    metric: str = metrics.DEFAULT_METRIC,
     seed: int = settings.SEED,
 ) -> DataFrame:
     """Choose the best kind of tree model on held-out train rows, register it, and predict test and valid."""
     samples = read_table(spark, data_dir, "weekly_samples")
-    registry = ModelRegistry(Warehouse(spark, output_dir))
-    contest = search.Search(sample(samples, "train"), WEEKLY_FEATURES, F.col(TARGET), metric, seed)
-    handle, _ = _register_best(registry, {"algorithm": contest.compare_algorithms(algorithms)}, metric)
-    model = registry.load(handle)
-    predictions = model.predict(samples).select(
+    workbench = Workbench(Warehouse(spark, output_dir))
+    handle = train_next_week_model(workbench, samples, algorithms, metric=metric, seed=seed)
+    predictions = workbench.predict(samples, handle).select(
         "row_id",
         "sample_name",
         *WEEKLY_CELL_COLUMNS,
         F.col("prediction").alias("n_next_predict"),
-        F.lit(model.algorithm).alias("algorithm"),
+        F.lit(workbench.registry.load(handle).algorithm).alias("algorithm"),
     )
-    return write_predictions(registry.warehouse, predictions)
+    tables = prediction_tables(predictions)
+    written = workbench.warehouse.replace_all(tables | {"training_report": workbench.training_report(handle)})
+    return union_all(written[name] for name in tables)
 
 
 def tune_regressor_settings(
@@ -117,19 +79,54 @@ def tune_regressor_settings(
 
     The stored ``training_report`` also has each trial's running time.
     """
-    train = sample(read_table(spark, data_dir, "weekly_samples"), "train")
-    contest = search.Search(train, WEEKLY_FEATURES, F.col(TARGET), seed=seed)
-    _, report = _register_best(ModelRegistry(Warehouse(spark, output_dir)), contest.tune(algorithms), contest.metric)
-    return report.withColumnRenamed("score", "neg_mse").drop("seconds")
+    samples = read_table(spark, data_dir, "weekly_samples")
+    workbench = Workbench(Warehouse(spark, output_dir))
+    handle = train_next_week_model(workbench, samples, algorithms, tune=True, seed=seed)
+    report = workbench.warehouse.replace("training_report", workbench.training_report(handle)).drop("seconds")
+    return report.withColumn("features", F.array_join("features", ", ")).withColumnRenamed("score", "neg_mse")
 
 
 def validate_regressor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, algorithm: str = "linear"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    handle: str | None = None,
+    algorithm: str = "linear",
+) -> DataFrame:
+    """Score a regressor on every sample against the true label, to reveal overfitting.
+
+    Without ``handle``, one is trained first.
+    """
+    samples = read_table(spark, data_dir, "weekly_samples")
+    workbench = Workbench(Warehouse(spark, output_dir))
+    handle = handle or train_next_week_model(workbench, samples, [algorithm])
+    return scoring.scores(workbench.predict(samples, handle), ["sample_name"]).drop("neg_smape")
+
+
+def store_weekly_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    handles: Sequence[str] = (),
+    algorithms: Sequence[str] = ("linear", "decision_tree"),
 ) -> DataFrame:
-    """Train a regressor and score it on every sample against the true label, to reveal overfitting."""
+    """Write several regressors' predictions of all samples as the table that the diagnostics jobs compare.
+
+    Without ``handles``, one model of each of ``algorithms`` is trained first.
+    """
     samples = read_table(spark, data_dir, "weekly_samples")
-    _, model = train_and_reload(ModelRegistry(Warehouse(spark, output_dir)), sample(samples, "train"), algorithm)
-    return scoring.scores(model.predict(samples), ["sample_name"]).drop("neg_smape")
+    workbench = Workbench(Warehouse(spark, output_dir))
+    predictions = union_all(
+        workbench.predict(samples, handle).selectExpr(
+            "row_id AS cell_id",
+            f"{workbench.registry.metadata(handle)['model_id']}L AS model_id",
+            "sample_name",
+            *WEEKLY_CELL_COLUMNS,
+            "prediction",
+        )
+        for handle in handles or [train_next_week_model(workbench, samples, [name]) for name in algorithms]
+    )
+    return workbench.warehouse.replace("weekly_predictions", predictions)
 
 
 def poisson_count_regressor(spark: SparkSession, data_dir: str) -> DataFrame:

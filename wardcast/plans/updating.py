@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wardcast.operators import revisions
 from wardcast.sources import files
 from wardcast.sources.schemas import REPORT_COLUMNS
-from wardcast.sources.tables import read_table, table_path
+from wardcast.sources.tables import read_table, table_paths
 from wardcast.sources.warehouse import Warehouse
 
 
 def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Warehouse, DataFrame, DataFrame]:
     return (
-        Warehouse(spark, output_dir, files.fingerprint(spark, table_path(data_dir, "crimes"))),
+        Warehouse(spark, output_dir, files.fingerprint(spark, table_paths(spark, data_dir, "crimes"))),
         revisions.loaded_versions(read_table(spark, data_dir, "crimes")),
         revisions.feed_versions(read_table(spark, data_dir, "crime_feed")),
     )
@@ -27,13 +27,9 @@ def merge_revised_reports(spark: SparkSession, data_dir: str, output_dir: str |
     The feed may come whole, in portions or twice; a stale revision never replaces a newer one.
     """
     warehouse, loaded, arrivals = _open(spark, data_dir, output_dir)
-    if warehouse.has_finished("current_reports"):
-        merged = revisions.merge_versions(warehouse.read("current_reports"), arrivals)
-    else:
-        merged = revisions.current_versions(loaded.unionByName(arrivals))
-    return warehouse.replace("current_reports", merged).selectExpr(
-        *REPORT_COLUMNS, "if(recency.from_feed, 'crime_feed', 'crimes') AS origin", "is_new"
-    )
+    stored = warehouse.read("current_reports") if warehouse.has_finished("current_reports") else loaded
+    written = warehouse.replace("current_reports", revisions.merge_versions(stored, arrivals))
+    return written.selectExpr(*REPORT_COLUMNS, "if(from_feed, 'crime_feed', 'crimes') AS origin", "is_new")
 
 
 def refresh_weekly_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -13,19 +13,15 @@ from pyspark.sql import functions as F
 
 from wardcast import settings
 from wardcast.functions.metrics import is_finite
-from wardcast.models import linear
-from wardcast.models.features import WEEKLY_FEATURES
-from wardcast.models.least_squares import NormalEquations
-from wardcast.models.registry import ModelRegistry
+from wardcast.models.workbench import Workbench
 from wardcast.operators import panel
 from wardcast.operators.checks import require_equal, require_unique
 from wardcast.operators.profiles import row_counts
 from wardcast.plans import loading, preparation
-from wardcast.plans.training import TARGET
+from wardcast.plans.training import train_next_week_model
 from wardcast.runtime import run_together
 from wardcast.sources import files
-from wardcast.sources.csv_export import read_export_lines
-from wardcast.sources.tables import read_table, table_path
+from wardcast.sources.tables import read_table, table_paths
 from wardcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,18 +30,10 @@ log = logging.getLogger(__name__)
 def run_all_stages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = settings.SEED
 ) -> DataFrame:
-    """Load, prepare, train and predict from the table of CSV lines, and count each stage's rows."""
-    tag = files.fingerprint(spark, table_path(data_dir, "crime_lines"), seed)
-    return _run(Warehouse(spark, output_dir, tag), lambda: read_table(spark, data_dir, "crime_lines"), seed)
+    """Load, prepare, train and predict from the CSV export, and count each stage's rows."""
+    run_tag = files.fingerprint(spark, table_paths(spark, data_dir, "crime_lines"), seed)
+    warehouse = Warehouse(spark, output_dir, run_tag)
 
-
-def run_from_csv(spark: SparkSession, csv_path: str, output_dir: str, seed: int = settings.SEED) -> DataFrame:
-    """The same as ``run_all_stages``, from a CSV file or a folder of them."""
-    tag = files.fingerprint(spark, csv_path, seed)
-    return _run(Warehouse(spark, output_dir, tag), lambda: read_export_lines(spark, csv_path), seed)
-
-
-def _run(warehouse: Warehouse, read_lines: Callable[[], DataFrame], seed: int) -> DataFrame:
     def stage(tables: Collection[str], write: Callable[[], object]) -> list[DataFrame]:
         if warehouse.has_finished(*tables):
             log.info("already finished: %s", ", ".join(tables))
@@ -67,8 +55,11 @@ def _run(warehouse: Warehouse, read_lines: Callable[[], DataFrame], seed: int) -
         (predicted,) = stage(["valid_predict"], lambda: _predict_valid(warehouse, train, valid))
         return {"train_and_test": train.unionByName(test), "valid": valid, "valid_predict": predicted}
 
-    crimes, rejected = stage(["crimes", "rejected_lines"], lambda: loading.write_loaded(warehouse, read_lines()))
-    daily, weekly = run_together(warehouse.spark, [daily_stages, weekly_stages])
+    crimes, rejected = stage(
+        ["crimes", "rejected_lines"],
+        lambda: loading.write_loaded(warehouse, read_table(spark, data_dir, "crime_lines")),
+    )
+    daily, weekly = run_together(spark, [daily_stages, weekly_stages])
     return row_counts({"loaded": crimes, "rejected": rejected} | daily | weekly, "stage_name")
 
 
@@ -77,16 +68,15 @@ def _predict_valid(warehouse: Warehouse, train: DataFrame, valid: DataFrame) ->
     if train.isEmpty():
         warehouse.replace("valid_predict", valid.limit(0).withColumn("n_next_predict", F.lit(None).cast("double")))
         return
-    registry = ModelRegistry(warehouse)
-    train_table = f"train_{warehouse.tag}"
-    handle = registry.latest_handle(train_table) or registry.register(
-        linear.fit_linear(NormalEquations(train, WEEKLY_FEATURES, F.col(TARGET)), WEEKLY_FEATURES), train_table
-    )
+    workbench = Workbench(warehouse)
+    table_name = f"train_{warehouse.tag}"
+    handle = workbench.registry.latest_handle(table_name)
+    handle = handle or train_next_week_model(workbench, train, ["linear"], table_name=table_name)
 
     def confirm(written: DataFrame) -> None:
         finite = written.where(is_finite("n_next_predict"))
         counts = run_together(warehouse.spark, [lambda: require_unique(finite, "row_id"), valid.count])
         require_equal("finite predictions of the valid rows", *counts)
 
-    predictions = registry.load(handle).predict(valid).withColumnRenamed("prediction", "n_next_predict")
+    predictions = workbench.registry.load(handle).predict(valid).withColumnRenamed("prediction", "n_next_predict")
     warehouse.replace("valid_predict", predictions, confirm)

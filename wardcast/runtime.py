@@ -68,6 +68,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def use_all_cores(scanned: DataFrame) -> DataFrame:
+    """Deal out rows that are costly to parse, if their files would leave most cores idle.
+
+    A table of any real size has more blocks than there are cores, and is not shuffled.
+    """
+    n_cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(n_cores) if scanned.rdd.getNumPartitions() * 2 < n_cores else scanned
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:

@@ -1,26 +1,27 @@
 """CSV export files as a table of numbered lines."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from wardcast.operators.joins import lookup_join
 from wardcast.runtime import materialize
 
 
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file, or a folder of them, with the columns of ``crime_lines``.
+def read_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of the files at ``path``, each with the file and the block of it that it came from."""
+    return reader.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file_name", "_metadata.file_block_start AS block_start", "value AS line_text"
+    )
+
+
+def number_lines(text: DataFrame) -> DataFrame:
+    """Turn the result of ``read_text`` into the columns of ``crime_lines``.
 
     Spark reads a large file in blocks. Lines are counted within their block and then shifted by the
     sizes of the blocks before it, so no file has to pass through one task to be numbered.
     """
-    lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
-            (F.monotonically_increasing_id() + 1).alias("line_id"),
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.col("value").alias("line_text"),
-        )
-    )
+    lines = materialize(text.withColumn("line_id", F.monotonically_increasing_id() + 1))
     block = ["file_name", "block_start"]
     lines_through = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block_start"))
     shifts = materialize(

@@ -14,6 +14,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries of ``folder``, in order; none if it doesn't exist."""
     system, location = _locate(spark, folder)
@@ -32,8 +38,8 @@ def create_file(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
-def fingerprint(spark: SparkSession, path: str, *settings: object) -> str:
-    """A short text that changes when the files under ``path`` or the given settings do."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+def fingerprint(spark: SparkSession, paths: list[str], *settings: object) -> str:
+    """A short text that changes when the files under ``paths`` or the given settings do."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     digest = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
     return hashlib.sha256(repr((digest, *settings)).encode()).hexdigest()[:16]

@@ -46,6 +46,9 @@ _WEEKLY_CELL = (
 )
 WEEKLY_CELL_COLUMNS = tuple(field.split()[0] for field in _WEEKLY_CELL.split(","))
 
+# The tables in which the weekly samples are stored, each named for its sample.
+WEEKLY_TABLES = ("train", "test", "valid")
+
 TABLE_SCHEMAS = {
     "crimes": f"id_key bigint, {REPORT_SCHEMA}",
     "crime_lines": "line_id bigint, file_name string, line_no bigint, line_text string",
@@ -78,3 +81,8 @@ FEATURE_KEYS = {
     "n_change": "N_change",
     "n_current": "N_current",
 }
+
+
+def feature_key(column: str) -> str:
+    """A column's name in JSON documents. Other columns than the weekly features keep their own."""
+    return FEATURE_KEYS.get(column, column)

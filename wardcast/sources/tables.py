@@ -1,26 +1,61 @@
-"""The input tables: ``<data folder>/<name>.parquet``, each a file or a folder of files."""
+"""Finding and reading the input tables of a data folder.
+
+A table is ``<name>.parquet``, a file or a folder of files. A table that a job has published in the data
+folder goes before it, so one job's output folder can be the next job's data folder. Where there is no
+table ``crime_lines``, the folder's CSV files stand for it; the "folder" may then also be a single CSV file.
+"""
+
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.sources.schemas import TABLE_SCHEMAS
+from wardcast.sources import csv_export, files
+from wardcast.sources.schemas import TABLE_SCHEMAS, WEEKLY_TABLES
+from wardcast.sources.warehouse import Warehouse
+
+_PUBLISHED_IN_PARTS = {"weekly_samples": WEEKLY_TABLES}
+
+_CSV_FILES = "*.csv*"
+_CSV_PATH = re.compile(r"\.csv[^/]*$")
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """Where the table ``name`` lies."""
-    return f"{data_dir}/{name}.parquet"
+    if name == "crime_lines" and _CSV_PATH.search(data_dir):
+        return [data_dir]
+    warehouse = Warehouse(spark, data_dir)
+    published = [warehouse.current(part) for part in _PUBLISHED_IN_PARTS.get(name, [name])]
+    if all(published):
+        return [version.path for version in published]
+    if name == "crime_lines" and not files.exists(spark, f"{data_dir}/{name}.parquet"):
+        return [f"{data_dir}/{_CSV_FILES}"]
+    return [f"{data_dir}/{name}.parquet"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    paths = table_paths(spark, data_dir, name)
+    if _CSV_PATH.search(paths[0]):
+        return csv_export.number_lines(csv_export.read_text(spark.read, paths[0]))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(*paths)
+
+
+def read_all_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """By name, the input tables that lie in a data folder as Parquet, and all that are published in it."""
+    warehouse = Warehouse(spark, data_dir)
+    inputs = [name for name in TABLE_SCHEMAS if files.exists(spark, f"{data_dir}/{name}.parquet")]
+    published = {name: warehouse.read(name) for name in warehouse.tables()}
+    return {name: read_table(spark, data_dir, name) for name in inputs} | published
+
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read an input table as a stream of the files that arrive in it.
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read an input table as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    The lines of CSV files come without their numbers; ``csv_export.number_lines`` adds them to a batch.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    path = table_paths(spark, data_dir, name)[0]
+    if _CSV_PATH.search(path):
+        return csv_export.read_text(reader, path)
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions import dates
 from wardcast.operators import csv_lines, reports, revisions
+from wardcast.sources.csv_export import number_lines
 from wardcast.sources.schemas import REPORT_SCHEMA
 from wardcast.sources.tables import stream_table
 from wardcast.sources.warehouse import Warehouse
@@ -16,7 +17,7 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Append arriving CSV lines to the typed or the quarantine table, each once, and tally them per file."""
     warehouse = Warehouse(spark, output_dir)
-    loaded = Ledger(warehouse, "ingested_reports", f"line_id bigint, {REPORT_SCHEMA}")
+    loaded = Ledger(warehouse, "ingested_reports", f"file_name string, line_no bigint, {REPORT_SCHEMA}")
     rejected = Ledger(
         warehouse, "ingest_rejects", "line_id bigint, file_name string, line_no bigint, reason string, line_text string"
     )
@@ -28,14 +29,17 @@ def stream_csv_ingest(
         totals("n_loaded", "n_rejected", "n_skipped"),
     )
 
-    def ingest(lines: DataFrame, batch_no: int) -> None:
+    def ingest(batch: DataFrame, batch_no: int) -> None:
+        lines = batch if "line_no" in batch.columns else number_lines(batch)
         parsed = csv_lines.parse_lines(lines)
-        outcomes = parsed.selectExpr(
-            "file_name", "int(reason IS NULL) AS n_loaded", "int(reason IS NOT NULL) AS n_rejected", "0 AS n_skipped"
-        ).union(lines.where(csv_lines.is_skipped()).selectExpr("file_name", "0", "0", "1"))
-        add_together(
+        good, bad = add_together(
+            batch_no, {loaded: csv_lines.loaded_reports(parsed), rejected: csv_lines.rejected_lines(parsed)}
+        )
+        tally.add(
             batch_no,
-            {loaded: csv_lines.loaded_reports(parsed), rejected: csv_lines.rejected_lines(parsed), tally: outcomes},
+            good.selectExpr("file_name", "1 AS n_loaded", "0 AS n_rejected", "0 AS n_skipped")
+            .union(bad.selectExpr("file_name", "0", "1", "0"))
+            .union(lines.where(csv_lines.is_skipped()).selectExpr("file_name", "0", "0", "1")),
         )
 
     catch_up(warehouse, tally.name, stream_table(spark, data_dir, "crime_lines", files_per_batch), ingest)
@@ -51,8 +55,8 @@ def stream_latest_reports(
     current = Ledger(
         warehouse,
         "latest_reports",
-        f"crime_id bigint, recency {revisions.RECENCY_TYPE}, delivery_id bigint, date_text string, "
-        "primary_type string, ward int, arrest string, updated_on string, n_deliveries bigint, "
+        "crime_id bigint, recency struct<updated_at timestamp_ntz, tie_breaker bigint>, delivery_id bigint, "
+        "date_text string, primary_type string, ward int, arrest string, updated_on string, n_deliveries bigint, "
         "first_published_at timestamp_ntz",
         ["crime_id"],
         [
@@ -66,7 +70,7 @@ def stream_latest_reports(
         fresh = seen.unseen(batch_no, feed, "delivery_id")
         versions = fresh.withColumns(
             {
-                "recency": revisions.recency("delivery_id", from_feed=True),
+                "recency": revisions.recency(F.col("delivery_id")),
                 "n_deliveries": F.lit(1),
                 "first_published_at": F.col("published_at"),
             }

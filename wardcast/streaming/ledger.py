@@ -97,10 +97,10 @@ def latest(order: str, *columns: str) -> list[Column]:
     return [row[name].alias(name) for name in (order, *columns)]
 
 
-def add_together(batch_no: int, changes: dict[Ledger, DataFrame]) -> None:
-    """Store a batch's changes to several tables at the same time."""
+def add_together(batch_no: int, changes: dict[Ledger, DataFrame]) -> list[DataFrame]:
+    """Store a batch's changes to several tables at the same time, and return them as stored."""
     spark = next(iter(changes)).warehouse.spark
-    run_together(spark, [partial(ledger.add, batch_no, rows) for ledger, rows in changes.items()])
+    return run_together(spark, [partial(ledger.add, batch_no, rows) for ledger, rows in changes.items()])
 
 
 def catch_up(warehouse: Warehouse, name: str, stream: DataFrame, process: Callable[[DataFrame, int], object]) -> None:
