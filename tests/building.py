@@ -6,6 +6,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -112,5 +113,14 @@ def time_text(day: date) -> str:
 def export_line(quoting: int = csv.QUOTE_MINIMAL, **fields: object) -> str:
     """A report as a line of the export."""
     line = io.StringIO()
-    csv.writer(line, quoting=quoting, lineterminator="").writerow((_REPORT | fields).values())
+    values = [f"{value:f}" if isinstance(value, Decimal) else value for value in (_REPORT | fields).values()]
+    csv.writer(line, quoting=quoting, lineterminator="").writerow(values)
     return line.getvalue()
+
+
+def add_shuffled(data_dir, name: str, content: pa.Table, n_files: int = 3) -> str:
+    """Add rows to an input table in random order, divided over several files."""
+    order = np.random.default_rng(0).permutation(content.num_rows)
+    for part in np.array_split(order, n_files):
+        add_file(data_dir, name, content.take(part))
+    return str(data_dir)

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -23,6 +24,16 @@ def query(data_dir, sql: str, **tables: pa.Table) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def defined(name: str, data_dir) -> pd.DataFrame:
+    """The rows of the SQL definition ``name``."""
+    return query(data_dir, definition(name)).to_pandas()
+
+
+def fetched(rows: DataFrame, *order: str) -> pd.DataFrame:
+    """A result in memory, sorted by some columns."""
+    return rows.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
+
+
 def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows, in any order. Floating-point numbers may differ by rounding."""
     found, expected = _in_order(found), _in_order(expected)

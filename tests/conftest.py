@@ -36,3 +36,23 @@ def small_data():
 @pytest.fixture(scope="session")
 def medium_data():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
+@pytest.fixture(scope="session", params=["tiny_data", "small_data", "medium_data"])
+def any_data(request):
+    """Each size in turn, for promises that must hold however little there is to learn from."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def spark_setting(spark):
+    """Changes a session setting until the test ends."""
+    earlier = {}
+
+    def change(name: str, value: object) -> None:
+        earlier.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)

@@ -5,4 +5,13 @@ DataFrames into DataFrames and ``models`` trains, stores and explains models. ``
 ``streaming`` put these together as jobs that take a session and a data folder.
 """
 
+from wardcast.models.daily_forecasters import SeriesColumns
+from wardcast.models.features import Features
+from wardcast.models.workbench import Workbench
+from wardcast.runtime import build_session
+from wardcast.sources.tables import read_all_tables, read_table
+from wardcast.sources.warehouse import Warehouse
+
+__all__ = ["Features", "SeriesColumns", "Warehouse", "Workbench", "build_session", "read_all_tables", "read_table"]
+
 __version__ = "0.1.0"

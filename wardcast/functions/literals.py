@@ -15,3 +15,8 @@ def constant_array(values: Sequence, element_type: str) -> Column:
 def constant_rows(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
     """A few rows as a DataFrame that needs no Python worker to be read."""
     return spark.range(1, numPartitions=1).select(F.inline(constant_array(rows, f"struct<{schema}>")))
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame, which the optimizer removes from unions and joins."""
+    return constant_rows(spark, [], schema).limit(0)

@@ -27,7 +27,11 @@ from wardcast.runtime import spread
 # ``prediction``, the background's mean prediction ``base_value``, and one of ``attributions`` per feature.
 Method = Callable[[Regressor, DataFrame, list[str], DataFrame], DataFrame]
 
+# One shuffle of a small table is noisy, so it is repeated until about this many rows are scored.
+ENOUGH_SHUFFLED_ROWS = 20_000
+MAX_SHUFFLES = 30
 ROWS_PER_RING = 50_000
+
 MAX_BACKGROUND_ROWS = 1000
 MAX_EXACT_FEATURES = 10
 
@@ -43,12 +47,15 @@ def permutation_scores(model: Regressor, rows: DataFrame, label: str, key: str,
     """
     names = model.feature_names
     codes = F.array(*map(code_column, names))
-    ring = Window.partitionBy("ring").orderBy("draw", key)
+    ring = Window.partitionBy("shuffle_no", "ring").orderBy("draw", key)
     one_shuffled = {code_column(name): F.expr(f"if(shuffled = {i}, other, own)[{i}]") for i, name in enumerate(names)}
+    n_rows = rows.count()
+    n_shuffles = min(math.ceil(ENOUGH_SHUFFLED_ROWS / max(n_rows, 1)), MAX_SHUFFLES)
     variants = (
         model.encoding.apply(rows)
-        .select(key, label, codes.alias("own"), uniform_draw(seed, "permutation", key).alias("draw"))
-        .withColumn("ring", F.floor(F.col("draw") * (rows.count() // ROWS_PER_RING + 1)))
+        .select(key, label, codes.alias("own"), F.expr(f"explode(sequence(1, {n_shuffles})) AS shuffle_no"))
+        .withColumn("draw", uniform_draw(seed, "permutation", "shuffle_no", key))
+        .withColumn("ring", F.floor(F.col("draw") * (n_rows // ROWS_PER_RING + 1)))
         .withColumn("other", F.coalesce(F.lead("own").over(ring), F.first("own").over(ring)))
         .withColumn("shuffled", F.explode(F.sequence(F.lit(-1), F.lit(len(names) - 1))))
         .withColumns(one_shuffled)

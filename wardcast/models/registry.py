@@ -13,7 +13,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.functions.literals import constant_rows
+from wardcast.functions.literals import constant_rows, no_rows
 from wardcast.functions.metrics import DEFAULT_METRIC
 from wardcast.models.daily_forecasters import FORECASTERS, DailyForecaster
 from wardcast.models.linear import LinearModel
@@ -51,7 +51,7 @@ class ModelRegistry:
         """One row per model."""
         if self.warehouse.exists(CATALOG):
             return self.warehouse.read(CATALOG, TABLE_SCHEMAS[CATALOG])
-        return constant_rows(self.spark, [], TABLE_SCHEMAS[CATALOG]).limit(0)
+        return no_rows(self.spark, TABLE_SCHEMAS[CATALOG])
 
     def entry(self, handle: str) -> DataFrame:
         """The catalog row of one model."""
@@ -80,7 +80,7 @@ class ModelRegistry:
             "built_at": datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="milliseconds"),
             "model_metadata": json.dumps(metadata, default=str),
         }
-        files.create_file(self.spark, self.warehouse.path("_models", folder, "model.json"), entry["model_metadata"])
+        files.write_file(self.spark, self.warehouse.path("_models", folder, "model.json"), entry["model_metadata"])
         row = constant_rows(self.spark, [entry], TABLE_SCHEMAS[CATALOG])
         if _fits_in_catalog(model):
             row = row.withColumn("weights", weight_entries(model).agg(F.collect_list(F.struct("*"))).scalar())

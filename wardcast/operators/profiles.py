@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardcast import settings
 from wardcast.functions import dates
-from wardcast.functions.literals import constant_array, constant_rows
+from wardcast.functions.literals import constant_array, constant_rows, no_rows
 from wardcast.operators import reports
 from wardcast.operators.joins import union_all
 from wardcast.operators.numbering import number_rows
@@ -134,5 +134,5 @@ def column_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFram
             .withColumn("n_null", F.expr("element_at(n_null, column_no)"))
         )
 
-    no_tables = constant_rows(spark, [], f"{declared}, n_rows bigint, n_null bigint").limit(0)
+    no_tables = no_rows(spark, f"{declared}, n_rows bigint, n_null bigint")
     return union_all([no_tables, *[counted(name, rows) for name, rows in tables.items()]])

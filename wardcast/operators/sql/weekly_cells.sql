@@ -1,6 +1,6 @@
 -- The dense weekly panel, with each cell's neighbours.
 WITH counted AS (SELECT week_start, ward, primary_type, count(*) AS n FROM ${kept_reports} GROUP BY ALL),
-cells AS (SELECT *, unnest((SELECT list(weeks) FROM ${observed_weeks} AS weeks), recursive := true) FROM ${study_series})
+cells AS (SELECT *, unnest((SELECT list(week) FROM ${observed_weeks} AS week), recursive := true) FROM ${study_series})
 SELECT week_date, ward, primary_type,
        lag(coalesce(n, 0)) OVER in_order AS n_previous,
        coalesce(n, 0) AS n_current,

@@ -4,6 +4,7 @@ They go through Hadoop's file system API, so they work wherever Spark can write.
 """
 
 import hashlib
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -28,14 +29,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+def write_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file. It is an error if the file exists."""
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
-    try:
+    with closing(system.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def fingerprint(spark: SparkSession, paths: list[str], *settings: object) -> str:

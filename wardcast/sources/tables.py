@@ -10,6 +10,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.sources import csv_export, files
+from wardcast.sources.ledger import Ledger
 from wardcast.sources.schemas import TABLE_SCHEMAS, WEEKLY_TABLES
 from wardcast.sources.warehouse import Warehouse
 
@@ -41,11 +42,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_all_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """By name, the input tables that lie in a data folder as Parquet, and all that are published in it."""
+    """By name, the input tables that lie in a data folder as Parquet, and all that jobs have stored in it."""
     warehouse = Warehouse(spark, data_dir)
     inputs = [name for name in TABLE_SCHEMAS if files.exists(spark, f"{data_dir}/{name}.parquet")]
     published = {name: warehouse.read(name) for name in warehouse.tables()}
-    return {name: read_table(spark, data_dir, name) for name in inputs} | published
+    streamed = {ledger.name: ledger.read() for ledger in Ledger.all_in(warehouse)}
+    return {name: read_table(spark, data_dir, name) for name in inputs} | published | streamed
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

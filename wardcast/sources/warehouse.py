@@ -139,11 +139,11 @@ class Warehouse:
 
     def publish(self, draft: Version) -> None:
         """Show a written draft to readers."""
-        files.create_file(self.spark, f"{draft.table_path}/_{draft.folder}.published")
+        files.write_file(self.spark, f"{draft.table_path}/_{draft.folder}.published")
 
     def report(self, subject: str, **figures: object) -> None:
         """Log a job's key figures and keep them as a JSON file under ``_reports``."""
         text = json.dumps(figures, default=str)
         log.info("%s: %s", subject, text)
         file_name = f"{subject}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}.json"
-        files.create_file(self.spark, self.path("_reports", file_name), text)
+        files.write_file(self.spark, self.path("_reports", file_name), text)

@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from wardcast.functions import dates
 from wardcast.operators import csv_lines, reports, revisions
+from wardcast.runtime import use_all_cores
 from wardcast.sources.csv_export import number_lines
+from wardcast.sources.ledger import Ledger, latest, totals
 from wardcast.sources.schemas import REPORT_SCHEMA
 from wardcast.sources.tables import stream_table
 from wardcast.sources.warehouse import Warehouse
-from wardcast.streaming.ledger import Ledger, add_together, catch_up, latest, totals
+from wardcast.streaming.batches import add_together, catch_up
+
+_TRACKED_COLUMNS = ("delivery_id", "date_text", "primary_type", "ward", "arrest", "updated_on")
 
 
 def stream_csv_ingest(
@@ -31,7 +35,7 @@ def stream_csv_ingest(
 
     def ingest(batch: DataFrame, batch_no: int) -> None:
         lines = batch if "line_no" in batch.columns else number_lines(batch)
-        parsed = csv_lines.parse_lines(lines)
+        parsed = csv_lines.parse_lines(use_all_cores(lines))
         good, bad = add_together(
             batch_no, {loaded: csv_lines.loaded_reports(parsed), rejected: csv_lines.rejected_lines(parsed)}
         )
@@ -51,7 +55,7 @@ def stream_latest_reports(
 ) -> DataFrame:
     """Keep each report's current version from the feed, with how often and since when it was delivered."""
     warehouse = Warehouse(spark, output_dir)
-    seen = Ledger(warehouse, "latest_reports_deliveries", "delivery_id bigint")
+    seen = Ledger(warehouse, "latest_reports_deliveries", "delivery_id bigint", ["delivery_id"])
     current = Ledger(
         warehouse,
         "latest_reports",
@@ -60,14 +64,14 @@ def stream_latest_reports(
         "first_published_at timestamp_ntz",
         ["crime_id"],
         [
-            *latest("recency", "delivery_id", "date_text", "primary_type", "ward", "arrest", "updated_on"),
+            *latest("recency", *_TRACKED_COLUMNS),
             *totals("n_deliveries"),
-            F.min("first_published_at").alias("first_published_at"),
+            "min(first_published_at) AS first_published_at",
         ],
     )
 
     def upsert(feed: DataFrame, batch_no: int) -> None:
-        fresh = seen.unseen(batch_no, feed, "delivery_id")
+        fresh = seen.unseen(batch_no, feed.select("crime_id", "published_at", *_TRACKED_COLUMNS))
         versions = fresh.withColumns(
             {
                 "recency": revisions.recency(F.col("delivery_id")),
@@ -86,7 +90,7 @@ def stream_report_delays(
 ) -> DataFrame:
     """Track per week how late reports are published, to know when a week's count can be trusted."""
     warehouse = Warehouse(spark, output_dir)
-    seen = Ledger(warehouse, "report_delays_deliveries", "delivery_id bigint")
+    seen = Ledger(warehouse, "report_delays_deliveries", "delivery_id bigint", ["delivery_id"])
     delays = Ledger(
         warehouse,
         "report_delays",
@@ -95,12 +99,12 @@ def stream_report_delays(
         ["publish_week"],
         [
             *totals("n_deliveries", "n_unreadable", "n_same_week", "n_previous_week", "n_older"),
-            F.max("max_delay_days").alias("max_delay_days"),
+            "max(max_delay_days) AS max_delay_days",
         ],
     )
 
     def track(feed: DataFrame, batch_no: int) -> None:
-        fresh = seen.unseen(batch_no, feed, "delivery_id")
+        fresh = seen.unseen(batch_no, feed.select("delivery_id", "published_at", "date_text"))
         published = F.col("published_at").cast("date")
         days_before = F.datediff(dates.week_start(published), "event_date")
         weeks = (

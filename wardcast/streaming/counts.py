@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from wardcast import settings
 from wardcast.operators import daily, reports
 from wardcast.operators.revisions import WEEKLY_CELL, with_weekly_cell
+from wardcast.sources.ledger import Ledger, latest, totals
 from wardcast.sources.tables import stream_table
 from wardcast.sources.warehouse import Warehouse
-from wardcast.streaming.ledger import Ledger, catch_up, latest, totals
+from wardcast.streaming.batches import catch_up
 
 _WEEKLY_CELL_SCHEMA = "week_start date, ward int, primary_type string"
 _DAILY_CELL_SCHEMA = "event_date date, primary_type string"
@@ -38,13 +39,13 @@ def _follow_moves(counts: Ledger, feed: DataFrame, cell_schema: str, with_cell:
     )
 
     def move(batch: DataFrame, batch_no: int) -> None:
-        known = positions.earlier_rows(batch_no, batch, "crime_id").selectExpr(
+        known = positions.earlier_rows(batch_no, batch).selectExpr(
             "crime_id", "delivery_id AS known_delivery_id", "cell AS left_cell"
         )
         newer = (
             with_cell(batch)
             .groupBy("crime_id")
-            .agg(*latest("delivery_id", "cell"))
+            .agg(F.max("delivery_id").alias("delivery_id"), F.max_by("cell", "delivery_id").alias("cell"))
             .join(known, "crime_id", "left")
             .where("known_delivery_id IS NULL OR delivery_id > known_delivery_id")
         )

@@ -7,9 +7,10 @@ from wardcast.functions import metrics
 from wardcast.models.requests import RequestBatch
 from wardcast.operators.scoring import HELD_OUT
 from wardcast.operators.splits import sample
+from wardcast.sources.ledger import Ledger, latest, totals
 from wardcast.sources.tables import read_table, stream_table
 from wardcast.sources.warehouse import Warehouse
-from wardcast.streaming.ledger import Ledger, catch_up, latest, totals
+from wardcast.streaming.batches import catch_up
 
 
 def stream_score_requests(
@@ -21,6 +22,7 @@ def stream_score_requests(
         warehouse,
         "request_answers",
         "request_id bigint, received_at timestamp_ntz, model_id bigint, status string, prediction double",
+        ["request_id"],
     )
     tally = Ledger(
         warehouse,
@@ -31,7 +33,7 @@ def stream_score_requests(
     )
 
     def answer(requests: DataFrame, batch_no: int) -> None:
-        fresh = answers.unseen(batch_no, requests, "request_id")
+        fresh = answers.unseen(batch_no, requests)
         answered = answers.add(batch_no, RequestBatch(fresh, read_table(spark, data_dir, "model_catalog")).answers())
         tally.add(
             batch_no,
