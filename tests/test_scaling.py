@@ -106,8 +106,9 @@ def plan_of(rows, capsys) -> str:
         ("edge_week_completeness", 1),
         ("daily_type_counts", 1),
         ("block_weekly_features", 2),
-        ("weekly_features", 3),
-        ("smooth_weekly_series", 3),
+        ("weekly_features", 0),
+        ("smooth_weekly_series", 0),
+        ("predict_json_rows", 2),
     ],
 )
 def test_plans_stay_in_the_jvm_and_shuffle_little(spark, tiny_data, capsys, job, most_shuffles):
@@ -117,9 +118,9 @@ def test_plans_stay_in_the_jvm_and_shuffle_little(spark, tiny_data, capsys, job,
 
 
 def test_filters_and_column_choice_reach_the_scan(spark, tiny_data, capsys):
-    plan = plan_of(JOBS["ward_series_lookup"](spark, tiny_data), capsys)
-    assert re.search(r"PushedFilters: .*EqualTo\(ward,28\)", plan)
-    assert re.findall("ReadSchema: (.*)", plan) == ["struct<date_text:string,primary_type:string,ward:int>"]
+    plan = plan_of(JOBS["suspect_ward_years"](spark, tiny_data), capsys)
+    assert re.search(r"PushedFilters: .*In\(ward, \[0,28\]\)", plan)
+    assert re.findall("ReadSchema: (.*)", plan) == ["struct<date_text:string,ward:int,crime_year:int>"]
 
 
 def test_a_time_text_is_parsed_once_per_row(spark, tiny_data, capsys):

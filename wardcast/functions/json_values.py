@@ -30,8 +30,8 @@ def json_number(document: Column | str, path: str = "$") -> Column:
 
 def json_string(document: Column | str, path: str = "$") -> Column:
     """The string at ``path``, without its quotes."""
-    value = F.try_variant_get(document, path, "variant")
-    return F.when(F.to_json(value).startswith('"'), value.cast("string"))
+    is_string = F.schema_of_variant(F.try_variant_get(document, path, "variant")) == "STRING"
+    return F.when(is_string, F.try_variant_get(document, path, "string"))
 
 
 def json_array(document: Column | str, path: str = "$") -> Column:

@@ -73,14 +73,17 @@ def code_column(feature: str) -> str:
 class Encoding:
     """Turns each feature into one number, its code.
 
-    A number is multiplied by its scale. A category is looked up in ``codes``, a table of at most
-    ``n_codes`` rows, so a model can know any number of wards. Unknown categories get code 0.
+    A number is multiplied by its scale. A category is looked up in the table ``codes``, so a model can
+    know any number of wards; ``n_codes`` says how many rows each has there. Unknown values get code 0.
     """
 
     scales: dict[str, float]
-    categories: tuple[str, ...]
+    n_codes: dict[str, int]
     codes: DataFrame
-    n_codes: int
+
+    @property
+    def categories(self) -> tuple[str, ...]:
+        return tuple(self.n_codes)
 
     @property
     def names(self) -> tuple[str, ...]:
@@ -91,7 +94,7 @@ class Encoding:
         return replace(
             self,
             scales={name: scale for name, scale in self.scales.items() if name in names},
-            categories=tuple(name for name in self.categories if name in names),
+            n_codes={name: size for name, size in self.n_codes.items() if name in names},
         )
 
     def apply(self, rows: DataFrame) -> DataFrame:
@@ -101,7 +104,7 @@ class Encoding:
                 "category AS _category", f"code AS `{code_column(feature)}`"
             )
             rows = rows.withColumn("_category", category_of(feature))
-            rows = lookup_join(rows, codes, ["_category"], size=self.n_codes).drop("_category")
+            rows = lookup_join(rows, codes, ["_category"], size=self.n_codes[feature]).drop("_category")
         numbers = {code_column(name): number_of(name) * float(scale) for name, scale in self.scales.items()}
         categories = {name: F.zeroifnull(name) for name in map(code_column, self.categories)}
         return rows.withColumns(numbers | categories)
@@ -109,10 +112,10 @@ class Encoding:
     def save(self, folder: str) -> dict:
         """Write the code table, and return the rest as JSON values."""
         self.codes.hint("rebalance").write.parquet(f"{folder}/codes")
-        return {"scales": self.scales, "categories": self.categories, "n_codes": self.n_codes}
+        return {"scales": self.scales, "n_codes": self.n_codes}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, saved: dict) -> "Encoding":
         """The reverse of ``save``."""
         codes = spark.read.schema(CODES_SCHEMA).parquet(f"{folder}/codes")
-        return cls(saved["scales"], tuple(saved["categories"]), codes, saved["n_codes"])
+        return cls(saved["scales"], saved["n_codes"], codes)

@@ -6,6 +6,7 @@ the sums of products *within* its groups, and each group's weight is its mean re
 reduces the rows to one small matrix and a table with one row per group. Only the matrix is collected.
 """
 
+from collections import Counter
 from collections.abc import Collection
 from itertools import combinations, combinations_with_replacement
 
@@ -173,5 +174,6 @@ class NormalEquations:
             )
             codes = codes.union(wide_codes)
         intercept = float(form[: self._n_values] @ self._means[: self._n_values])
-        encoding = Encoding(slopes, self.features.categories, codes, len(narrow_codes) + self._n_groups)
-        return intercept, encoding.only(names)
+        sizes = Counter(code["feature"] for code in narrow_codes)
+        n_codes = {name: self._n_groups if name == features.wide else sizes[name] for name in features.categories}
+        return intercept, Encoding(slopes, n_codes, codes).only(names)

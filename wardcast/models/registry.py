@@ -138,5 +138,5 @@ def _fits_in_catalog(model: Model) -> bool:
     return (
         model.algorithm == "linear"
         and set(model.feature_names) <= set(FEATURE_KEYS)
-        and model.encoding.n_codes <= MAX_LISTED_WEIGHTS
+        and sum(model.encoding.n_codes.values()) <= MAX_LISTED_WEIGHTS
     )

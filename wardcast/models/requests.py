@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from wardcast.functions import json_values as js
 from wardcast.models.features import WEEKLY_FEATURES, Features
 from wardcast.models.stored import INTERCEPT, model_terms
-from wardcast.operators.joins import lookup_join
-from wardcast.runtime import materialize, run_together
+from wardcast.operators.joins import fits_in_broadcast, lookup_join
+from wardcast.runtime import evaluate_once, materialize, run_together
 from wardcast.sources.schemas import FEATURE_KEYS, feature_key
 
 _TERM_KEY = ["model_id", "feature", "category"]
@@ -52,34 +52,41 @@ class RequestBatch:
     """A set of requests, retries counted once, with the terms of just those models that they name."""
 
     def __init__(self, requests: DataFrame, catalog: DataFrame):
-        # Only the narrow columns are shuffled to find the models; their weights are then picked out by id.
-        named = (
-            catalog.join(requests.select("model_handle").distinct(), "model_handle", "left_semi")
+        self._requests = requests
+        # Only narrow columns are shuffled to find the models; their weights are then picked out by id.
+        self._models = materialize(
+            catalog.select("model_handle", "model_id", F.array_size("weights").alias("n_weights"))
             .groupBy("model_handle")
-            .agg(F.max("model_id").alias("model_id"), F.max_by(F.array_size("weights"), "model_id").alias("n_weights"))
+            .agg(F.max("model_id").alias("model_id"), F.max_by("n_weights", "model_id").alias("n_weights"))
+            .join(requests.select("model_handle").distinct(), "model_handle")
         )
-        models, parsed = run_together(
-            requests.sparkSession,
-            [lambda: materialize(named), lambda: materialize(with_features(requests.distinct()))],
-        )
-        n_models, n_weights = models.agg(F.count("*"), F.zeroifnull(F.sum("n_weights"))).first()
+        self._n_models, n_weights = self._models.agg(F.count("*"), F.zeroifnull(F.sum("n_weights"))).first()
+        self._n_terms = self._n_models + n_weights
+        self._terms = model_terms(lookup_join(catalog, self._models, ["model_id"], "left_semi", self._n_models))
+
+    def _contributions(self, models: DataFrame) -> DataFrame:
+        """One row per request and input, with the request's ``status`` and what the input has ``added``."""
         status = (
             F.when(F.isnull("model_id"), "unknown_model")
             .when(F.isnull("n_weights"), "no_weights")
             .when(~has_numbers(), "bad_input")
             .otherwise("ok")
         )
-        self._requests = lookup_join(parsed, models, ["model_handle"], size=n_models).withColumn("status", status)
-        self._terms = model_terms(lookup_join(catalog, models.select("model_id"), ["model_id"], "left_semi", n_models))
-        self._n_terms = n_models + n_weights
+        distinct = self._requests.dropDuplicates(["request_id"])
+        parsed = with_features(lookup_join(distinct, models, ["model_handle"], size=self._n_models))
+        parsed = evaluate_once(parsed, "status", status)
+        if not fits_in_broadcast(self._n_terms):
+            # The join will look for frequent keys first, which shouldn't parse the JSON a second time.
+            parsed = materialize(parsed)
+        weighted = lookup_join(parsed.select("*", _inputs()), self._terms, _TERM_KEY, size=self._n_terms)
+        return weighted.withColumn("added", F.zeroifnull(F.col("weight") * F.col("amount")))
 
     def answers(self) -> DataFrame:
         """Per request: ``received_at``, ``model_id``, ``status`` and, if that is 'ok', the ``prediction``."""
-        total = F.zeroifnull(F.sum(F.col("weight") * F.col("amount")))
         return (
-            lookup_join(self._requests.select("*", _inputs()), self._terms, _TERM_KEY, size=self._n_terms)
+            self._contributions(self._models)
             .groupBy("request_id", "received_at", "model_id", "status")
-            .agg(F.when(F.col("status") == "ok", total).alias("prediction"))
+            .agg(F.when(F.col("status") == "ok", F.sum("added")).alias("prediction"))
         )
 
     def attributions(self, background: DataFrame) -> DataFrame:
@@ -89,16 +96,15 @@ class RequestBatch:
         """
         totals = background.select(_inputs()).groupBy("feature", "category").agg(F.sum("amount").alias("amount"))
         amounts, n_rows = run_together(background.sparkSession, [lambda: materialize(totals), background.count])
+        by_feature = [f"'{key}', sum(if(feature = '{key}', weight * amount, 0))" for key in FEATURE_KEYS.values()]
         usual = (
             lookup_join(self._terms, amounts, ["feature", "category"], "inner")
-            .groupBy("model_id", "feature")
-            .agg(F.sum(F.col("weight") * F.col("amount")).alias("background_total"))
+            .groupBy("model_id")
+            .agg(F.expr(f"map({', '.join(by_feature)}) AS background_totals"))
         )
-        inputs = self._requests.where("status = 'ok'").select("*", _inputs()).where(F.col("feature") != INTERCEPT)
-        weighted = lookup_join(inputs, self._terms, _TERM_KEY, size=self._n_terms)
-        return lookup_join(weighted, usual, ["model_id", "feature"], size=self._n_terms).selectExpr(
-            "request_id",
-            "feature",
-            "model_id",
-            f"coalesce(weight * amount, 0) - try_divide(coalesce(background_total, 0), {n_rows}) AS attribution",
+        attribution = f"added - try_divide(coalesce(background_totals[feature], 0), {n_rows}) AS attribution"
+        return (
+            self._contributions(self._models.join(usual, "model_id", "left"))
+            .where((F.col("status") == "ok") & (F.col("feature") != INTERCEPT))
+            .selectExpr("request_id", "feature", "model_id", attribution)
         )

@@ -14,12 +14,14 @@ from wardcast.runtime import materialize
 from wardcast.sources.schemas import FEATURE_KEYS
 
 INTERCEPT = "intercept"
-NUMBER_KEYS = [FEATURE_KEYS[name] for name in WEEKLY_FEATURES.numbers]
+
+# The features whose entries apply whatever their category.
+PLAIN_KEYS = [INTERCEPT, *[FEATURE_KEYS[name] for name in WEEKLY_FEATURES.numbers]]
 
 
 def model_terms(models: DataFrame) -> DataFrame:
     """One ``weight`` per model, feature and category. The intercept and numbers have the blank category."""
-    category = F.when(F.col("feature").isin(INTERCEPT, *NUMBER_KEYS), "").otherwise(F.col("category"))
+    category = F.when(F.col("feature").isin(PLAIN_KEYS), "").otherwise(F.col("category"))
     return (
         models.select("model_id", F.inline_outer("weights"))
         .groupBy("model_id", "feature", category.alias("category"))
@@ -30,14 +32,17 @@ def model_terms(models: DataFrame) -> DataFrame:
 def latest_linear_model(catalog: DataFrame) -> tuple[int | None, LinearModel]:
     """The id and the model of the latest catalog row with weights; no id if there is no such row."""
     terms = materialize(model_terms(catalog.where("weights IS NOT NULL").orderBy(F.desc("model_id")).limit(1)))
-    model_id, n_terms, intercept, *slopes = terms.selectExpr(
-        "max(model_id)",
-        "count(*)",
-        *[f"coalesce(sum(weight) FILTER (WHERE feature = '{key}'), 0)" for key in (INTERCEPT, *NUMBER_KEYS)],
+    model_id, (intercept, *slopes), sizes = terms.agg(
+        F.max("model_id"),
+        F.array(*[F.expr(f"coalesce(sum(weight) FILTER (WHERE feature = '{key}'), 0)") for key in PLAIN_KEYS]),
+        F.array(*[F.count_if(F.col("feature") == FEATURE_KEYS[name]) for name in WEEKLY_FEATURES.categories]),
     ).first()
     column_name = _translate({key: name for name, key in FEATURE_KEYS.items()})
-    codes = terms.select(column_name.alias("feature"), "category", F.col("weight").alias("code"))
-    encoding = Encoding(dict(zip(WEEKLY_FEATURES.numbers, slopes)), WEEKLY_FEATURES.categories, codes, n_terms)
+    encoding = Encoding(
+        scales=dict(zip(WEEKLY_FEATURES.numbers, slopes)),
+        n_codes=dict(zip(WEEKLY_FEATURES.categories, sizes)),
+        codes=terms.select(column_name.alias("feature"), "category", F.col("weight").alias("code")),
+    )
     return model_id, LinearModel("linear", encoding, intercept)
 
 

@@ -81,7 +81,8 @@ class TreeTrainer:
             .groupBy("feature", "category")
             .agg(deviation.alias("code"))
         )
-        self.encoding = Encoding(dict.fromkeys(features.numbers, 1.0), features.categories, codes, codes.count())
+        n_codes = dict.fromkeys(features.categories, 0) | dict(codes.groupBy("feature").count().collect())
+        self.encoding = Encoding(dict.fromkeys(features.numbers, 1.0), n_codes, codes)
         n_tasks = max(min(self.n_rows // MIN_ROWS_PER_TASK + 1, MIN_TASKS), self.n_rows // ROWS_PER_TASK)
         self._encoded = materialize(
             self.encoding.apply(rows)

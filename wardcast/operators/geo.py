@@ -22,18 +22,18 @@ CENTRE_ACCURACY = 1000
 
 
 def _medians(reports: DataFrame, *keys: str) -> DataFrame:
-    """The exact ``median`` and ``n_records`` per group and ``axis``."""
-    degrees = reports.unpivot(list(keys), [F.col(axis).cast("double") for axis in AXES], "axis", "degrees")
+    """The exact ``median`` and ``n_records`` per group and ``axis``, a place in ``AXES``."""
+    degrees = reports.select(*keys, F.posexplode(F.array(*AXES).cast("array<double>")).alias("axis", "degrees"))
     return exact_medians(degrees, [*keys, "axis"], F.col("degrees"), HISTOGRAM_STEP)
 
 
 def _median_of(axis: str) -> Column:
-    return F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(axis)
+    return F.max(F.when(F.col("axis") == AXES.index(axis), F.col("median"))).alias(axis)
 
 
 def median_position(reports: DataFrame) -> dict:
     """The exact median of each coordinate over any number of reports; none if it is always null."""
-    return dict.fromkeys(AXES) | dict(_medians(reports).select("axis", "median").collect())
+    return dict.fromkeys(AXES) | {AXES[row.axis]: row["median"] for row in _medians(reports).collect()}
 
 
 def with_offsets(reports: DataFrame, centre: dict) -> DataFrame:

@@ -15,6 +15,11 @@ PROBES_PER_SALT = 200
 MAX_SALTED_KEYS = 10_000
 
 
+def fits_in_broadcast(n_rows: int) -> bool:
+    """Whether a narrow lookup of this many rows may be sent to every executor."""
+    return n_rows <= MAX_BROADCAST_ROWS
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left", size: int | None = None
 ) -> DataFrame:
@@ -23,7 +28,7 @@ def lookup_join(
     The lookup is counted, unless ``size`` gives a bound on its rows. A small one is broadcast. A
     large one is joined by a shuffle in which the frequent keys of ``rows`` are split over many tasks.
     """
-    if (lookup.count() if size is None else size) <= MAX_BROADCAST_ROWS:
+    if fits_in_broadcast(lookup.count() if size is None else size):
         return rows.join(F.broadcast(lookup), keys, how)
     return _salted_join(rows, lookup, keys, how)
 
@@ -51,9 +56,9 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     return salted.drop("_n_salts").join(copies.drop("_n_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
-def repeated_keys(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
+def repeated_keys(rows: DataFrame, *key: str) -> tuple[DataFrame, int]:
     """The values of ``key`` that occur more than once, as a lookup, and their number."""
-    repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key))
+    repeated = materialize(rows.groupBy(*key).count().where("count > 1").select(*key))
     return repeated, repeated.count()
 
 

@@ -1,13 +1,13 @@
 """Weekly report counts per ward and offence type, with zeros filled in.
 
 The panel is held as one row per series with an array of its weekly counts. The length of that array
-is fixed by the calendar, however many reports a ward has. Only cells with reports are shuffled, and
-a cell's neighbours are found by index instead of by sorting the dense panel.
+is fixed by the calendar, however many reports a ward has. Time texts are parsed once, only cells with
+reports are shuffled, and a cell's neighbours are found by index instead of by sorting the dense panel.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from datetime import date
+from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from wardcast import settings
 from wardcast.functions import dates
 from wardcast.functions.literals import constant_array
-from wardcast.functions.text import zero_padded
-from wardcast.operators import dimensions, reports
-from wardcast.runtime import materialize, run_together, spread
+from wardcast.functions.text import clean_label, zero_padded
+from wardcast.operators import reports
+from wardcast.runtime import materialize, spread
 
 SERIES_KEY = ("ward", "primary_type")
 
+N_WEEKS = (settings.LAST_DATE - settings.FIRST_DATE).days // 7 + 1
+
 
 @dataclass(frozen=True)
 class WeeklyPanel:
@@ -34,10 +36,6 @@ class WeeklyPanel:
     types: Sequence[str]
     kept: DataFrame
 
-    def materialized(self) -> "WeeklyPanel":
-        """The same panel, computed once for several uses."""
-        return replace(self, series=materialize(self.series))
-
     def cells(self) -> DataFrame:
         """One row per series and week, with ``week_no`` from 0, ``week_date`` and the counts around it.
 
@@ -69,40 +67,75 @@ def count_at(offset: int) -> Column:
     return F.expr(f"get(counts, week_no + {offset})")
 
 
-def build_panel(crimes: DataFrame, weeks: Sequence[date] | None = None) -> WeeklyPanel:
-    """The panel of every real ward and study type, over the observed weeks unless others are given."""
-    types, weeks = run_together(
-        crimes.sparkSession,
-        [
-            lambda: reports.study_types(crimes),
-            lambda: dimensions.observed_weeks(crimes) if weeks is None else weeks,
-        ],
+def build_panel(crimes: DataFrame, full_calendar: bool = False) -> WeeklyPanel:
+    """The panel of every real ward and study type, over the weeks in which anything was reported.
+
+    Such a week is dated by its first report. The ``full_calendar`` has every week, dated by its Sunday.
+    """
+    types = reports.study_types(crimes)
+    wards = materialize(_filled_slots(crimes, types))
+    first_days = range(0, 7 * N_WEEKS, 7) if full_calendar else _first_days(wards)
+    series = _dense_series(wards.where(reports.has_ward()), types, [day // 7 for day in first_days])
+    weeks = [settings.FIRST_DATE + timedelta(days=day) for day in first_days]
+    return WeeklyPanel(series, weeks, types, reports.kept_reports(crimes, types))
+
+
+def _filled_slots(crimes: DataFrame, types: Sequence[str]) -> DataFrame:
+    """Per ward, real or not, the ordered ``entries`` of those slots that have reports.
+
+    A slot is one week of one type, and all types outside the study share the last run of slots. So a ward
+    has a bounded number of entries. Each has its ``slot``, its count ``n`` and its first ``day`` of the span.
+    """
+    day = F.when(reports.in_span(), F.datediff("event_date", F.lit(settings.FIRST_DATE)))
+    place = F.array_position(constant_array(types, "string"), clean_label("primary_type"))
+    slot = (F.pmod(place - 1, len(types) + 1) * N_WEEKS + day / 7).cast("int")
+    counted = (
+        reports.with_event_date(crimes)
+        .groupBy("ward", slot.alias("slot"))
+        .agg(F.count("*").alias("n"), F.min(day).alias("day"))
     )
-    return count_weekly(reports.kept_reports(crimes, types), dimensions.real_wards(crimes), types, weeks)
-
-
-def count_weekly(kept: DataFrame, wards: DataFrame, types: Sequence[str], weeks: Sequence[date]) -> WeeklyPanel:
-    """Count reports into the panel of the given wards, types and weeks, on which they must lie."""
-    place = {(week - settings.FIRST_DATE).days // 7: week_no for week_no, week in enumerate(weeks)}
-    places = constant_array([place.get(week) for week in range(max(place, default=0) + 1)], "int")
-    week_no = F.get(places, (F.datediff("event_date", F.lit(settings.FIRST_DATE)) / 7).cast("int"))
-    filled = kept.groupBy(*SERIES_KEY, week_no.alias("week_no")).agg(F.count("*").alias("n"))
-    # An entry after the last week closes every series, also those without any report.
-    ends = wards.select(
-        "ward",
-        F.explode(constant_array(types, "string")).alias("primary_type"),
-        F.lit(len(weeks)).alias("week_no"),
-        F.lit(0).alias("n"),
+    entry = F.when(F.isnotnull("slot"), F.struct("slot", "n", "day"))
+    return spread(counted, "ward").groupBy("ward").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+
+
+def _first_days(wards: DataFrame) -> list[int]:
+    """The first day with a report of every week that has one, in order."""
+    weeks = wards.select(F.inline("entries")).groupBy(F.expr("day div 7")).agg(F.min("day"))
+    return sorted(day for _, day in weeks.collect())
+
+
+def _dense_series(wards: DataFrame, types: Sequence[str], weeks: Sequence[int]) -> DataFrame:
+    """Fill the gaps between each ward's entries with zeros, and cut out the given weeks of every type."""
+    zeros_before = "array_repeat(0L, entry.slot - coalesce(get(entries, i - 1).slot, -1) - 1)"
+    slots = f"flatten(transform(entries, (entry, i) -> concat({zeros_before}, array(entry.n))))"
+    counts = f"transform(weeks, week -> coalesce(get(slots, type_no * {N_WEEKS} + week), 0))"
+    return (
+        wards.selectExpr("ward", f"{slots} AS slots")
+        .select("*", F.posexplode(constant_array(types, "string")).alias("type_no", "primary_type"))
+        .withColumn("weeks", constant_array(weeks, "int"))
+        .selectExpr(*SERIES_KEY, f"{counts} AS counts")
     )
-    zeros_before = "array_repeat(0L, entry.week_no - coalesce(get(entries, i - 1).week_no, -1) - 1)"
-    dense = f"flatten(transform(entries, (entry, i) -> concat({zeros_before}, array(entry.n))))"
-    series = (
-        spread(filled.unionByName(ends), *SERIES_KEY)
-        .groupBy(*SERIES_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("week_no", "n"))).alias("entries"))
-        .selectExpr(*SERIES_KEY, f"slice({dense}, 1, {len(weeks)}) AS counts")
+
+
+def single_series(crimes: DataFrame, ward: int, primary_type: str) -> DataFrame:
+    """The inner cells of one series, numbered by date. The type needn't be among the study types."""
+    is_wanted = (F.col("ward") == ward) & (clean_label("primary_type") == clean_label(F.lit(primary_type)))
+    # This window sees at most one row per week of the span.
+    by_date = Window.orderBy("week_date")
+    return (
+        reports.with_event_date(crimes)
+        .where(reports.in_span())
+        .groupBy(dates.week_start("event_date"))
+        .agg(F.min("event_date").alias("week_date"), F.count_if(is_wanted).alias("n_current"))
+        .select(
+            "week_date",
+            (F.row_number().over(by_date) - 1).alias("row_no"),
+            (F.col("n_current") - F.lag("n_current").over(by_date)).alias("n_change"),
+            "n_current",
+            F.lead("n_current").over(by_date).alias("n_next"),
+        )
+        .dropna()
     )
-    return WeeklyPanel(series, weeks, types, kept)
 
 
 def with_categories(cells: DataFrame) -> DataFrame:

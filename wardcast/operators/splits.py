@@ -1,11 +1,11 @@
 """Dividing labelled rows into samples for training and testing, and auditing the division."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast import settings
 from wardcast.functions.draws import uniform_draw, uniform_noise
-from wardcast.operators.joins import union_all
+from wardcast.operators.joins import lookup_join, repeated_keys, union_all
 from wardcast.operators.panel import SERIES_KEY, WeeklyPanel, with_categories
 from wardcast.sources.schemas import WEEKLY_CELL_COLUMNS
 
@@ -56,24 +56,16 @@ def extents(tables: dict[str, DataFrame], date_column: str) -> dict[str, dict]:
 def audit(samples: DataFrame) -> DataFrame:
     """Per sample: size, dates, rows on the wrong side of the cut-off, repeated cells and label noise."""
     is_misplaced = (F.col("sample_name") == "valid") != (F.col("week_date") >= settings.VALID_FROM)
-    # Rows are reduced to one per cell and sample first, so the window stays small for a repeated cell.
-    cells = (
-        samples.groupBy(*CELL_KEY, "sample_name")
-        .agg(
-            F.count("*").alias("n"),
-            F.sum(F.col("n_next").cast("double")).alias("label_sum"),
-            F.max(F.abs(F.col("n_next_noisy") - F.col("n_next"))).alias("noise"),
-        )
-        .withColumn("is_repeated", F.sum("n").over(Window.partitionBy(*CELL_KEY)) > 1)
-    )
-    totals = cells.groupBy("sample_name").agg(
-        F.sum("n").alias("n_records"),
+    repeated, n_repeated = repeated_keys(samples, *CELL_KEY)
+    marked = lookup_join(samples, repeated.withColumn("is_repeated", F.lit(True)), list(CELL_KEY), size=n_repeated)
+    totals = marked.groupBy("sample_name").agg(
+        F.count("*").alias("n_records"),
         F.min("week_date").alias("first_date"),
         F.max("week_date").alias("last_date"),
-        F.sum(F.when(is_misplaced, F.col("n")).otherwise(0)).alias("n_misplaced"),
-        F.sum(F.when(F.col("is_repeated"), F.col("n")).otherwise(0)).alias("n_repeated_cells"),
-        (F.sum("label_sum") / F.sum("n")).alias("n_next_mean"),
-        F.max("noise").alias("max_noise"),
+        F.count_if(is_misplaced).alias("n_misplaced"),
+        F.count("is_repeated").alias("n_repeated_cells"),
+        F.avg("n_next").alias("n_next_mean"),
+        F.max(F.abs(F.col("n_next_noisy") - F.col("n_next"))).alias("max_noise"),
     )
     share = F.col("n_records") / samples.agg(F.count("*")).scalar()
     return totals.select("sample_name", "n_records", share.alias("share_of_rows"), *totals.columns[2:])

@@ -14,16 +14,21 @@ def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.kept_reports(read_table(spark, data_dir, "crimes"))
 
 
+def _kept_positions(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+    """The kept reports' positions as a narrow scratch table, since exact medians take several passes."""
+    return Warehouse(spark).replace("kept_positions", _kept(spark, data_dir).select(*keys, *geo.AXES))
+
+
 def centred_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Express every kept report's position as an offset from the exact median position of them all."""
-    kept = _kept(spark, data_dir)
+    kept = _kept_positions(spark, data_dir, "id_key", "ward")
     centred = geo.with_offsets(kept, geo.median_position(kept))
     return centred.select("id_key", "ward", "delta_latitude", "delta_longitude")
 
 
 def ward_label_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where each ward's label goes on the centred map."""
-    return geo.ward_labels(_kept(spark, data_dir))
+    return geo.ward_labels(_kept_positions(spark, data_dir, "ward"))
 
 
 def approx_ward_centres(spark: SparkSession, data_dir: str) -> DataFrame:

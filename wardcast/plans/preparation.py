@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from wardcast import settings
 from wardcast.functions import dates
-from wardcast.functions.literals import constant_rows
 from wardcast.functions.text import clean_label
 from wardcast.operators import daily, dimensions, panel, reports, splits
 from wardcast.operators.checks import require_equal, require_unique
@@ -38,7 +37,6 @@ def write_map_subset(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
 
 def write_training_sets(warehouse: Warehouse, weekly: WeeklyPanel, seed: int) -> dict[str, DataFrame]:
     """Replace ``train``, ``test`` and ``valid``, provided that no report is lost and no id repeats."""
-    weekly = weekly.materialized()
 
     def confirm(written: dict[str, DataFrame]) -> None:
         extents, (panel_total,), n_kept, _ = run_together(
@@ -153,7 +151,7 @@ def weekly_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build lag, lead and seasonal features on a calendar without gaps, where a silent week counts 0."""
-    weekly = panel.build_panel(read_table(spark, data_dir, "crimes"), dimensions.all_weeks())
+    weekly = panel.build_panel(read_table(spark, data_dir, "crimes"), full_calendar=True)
     return panel.with_seasonal_features(weekly.cells()).selectExpr(
         "week_date AS week_start", *SERIES_KEY, "n_current", "n_next", "n_change", "n_year_ago", "mean_4_weeks"
     )
@@ -174,15 +172,7 @@ def ward_series_lookup(
     primary_type: str = settings.SPOT_CHECK_TYPE,
 ) -> DataFrame:
     """Fetch one ward's weekly history for one offence type, without building the other series."""
-    crimes = read_table(spark, data_dir, "crimes")
-    types = [primary_type.strip(" ").upper()]
-    series = panel.count_weekly(
-        reports.kept_reports(crimes.where(F.col("ward") == ward), types),
-        constant_rows(spark, [{"ward": ward}], "ward int"),
-        types,
-        dimensions.observed_weeks(crimes),
-    )
-    return series.inner_cells().selectExpr("week_date", "week_no AS row_no", "n_change", "n_current", "n_next")
+    return panel.single_series(read_table(spark, data_dir, "crimes"), ward, primary_type)
 
 
 def build_training_sets(

@@ -80,7 +80,8 @@ class Ledger:
 
     def unseen(self, batch_no: int, batch: DataFrame) -> DataFrame:
         """The rows of a batch whose key no earlier batch has put in this table. Copies count once."""
-        return batch.distinct().join(self.earlier_rows(batch_no, batch), list(self.keys), "left_anti")
+        keys = list(self.keys)
+        return batch.dropDuplicates(keys).join(self.earlier_rows(batch_no, batch), keys, "left_anti")
 
     def add(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store the changes that a batch makes, and return them as stored."""

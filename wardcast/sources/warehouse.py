@@ -112,7 +112,9 @@ class Warehouse:
         writes = [partial(self.write, drafts[name], rows) for name, rows in tables.items()]
         written = dict(zip(tables, run_together(self.spark, writes)))
         if check:
-            check(written)
+            # Without a given schema, the check sees the one in the files.
+            reads = [partial(self.spark.read.parquet, draft.path) for draft in drafts.values()]
+            check(dict(zip(tables, run_together(self.spark, reads))))
         for draft in drafts.values():
             self.publish(draft)
         return written

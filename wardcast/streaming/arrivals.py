@@ -13,8 +13,6 @@ from wardcast.sources.tables import stream_table
 from wardcast.sources.warehouse import Warehouse
 from wardcast.streaming.batches import add_together, catch_up
 
-_TRACKED_COLUMNS = ("delivery_id", "date_text", "primary_type", "ward", "arrest", "updated_on")
-
 
 def stream_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
@@ -64,14 +62,14 @@ def stream_latest_reports(
         "first_published_at timestamp_ntz",
         ["crime_id"],
         [
-            *latest("recency", *_TRACKED_COLUMNS),
+            *latest("recency", "delivery_id", "date_text", "primary_type", "ward", "arrest", "updated_on"),
             *totals("n_deliveries"),
             "min(first_published_at) AS first_published_at",
         ],
     )
 
     def upsert(feed: DataFrame, batch_no: int) -> None:
-        fresh = seen.unseen(batch_no, feed.select("crime_id", "published_at", *_TRACKED_COLUMNS))
+        fresh = seen.unseen(batch_no, feed)
         versions = fresh.withColumns(
             {
                 "recency": revisions.recency(F.col("delivery_id")),
@@ -104,7 +102,7 @@ def stream_report_delays(
     )
 
     def track(feed: DataFrame, batch_no: int) -> None:
-        fresh = seen.unseen(batch_no, feed.select("delivery_id", "published_at", "date_text"))
+        fresh = seen.unseen(batch_no, feed)
         published = F.col("published_at").cast("date")
         days_before = F.datediff(dates.week_start(published), "event_date")
         weeks = (
