@@ -43,6 +43,14 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, spark_set
     assert len({line.line_id for line in lines}) == 3000
 
 
+def test_numbering_fails_loudly_if_the_blocks_change_between_passes(spark, spark_setting, tmp_path):
+    (tmp_path / "export.csv").write_text("line\n" * 3000)
+    lines = read_table(spark, str(tmp_path), "crime_lines")
+    spark_setting("spark.sql.files.maxPartitionBytes", 1000)
+    with pytest.raises(Exception, match="changed while they were read"):
+        lines.collect()
+
+
 @pytest.mark.parametrize(
     ("line", "reason"),
     [

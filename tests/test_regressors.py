@@ -11,7 +11,7 @@ from tests.comparing import assert_same_rows, fetched
 from wardcast.models.features import WEEKLY_FEATURES, Features
 from wardcast.models.least_squares import NormalEquations
 from wardcast.models.linear import fit_linear, fit_poisson
-from wardcast.models.search import ALGORITHMS
+from wardcast.models.search import ALGORITHMS, Candidate, Trainer
 from wardcast.models.trees import TREE_CLASSES
 from wardcast.plans import training
 from wardcast.plans.model_catalog import catalog_listing, latest_training_report
@@ -129,6 +129,15 @@ def test_features_are_selected_as_by_trying_each(spark, small_data):
         assert step == (place + 1, name, pytest.approx(error))
 
 
+@pytest.mark.parametrize("algorithm", TREE_CLASSES)
+def test_trees_follow_a_strong_number_beyond_the_training_range(spark, algorithm):
+    rows = spark.range(1000).selectExpr("id", "id AS size", "string(id % 2) AS kind", "2 * id + id % 2 * 30 AS n")
+    features = Features(("size",), ("kind",))
+    trainer = Trainer(rows.where("id < 500"), features, F.col("n"), key="id")
+    found = fetched(trainer.fit(Candidate.default(algorithm, features)).predict(rows.where("id >= 500")))
+    np.testing.assert_allclose(found.prediction, found.n, atol=5)
+
+
 def test_best_regressor_is_accurate_and_on_record(spark, any_data, tmp_path):
     samples = samples_of(any_data)
     train = samples.query("sample_name == 'train'")

@@ -6,6 +6,7 @@ be loaded.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -24,6 +25,8 @@ from wardcast.sources import files
 from wardcast.sources.schemas import FEATURE_KEYS, TABLE_SCHEMAS, feature_key
 from wardcast.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 Model = Regressor | DailyForecaster
 
 CATALOG = "model_catalog"
@@ -85,6 +88,7 @@ class ModelRegistry:
         if _fits_in_catalog(model):
             row = row.withColumn("weights", weight_entries(model).agg(F.collect_list(F.struct("*"))).scalar())
         self.warehouse.replace(CATALOG, self.catalog().unionByName(row))
+        log.info("registered a %s model under the handle %s", model.algorithm, entry["model_handle"])
         return entry["model_handle"]
 
     def _next_id(self) -> int:

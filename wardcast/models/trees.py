@@ -2,6 +2,9 @@
 
 Categories are coded by their mean target, so trees work with any number of wards. The trees also see
 the product of those means, which estimates a cell's usual level and would take many splits to learn.
+
+Trees can't predict beyond the values that they have seen. So where one number explains most of the
+target, they start from a straight line in that number and learn what it leaves over.
 """
 
 import math
@@ -12,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.models.features import Encoding, Features, category_of, code_column
+from wardcast.models.features import Encoding, Features, category_of, code_column, number_of
 from wardcast.models.regressor import Regressor
 from wardcast.runtime import materialize, run_together
 
@@ -26,6 +29,9 @@ TREE_CLASSES = {
 # A category's mean is drawn toward the overall mean as if it had this many more rows.
 PRIOR_ROWS = 20
 
+# A number must explain this share of the target's variance to be the line that trees start from.
+MIN_LINE_R2 = 0.5
+
 # Multiples of this step add up exactly, so the order in which tasks finish can't change a split.
 LABEL_STEP = 2.0**-10
 
@@ -37,23 +43,36 @@ ROWS_PER_TASK = 1_000_000
 
 @dataclass(frozen=True)
 class TreeModel(Regressor):
-    """Fitted trees over the codes. ``mean`` is the mean target, from which category codes deviate."""
+    """Fitted trees over the codes, added to a line with these ``slopes``.
+
+    ``mean`` is the mean target, from which category codes deviate.
+    """
 
     mean: float
+    slopes: dict[str, float]
     trees: Model
 
     def score(self, encoded: DataFrame) -> DataFrame:
-        return self.trees.transform(_with_inputs(encoded, self.encoding, self.mean)).drop("features")
+        scored = self.trees.transform(_with_inputs(encoded, self.encoding, self.mean))
+        return scored.select(*encoded.columns, (F.col("prediction") + _line(self.slopes)).alias("prediction"))
 
     def save(self, folder: str) -> dict:
         writes = [lambda: self.encoding.save(folder), lambda: self.trees.save(f"{folder}/trees")]
         encoding, _ = run_together(self.encoding.codes.sparkSession, writes)
-        return {"mean": self.mean, "encoding": encoding}
+        return {"mean": self.mean, "slopes": self.slopes, "encoding": encoding}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, algorithm: str, saved: dict) -> "TreeModel":
         trees = TREE_CLASSES[algorithm][1].load(f"{folder}/trees")
-        return cls(algorithm, Encoding.load(spark, folder, saved["encoding"]), saved["mean"], trees)
+        return cls(algorithm, Encoding.load(spark, folder, saved["encoding"]), saved["mean"], saved["slopes"], trees)
+
+
+def _line(slopes: dict[str, float]) -> Column:
+    return sum((F.col(code_column(name)) * slope for name, slope in slopes.items()), F.lit(0.0))
+
+
+def _in_steps(value: Column) -> Column:
+    return F.rint(value / LABEL_STEP) * LABEL_STEP
 
 
 def _with_inputs(encoded: DataFrame, encoding: Encoding, mean: float) -> DataFrame:
@@ -69,15 +88,25 @@ class TreeTrainer:
     """
 
     def __init__(self, rows: DataFrame, features: Features, target: Column, key: str):
-        rows = rows.select(key, *features.names, (F.rint(target / LABEL_STEP) * LABEL_STEP).alias("label"))
-        self.n_rows, self.mean = rows.agg(F.count("*"), F.zeroifnull(F.avg("label"))).first()
+        rows = rows.select(key, *features.names, _in_steps(target).alias("_label"))
+        lines = [
+            F.array(F.regr_r2("_label", number_of(name)), F.regr_slope("_label", number_of(name)))
+            for name in features.numbers
+        ]
+        self.n_rows, self.mean, *lines = rows.agg(F.count("*"), F.zeroifnull(F.avg("_label")), *lines).first()
+        # The last digits of these sums do depend on the order of the tasks, so they are rounded off.
+        self._lines = [
+            (round(r2, 3), name, float(f"{slope:.2g}"))
+            for name, (r2, slope) in zip(features.numbers, lines)
+            if r2 is not None and r2 >= MIN_LINE_R2
+        ]
         categories = F.map_from_arrays(
             F.lit(list(features.categories)).cast("array<string>"),
             F.array(*map(category_of, features.categories)).cast("array<string>"),
         )
-        deviation = (F.sum("label") - F.count("*") * self.mean) / (F.count("*") + PRIOR_ROWS)
+        deviation = (F.sum("_label") - F.count("*") * self.mean) / (F.count("*") + PRIOR_ROWS)
         codes = materialize(
-            rows.select(F.explode(categories).alias("feature", "category"), "label")
+            rows.select(F.explode(categories).alias("feature", "category"), "_label")
             .groupBy("feature", "category")
             .agg(deviation.alias("code"))
         )
@@ -88,12 +117,14 @@ class TreeTrainer:
             self.encoding.apply(rows)
             .repartition(n_tasks, key)
             .sortWithinPartitions(key)
-            .select("label", *map(code_column, features.names))
+            .select("_label", *map(code_column, features.names))
         )
 
     def fit(self, algorithm: str, features: Features, seed: int, **settings: object) -> TreeModel:
         """Fit on some or all of the features. ``settings`` are parameters of Spark's estimator."""
         encoding = self.encoding.only(features.names)
-        estimator = TREE_CLASSES[algorithm][0](seed=seed, **settings)
-        trees = estimator.fit(_with_inputs(self._encoded, encoding, self.mean))
-        return TreeModel(algorithm, encoding, self.mean, trees)
+        lines = sorted(line for line in self._lines if line[1] in features.numbers)
+        slopes = {name: slope for _, name, slope in lines[-1:]}
+        left_over = self._encoded.withColumn("label", F.col("_label") - _in_steps(_line(slopes)))
+        trees = TREE_CLASSES[algorithm][0](seed=seed, **settings).fit(_with_inputs(left_over, encoding, self.mean))
+        return TreeModel(algorithm, encoding, self.mean, slopes, trees)

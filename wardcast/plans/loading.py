@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardcast.operators import csv_lines
@@ -19,13 +20,12 @@ def write_loaded(warehouse: Warehouse, lines: DataFrame) -> dict[str, DataFrame]
     """Replace the tables ``crimes`` and ``rejected_lines``, provided that they account for every line."""
 
     def confirm(written: dict[str, DataFrame]) -> None:
-        n_loaded, n_rejected, n_skipped, n_lines = run_together(
+        n_loaded, n_rejected, (n_skipped, n_lines) = run_together(
             warehouse.spark,
             [
                 lambda: require_unique(written["crimes"], "id_key"),
                 written["rejected_lines"].count,
-                lines.where(csv_lines.is_skipped()).count,
-                lines.count,
+                lines.agg(F.count_if(csv_lines.is_skipped()), F.count("*")).first,
             ],
         )
         declared = StructType.fromDDL(TABLE_SCHEMAS["crimes"])

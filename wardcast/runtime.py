@@ -27,6 +27,10 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
@@ -36,7 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="wardcast-")
     if in_use is None:
@@ -63,9 +67,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by ``keys`` into the session's full number of partitions.
 
     This is for rows that are about to be expanded: adaptive execution sees only their small size
-    before the expansion and would merge them into one task.
+    before the expansion and would merge them into one task. A single machine gets one per core at most.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = rows.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if _is_local(spark):
+        n_partitions = min(n_partitions, spark.sparkContext.defaultParallelism)
+    return rows.repartition(n_partitions, *keys)
 
 
 def use_all_cores(scanned: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql.streaming import DataStreamReader
 from wardcast.operators.joins import lookup_join
 from wardcast.runtime import materialize
 
+_MIN_BLOCKS = "spark.sql.files.minPartitionNum"
+
 
 def read_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of the files at ``path``, each with the file and the block of it that it came from."""
@@ -18,17 +20,24 @@ def read_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
 def number_lines(text: DataFrame) -> DataFrame:
     """Turn the result of ``read_text`` into the columns of ``crime_lines``.
 
-    Spark reads a large file in blocks. Lines are counted within their block and then shifted by the
-    sizes of the blocks before it, so no file has to pass through one task to be numbered.
+    Spark reads a large file in blocks. A first pass counts the lines of each block. Later passes count
+    within their block and shift by the sizes of the blocks before it. So no file has to pass through one
+    task, and the text is not copied.
     """
-    lines = materialize(text.withColumn("line_id", F.monotonically_increasing_id() + 1))
+    # All passes must cut the same blocks. Unless this is set, Spark goes by the executors of the moment.
+    spark = text.sparkSession
+    if spark.conf.get(_MIN_BLOCKS, None) is None:
+        spark.conf.set(_MIN_BLOCKS, spark.sparkContext.defaultParallelism)
+
+    lines = text.withColumn("line_id", F.monotonically_increasing_id() + 1)
     block = ["file_name", "block_start"]
-    lines_through = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block_start"))
-    shifts = materialize(
+    lines_through = F.sum(F.expr("last_id - first_id + 1")).over(Window.partitionBy("file_name").orderBy("block_start"))
+    blocks = materialize(
         lines.groupBy(block)
-        .agg(F.count("*").alias("n_lines"), F.max("line_id").alias("last_id"))
-        .select(*block, (lines_through - F.col("last_id")).alias("shift"))
+        .agg(F.min("line_id").alias("first_id"), F.max("line_id").alias("last_id"))
+        .withColumn("shift", lines_through - F.col("last_id"))
     )
-    return lookup_join(lines, shifts, block).select(
-        "line_id", "file_name", (F.col("line_id") + F.col("shift")).alias("line_no"), "line_text"
+    line_no = F.when(F.expr("line_id BETWEEN first_id AND last_id"), F.expr("line_id + shift")).otherwise(
+        F.raise_error("the CSV files or their blocks changed while they were read")
     )
+    return lookup_join(lines, blocks, block).select("line_id", "file_name", line_no.alias("line_no"), "line_text")

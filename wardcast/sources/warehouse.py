@@ -142,6 +142,7 @@ class Warehouse:
     def publish(self, draft: Version) -> None:
         """Show a written draft to readers."""
         files.write_file(self.spark, f"{draft.table_path}/_{draft.folder}.published")
+        log.info("published %s", draft.path)
 
     def report(self, subject: str, **figures: object) -> None:
         """Log a job's key figures and keep them as a JSON file under ``_reports``."""
