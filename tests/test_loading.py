@@ -9,6 +9,7 @@ import pytest
 
 from tests.building import HEADER, add_file, export_line, given_table
 from tests.comparing import assert_same_rows
+from wardcast import cli
 from wardcast.plans.loading import csv_reject_report, load_crimes_csv, propose_csv_schema
 from wardcast.plans.profiling import describe_tables
 from wardcast.sources.schemas import EXPORT_FIELDS
@@ -75,6 +76,12 @@ def test_a_bad_optional_field_becomes_null_and_text_stays_whole(spark, tmp_path)
     assert loaded.collect() == [(None, Decimal("36.123456790"), None, long_text)]
 
 
+def test_missing_numbers_can_be_loaded_as_zero(spark, tmp_path):
+    data_dir = export_of(tmp_path, export_line(ward=None, latitude="?", case_number=None))
+    cli.main(["load_crimes_csv", data_dir, "--output-dir", data_dir, "--zero-for-missing"])
+    assert read_table(spark, data_dir, "crimes").select("ward", "latitude", "case_number").collect() == [(0, 0, None)]
+
+
 def test_repeated_lines_get_their_own_keys_and_a_second_load_replaces_the_first(spark, tmp_path):
     data_dir = export_of(tmp_path, *[export_line()] * 200, "junk")
     for _ in range(2):

@@ -88,7 +88,8 @@ def test_count_model_copes_with_groups_of_only_zeros(spark, awkward):
     rows = spark.createDataFrame(awkward)
     found = fetched(fit_poisson(rows, features, F.col("n")).predict(rows))
     counts = found.n.to_numpy()
-    assert deviance(found.prediction, counts) <= 1.005 * least_deviance(design(found, features.names), counts)
+    logarithms = found.assign(**{name: np.sign(found[name]) * np.log1p(found[name].abs()) for name in features.numbers})
+    assert deviance(found.prediction, counts) <= 1.005 * least_deviance(design(logarithms, features.names), counts)
 
 
 def test_linear_model_reaches_the_least_squared_error(spark, any_data):
@@ -179,7 +180,7 @@ def test_validation_scores_the_true_label_of_every_sample(spark, any_data):
 
 def test_tuning_tries_every_stage_and_keeps_the_best(spark, tiny_data):
     trials = fetched(training.tune_regressor_settings(spark, tiny_data), "trial_no")
-    assert list(trials.stage) == ["algorithm"] * len(ALGORITHMS) + ["settings"] * 2 + ["features"] * 6
+    assert list(trials.stage) == ["algorithm"] * len(ALGORITHMS) + ["features"] * 6 + ["settings"] * 2
     assert not trials.duplicated(["algorithm", "settings", "features"]).any()
     assert list(trials.index[trials.is_best]) == [trials.neg_mse.idxmax()]
 

@@ -61,6 +61,17 @@ def test_a_revision_moves_a_report_and_a_late_older_one_does_not(spark, tmp_path
     assert wards == [[(5, 1)], [(6, 1)], [(6, 1)], [(6, 1)], []]
 
 
+def test_a_stream_that_starts_over_cannot_count_into_its_old_table(spark, tmp_path):
+    def open_ledger():
+        return ledger.Ledger(Warehouse(spark, tmp_path), "numbers", "id bigint")
+
+    for batch_no in (0, 1, 1):
+        open_ledger().add(batch_no, spark.range(3))
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        open_ledger().add(0, spark.range(3))
+    assert open_ledger().read().count() == 6
+
+
 def test_arriving_csv_files_are_each_loaded_once(spark, tmp_path):
     for name in ("monday.csv", "tuesday.csv"):
         (tmp_path / name).write_text("\n".join([HEADER, export_line(), "made-up junk", export_line()]))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardcast.operators.checks import CheckFailed, require_equal
+from wardcast.plans.publishing import publish_dashboard_tables
 from wardcast.runtime import shared_folder
 from wardcast.sources.warehouse import Warehouse
 
@@ -46,6 +47,18 @@ def test_a_failed_check_publishes_none_of_the_tables(spark, warehouse):
     assert warehouse.tables() == ["numbers"]
 
 
+def test_the_later_of_two_overlapping_writers_fails(spark, warehouse):
+    with pytest.raises(RuntimeError, match="another job"):
+        warehouse.replace("numbers", spark.range(5), check=lambda _: warehouse.replace("numbers", spark.range(1)))
+    assert numbers(warehouse) == [0]
+
+
+def test_dashboards_find_the_latest_published_tables_in_the_catalog(spark, tiny_data, small_data, tmp_path):
+    for data_dir in (tiny_data, small_data):
+        counts = dict(publish_dashboard_tables(spark, data_dir, str(tmp_path), "dashboards").collect())
+        assert {name: spark.table(f"dashboards.{name}").count() for name in counts} == counts
+
+
 def test_a_dropped_table_is_gone_until_it_is_written_again(spark, warehouse):
     warehouse.drop("numbers")
     warehouse.drop("never_written")

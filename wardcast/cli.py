@@ -30,11 +30,14 @@ def _add_command(commands, name: str, job: Callable[..., DataFrame]) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
         # The first argument of ``int | None`` or ``Sequence[int]`` is the type of one value.
         value_type = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
+        option = f"--{parameter.name.replace('_', '-')}"
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name, type=value_type)
+        elif value_type is bool:
+            command.add_argument(option, action="store_true")
         else:
             command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
+                option,
                 type=value_type,
                 nargs="+" if typing.get_origin(parameter.annotation) is Sequence else None,
                 default=parameter.default,

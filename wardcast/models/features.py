@@ -54,9 +54,10 @@ WEEKLY_FEATURES = Features(
 )
 
 
-def number_of(feature: str) -> Column:
-    """A number column as a double. A missing value counts as 0."""
-    return F.expr(f"coalesce(double(`{feature}`), 0)")
+def number_of(feature: str, logarithmic: bool = False) -> Column:
+    """A number column as a double, or as ln(1 + its size) with its sign. A missing value counts as 0."""
+    number = f"coalesce(double(`{feature}`), 0)"
+    return F.expr(f"signum({number}) * ln(1 + abs({number}))" if logarithmic else number)
 
 
 def category_of(feature: str) -> Column:
@@ -73,13 +74,14 @@ def code_column(feature: str) -> str:
 class Encoding:
     """Turns each feature into one number, its code.
 
-    A number is multiplied by its scale. A category is looked up in the table ``codes``, so a model can
-    know any number of wards; ``n_codes`` says how many rows each has there. Unknown values get code 0.
+    A number, or its logarithm, is multiplied by its scale. A category is looked up in the table ``codes``, so
+    a model can know any number of wards; ``n_codes`` says how many rows each has there. Unknown values get 0.
     """
 
     scales: dict[str, float]
     n_codes: dict[str, int]
     codes: DataFrame
+    logarithmic: bool = False
 
     @property
     def categories(self) -> tuple[str, ...]:
@@ -105,17 +107,16 @@ class Encoding:
             )
             rows = rows.withColumn("_category", category_of(feature))
             rows = lookup_join(rows, codes, ["_category"], size=self.n_codes[feature]).drop("_category")
-        numbers = {code_column(name): number_of(name) * float(scale) for name, scale in self.scales.items()}
+        numbers = {code_column(name): number_of(name, self.logarithmic) * scale for name, scale in self.scales.items()}
         categories = {name: F.zeroifnull(name) for name in map(code_column, self.categories)}
         return rows.withColumns(numbers | categories)
 
     def save(self, folder: str) -> dict:
         """Write the code table, and return the rest as JSON values."""
         self.codes.hint("rebalance").write.parquet(f"{folder}/codes")
-        return {"scales": self.scales, "n_codes": self.n_codes}
+        return {"scales": self.scales, "n_codes": self.n_codes, "logarithmic": self.logarithmic}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, saved: dict) -> "Encoding":
         """The reverse of ``save``."""
-        codes = spark.read.schema(CODES_SCHEMA).parquet(f"{folder}/codes")
-        return cls(saved["scales"], saved["n_codes"], codes)
+        return cls(codes=spark.read.schema(CODES_SCHEMA).parquet(f"{folder}/codes"), **saved)

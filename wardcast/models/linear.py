@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.models.features import Encoding, Features, code_column
+from wardcast.models.features import Encoding, Features, code_column, number_of
 from wardcast.models.least_squares import NormalEquations
 from wardcast.models.regressor import Regressor
 from wardcast.runtime import run_together
@@ -58,7 +58,10 @@ def fit_linear(equations: NormalEquations, features: Features, ridge: float = 0.
 
 
 def fit_poisson(rows: DataFrame, features: Features, count: Column, ridge: float = 0.0) -> LinearModel:
-    """Fit a log-linear model of a count that is never negative, by reweighted least squares."""
+    """Fit a log-linear model of a count that is never negative, by reweighted least squares.
+
+    Numbers enter by their logarithm, so the prediction grows as a power of them and not exponentially.
+    """
     rows = rows.select(*features.names, count.cast("double").alias("_y"))
     fitted = rows.withColumn("_log_mean", F.expr("ln(_y + 0.5)"))
     for step in range(MAX_POISSON_STEPS):
@@ -75,7 +78,8 @@ def fit_poisson(rows: DataFrame, features: Features, count: Column, ridge: float
 
 def _poisson_step(fitted: DataFrame, features: Features, ridge: float) -> tuple[LinearModel, float, float, float]:
     """One Newton step: the next model, its expected gain, the deviance before it, and the total count."""
-    fitted = fitted.withColumn("_mean", F.exp("_log_mean"))
+    logarithms = {name: number_of(name, logarithmic=True) for name in features.numbers}
+    fitted = fitted.withColumns(logarithms | {"_mean": F.exp("_log_mean")})
     equations, (pearson, deviance, total) = run_together(
         fitted.sparkSession,
         [
@@ -89,7 +93,7 @@ def _poisson_step(fitted: DataFrame, features: Features, ridge: float) -> tuple[
     )
     intercept, encoding = equations.solve(features.names, ridge)
     gain = pearson - equations.least_error(features.names, ridge)
-    return LinearModel("poisson", encoding, intercept), abs(gain), deviance, total
+    return LinearModel("poisson", replace(encoding, logarithmic=True), intercept), abs(gain), deviance, total
 
 
 def forward_selection(equations: NormalEquations) -> list[tuple[str, float]]:

@@ -152,12 +152,13 @@ class Search:
     def tune(self, algorithms: Sequence[str]) -> list[Trial]:
         """Search in three stages, each from the best trial so far.
 
-        First come the algorithms, then other settings, then the feature sets that lack one feature.
+        First come the algorithms, then the feature sets that lack one feature, and last the other settings,
+        some of which are costly.
         """
         trials = self.compare_algorithms(algorithms)
         best = best_trial(trials).candidate
-        changes = ALGORITHMS[best.algorithm][1:]
-        trials += self.run("settings", [replace(best, settings=best.settings | change) for change in changes])
-        best = best_trial(trials).candidate
         subsets = [best.features.without(name) for name in best.features.names]
-        return trials + self.run("features", [replace(best, features=subset) for subset in subsets if subset.names])
+        trials += self.run("features", [replace(best, features=subset) for subset in subsets if subset.names])
+        best = best_trial(trials).candidate
+        changes = ALGORITHMS[best.algorithm][1:]
+        return trials + self.run("settings", [replace(best, settings=best.settings | change) for change in changes])

@@ -16,7 +16,7 @@ from wardcast.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def write_loaded(warehouse: Warehouse, lines: DataFrame) -> dict[str, DataFrame]:
+def write_loaded(warehouse: Warehouse, lines: DataFrame, zero_for_missing: bool = False) -> dict[str, DataFrame]:
     """Replace the tables ``crimes`` and ``rejected_lines``, provided that they account for every line."""
 
     def confirm(written: dict[str, DataFrame]) -> None:
@@ -34,13 +34,21 @@ def write_loaded(warehouse: Warehouse, lines: DataFrame) -> dict[str, DataFrame]
         warehouse.report("load", n_loaded=n_loaded, n_rejected=n_rejected, n_skipped=n_skipped)
 
     parsed = csv_lines.parse_lines(use_all_cores(lines))
-    tables = {"crimes": csv_lines.keyed_reports(parsed), "rejected_lines": csv_lines.rejected_lines(parsed)}
-    return warehouse.replace_all(tables, confirm)
+    crimes = csv_lines.keyed_reports(parsed)
+    if zero_for_missing:
+        crimes = crimes.fillna(0)
+    return warehouse.replace_all({"crimes": crimes, "rejected_lines": csv_lines.rejected_lines(parsed)}, confirm)
 
 
-def load_crimes_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the export into a typed, keyed report table. Bad lines go to quarantine and never stop it."""
-    return write_loaded(Warehouse(spark, output_dir), read_table(spark, data_dir, "crime_lines"))["crimes"]
+def load_crimes_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, zero_for_missing: bool = False
+) -> DataFrame:
+    """Load the export into a typed, keyed report table. Bad lines go to quarantine and never stop it.
+
+    An optional number that is blank or unreadable becomes null, or 0 with ``zero_for_missing``.
+    """
+    lines = read_table(spark, data_dir, "crime_lines")
+    return write_loaded(Warehouse(spark, output_dir), lines, zero_for_missing)["crimes"]
 
 
 def csv_reject_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

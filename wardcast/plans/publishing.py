@@ -8,8 +8,13 @@ from wardcast.sources.tables import read_table
 from wardcast.sources.warehouse import Warehouse
 
 
-def publish_dashboard_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish predictions, feature importance and map points as plain columns, and count what was written."""
+def publish_dashboard_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Publish predictions, feature importance and map points as plain columns, and count what was written.
+
+    With ``database``, dashboards that connect to Spark's catalog find the tables there by name.
+    """
     predictions = read_table(spark, data_dir, "weekly_predictions")
     tables = {
         "test_predict": scoring.usable(predictions, "test"),
@@ -17,4 +22,8 @@ def publish_dashboard_tables(spark: SparkSession, data_dir: str, output_dir: str
         "feature_importance": catalog.importance_ranking(read_table(spark, data_dir, "model_catalog")),
         "crime_map": reports.mapped_reports(reports.fact_table(read_table(spark, data_dir, "crimes"))),
     }
-    return row_counts(Warehouse(spark, output_dir).replace_all(tables), "dataset_name")
+    warehouse = Warehouse(spark, output_dir)
+    written = warehouse.replace_all(tables)
+    if database:
+        warehouse.expose(database, tables)
+    return row_counts(written, "dataset_name")

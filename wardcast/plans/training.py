@@ -11,7 +11,7 @@ from wardcast import settings
 from wardcast.functions import metrics
 from wardcast.functions.literals import constant_rows
 from wardcast.models import linear, search
-from wardcast.models.features import WEEKLY_FEATURES, Features
+from wardcast.models.features import WEEKLY_FEATURES
 from wardcast.models.least_squares import NormalEquations
 from wardcast.models.trees import TREE_CLASSES
 from wardcast.models.workbench import Workbench
@@ -131,10 +131,8 @@ def store_weekly_predictions(
 
 def poisson_count_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a count model, whose predictions can't be negative, and predict every row with it."""
-    samples = read_table(spark, data_dir, "weekly_samples").withColumn(
-        "log_current", F.log1p(F.greatest("n_current", F.lit(0)))
-    )
-    features = Features(("log_current",), WEEKLY_FEATURES.categories, WEEKLY_FEATURES.wide)
+    samples = read_table(spark, data_dir, "weekly_samples").withColumn("n_current", F.greatest("n_current", F.lit(0)))
+    features = WEEKLY_FEATURES.without("n_change")
     model = linear.fit_poisson(sample(samples, "train").where("n_next >= 0"), features, F.col("n_next"))
     return model.predict(samples).selectExpr("row_id", "sample_name", "n_next", "prediction AS expected_count")
 

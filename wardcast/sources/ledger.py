@@ -85,6 +85,8 @@ class Ledger:
 
     def add(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store the changes that a batch makes, and return them as stored."""
+        if self._published and batch_no < self._published[-1].number:
+            raise RuntimeError(f"{self.name} is ahead of its stream, whose checkpoint must have been lost")
         written = self._add_part(_CHANGES, batch_no, self._folded(rows))
         parts = self._parts(batch_no + 1)
         if self.keys and len(parts) > PARTS_PER_SNAPSHOT:

@@ -5,8 +5,6 @@ folder goes before it, so one job's output folder can be the next job's data fol
 table ``crime_lines``, the folder's CSV files stand for it; the "folder" may then also be a single CSV file.
 """
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.sources import csv_export, files
@@ -16,14 +14,18 @@ from wardcast.sources.warehouse import Warehouse
 
 _PUBLISHED_IN_PARTS = {"weekly_samples": WEEKLY_TABLES}
 
-_CSV_FILES = "*.csv*"
-_CSV_PATH = re.compile(r"\.csv[^/]*$")
+_CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
+_CSV_FILES = f"*{{{','.join(_CSV_ENDINGS)}}}"
+
+
+def _is_csv(path: str) -> bool:
+    return str(path).endswith((*_CSV_ENDINGS, _CSV_FILES))
 
 
 def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """Where the table ``name`` lies."""
-    if name == "crime_lines" and _CSV_PATH.search(data_dir):
-        return [data_dir]
+    if name == "crime_lines" and _is_csv(data_dir):
+        return [str(data_dir)]
     warehouse = Warehouse(spark, data_dir)
     published = [warehouse.current(part) for part in _PUBLISHED_IN_PARTS.get(name, [name])]
     if all(published):
@@ -36,7 +38,7 @@ def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
     paths = table_paths(spark, data_dir, name)
-    if _CSV_PATH.search(paths[0]):
+    if _is_csv(paths[0]):
         return csv_export.number_lines(csv_export.read_text(spark.read, paths[0]))
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(*paths)
 
@@ -57,7 +59,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
     path = table_paths(spark, data_dir, name)[0]
-    if _CSV_PATH.search(path):
+    if _is_csv(path):
         return csv_export.read_text(reader, path)
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
     return reader.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")

@@ -3,7 +3,7 @@
 Every write goes to a new version folder, ``<root>/<table>/<number>-<tag>-<random>``. It is
 published by an empty marker file beside it, once it is complete and has passed its checks. Readers
 take the newest published version. A stopped or failed job thus leaves the earlier table in place,
-and a job may read the table that it replaces. One job at a time writes a given table.
+and a job may read the table that it replaces. Of two jobs that write a table at once, the later fails.
 
 Nothing is deleted here; ``superseded`` lists the folders that a retention policy may expire.
 """
@@ -12,7 +12,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -24,6 +24,7 @@ from wardcast.sources import files
 
 log = logging.getLogger(__name__)
 
+_NAME = re.compile(r"[A-Za-z]\w*")
 _MARKER = re.compile(r"_(?P<folder>(?P<number>\d+)-(?P<tag>\w+)-\w+)\.published")
 _DROPPED = "dropped"
 
@@ -78,15 +79,18 @@ class Warehouse:
 
     def tables(self) -> list[str]:
         """The names of all tables."""
-        return [name for name in files.list_names(self.spark, self.root) if self.exists(name)]
+        return [name for name in files.list_names(self.spark, self.root) if _NAME.fullmatch(name) and self.exists(name)]
 
-    def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """Read a table. Passing its schema saves the job that would infer it."""
+    def _current_path(self, name: str) -> str:
         version = self.current(name)
         if version is None:
             raise LookupError(f"there is no table {name!r} in {self.root}")
+        return version.path
+
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
+        """Read a table. Passing its schema saves the job that would infer it."""
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(version.path)
+        return reader.parquet(self._current_path(name))
 
     def replace(
         self,
@@ -115,10 +119,20 @@ class Warehouse:
             # Without a given schema, the check sees the one in the files.
             reads = [partial(self.spark.read.parquet, draft.path) for draft in drafts.values()]
             check(dict(zip(tables, run_together(self.spark, reads))))
+        for name, draft in drafts.items():
+            if any(version.number >= draft.number for version in self.versions(name)):
+                raise RuntimeError(f"another job has replaced {name!r} in the meantime")
         for draft in drafts.values():
             self.publish(draft)
         return written
 
+    def expose(self, database: str, names: Iterable[str]) -> None:
+        """Make the current versions of tables known to Spark's catalog, as views in ``database``."""
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", args={"database": database})
+        for name in names:
+            path = self._current_path(name)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{name}` AS SELECT * FROM parquet.`{path}`")
+
     def drop(self, name: str) -> None:
         """Withdraw a table from readers, if it exists."""
         if self.exists(name):
