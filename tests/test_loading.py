@@ -3,6 +3,7 @@
 import csv
 import gzip
 import logging
+import random
 from decimal import Decimal
 
 import pytest
@@ -35,6 +36,14 @@ def test_reports_survive_the_way_through_csv_files(spark, tiny_data, tmp_path):
     assert reasons == ["required_empty"] * is_complete.count(False)
 
 
+def test_any_text_survives_quoting(spark, tmp_path):
+    pick = random.Random(0).choice
+    texts = ["".join(pick("a ,\"'\\#\r\t\0é") for _ in range(length)) for length in [1, 2, 3, 4] * 500]
+    lines = [export_line(pick([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), iucr=text, location_text=text) for text in texts]
+    loaded = load_crimes_csv(spark, export_of(tmp_path, *lines)).select("iucr", "location_text")
+    assert sorted(loaded.collect()) == sorted(zip(texts, texts))
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, spark_setting, tmp_path):
     spark_setting("spark.sql.files.maxPartitionBytes", 1000)
     path = tmp_path / "export.csv"

@@ -74,11 +74,17 @@ def test_medians_are_exact_however_often_the_range_is_narrowed(spark, monkeypatc
 
 def test_rows_are_numbered_without_gaps_across_tasks(spark, spark_setting):
     spark_setting("spark.sql.adaptive.enabled", False)
-    rows = spark.range(3000).selectExpr("id", "id % 3 AS section").repartition(5)
-    numbered = number_rows(rows, "number", [F.desc("id")], ["section"])
+    rows = spark.range(3000).selectExpr("id", "string(id % 3) AS section").repartition(5)
+    numbered = number_rows(rows, "number", [F.desc("id")], "section")
     assert_same_rows(numbered, rows.selectExpr("*", "1000 - id div 3 AS number"))
 
 
+def test_wards_are_ranked_alike_with_many_more_partitions_than_wards(spark, spark_setting, tiny_data):
+    spark_setting("spark.sql.adaptive.enabled", False)
+    spark_setting("spark.sql.shuffle.partitions", 200)
+    assert_as_defined(JOBS["ward_dimension"](spark, tiny_data), "ward_dimension", tiny_data)
+
+
 def test_unique_keys_pass_and_repeated_or_null_keys_fail(spark):
     keys = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
 

@@ -13,7 +13,14 @@ QUARANTINE_COLUMNS = ("line_id", "file_name", "line_no", "reason", "line_text")
 # Fields are split as text first, because the CSV reader's own number parsing is too forgiving.
 # With only text fields, it fills the last column exactly when a line has another field count.
 _TEXT_SCHEMA = ", ".join(f"{name} string" for name in (*REPORT_COLUMNS, "miscounted"))
-_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "miscounted"}
+_DIALECT = {
+    "escape": '"',
+    # By default this is the NUL character, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    "nullValue": "",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "miscounted",
+}
 _HEADER_FIRST_FIELD = "ID"
 
 # The CSV reader stops the job at a line with this many fields. A line that is long enough to have them
@@ -54,7 +61,7 @@ def _typed(field: ExportField) -> str:
     """SQL for a field in its declared type; null if it is empty or no number that fits."""
     text = f"fields.{field.name}"
     if field.data_type == "string":
-        return f"nullif({text}, '')"
+        return text
     pattern = _DECIMAL_NUMBER if field.data_type.startswith("decimal") else _PLAIN_DIGITS
     return f"if({text} RLIKE r'{pattern}', try_cast({text} AS {field.data_type}), NULL)"
 
@@ -65,7 +72,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     No content of a line can raise an error.
     """
     required = [field for field in EXPORT_FIELDS if field.required]
-    is_empty = " OR ".join(f"coalesce(fields.{field.name}, '') = ''" for field in required)
+    is_empty = " OR ".join(f"fields.{field.name} IS NULL" for field in required)
     is_no_number = " OR ".join(
         f"{_typed(field)} IS NULL" for field in required if field.data_type != "string"
     )
@@ -95,7 +102,7 @@ def propose_schema(lines: DataFrame) -> DataFrame:
     in_order = F.array(*[f"fields.{name}" for name in REPORT_COLUMNS])
     value = F.col("value")
     kind = (
-        F.when(F.coalesce(value, F.lit("")) == "", "empty")
+        F.when(value.isNull(), "empty")
         .when(value.rlike(_LOOKS_INTEGER), "integer")
         .when(value.rlike(_LOOKS_DECIMAL), "decimal")
         .otherwise("other")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardcast import settings
 from wardcast.functions import dates
-from wardcast.functions.literals import constant_array
+from wardcast.functions.literals import constant_array, constant_rows
 from wardcast.operators import reports
 from wardcast.operators.numbering import number_rows
 from wardcast.runtime import run_together, spread
@@ -30,13 +30,13 @@ def ward_list(crimes: DataFrame) -> DataFrame:
 
 def type_list(crimes: DataFrame) -> DataFrame:
     """The commonest offence types with their rank and their share of all reports."""
-    among_the_top = Window.orderBy(F.desc("n_records"), "primary_type")
-    return reports.commonest_types(crimes).withColumns(
-        {
-            "type_rank": F.row_number().over(among_the_top),
-            "share_of_rows": F.col("n_records") / crimes.agg(F.count("*")).scalar(),
-        }
-    )
+    top, n_reports = run_together(crimes.sparkSession, [reports.commonest_types(crimes).collect, crimes.count])
+    ranked = [
+        row.asDict() | {"type_rank": rank, "share_of_rows": row.n_records / n_reports}
+        for rank, row in enumerate(top, 1)
+    ]
+    schema = "primary_type string, n_records bigint, type_rank int, share_of_rows double"
+    return constant_rows(crimes.sparkSession, ranked, schema)
 
 
 def _event_dates(crimes: DataFrame) -> DataFrame:

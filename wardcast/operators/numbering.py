@@ -1,33 +1,32 @@
 """Gap-free row numbers over a table of any size."""
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.functions.literals import constant_array
 from wardcast.runtime import materialize
 
 
-def number_rows(
-    rows: DataFrame, name: str, order: Sequence[Column | str], sections: Sequence[str] = ()
-) -> DataFrame:
+def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], section: str | None = None) -> DataFrame:
     """Add the column ``name``, which counts the rows from 1 in the given order.
 
-    A window would sort everything in one task. Here each task numbers one range of the order and
-    shifts its numbers by the sizes of the ranges before it. The count starts again for each value of
-    ``sections``, which must come from a short, fixed list and not be null.
+    A window would sort everything in one task. Here each task numbers one range of the order and shifts
+    its numbers by the sizes of the ranges before it; only those sizes are collected. The count starts again
+    for each value of the text column ``section``, which must come from a short, fixed list.
     """
     ordered = materialize(
-        rows.orderBy(*sections, *order).withColumns(
-            {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-        )
-    )
-    # One row per partition and section: small enough for one window and for a broadcast.
-    ranges = ordered.groupBy(*sections, "_range").agg(
-        F.count("*").alias("_size"), F.max("_position").alias("_last")
-    )
-    rows_through = F.sum("_size").over(Window.partitionBy(*sections).orderBy("_range"))
-    shifts = ranges.select(*sections, "_range", (rows_through - F.col("_last")).alias("_shift"))
-    return ordered.join(F.broadcast(shifts), [*sections, "_range"]).select(
-        *rows.columns, (F.col("_position") + F.col("_shift")).alias(name)
+        rows.withColumn("_section", F.col(section) if section else F.lit(""))
+        .orderBy("_section", *order)
+        .withColumns({"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
     )
+    ranges = sorted(ordered.groupBy("_range", "_section").agg(F.count("*"), F.max("_position")).collect())
+    shifts = [{} for _ in range(ranges[-1]["_range"] + 1 if ranges else 0)]
+    n_numbered = Counter()
+    for range_no, section_name, size, last_position in ranges:
+        n_numbered[section_name] += size
+        shifts[range_no][section_name] = n_numbered[section_name] - last_position
+    shift = constant_array(shifts, "map<string,bigint>")[F.col("_range")][F.col("_section")]
+    return ordered.select(*rows.columns, (F.col("_position") + shift).alias(name))

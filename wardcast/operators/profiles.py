@@ -26,7 +26,7 @@ def section_counts(crimes: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_records"))
         .unionByName(crimes.selectExpr("'all' AS dimension", "count(*) AS n_records"), allowMissingColumns=True)
     )
-    return number_rows(counts, "row_no", ["number", F.desc("n_records"), "label"], ["dimension"]).selectExpr(
+    return number_rows(counts, "row_no", ["number", F.desc("n_records"), "label"], "dimension").selectExpr(
         "dimension", "int(row_no) AS row_no", "coalesce(label, string(number)) AS dimension_value", "n_records"
     )
 

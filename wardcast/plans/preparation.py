@@ -1,5 +1,7 @@
 """From loaded reports to the fact table, the weekly panel and the tables that models learn from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +20,14 @@ from wardcast.sources.warehouse import Warehouse
 FORECAST_TABLES = {"forecast_train": "train", "forecast_test": "test"}
 
 
-def write_facts(warehouse: Warehouse, crimes: DataFrame) -> DataFrame:
+def write_facts(warehouse: Warehouse, crimes: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
     """Replace ``kept_reports``, provided that its key is unique."""
 
     def confirm(written: DataFrame) -> None:
         n_before, n_after = run_together(warehouse.spark, [crimes.count, lambda: require_unique(written, "id_key")])
         warehouse.report("kept_reports", n_before=n_before, n_after=n_after)
 
-    return warehouse.replace("kept_reports", reports.fact_table(crimes), confirm)
+    return warehouse.replace("kept_reports", reports.fact_table(crimes, types), confirm)
 
 
 def write_map_subset(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
@@ -98,14 +100,16 @@ def weekly_grid(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def filter_crimes_to_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the ward, type and date lists, and the fact table of the reports that lie on their grid."""
+    crimes = read_table(spark, data_dir, "crimes")
     warehouse = Warehouse(spark, output_dir)
+    types = dimensions.type_list(crimes)
     facts, *_ = run_together(
         spark,
         [
-            lambda: write_facts(warehouse, read_table(spark, data_dir, "crimes")),
-            lambda: ward_dimension(spark, data_dir, warehouse.root),
-            lambda: top_crime_types(spark, data_dir, warehouse.root),
-            lambda: observed_calendar(spark, data_dir, warehouse.root),
+            lambda: write_facts(warehouse, crimes, [row.primary_type for row in types.collect()]),
+            lambda: warehouse.replace("wards", dimensions.ward_list(crimes)),
+            lambda: warehouse.replace("types", types),
+            lambda: warehouse.replace("dates", dimensions.date_list(crimes)),
         ],
     )
     return facts

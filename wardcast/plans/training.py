@@ -152,15 +152,16 @@ def backtest_regressor(
     samples = read_table(spark, data_dir, "weekly_samples")
     # The year under test never occurs in training, so it is no feature.
     candidate = search.Candidate.default(algorithm, WEEKLY_FEATURES.without("year_text"))
+    rows_before = samples.agg(*[F.count_if(F.year("week_date") < year) for year in years]).first()
 
-    def predict_year(year: int) -> DataFrame:
+    def predict_year(year: int, n_train: int) -> DataFrame:
         past = samples.where(F.col("week_date") < date(year, 1, 1))
         model = search.Trainer(past, candidate.features, F.col(TARGET)).fit(candidate)
         tested = samples.where(F.col("week_date").between(date(year, 1, 1), date(year, 12, 31)))
-        return model.predict(tested).selectExpr("*", f"{year} AS test_year", f"{past.count()}L AS n_train")
+        return model.predict(tested).selectExpr("*", f"{year} AS test_year", f"{n_train}L AS n_train")
 
     return (
-        union_all(run_together(spark, [partial(predict_year, year) for year in years]))
+        union_all(run_together(spark, [partial(predict_year, *each) for each in zip(years, rows_before)]))
         .where("n_train > 0")
         .groupBy("test_year", "n_train")
         .agg(
