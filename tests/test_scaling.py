@@ -113,7 +113,6 @@ def plan_of(rows, capsys) -> str:
         ("daily_type_counts", 1),
         ("block_weekly_features", 2),
         ("weekly_features", 0),
-        ("smooth_weekly_series", 0),
         ("predict_json_rows", 2),
     ],
 )
@@ -123,6 +122,12 @@ def test_plans_stay_in_the_jvm_and_shuffle_little(spark, tiny_data, capsys, job,
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) <= most_shuffles
 
 
+def test_series_are_smoothed_in_one_vectorised_step_without_a_shuffle(spark, tiny_data, capsys):
+    plan = plan_of(JOBS["smooth_weekly_series"](spark, tiny_data), capsys)
+    assert re.findall(r"^\(\d+\) (\w*(?:Python|Exchange))", plan, re.MULTILINE) == ["ArrowEvalPython"]
+    assert plan.count("fit(counts") == 1
+
+
 def test_filters_and_column_choice_reach_the_scan(spark, tiny_data, capsys):
     plan = plan_of(JOBS["suspect_ward_years"](spark, tiny_data), capsys)
     assert re.search(r"PushedFilters: .*In\(ward, \[0,28\]\)", plan)

@@ -72,6 +72,12 @@ def test_a_stream_that_starts_over_cannot_count_into_its_old_table(spark, tmp_pa
     assert open_ledger().read().count() == 6
 
 
+@pytest.mark.parametrize("job", [stream_csv_ingest, stream_weekly_counts])
+def test_a_missing_input_is_an_error_and_no_empty_stream(spark, tmp_path, job):
+    with pytest.raises(FileNotFoundError):
+        job(spark, str(tmp_path / "mistyped"))
+
+
 def test_arriving_csv_files_are_each_loaded_once(spark, tmp_path):
     for name in ("monday.csv", "tuesday.csv"):
         (tmp_path / name).write_text("\n".join([HEADER, export_line(), "made-up junk", export_line()]))

@@ -30,7 +30,7 @@ Method = Callable[[Regressor, DataFrame, list[str], DataFrame], DataFrame]
 # One shuffle of a small table is noisy, so it is repeated until about this many rows are scored.
 ENOUGH_SHUFFLED_ROWS = 20_000
 MAX_SHUFFLES = 30
-ROWS_PER_RING = 50_000
+ROWS_PER_RING = 5_000
 
 MAX_BACKGROUND_ROWS = 1000
 MAX_EXACT_FEATURES = 10

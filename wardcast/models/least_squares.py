@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.literals import constant_array, constant_rows
 from wardcast.models.features import CODES_SCHEMA, Encoding, Features, category_of, number_of
-from wardcast.runtime import materialize, run_together
+from wardcast.runtime import evaluate_once, materialize, run_together
 
 # The most values that all categories but the wide one may have together.
 MAX_NARROW_LEVELS = 2000
@@ -31,12 +31,13 @@ _CONSTANT, _TARGET, _FIRST_NUMBER = 0, 1, 2
 def gram_matrix(rows: DataFrame, vector: Column, size: int) -> np.ndarray:
     """The sum of each row's ``vector``, an array of ``size`` numbers, times its transpose."""
     sums = (
-        rows.select(vector.alias("vector"))
+        evaluate_once(rows, "vector", vector)
         .selectExpr("vector", "posexplode(vector) AS (i, x)")
         .where("x != 0")
         .selectExpr("i", "x", "posexplode(slice(vector, 1, i + 1)) AS (j, y)")
+        .where("y != 0")
         .groupBy("i", "j")
-        .agg(F.expr("coalesce(sum(x * y), 0)"))
+        .agg(F.expr("sum(x * y)"))
     )
     gram = np.zeros((size, size))
     for i, j, total in sums.collect():
@@ -121,9 +122,8 @@ class NormalEquations:
     def _group_vectors(self) -> DataFrame:
         """Per wide category, its weighted sums as a ``vector`` in the order of the matrix."""
         levels = constant_array([f"{i}:{value}" for i, value in self._levels], "string")
-        return self._groups.withColumn("levels", levels).selectExpr(
-            "category", "concat(sums[''], transform(levels, level -> coalesce(sums[level][0], 0))) AS vector"
-        )
+        vector = F.expr("concat(sums[''], transform(levels, level -> coalesce(sums[level][0], 0)))")
+        return evaluate_once(self._groups.withColumn("levels", levels), "vector", vector).select("category", "vector")
 
     def _between(self) -> np.ndarray:
         scaled = F.expr(f"transform(vector, x -> x / sqrt(vector[{_CONSTANT}]))")

@@ -17,7 +17,7 @@ from wardcast.functions import dates
 from wardcast.functions.literals import constant_array
 from wardcast.functions.text import clean_label, zero_padded
 from wardcast.operators import reports
-from wardcast.runtime import materialize, spread
+from wardcast.runtime import evaluate_once, materialize, spread
 
 SERIES_KEY = ("ward", "primary_type")
 
@@ -107,14 +107,16 @@ def _first_days(wards: DataFrame) -> list[int]:
 def _dense_series(wards: DataFrame, types: Sequence[str], weeks: Sequence[int]) -> DataFrame:
     """Fill the gaps between each ward's entries with zeros, and cut out the given weeks of every type."""
     zeros_before = "array_repeat(0L, entry.slot - coalesce(get(entries, i - 1).slot, -1) - 1)"
-    slots = f"flatten(transform(entries, (entry, i) -> concat({zeros_before}, array(entry.n))))"
-    counts = f"transform(weeks, week -> coalesce(get(slots, type_no * {N_WEEKS} + week), 0))"
-    return (
-        wards.selectExpr("ward", f"{slots} AS slots")
-        .select("*", F.posexplode(constant_array(types, "string")).alias("type_no", "primary_type"))
-        .withColumn("weeks", constant_array(weeks, "int"))
-        .selectExpr(*SERIES_KEY, f"{counts} AS counts")
+    through_last = f"flatten(transform(entries, (entry, i) -> concat({zeros_before}, array(entry.n))))"
+    zeros_after = f"array_repeat(0L, {len(types) * N_WEEKS} - coalesce(try_element_at(entries, -1).slot, 0))"
+    series = wards.selectExpr("ward", f"concat({through_last}, {zeros_after}) AS slots").select(
+        "*", F.posexplode(constant_array(types, "string")).alias("type_no", "primary_type")
     )
+    series = evaluate_once(series, "counts", F.slice("slots", F.col("type_no") * N_WEEKS + 1, N_WEEKS))
+    if len(weeks) < N_WEEKS:
+        observed = F.transform(constant_array(weeks, "int"), lambda week: F.col("counts")[week])
+        series = evaluate_once(series, "counts", observed)
+    return series.select(*SERIES_KEY, "counts")
 
 
 def single_series(crimes: DataFrame, ward: int, primary_type: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardcast import settings
 from wardcast.functions.literals import constant_rows
-from wardcast.models import daily_forecasters, linear, weekly_forecasters
+from wardcast.models import daily_forecasters, linear, smoothing
 from wardcast.models.features import WEEKLY_FEATURES
 from wardcast.models.least_squares import NormalEquations
 from wardcast.models.registry import ModelRegistry
@@ -85,13 +85,13 @@ def store_forecast_outputs(
 
 def smooth_weekly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit exponential smoothing to every ward and type's weekly history, and forecast the coming week."""
-    return weekly_forecasters.smoothed_series(panel.build_panel(read_table(spark, data_dir, "crimes")))
+    return smoothing.smoothed_series(panel.build_panel(read_table(spark, data_dir, "crimes")))
 
 
 def forecast_ward_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a seasonal forecaster for each ward and type, and write its forecast of the validation weeks."""
     weekly = panel.build_panel(read_table(spark, data_dir, "crimes"))
-    forecasts = weekly_forecasters.seasonal_forecasts(weekly, settings.VALID_FROM)
+    forecasts = smoothing.seasonal_forecasts(weekly, settings.VALID_FROM)
     return Warehouse(spark, output_dir).replace("ward_forecasts", forecasts)
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.literals import constant_rows
 from wardcast.models import explain
+from wardcast.models.recursive import recursive_forecasts
 from wardcast.models.requests import RequestBatch, row_input
 from wardcast.models.stored import latest_linear_model
-from wardcast.models.weekly_forecasters import recursive_forecasts
 from wardcast.operators.forecast_results import results_json
 from wardcast.operators.joins import union_all
 from wardcast.operators.splits import sample

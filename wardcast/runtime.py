@@ -57,8 +57,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
 
-    After ``withColumn``, Catalyst would copy the expression into every filter that uses it. It
-    does not move filters through a generator.
+    After ``withColumn``, Catalyst would copy the expression into every filter and lambda that uses it.
+    It does not look through a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
 

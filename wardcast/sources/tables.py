@@ -59,6 +59,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
     path = table_paths(spark, data_dir, name)[0]
+    watched = str(data_dir) if _is_csv(path) else f"{data_dir}/{name}.parquet"
+    if not files.exists(spark, watched):
+        raise FileNotFoundError(watched)
     if _is_csv(path):
         return csv_export.read_text(reader, path)
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
