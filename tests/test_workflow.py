@@ -7,9 +7,9 @@ import pytest
 
 from tests.building import HEADER, add_file, export_line, given_table
 from tests.comparing import assert_as_defined, assert_same_rows, fetched
-from wardcast import cli
+from wardcast import cli, settings
 from wardcast.jobs import JOBS
-from wardcast.plans import diagnostics, forecasting, training
+from wardcast.plans import diagnostics, forecasting, serving, training
 from wardcast.plans.workflow import run_all_stages
 from wardcast.sources.warehouse import Warehouse
 
@@ -48,6 +48,23 @@ def test_one_command_runs_a_csv_file_and_runs_again_when_it_changes(spark, tmp_p
         assert warehouse.read("mapped_reports").count() == n_reports
 
 
+def test_changed_settings_rerun_everything_but_the_load(spark, monkeypatch, tmp_path):
+    folder = add_file(tmp_path, "crime_lines", [{"line_text": HEADER}, {"line_text": export_line()}])
+    assert dict(run_all_stages(spark, folder, folder).collect())["map_subset"] == 1
+    monkeypatch.setattr(settings, "MAP_YEARS", (2018, 2019))
+    assert dict(run_all_stages(spark, folder, folder).collect())["map_subset"] == 0
+    assert Warehouse(spark, folder).superseded("crimes") == []
+
+
+def test_a_stored_model_can_be_chosen_by_its_handle(spark, tmp_path):
+    add_file(tmp_path, "model_catalog", [{"weights": [{"feature": "intercept", "weight": n}]} for n in (3.0, 4.0)])
+    folder = add_file(tmp_path, "weekly_samples", [{}])
+    predictions = [serving.predict_table_stored_model(spark, folder, handle=handle) for handle in ("model_1", None)]
+    assert [rows.first().n_next_predict for rows in predictions] == [3, 4]
+    with pytest.raises(LookupError):
+        serving.predict_table_stored_model(spark, folder, handle="model_3")
+
+
 def test_stored_predictions_of_several_models_feed_the_diagnostics(spark, small_data, tmp_path):
     folder = add_file(tmp_path, "weekly_samples", given_table(small_data, "weekly_samples"))
     training.store_weekly_predictions(spark, folder, folder)

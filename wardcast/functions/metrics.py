@@ -65,7 +65,7 @@ def standard_error(value: Column | str) -> Column:
     return F.try_divide(F.stddev_samp(value), F.sqrt(F.count(value)))
 
 
-# The scores by which models are judged and chosen.
+# The scores by which models are compared and chosen.
 METRICS = {
     "neg_mean_squared_error": lambda actual, predicted: -mse(actual, predicted),
     "neg_mean_absolute_error": lambda actual, predicted: -mae(actual, predicted),

@@ -101,9 +101,12 @@ class ModelRegistry:
     def metadata(self, handle: str) -> dict:
         """How a model was trained, and its ``model_id``."""
         if handle not in self._metadata:
-            row = self.entry(handle).select("model_id", "model_metadata").first()
+            folder = F.get_json_object("model_metadata", "$.folder").alias("folder")
+            row = self.entry(handle).select("model_id", "model_metadata", folder).first()
             if row is None:
                 raise LookupError(f"there is no model {handle!r} in the catalog")
+            if row.folder is None:
+                raise LookupError(f"{handle!r} was trained elsewhere; only the serving jobs can use its weights")
             self._metadata[handle] = json.loads(row.model_metadata) | {"model_id": row.model_id}
         return self._metadata[handle]
 

@@ -35,7 +35,8 @@ class Regressor(ABC):
         return False
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """The rows with their ``prediction``."""
+        """The rows with their ``prediction``, which replaces any that they have."""
+        rows = rows.drop("prediction")
         return self.score(self.encoding.apply(rows)).select(*rows.columns, "prediction")
 
     @abstractmethod

@@ -77,7 +77,7 @@ def _in_steps(value: Column) -> Column:
 
 def _with_inputs(encoded: DataFrame, encoding: Encoding, mean: float) -> DataFrame:
     level = math.prod((F.col(code_column(name)) + mean for name in encoding.categories), start=F.lit(1.0))
-    return encoded.withColumn("features", array_to_vector(F.array(level, *map(code_column, encoding.names))))
+    return encoded.withColumn("_inputs", array_to_vector(F.array(level, *map(code_column, encoding.names))))
 
 
 class TreeTrainer:
@@ -126,5 +126,6 @@ class TreeTrainer:
         lines = sorted(line for line in self._lines if line[1] in features.numbers)
         slopes = {name: slope for _, name, slope in lines[-1:]}
         left_over = self._encoded.withColumn("label", F.col("_label") - _in_steps(_line(slopes)))
-        trees = TREE_CLASSES[algorithm][0](seed=seed, **settings).fit(_with_inputs(left_over, encoding, self.mean))
+        estimator = TREE_CLASSES[algorithm][0](featuresCol="_inputs", seed=seed, **settings)
+        trees = estimator.fit(_with_inputs(left_over, encoding, self.mean))
         return TreeModel(algorithm, encoding, self.mean, slopes, trees)

@@ -98,7 +98,7 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def propose_schema(lines: DataFrame) -> DataFrame:
-    """Name, type, width and nullability of each CSV column, judged from every well-formed line."""
+    """Name, type, width and nullability of each CSV column, inferred from every well-formed line."""
     in_order = F.array(*[f"fields.{name}" for name in REPORT_COLUMNS])
     value = F.col("value")
     kind = (
@@ -142,7 +142,7 @@ def propose_schema(lines: DataFrame) -> DataFrame:
 
 
 def table_definition(table_name: str, proposal: Sequence[Row]) -> str:
-    """The rows of ``propose_schema`` as a CREATE TABLE statement for a person to review."""
+    """The rows of ``propose_schema`` as a CREATE TABLE statement for a person to edit."""
     columns = []
     for column in sorted(proposal, key=lambda row: row.field_no):
         name = (column.column_name or f"field_{column.field_no}").replace("`", "``")

@@ -38,7 +38,7 @@ def feed_versions(feed: DataFrame) -> DataFrame:
     return feed.selectExpr(*REPORT_COLUMNS, "true AS from_feed", "delivery_id AS row_key", "true AS is_new")
 
 
-def _judged(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+def _marked_versions(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """All versions, with whether each ``was_current`` among the stored ones and ``is_current`` now."""
     stored, arrivals = stored.withColumn("is_stored", F.lit(True)), arrivals.withColumn("is_stored", F.lit(False))
     versions = stored.unionByName(arrivals)
@@ -65,7 +65,7 @@ def _judged(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def merge_versions(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The current version of each report. Arrivals may repeat each other or a stored version."""
-    return _judged(stored, arrivals).where("is_current").select(stored.columns)
+    return _marked_versions(stored, arrivals).where("is_current").select(stored.columns)
 
 
 def with_weekly_cell(versions: DataFrame) -> DataFrame:
@@ -79,9 +79,9 @@ def with_weekly_cell(versions: DataFrame) -> DataFrame:
 
 def weekly_counts(loaded: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Per weekly cell, the reports in it before and after the arrivals: ``n_before`` and ``n_after``."""
-    judged = _judged(loaded.select(*_NEEDED_FOR_COUNTS), arrivals.select(*_NEEDED_FOR_COUNTS))
+    versions = _marked_versions(loaded.select(*_NEEDED_FOR_COUNTS), arrivals.select(*_NEEDED_FOR_COUNTS))
     return (
-        with_weekly_cell(judged.where("was_current OR is_current"))
+        with_weekly_cell(versions.where("was_current OR is_current"))
         .where("cell IS NOT NULL")
         .groupBy(*[F.col(f"cell.{name}").alias(name) for name in WEEKLY_CELL])
         .agg(F.count_if("was_current").alias("n_before"), F.count_if("is_current").alias("n_after"))

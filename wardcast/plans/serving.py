@@ -1,10 +1,14 @@
-"""Predictions and explanations from the linear models in the catalog."""
+"""Predictions and explanations from the linear models in the catalog.
+
+A request names its own model. The jobs on whole tables use the one under ``handle``, or else the latest.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.functions.literals import constant_rows
 from wardcast.models import explain
+from wardcast.models.linear import LinearModel
 from wardcast.models.recursive import recursive_forecasts
 from wardcast.models.requests import RequestBatch, row_input
 from wardcast.models.stored import latest_linear_model
@@ -17,6 +21,14 @@ from wardcast.sources.tables import read_table
 from wardcast.sources.warehouse import Warehouse
 
 
+def _stored_model(spark: SparkSession, data_dir: str, handle: str | None) -> tuple[int | None, LinearModel]:
+    catalog = read_table(spark, data_dir, "model_catalog")
+    model_id, model = latest_linear_model(catalog.where(F.col("model_handle") == handle) if handle else catalog)
+    if handle and model_id is None:
+        raise LookupError(f"the catalog has no model {handle!r} with weights")
+    return model_id, model
+
+
 def _for_model(rows: DataFrame, model_id: int | None) -> DataFrame:
     """The rows with their ``model_id``; none if there is no model."""
     return rows.withColumn("model_id", F.lit(model_id).cast("bigint")).where("model_id IS NOT NULL")
@@ -44,12 +56,14 @@ def explain_json_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _request_batch(spark, data_dir).attributions(sample(read_table(spark, data_dir, "weekly_samples"), "train"))
 
 
-def predict_table_stored_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict the test and validation rows with the catalog's latest linear model.
+def predict_table_stored_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, handle: str | None = None
+) -> DataFrame:
+    """Predict the test and validation rows with a linear model from the catalog.
 
     The written tables also carry each prediction as JSON, in ``ml_results``.
     """
-    model_id, model = latest_linear_model(read_table(spark, data_dir, "model_catalog"))
+    model_id, model = _stored_model(spark, data_dir, handle)
     predictions = _for_model(model.predict(read_table(spark, data_dir, "weekly_samples")), model_id).select(
         "row_id",
         "model_id",
@@ -62,14 +76,16 @@ def predict_table_stored_model(spark: SparkSession, data_dir: str, output_dir: s
     return union_all(written.values()).drop("ml_results")
 
 
-def shapley_stored_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every test row's exact Shapley values under the latest linear model, and average them by feature.
+def shapley_stored_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, handle: str | None = None
+) -> DataFrame:
+    """Write every test row's exact Shapley values under a stored linear model, and average them by feature.
 
     The background is the whole train sample.
     """
     samples = read_table(spark, data_dir, "weekly_samples")
     train = sample(samples, "train")
-    model_id, model = latest_linear_model(read_table(spark, data_dir, "model_catalog"))
+    model_id, model = _stored_model(spark, data_dir, handle)
     values = (
         explain.by_feature(model, explain.shapley_values(model, sample(samples, "test"), ["row_id"], train))
         .replace(FEATURE_KEYS, subset="feature")
@@ -87,7 +103,9 @@ def shapley_stored_model(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
-def recursive_weekly_forecast(spark: SparkSession, data_dir: str, n_weeks: int = 8) -> DataFrame:
-    """Roll the latest linear model several weeks ahead for every ward and offence type."""
-    model_id, model = latest_linear_model(read_table(spark, data_dir, "model_catalog"))
+def recursive_weekly_forecast(
+    spark: SparkSession, data_dir: str, handle: str | None = None, n_weeks: int = 8
+) -> DataFrame:
+    """Roll a stored linear model several weeks ahead for every ward and offence type."""
+    model_id, model = _stored_model(spark, data_dir, handle)
     return recursive_forecasts(model, _for_model(read_table(spark, data_dir, "weekly_samples"), model_id), n_weeks)

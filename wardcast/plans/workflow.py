@@ -1,8 +1,8 @@
 """The whole way from CSV lines to predictions, as one run that can be restarted.
 
-A run is identified by its input files and seed, and tags its tables accordingly. A stage is skipped if
-its tables carry that tag. They are published only when complete and checked, so a restart never builds
-on half a stage, and changed input makes every stage run again.
+The load is tagged with its input files. Later stages are tagged with the load that they build on, the seed
+and the study's settings. A stage is skipped if its tables carry the right tag. They are published only when
+complete and checked, so a restart never builds on half a stage, and a change reruns just what depends on it.
 """
 
 import logging
@@ -21,6 +21,7 @@ from wardcast.plans import loading, preparation
 from wardcast.plans.training import train_next_week_model
 from wardcast.runtime import run_together
 from wardcast.sources import files
+from wardcast.sources.schemas import WEEKLY_TABLES
 from wardcast.sources.tables import read_table, table_paths
 from wardcast.sources.warehouse import Warehouse
 
@@ -31,38 +32,46 @@ def run_all_stages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = settings.SEED
 ) -> DataFrame:
     """Load, prepare, train and predict from the CSV export, and count each stage's rows."""
-    run_tag = files.fingerprint(spark, table_paths(spark, data_dir, "crime_lines"), seed)
-    warehouse = Warehouse(spark, output_dir, run_tag)
-
-    def stage(tables: Collection[str], write: Callable[[], object]) -> list[DataFrame]:
-        if warehouse.has_finished(*tables):
-            log.info("already finished: %s", ", ".join(tables))
-        else:
-            write()
-        return [warehouse.read(name) for name in tables]
-
-    def daily_stages() -> dict[str, DataFrame]:
-        (facts,) = stage(["kept_reports"], lambda: preparation.write_facts(warehouse, crimes))
-        (mapped,) = stage(["mapped_reports"], lambda: preparation.write_map_subset(warehouse, facts))
-        train, test = stage(preparation.FORECAST_TABLES, lambda: preparation.write_forecast_sets(warehouse, mapped))
-        return {"filtered": facts, "map_subset": mapped, "forecast_train": train, "forecast_test": test}
-
-    def weekly_stages() -> dict[str, DataFrame]:
-        train, test, valid = stage(
-            preparation.WEEKLY_TABLES,
-            lambda: preparation.write_training_sets(warehouse, panel.build_panel(crimes), seed),
-        )
-        (predicted,) = stage(["valid_predict"], lambda: _predict_valid(warehouse, train, valid))
-        return {"train_and_test": train.unionByName(test), "valid": valid, "valid_predict": predicted}
-
-    crimes, rejected = stage(
+    intake = Warehouse(spark, output_dir, files.fingerprint(spark, table_paths(spark, data_dir, "crime_lines")))
+    crimes, rejected = _stage(
+        intake,
         ["crimes", "rejected_lines"],
-        lambda: loading.write_loaded(warehouse, read_table(spark, data_dir, "crime_lines")),
+        lambda: loading.write_loaded(intake, read_table(spark, data_dir, "crime_lines")),
+    )
+    study = {name: value for name, value in vars(settings).items() if name.isupper()}
+    warehouse = Warehouse(spark, intake.root, files.digest(intake.current("crimes").folder, seed, study))
+    daily, weekly = run_together(
+        spark, [lambda: _daily_stages(warehouse, crimes), lambda: _weekly_stages(warehouse, crimes, seed)]
     )
-    daily, weekly = run_together(spark, [daily_stages, weekly_stages])
     return row_counts({"loaded": crimes, "rejected": rejected} | daily | weekly, "stage_name")
 
 
+def _stage(warehouse: Warehouse, tables: Collection[str], write: Callable[[], object]) -> list[DataFrame]:
+    """A stage's tables, written now unless they are finished."""
+    if warehouse.has_finished(*tables):
+        log.info("already finished: %s", ", ".join(tables))
+    else:
+        write()
+    return [warehouse.read(name) for name in tables]
+
+
+def _daily_stages(warehouse: Warehouse, crimes: DataFrame) -> dict[str, DataFrame]:
+    (facts,) = _stage(warehouse, ["kept_reports"], lambda: preparation.write_facts(warehouse, crimes))
+    (mapped,) = _stage(warehouse, ["mapped_reports"], lambda: preparation.write_map_subset(warehouse, facts))
+    train, test = _stage(
+        warehouse, preparation.FORECAST_TABLES, lambda: preparation.write_forecast_sets(warehouse, mapped)
+    )
+    return {"filtered": facts, "map_subset": mapped, "forecast_train": train, "forecast_test": test}
+
+
+def _weekly_stages(warehouse: Warehouse, crimes: DataFrame, seed: int) -> dict[str, DataFrame]:
+    train, test, valid = _stage(
+        warehouse, WEEKLY_TABLES, lambda: preparation.write_training_sets(warehouse, panel.build_panel(crimes), seed)
+    )
+    (predicted,) = _stage(warehouse, ["valid_predict"], lambda: _predict_valid(warehouse, train, valid))
+    return {"train_and_test": train.unionByName(test), "valid": valid, "valid_predict": predicted}
+
+
 def _predict_valid(warehouse: Warehouse, train: DataFrame, valid: DataFrame) -> None:
     """Replace ``valid_predict``, with the model of this run. It stays empty without train rows."""
     if train.isEmpty():

@@ -43,8 +43,12 @@ def read_file(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
-def fingerprint(spark: SparkSession, paths: list[str], *settings: object) -> str:
-    """A short text that changes when the files under ``paths`` or the given settings do."""
+def digest(*values: object) -> str:
+    """A short text, fit for a file name, that changes when the values do."""
+    return hashlib.sha256(repr(values).encode()).hexdigest()[:16]
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A ``digest`` of the names, sizes and times of the files under ``paths``."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    digest = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
-    return hashlib.sha256(repr((digest, *settings)).encode()).hexdigest()[:16]
+    return digest(listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.literals import no_rows
 from wardcast.operators.joins import lookup_join
+from wardcast.runtime import materialize
 from wardcast.sources import files
 from wardcast.sources.warehouse import Version, Warehouse
 
@@ -75,7 +76,7 @@ class Ledger:
         if parts:
             n_rows, low, high = batch.agg(F.count("*"), F.min(key), F.max(key)).first()
             in_range = rows.where(F.col(key).between(low, high))
-            rows = lookup_join(in_range, batch.select(key).distinct(), [key], "left_semi", n_rows)
+            rows = materialize(lookup_join(in_range, batch.select(key).distinct(), [key], "left_semi", n_rows))
         return self._folded(rows)
 
     def unseen(self, batch_no: int, batch: DataFrame) -> DataFrame:
