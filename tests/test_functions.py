@@ -37,6 +37,7 @@ def test_weeks_start_on_sunday_and_belong_to_its_year(spark):
     sundays = [day - timedelta(day.isoweekday() % 7) for day in days]
     assert applied(spark, dates.week_start, days, "date") == sundays
     assert applied(spark, dates.yearweek, days, "date") == [int(f"{sunday:%Y%U}") for sunday in sundays]
+    assert applied(spark, dates.week_text, days, "date") == list(map(dates.week_text_of, days))
 
 
 def test_known_weeks(spark):

@@ -3,6 +3,8 @@
 Times are wall-clock times, so nothing here depends on the session's time zone.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,6 +58,11 @@ def week_text(day: Column | str) -> Column:
     return zero_padded(week_number(day))
 
 
+def week_text_of(day: date) -> str:
+    """``week_text`` of a date that is known before the job runs."""
+    return f"{day - timedelta(days=day.isoweekday() % 7):%U}"
+
+
 def weekday_text(day: Column | str) -> Column:
     """The weekday as a category, from '0' for Monday to '6' for Sunday."""
     return F.weekday(day).cast("string")

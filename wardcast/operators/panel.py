@@ -26,9 +26,9 @@ N_WEEKS = (settings.LAST_DATE - settings.FIRST_DATE).days // 7 + 1
 
 @dataclass(frozen=True)
 class WeeklyPanel:
-    """``series`` has ``ward``, ``primary_type`` and ``counts``, with one count for each of ``weeks``.
+    """``series`` has ``ward``, ``primary_type``, its place ``type_no`` in ``types``, and ``counts``.
 
-    ``kept`` are the reports that were counted.
+    There is one count for each of ``weeks``. ``kept`` are the reports that were counted.
     """
 
     series: DataFrame
@@ -37,13 +37,20 @@ class WeeklyPanel:
     kept: DataFrame
 
     def cells(self) -> DataFrame:
-        """One row per series and week, with ``week_no`` from 0, ``week_date`` and the counts around it.
+        """One row per series and week, with a ``cell_id``, its calendar fields and the counts around it.
 
-        ``n_previous`` and ``n_change`` are null in the first week, and ``n_next`` in the last.
+        ``week_no`` counts from 0. Year, week and ward also come as padded text, so that models take them as
+        categories. ``n_previous`` and ``n_change`` are null in the first week, and ``n_next`` in the last.
         """
-        weeks = F.posexplode(constant_array(self.weeks, "date")).alias("week_no", "week_date")
-        return self.series.select("*", weeks).withColumns(
+        calendar = [
+            {"week_no": week_no, "week_date": day, "year_text": str(day.year), "week_text": dates.week_text_of(day)}
+            for week_no, day in enumerate(self.weeks)
+        ]
+        weeks = constant_array(calendar, "struct<week_no int, week_date date, year_text string, week_text string>")
+        cells = self.series.withColumn("ward_text", zero_padded(F.col("ward"))).select("*", F.inline(weeks))
+        return cells.withColumns(
             {
+                "cell_id": F.expr(f"(ward * {len(self.types)}L + type_no) * {len(self.weeks)} + week_no"),
                 "n_previous": count_at(-1),
                 "n_current": count_at(0),
                 "n_next": count_at(1),
@@ -55,12 +62,6 @@ class WeeklyPanel:
         """The cells that have both neighbours."""
         return self.cells().where(F.col("week_no").between(1, len(self.weeks) - 2))
 
-    def cell_id(self) -> Column:
-        """A number that identifies a row of ``cells``."""
-        type_no = F.array_position(constant_array(self.types, "string"), F.col("primary_type")) - 1
-        series_no = F.col("ward").cast("bigint") * len(self.types) + type_no
-        return series_no * len(self.weeks) + F.col("week_no")
-
 
 def count_at(offset: int) -> Column:
     """For a row of ``cells``: its series' count ``offset`` panel weeks later, null beyond the ends."""
@@ -116,7 +117,7 @@ def _dense_series(wards: DataFrame, types: Sequence[str], weeks: Sequence[int])
     if len(weeks) < N_WEEKS:
         observed = F.transform(constant_array(weeks, "int"), lambda week: F.col("counts")[week])
         series = evaluate_once(series, "counts", observed)
-    return series.select(*SERIES_KEY, "counts")
+    return series.drop("slots")
 
 
 def single_series(crimes: DataFrame, ward: int, primary_type: str) -> DataFrame:
@@ -140,17 +141,6 @@ def single_series(crimes: DataFrame, ward: int, primary_type: str) -> DataFrame:
     )
 
 
-def with_categories(cells: DataFrame) -> DataFrame:
-    """Add year, week and ward as padded text, so that models take them as categories."""
-    return cells.withColumns(
-        {
-            "year_text": dates.year_text("week_date"),
-            "week_text": dates.week_text("week_date"),
-            "ward_text": zero_padded(F.col("ward")),
-        }
-    )
-
-
 def with_seasonal_features(cells: DataFrame) -> DataFrame:
     """Add the count 52 weeks earlier and the mean of the last four weeks, on a gap-free calendar."""
     last_four = count_at(0) + count_at(-1) + count_at(-2) + count_at(-3)

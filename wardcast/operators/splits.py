@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardcast import settings
 from wardcast.functions.draws import uniform_draw, uniform_noise
 from wardcast.operators.joins import lookup_join, repeated_keys, union_all
-from wardcast.operators.panel import SERIES_KEY, WeeklyPanel, with_categories
+from wardcast.operators.panel import SERIES_KEY, WeeklyPanel
 from wardcast.sources.schemas import WEEKLY_CELL_COLUMNS
 
 CELL_KEY = ("week_date", "ward_text", "primary_type")
@@ -29,8 +29,8 @@ def weekly_samples(panel: WeeklyPanel, seed: int = settings.SEED) -> DataFrame:
         .when(uniform_draw(seed, "split", *cell) < settings.TRAIN_SHARE, "train")
         .otherwise("test")
     )
-    return with_categories(panel.inner_cells()).select(
-        panel.cell_id().alias("row_id"),
+    return panel.inner_cells().select(
+        F.col("cell_id").alias("row_id"),
         *WEEKLY_CELL_COLUMNS,
         (F.col("n_next") + uniform_noise(settings.LABEL_NOISE, seed, *cell)).alias("n_next_noisy"),
         sample_name.alias("sample_name"),

@@ -102,7 +102,7 @@ def predict_weekly_crimes(spark: SparkSession, data_dir: str, output_dir: str |
     count. Rows are weighted against their noise, so that one busy ward doesn't decide the fit.
     """
     weekly = panel.build_panel(read_table(spark, data_dir, "crimes"))
-    cells = panel.with_categories(weekly.cells()).fillna({"n_change": 0})
+    cells = weekly.cells().fillna({"n_change": 0})
     is_past = F.col("week_date") < settings.VALID_FROM
     equations = NormalEquations(
         cells.where(is_past & F.isnotnull("n_next")),

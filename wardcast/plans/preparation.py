@@ -127,7 +127,7 @@ def weekly_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the report count of every week, ward and type, zeros included."""
-    cells = panel.with_categories(panel.build_panel(read_table(spark, data_dir, "crimes")).cells()).select(
+    cells = panel.build_panel(read_table(spark, data_dir, "crimes")).cells().select(
         dates.yearweek("week_date").alias("yearweek"),
         "ward_text",
         "primary_type",
