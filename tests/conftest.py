@@ -4,6 +4,8 @@ import os
 
 import pytest
 
+from tests.building import add_file
+from tests.hostile import hostile_tables
 from wardcast.runtime import build_session
 
 
@@ -44,6 +46,25 @@ def any_data(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def hostile_data(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("hostile")
+    for name, rows in hostile_tables().items():
+        add_file(folder, name, rows)
+    return str(folder)
+
+
+@pytest.fixture(params=["tiny_data", "small_data", "medium_data", "hostile_data"])
+def any_or_hostile_data(request):
+    """For promises that hold even where there is no pattern to learn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["small_data", "hostile_data"])
+def small_or_hostile_data(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def spark_setting(spark):
     """Changes a session setting until the test ends."""

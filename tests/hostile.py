@@ -27,6 +27,7 @@ TIME_TEXTS = [
     "12/31/2019 11:00:00 PM",
     "11/01/2022 11:00:00 PM",
     "11/02/2022 11:00:00 PM",
+    "01/20/2023 12:00:00 AM",
     "07/15/2023 11:59:59 PM",
     "07/16/2023 12:00:00 AM",
     "07/29/2023 09:00:00 AM",

@@ -4,7 +4,6 @@ import pytest
 
 from tests.building import add_file
 from tests.comparing import assert_as_defined
-from tests.hostile import hostile_tables
 from wardcast.definitions import SQL_FILES
 from wardcast.jobs import JOBS
 from wardcast.sources.schemas import TABLE_SCHEMAS
@@ -12,14 +11,6 @@ from wardcast.sources.schemas import TABLE_SCHEMAS
 DEFINED_JOBS = [name for name in JOBS if name in SQL_FILES]
 
 
-@pytest.fixture(scope="module")
-def hostile_data(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("hostile")
-    for name, rows in hostile_tables().items():
-        add_file(folder, name, rows)
-    return str(folder)
-
-
 @pytest.fixture(scope="module")
 def empty_data(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")

@@ -21,15 +21,16 @@ def assert_near_quantile(estimate, values, quantile, slack):
     assert low <= estimate <= high
 
 
-def test_spot_checks_depend_on_the_seed_alone(spark, any_data, tmp_path):
-    crimes = given_table(any_data, "crimes")
-    drawn = profiling.seeded_crime_sample(spark, any_data)
+def test_spot_checks_depend_on_the_seed_alone(spark, any_or_hostile_data, tmp_path):
+    data_dir = any_or_hostile_data
+    crimes = given_table(data_dir, "crimes")
+    drawn = profiling.seeded_crime_sample(spark, data_dir)
     keys = fetched(drawn).id_key
     assert keys.nunique() == 20
     assert 2 <= (keys > np.median(crimes["id_key"])).sum() <= 18
     assert_same_rows(drawn, crimes.select(drawn.columns).filter(np.isin(crimes["id_key"], keys)))
     assert_same_rows(profiling.seeded_crime_sample(spark, add_shuffled(tmp_path, "crimes", crimes)), drawn)
-    assert set(fetched(profiling.seeded_crime_sample(spark, any_data, seed=18)).id_key) != set(keys)
+    assert set(fetched(profiling.seeded_crime_sample(spark, data_dir, seed=18)).id_key) != set(keys)
 
 
 def test_a_wrong_guess_of_the_population_changes_no_sample(spark):
@@ -38,9 +39,10 @@ def test_a_wrong_guess_of_the_population_changes_no_sample(spark):
     assert_same_rows(sample_rows(rows, 6000, "id", 1, population=10**9), rows)
 
 
-def test_map_points_are_a_fair_draw_centred_on_its_own_median(spark, any_data, tmp_path):
-    kept = defined("kept_reports", any_data)
-    points = fetched(maps.crime_map_points(spark, any_data, str(tmp_path)))
+def test_map_points_are_a_fair_draw_centred_on_its_own_median(spark, any_or_hostile_data, tmp_path):
+    data_dir = any_or_hostile_data
+    kept = defined("kept_reports", data_dir)
+    points = fetched(maps.crime_map_points(spark, data_dir, str(tmp_path)))
     assert len(points) == points.id_key.nunique() == min(len(kept), 20_000)
     assert len(points.merge(kept, on=["id_key", "ward", "latitude", "longitude"])) == len(points)
     shares = [rows.ward.value_counts(normalize=True) for rows in (kept, points)]
@@ -53,32 +55,35 @@ def test_map_points_are_a_fair_draw_centred_on_its_own_median(spark, any_data, t
     np.testing.assert_allclose(labels[["label_x", "label_y"]], centres, atol=1e-12)
 
 
-def test_error_quantiles_are_off_by_at_most_a_thousandth_of_the_rows(spark, any_data):
-    errors = defined("usable_predictions", any_data).query("sample_name == 'test'").groupby("model_id").fractional_error
-    estimates = diagnostics.approx_error_quantiles(spark, any_data).collect()
+def test_error_quantiles_are_off_by_at_most_a_thousandth_of_the_rows(spark, any_or_hostile_data):
+    data_dir = any_or_hostile_data
+    errors = defined("usable_predictions", data_dir).query("sample_name == 'test'").groupby("model_id").fractional_error
+    estimates = diagnostics.approx_error_quantiles(spark, data_dir).collect()
     assert {row.model_id: row.n_records for row in estimates} == errors.size().to_dict()
     for row in estimates:
         for percent in (50, 90, 99):
             assert_near_quantile(row[f"error_p{percent}"], errors.get_group(row.model_id), percent / 100, 0.001)
 
 
-def test_ward_centres_are_near_the_medians(spark, any_data):
-    located = query(any_data, "FROM crimes WHERE ward <> 0 AND latitude > 30 AND longitude < -80")
+def test_ward_centres_are_near_the_medians(spark, any_or_hostile_data):
+    data_dir = any_or_hostile_data
+    located = query(data_dir, "FROM crimes WHERE ward <> 0 AND latitude > 30 AND longitude < -80")
     wards = located.to_pandas().groupby("ward")
-    centres = maps.approx_ward_centres(spark, any_data).collect()
+    centres = maps.approx_ward_centres(spark, data_dir).collect()
     assert {row.ward: row.n_records for row in centres} == wards.size().to_dict()
     for row in centres:
         for axis in ("latitude", "longitude"):
             assert_near_quantile(row[f"centre_{axis}"], wards.get_group(row.ward)[axis], 0.5, 0.005)
 
 
-def test_distinct_counts_are_within_five_percent(spark, any_data):
+def test_distinct_counts_are_within_five_percent(spark, any_or_hostile_data):
+    data_dir = any_or_hostile_data
     exact = """
         SELECT crime_year, count(*), count(DISTINCT crime_id),
                count(DISTINCT upper(trim(case_number))), count(DISTINCT upper(trim(block_name)))
         FROM crimes GROUP BY ROLLUP (crime_year) ORDER BY crime_year NULLS LAST"""
-    expected = query(any_data, exact).to_pandas().to_numpy()
-    found = fetched(profiling.approx_distinct_profile(spark, any_data), "crime_year").to_numpy()
+    expected = query(data_dir, exact).to_pandas().to_numpy()
+    found = fetched(profiling.approx_distinct_profile(spark, data_dir), "crime_year").to_numpy()
     np.testing.assert_array_equal(found[:, :2], expected[:, :2])
     assert found[:, 2:] == pytest.approx(expected[:, 2:], rel=0.05, abs=2)
 
@@ -91,9 +96,10 @@ def assert_frequent(found, counts, share):
         assert abs(estimate - counts[name]) <= math.ceil(share / 2 * total) and n_total == total
 
 
-def test_busy_blocks_are_all_found(spark, any_data):
-    counts = given_table(any_data, "crimes")["block_name"].to_pandas().str.strip(" ").str.upper().value_counts()
-    assert_frequent(profiling.approx_busiest_blocks(spark, any_data).collect(), counts, 0.001)
+def test_busy_blocks_are_all_found(spark, any_or_hostile_data):
+    data_dir = any_or_hostile_data
+    counts = given_table(data_dir, "crimes")["block_name"].to_pandas().str.strip(" ").str.upper().value_counts()
+    assert_frequent(profiling.approx_busiest_blocks(spark, data_dir).collect(), counts, 0.001)
 
 
 def test_frequent_values_are_found_among_far_more_values_than_the_sketch_holds(spark):

@@ -98,10 +98,11 @@ def test_the_current_count_matters_most_and_the_catalog_says_so(spark, any_data,
     assert importance_wide(spark, str(tmp_path)).first().n_current_score == scores.importance[0]
 
 
-def test_every_test_row_is_explained_with_its_own_values(spark, small_data):
-    test = given_table(small_data, "weekly_samples").to_pandas().query("sample_name == 'test'")
+def test_every_test_row_is_explained_with_its_own_values(spark, small_or_hostile_data):
+    data_dir = small_or_hostile_data
+    test = given_table(data_dir, "weekly_samples").to_pandas().query("sample_name == 'test'")
     values = test.melt("row_id", WEEKLY_FEATURES.names, "feature").sort_values(["row_id", "feature"])
-    found = fetched(explaining.explain_test_rows(spark, small_data), "row_id", "feature")
+    found = fetched(explaining.explain_test_rows(spark, data_dir), "row_id", "feature")
     assert list(found.feature_value) == list(values.value.astype(str))
     assert np.isfinite(found.attribution).all()
     assert found.groupby(["feature", "feature_value"]).attribution.nunique().max() == 1
@@ -123,9 +124,10 @@ def test_the_same_seed_gives_the_same_shapley_values(spark, tiny_data):
     assert_same_rows(*[explaining.shapley_test_rows(spark, tiny_data) for _ in range(2)])
 
 
-def test_json_answers_agree_with_predicting_the_same_rows_as_a_table(spark, small_data, tmp_path):
-    answers = fetched(explaining.answer_json_requests(spark, small_data, str(tmp_path)), "request_id")
-    requests = defined("request_contributions", small_data)[["request_id", *WEEKLY_FEATURES.names]].drop_duplicates()
+def test_json_answers_agree_with_predicting_the_same_rows_as_a_table(spark, small_or_hostile_data, tmp_path):
+    data_dir = small_or_hostile_data
+    answers = fetched(explaining.answer_json_requests(spark, data_dir, str(tmp_path)), "request_id")
+    requests = defined("request_contributions", data_dir)[["request_id", *WEEKLY_FEATURES.names]].drop_duplicates()
     registry = ModelRegistry(Warehouse(spark, tmp_path))
     complete = spark.createDataFrame(requests.dropna(subset=WEEKLY_FEATURES.numbers))
     expected = fetched(registry.load(registry.latest_handle("train")).predict(complete), "request_id")

@@ -110,6 +110,15 @@ def test_ward_forecasts_compete_with_each_series_mean(spark, any_data):
     assert ours <= 1.1 * plain
 
 
+@pytest.mark.parametrize("job", [forecasting.forecast_ward_series, forecasting.predict_weekly_crimes])
+def test_every_later_cell_gets_a_finite_forecast_from_hostile_reports(spark, hostile_data, job):
+    cells = defined("weekly_cells", hostile_data)
+    expected = cells[cells.week_date >= VALID_FROM].sort_values(CELL, ignore_index=True)
+    found = fetched(job(spark, hostile_data), *CELL)
+    pd.testing.assert_frame_equal(found[[*CELL, "n_current"]], expected[[*CELL, "n_current"]])
+    assert len(found) > 0 and np.isfinite(found.iloc[:, -1]).all()
+
+
 def falling_series() -> list[dict]:
     weeks = [date(2023, 7, 9) - timedelta(weeks=weeks) for weeks in range(300)]
     return [{"date_text": time_text(week)} for week in weeks for _ in range(5 if week.year > 2020 else 20)]

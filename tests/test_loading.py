@@ -110,9 +110,10 @@ def test_the_dry_run_gives_a_table_definition_that_spark_accepts(spark, tmp_path
     assert [path.name for path in tmp_path.iterdir()] == ["crime_lines.parquet"]
 
 
-def test_every_column_of_every_table_is_described(spark, tiny_data):
-    described = describe_tables(spark, tiny_data).collect()
-    tables = {name: given_table(tiny_data, name) for name in {row.table_name for row in described}}
+def test_every_column_of_every_table_is_described(spark, small_or_hostile_data):
+    data_dir = small_or_hostile_data
+    described = describe_tables(spark, data_dir).collect()
+    tables = {name: given_table(data_dir, name) for name in {row.table_name for row in described}}
     assert len(tables) == 8
     assert sorted((row.table_name, row.column_no, row.column_name, row.n_rows, row.n_null) for row in described) == [
         (name, number, column, table.num_rows, table[column].null_count)

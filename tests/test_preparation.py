@@ -50,25 +50,25 @@ def test_tied_types_go_to_the_lower_text(spark):
 
 
 @pytest.fixture(scope="module")
-def training_sets(spark, tiny_data, tmp_path_factory):
-    warehouse = Warehouse(spark, tmp_path_factory.mktemp("training"))
-    return warehouse, preparation.build_training_sets(spark, tiny_data, warehouse.root)
+def training_sets(spark, tiny_data):
+    return preparation.build_training_sets(spark, tiny_data)
 
 
-def test_training_sets_hold_every_labelled_cell_in_three_tables(training_sets, tiny_data):
-    warehouse, rows = training_sets
+def test_training_sets_hold_every_labelled_cell_in_three_tables(spark, small_or_hostile_data, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    rows = preparation.build_training_sets(spark, small_or_hostile_data, warehouse.root)
     cells = f"""
         SELECT week_date, year_text, week_text, ward_text, primary_type, n_change, n_current, n_next
         FROM (SELECT *, ward_text::INT AS ward FROM ({definition("weekly_panel")}))
         NATURAL JOIN ({definition("weekly_features")})"""
-    assert_same_rows(rows.drop("n_next_noisy", "sample_name"), query(tiny_data, cells))
+    assert_same_rows(rows.drop("n_next_noisy", "sample_name"), query(small_or_hostile_data, cells))
     assert warehouse.tables() == ["test", "train", "valid"]
     for name in warehouse.tables():
         assert warehouse.read(name).select("sample_name").distinct().collect() == [(name,)]
 
 
 def test_split_and_noise_are_drawn_as_promised(training_sets):
-    rows = fetched(training_sets[1])
+    rows = fetched(training_sets)
     is_valid, is_train = rows.sample_name == "valid", rows.sample_name == "train"
     noise = rows.n_next_noisy - rows.n_next
     assert (is_valid == (rows.week_date >= date(2023, 1, 20))).all()
@@ -80,9 +80,9 @@ def test_split_and_noise_are_drawn_as_promised(training_sets):
 
 def test_draws_depend_on_the_seed_and_not_on_the_order_of_the_reports(spark, training_sets, tiny_data, tmp_path):
     shuffled = add_shuffled(tmp_path, "crimes", given_table(tiny_data, "crimes"))
-    assert_same_rows(preparation.build_training_sets(spark, shuffled), training_sets[1])
+    assert_same_rows(preparation.build_training_sets(spark, shuffled), training_sets)
     with pytest.raises(AssertionError):
-        assert_same_rows(preparation.build_training_sets(spark, shuffled, seed=18), training_sets[1])
+        assert_same_rows(preparation.build_training_sets(spark, shuffled, seed=18), training_sets)
 
 
 def test_a_panel_that_lost_a_report_is_not_published(spark, tmp_path):

@@ -92,10 +92,11 @@ def test_count_model_copes_with_groups_of_only_zeros(spark, awkward):
     assert deviance(found.prediction, counts) <= 1.005 * least_deviance(design(logarithms, features.names), counts)
 
 
-def test_linear_model_reaches_the_least_squared_error(spark, any_data):
-    train = samples_of(any_data).query("sample_name == 'train'")
-    found = fetched(training.train_linear_regressor(spark, any_data), "row_id")
-    assert found.row_id.equals(samples_of(any_data).row_id) and np.isfinite(found.prediction).all()
+def test_linear_model_reaches_the_least_squared_error(spark, any_or_hostile_data):
+    data_dir = any_or_hostile_data
+    train = samples_of(data_dir).query("sample_name == 'train'")
+    found = fetched(training.train_linear_regressor(spark, data_dir), "row_id")
+    assert found.row_id.equals(samples_of(data_dir).row_id) and np.isfinite(found.prediction).all()
     expected = least_squares(design(train, WEEKLY_FEATURES.names), train.n_next_noisy)
     np.testing.assert_allclose(found.prediction[train.index], expected, atol=1e-6)
 
@@ -107,19 +108,21 @@ def test_a_trained_linear_model_can_be_served_from_its_catalog_row(spark, tiny_d
     assert_same_rows(served, trained.select(served.columns))
 
 
-def test_count_model_reaches_the_least_deviance(spark, any_data):
-    train = samples_of(any_data).query("sample_name == 'train'")
+def test_count_model_reaches_the_least_deviance(spark, any_or_hostile_data):
+    data_dir = any_or_hostile_data
+    train = samples_of(data_dir).query("sample_name == 'train' and n_next >= 0")
     inputs = design(train.assign(log=np.log1p(train.n_current)), ["log", *WEEKLY_FEATURES.categories])
-    expected = fetched(training.poisson_count_regressor(spark, any_data), "row_id").expected_count
+    expected = fetched(training.poisson_count_regressor(spark, data_dir), "row_id").expected_count
     counts = train.n_next.to_numpy()
     assert np.isfinite(expected).all() and expected.min() >= 0
     assert deviance(expected[train.index], counts) <= 1.005 * least_deviance(inputs, counts)
     assert expected[train.index].sum() == pytest.approx(counts.sum(), rel=0.005)
 
 
-def test_features_are_selected_as_by_trying_each(spark, small_data):
-    train = samples_of(small_data).query("sample_name == 'train'")
-    steps = sorted(training.select_features(spark, small_data).collect())
+def test_features_are_selected_as_by_trying_each(spark, small_or_hostile_data):
+    data_dir = small_or_hostile_data
+    train = samples_of(data_dir).query("sample_name == 'train'")
+    steps = sorted(training.select_features(spark, data_dir).collect())
     assert len(steps) == 6
     for place, step in enumerate(steps):
         used = [earlier.feature for earlier in steps[:place]]
@@ -178,8 +181,11 @@ def test_validation_scores_the_true_label_of_every_sample(spark, any_data):
     assert scores["test"].r2 > 0.6
 
 
-def test_tuning_tries_every_stage_and_keeps_the_best(spark, tiny_data):
-    trials = fetched(training.tune_regressor_settings(spark, tiny_data), "trial_no")
+def test_tuning_tries_every_stage_and_keeps_an_accurate_winner(spark, tiny_data, tmp_path):
+    trials = fetched(training.tune_regressor_settings(spark, tiny_data, str(tmp_path)), "trial_no")
+    handle = catalog_listing(spark, str(tmp_path)).first().model_handle
+    scores = training.validate_regressor(spark, tiny_data, str(tmp_path), handle)
+    assert scores.where("sample_name = 'test'").first().r2 > 0.6
     assert list(trials.stage) == ["algorithm"] * len(ALGORITHMS) + ["features"] * 6 + ["settings"] * 2
     assert not trials.duplicated(["algorithm", "settings", "features"]).any()
     assert list(trials.index[trials.is_best]) == [trials.neg_mse.idxmax()]

@@ -84,8 +84,9 @@ def test_stored_forecast_outputs_parse_back_to_the_forecasts(spark, medium_data,
     assert parsed[direct.columns].to_numpy() == pytest.approx(direct.to_numpy())
 
 
-def test_indented_row_inputs_hold_the_same_object(spark, tiny_data):
-    for row in JOBS["build_row_inputs"](spark, tiny_data).collect():
+def test_indented_row_inputs_hold_the_same_object(spark, small_or_hostile_data):
+    data_dir = small_or_hostile_data
+    for row in JOBS["build_row_inputs"](spark, data_dir).collect():
         assert "\n" in row.row_input_pretty
         assert list(json.loads(row.row_input_pretty).items()) == list(json.loads(row.row_input).items())
 

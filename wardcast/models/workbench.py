@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.json_values import json_object
 from wardcast.functions.literals import constant_rows
-from wardcast.functions.metrics import DEFAULT_METRIC, named_metric
+from wardcast.functions.metrics import DEFAULT_METRIC, is_finite, named_metric
 from wardcast.models import explain, requests, search
 from wardcast.models.daily_forecasters import LEARNED_FORECASTERS, DailyForecaster, SeriesColumns, choose_forecaster
 from wardcast.models.features import Features
@@ -50,12 +50,12 @@ class Workbench:
         """Register the algorithm that scores best on rows held out from fitting, and return its handle.
 
         With ``tune``, settings and feature subsets are searched too. If there is nothing to choose, no row is
-        held out. ``key`` must identify the rows.
+        held out. ``key`` must identify the rows; those without a finite target are left out.
         """
         algorithms = [name for name in algorithms if name not in exclude_algorithms]
         if not algorithms:
             raise ValueError("no algorithm is left to try")
-        rows = rows.where(F.isnotnull(target))
+        rows = rows.where(is_finite(target))
         if tune or len(algorithms) > 1:
             contest = search.Search(rows, features, F.col(target), metric, seed, key)
             trials = contest.tune(algorithms) if tune else contest.compare_algorithms(algorithms)
