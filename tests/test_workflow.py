@@ -104,8 +104,11 @@ def test_every_job_explains_itself(capsys, job):
 
 
 def test_sql_takes_values_and_its_result_can_be_exported(spark, tmp_path):
-    data_dir = add_file(tmp_path, "crimes", [{"ward": 1, "block_name": 'A "B", C'}, {"ward": 2}])
-    statement = "SELECT ward, block_name FROM crimes WHERE ward = :ward"
+    data_dir = add_file(tmp_path, "crimes", [{"ward": 1, "block_name": ' A "B", C '}, {"ward": 2}])
+    statement = "SELECT ward, block_name, array(beat) AS beats FROM crimes WHERE ward = :ward"
     cli.main(["sql", data_dir, statement, "--values", "ward=1", "--export", str(tmp_path / "result")])
     (exported,) = tmp_path.glob("result/*.csv")
-    assert list(csv.reader(exported.read_text().splitlines())) == [["ward", "block_name"], ["1", 'A "B", C']]
+    assert list(csv.reader(exported.read_text().splitlines())) == [
+        ["ward", "block_name", "beats"],
+        ["1", ' A "B", C ', "[111]"],
+    ]

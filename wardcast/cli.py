@@ -7,6 +7,7 @@ import typing
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardcast.jobs import JOBS
 from wardcast.runtime import build_session
@@ -58,6 +59,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _export(rows: DataFrame, path: str, file_format: str) -> None:
+    """Write a result for other tools. In CSV, text keeps its outer spaces and nested values become JSON."""
+    if file_format != "csv":
+        rows.write.format(file_format).save(path)
+        return
+    nested = [name for name, data_type in rows.dtypes if data_type.startswith(("array", "map", "struct"))]
+    rows.withColumns({name: F.to_json(name) for name in nested}).write.csv(
+        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = vars(build_parser().parse_args(arguments))
@@ -66,6 +78,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("wardcast").setLevel(logging.INFO)
     rows = job(build_session(), **options)
     if export_path:
-        rows.write.format(export_format).options(header=True, escape='"').save(export_path)
+        _export(rows, export_path, export_format)
     if n_shown:
         rows.show(n_shown, truncate=80)
