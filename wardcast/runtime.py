@@ -1,18 +1,27 @@
 """The Spark session, its shared folder, and helpers that steer how a plan is run."""
 
+import io
 import tempfile
+import uuid
+import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from importlib import resources
+from importlib.resources.abc import Traversable
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.sources import files
+
 T = TypeVar("T")
 
 MAX_CONCURRENT_STEPS = 8
 
+_PACKAGE_ARCHIVE = "wardcast-modules.zip"
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -48,6 +57,32 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def new_shared_path(spark: SparkSession) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/wardcast-{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, whether or not it is installed on their machines."""
+    context = spark.sparkContext
+    if any(path.endswith(_PACKAGE_ARCHIVE) for path in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        _add_modules(archive, resources.files(__package__), __package__)
+    path = f"{new_shared_path(spark)}/{_PACKAGE_ARCHIVE}"
+    files.write_bytes(spark, path, content.getvalue())
+    context.addPyFile(path)
+
+
+def _add_modules(archive: zipfile.ZipFile, folder: Traversable, name: str) -> None:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            _add_modules(archive, entry, f"{name}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            archive.writestr(f"{name}/{entry.name}", entry.read_bytes())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

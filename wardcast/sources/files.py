@@ -29,18 +29,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def write_file(spark: SparkSession, path: str, text: str = "") -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file. It is an error if the file exists."""
     system, location = _locate(spark, path)
     with closing(system.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
-def read_file(spark: SparkSession, path: str) -> str:
-    """The text of a small file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:
-        return stream.readAllBytes().decode()
+        return bytes(stream.readAllBytes())
+
+
+def write_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small new text file. It is an error if the file exists."""
+    write_bytes(spark, path, text.encode())
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    return read_bytes(spark, path).decode()
 
 
 def digest(*values: object) -> str:

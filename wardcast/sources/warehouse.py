@@ -19,7 +19,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.runtime import run_together, shared_folder
+from wardcast.runtime import new_shared_path, run_together
 from wardcast.sources import files
 
 log = logging.getLogger(__name__)
@@ -52,7 +52,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None, tag: str = "table"):
         self.spark = spark
         self.tag = tag
-        self.root = str(root) if root else f"{shared_folder(spark)}/wardcast-{uuid.uuid4().hex}"
+        self.root = str(root) if root else new_shared_path(spark)
 
     def path(self, *names: str) -> str:
         """A path below the root."""
