@@ -1,7 +1,7 @@
 """Finding toxic passages as maximal-scoring segments of token log-odds.
 
-A token's share of toxic use is smoothed by a Dirichlet prior centred on its stem's share, and that by a prior
-centred on the corpus. Tokens with high log-odds form a lexicon, and all others share one negative score. A linear
+A token's share of toxic use is smoothed by a Dirichlet prior centred on the other tokens of its stem, and theirs by
+one centred on the corpus. Tokens with high log-odds form a lexicon, and all others share one negative score. A linear
 scan finds every maximal segment, so a short insult stands out in a long text. An extreme-value law fitted on clean
 texts gives each segment a p-value that allows for the text's length; the significant ones add up to its evidence.
 """
@@ -131,7 +131,7 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = 100_000,
-    prior_strength: float = 8.0,
+    prior_strength: float = 4.0,
     min_log_odds: float = 2.0,
     max_entries: int = 200_000,
     max_p_value: float = 0.05,
@@ -160,13 +160,16 @@ def fit_toxicity(
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per token, its number of uses in each fold's clean texts and then in each fold's toxic ones."""
+    """Per token, how many clean and toxic texts of each fold use it. Repeats within a text are no new evidence."""
     for batch in small_batches(batches):
         distinct, parts, offsets = cut_texts(batch["text"], _WORD_STARTS)
+        tokens = _tokens(distinct).cast(pa.string()).dictionary_encode()
+        n_tokens = len(tokens.dictionary)
+        uses = np.sort(np.repeat(np.arange(len(batch)), np.diff(offsets)) * n_tokens + tokens.indices.to_numpy()[parts])
+        text, token = np.divmod(uses[np.diff(uses, prepend=-1) > 0], max(n_tokens, 1))
         cells = batch["toxic"].to_numpy(zero_copy_only=False) * N_FOLDS + batch["fold"].to_numpy()
-        uses = np.repeat(cells, np.diff(offsets)) * len(distinct) + parts
-        counts = np.bincount(uses, minlength=2 * N_FOLDS * len(distinct)).reshape(2 * N_FOLDS, len(distinct))
-        yield pa.record_batch([_tokens(distinct).cast(pa.string()), *counts], ["token", *_CELLS])
+        counts = np.bincount(cells[text] * n_tokens + token, minlength=len(_CELLS) * n_tokens)
+        yield pa.record_batch([tokens.dictionary, *counts.reshape(len(_CELLS), n_tokens)], ["token", *_CELLS])
 
 
 def _outside(counts: dict, label: str, left_out: int):
@@ -181,6 +184,7 @@ def _fit_lexicon(examples: DataFrame, prior_strength: float, min_log_odds: float
     totals = counts.agg(*sums).first().asDict()
     of_token = {cell: F.col(cell) for cell in _CELLS}
     of_stem = {cell: F.col(f"stem_{cell}") for cell in _CELLS}
+    of_siblings = {cell: of_stem[cell] - of_token[cell] for cell in _CELLS}
 
     def log_odds(*levels: dict[str, Column]) -> Column:
         by_fold = []
@@ -195,7 +199,7 @@ def _fit_lexicon(examples: DataFrame, prior_strength: float, min_log_odds: float
 
     rated = counts.withColumns({f"stem_{cell}": F.sum(cell).over(Window.partitionBy("stem")) for cell in _CELLS})
     rated = rated.select(
-        F.struct("token", _outside(of_token, "toxic", ALL_FOLDS), log_odds(of_stem, of_token)).alias("own"),
+        F.struct("token", _outside(of_token, "toxic", ALL_FOLDS), log_odds(of_siblings, of_token)).alias("own"),
         F.struct(F.concat("stem", F.lit("*")), _outside(of_stem, "toxic", ALL_FOLDS), log_odds(of_stem)).alias("stem"),
     )
     own, stem = (F.col(name).cast("struct<entry:string, uses:long, log_odds:array<double>>") for name in rated.columns)
