@@ -9,16 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wardcast.definitions import definition
-from wardcast.sources.schemas import TABLE_SCHEMAS
 
 
 def query(data_dir, sql: str, **tables: pa.Table) -> pa.Table:
     """Run SQL in DuckDB over the tables of a data folder, and over any further ones."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         for name, table in tables.items():
             connection.register(name, table)
         return connection.sql(sql).to_arrow_table()
