@@ -16,7 +16,6 @@ UNSEEN_TAGS = frozenset("canvas iframe noscript object script select style svg t
 CLOSED_BY_SIBLING = frozenset("dd dt li option p td th tr".split())
 
 # Tags, and words of class, id and role attributes, by which markup declares what a region is for.
-CONTENT_TAGS = frozenset({"article", "main"})
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
@@ -26,6 +25,9 @@ FURNITURE_WORDS = frozenset(
 )
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]{1,24}|[A-Z]{1,24}")
+# Names such as has-sidebar or tag-social describe an element's state or topic, not its purpose.
+_MODIFIER_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
+_CUT_OFF_MARKUP = re.compile(r"<[a-zA-Z!/?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -64,12 +66,18 @@ class Block(NamedTuple):
 
 @lru_cache(maxsize=4096)
 def _inside(outer: Context, tag: str, names: str, hidden: bool) -> Context:
-    words = set() if tag in ("html", "body") else {word.lower() for word in _NAME_WORD.findall(names)}
-    # An article's own header holds its headline.
-    is_headline = outer.region == "landmark" and ({tag} & FURNITURE_TAGS | words & FURNITURE_WORDS) == {"header"}
-    if outer.region == "furniture" or (tag in FURNITURE_TAGS or words & FURNITURE_WORDS) and not is_headline:
+    names = "" if tag in ("html", "body") else _MODIFIER_NAME.sub("", names)
+    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    signs_of_furniture = {tag} & FURNITURE_TAGS | words & FURNITURE_WORDS
+    if outer.region == "landmark":
+        # An article's own header holds its headline.
+        signs_of_furniture -= {"header"}
+    # Some sites wrap the whole page in one form.
+    if tag == "main" or tag == "article" and "in:form" in outer.ancestors and not signs_of_furniture:
+        region = "landmark"
+    elif outer.region == "furniture" or signs_of_furniture:
         region = "furniture"
-    elif outer.region == "landmark" or tag in CONTENT_TAGS:
+    elif outer.region == "landmark" or tag == "article":
         region = "landmark"
     else:
         region = "named" if words & CONTENT_WORDS else outer.region
@@ -146,7 +154,8 @@ def leaf_blocks(html: str | None) -> list[Block]:
     """The visible text of a page in order, with references decoded and white space collapsed. Any markup is accepted."""
     splitter = _BlockSplitter()
     splitter.feed(html or "")
-    splitter.close()
+    if not _CUT_OFF_MARKUP.match(splitter.rawdata):
+        splitter.close()
     splitter.end_block()
     return splitter.blocks
 
