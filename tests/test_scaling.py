@@ -102,6 +102,14 @@ def plan_of(rows, capsys) -> str:
     return capsys.readouterr().out
 
 
+def test_a_lookup_of_few_rows_but_much_text_is_not_broadcast(spark, monkeypatch, spark_setting, capsys, skewed):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_TEXT_BYTES", 1000)
+    spark_setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    for length, is_shuffled in ((100, False), (101, True)):
+        lookup = spark.range(10).selectExpr("id AS key", f"repeat('x', {length}) AS name")
+        assert ("SortMergeJoin" in plan_of(joins.lookup_join(skewed, lookup, ["key"], size=10), capsys)) == is_shuffled
+
+
 @pytest.mark.parametrize(
     ("job", "most_shuffles"),
     [

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardcast.operators.checks import CheckFailed, require_equal
 from wardcast.plans.publishing import publish_dashboard_tables
 from wardcast.runtime import shared_folder
+from wardcast.sources import files
 from wardcast.sources.warehouse import Warehouse
 
 
@@ -47,6 +48,29 @@ def test_a_failed_check_publishes_none_of_the_tables(spark, warehouse):
     assert warehouse.tables() == ["numbers"]
 
 
+@pytest.mark.parametrize("n_files_written", range(4))
+def test_after_a_stop_at_any_point_readers_get_the_whole_old_set(spark, monkeypatch, tmp_path, n_files_written):
+    warehouse, names = Warehouse(spark, tmp_path), ("a", "b", "c")
+    write_file, allowance = files.write_file, iter(range(n_files_written))
+
+    def write(first):
+        table_of = F.lit(list(names))[F.col("id") % 3]
+        warehouse.replace_split(spark.range(first, first + 3), table_of, dict.fromkeys(names, ["id"]))
+
+    def write_or_stop(*arguments):
+        if next(allowance, None) is None:
+            raise RuntimeError("stopped")
+        write_file(*arguments)
+
+    write(0)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(files, "write_file", write_or_stop)
+        write(3)
+    assert [warehouse.read(name).first().id for name in names] == [0, 1, 2]
+    write(6)
+    assert [warehouse.read(name).first().id for name in names] == [6, 7, 8]
+
+
 def test_the_later_of_two_overlapping_writers_fails(spark, warehouse):
     with pytest.raises(RuntimeError, match="another job"):
         warehouse.replace("numbers", spark.range(5), check=lambda _: warehouse.replace("numbers", spark.range(1)))

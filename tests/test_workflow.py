@@ -23,17 +23,16 @@ def test_a_stopped_run_picks_up_after_its_finished_stages(spark, tiny_data, monk
     warehouse = Warehouse(spark, tmp_path)
     publish = Warehouse.publish
 
-    def publish_or_stop(self, version):
-        if version.table_path == warehouse.path(last_written):
+    def publish_or_stop(self, version, note):
+        if version.table == last_written:
             raise RuntimeError("stopped")
-        publish(self, version)
+        publish(self, version, note)
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(Warehouse, "publish", publish_or_stop)
         run_all_stages(spark, tiny_data, warehouse.root)
     assert_as_defined(run_all_stages(spark, tiny_data, warehouse.root), "run_all_stages", tiny_data)
-    rewritten = [name for name in warehouse.tables() if warehouse.superseded(name)]
-    assert rewritten == {"rejected_lines": ["crimes"], "test": ["train"], "valid_predict": []}[last_written]
+    assert not [name for name in warehouse.tables() if warehouse.superseded(name)]
 
     finished = current_versions(warehouse)
     assert_as_defined(run_all_stages(spark, tiny_data, warehouse.root), "run_all_stages", tiny_data)

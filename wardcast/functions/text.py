@@ -13,3 +13,8 @@ def zero_padded(number: Column, width: int = 2) -> Column:
     """A whole number as text of at least ``width`` characters. Longer numbers are never cut."""
     text = number.cast("string")
     return F.lpad(text, F.greatest(F.length(text), F.lit(width)), "0")
+
+
+def quoted(name: str) -> str:
+    """Any column name as an identifier that Spark takes literally."""
+    return "`" + name.replace("`", "``") + "`"

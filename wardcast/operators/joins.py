@@ -3,32 +3,46 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.runtime import materialize
 
-# Lookup rows are a few keys and numbers, so this many take about 100 MB at most.
+# Apart from their text, lookup rows are a few keys and numbers, so this many take about 100 MB at most.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_TEXT_BYTES = 64 << 20
 ROWS_PER_SALT = 2_000_000
 PROBES_PER_SALT = 200
 MAX_SALTED_KEYS = 10_000
 
 
-def fits_in_broadcast(n_rows: int) -> bool:
-    """Whether a narrow lookup of this many rows may be sent to every executor."""
-    return n_rows <= MAX_BROADCAST_ROWS
+def fits_in_broadcast(n_rows: int, text_bytes: int = 0) -> bool:
+    """Whether a narrow lookup with this many rows and this much text may be sent to every executor."""
+    return n_rows <= MAX_BROADCAST_ROWS and text_bytes <= MAX_BROADCAST_TEXT_BYTES
+
+
+def text_size(*texts: Column | str) -> Column:
+    """The aggregate that adds up the bytes of these text columns."""
+    return F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *texts))))
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left", size: int | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str = "left",
+    size: int | None = None,
+    text_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a narrow ``lookup``; ``how`` is left, inner, left_semi or left_anti.
 
-    The lookup is counted, unless ``size`` gives a bound on its rows. A small one is broadcast. A
-    large one is joined by a shuffle in which the frequent keys of ``rows`` are split over many tasks.
+    The lookup's rows and text are measured, unless ``size`` and ``text_bytes`` bound them. A small one is broadcast.
+    A large one is joined by a shuffle in which the frequent keys of ``rows`` are split over many tasks.
     """
-    if fits_in_broadcast(lookup.count() if size is None else size):
+    texts = [name for name, data_type in lookup.dtypes if data_type in ("string", "array<string>")]
+    if size is None or texts and text_bytes is None:
+        size, text_bytes = lookup.agg(F.count("*"), text_size(*texts)).first()
+    if fits_in_broadcast(size, text_bytes or 0):
         return rows.join(F.broadcast(lookup), keys, how)
     return _salted_join(rows, lookup, keys, how)
 

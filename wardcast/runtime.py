@@ -4,8 +4,10 @@ import io
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import TypeVar
@@ -22,6 +24,8 @@ MAX_CONCURRENT_STEPS = 8
 
 _PACKAGE_ARCHIVE = "wardcast-modules.zip"
 
+_scratch: ContextVar[list[DataFrame] | None] = ContextVar("scratch", default=None)
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -83,10 +87,29 @@ def _add_modules(archive: zipfile.ZipFile, folder: Traversable, name: str) -> No
             archive.writestr(f"{name}/{entry.name}", entry.read_bytes())
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+def materialize(rows: DataFrame, keep: bool = False) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    With ``keep``, they also outlive the surrounding ``releasing_scratch``.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if not keep and (made := _scratch.get()) is not None:
+        made.append(stored)
+    return stored
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """On leaving, delete what ``materialize`` wrote inside. This is for work whose results are stored elsewhere."""
+    made: list[DataFrame] = []
+    outer = _scratch.set(made)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        for rows in made:
+            files.remove_checkpoint(rows)
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -123,5 +146,5 @@ def use_all_cores(scanned: DataFrame) -> DataFrame:
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -4,9 +4,11 @@ They go through Hadoop's file system API, so they work wherever Spark can write.
 """
 
 import hashlib
+import uuid
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -26,14 +28,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    # Joined in the JVM, the paths come over in one call instead of two per entry.
+    jvm = spark.sparkContext._jvm
+    paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files of a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small new file. It is an error if the file exists."""
+    """Write a small new file, which appears whole or not at all. It is an error if the file exists."""
     system, location = _locate(spark, path)
-    with closing(system.create(location, False)) as stream:
+    unfinished = location.suffix(f".{uuid.uuid4().hex}.unfinished")
+    with closing(system.create(unfinished, False)) as stream:
         stream.write(content)
+    if system.exists(location) or not system.rename(unfinished, location):
+        raise FileExistsError(path)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -53,12 +68,33 @@ def read_file(spark: SparkSession, path: str) -> str:
     return read_bytes(spark, path).decode()
 
 
+def remove_checkpoint(rows: DataFrame) -> None:
+    """Delete the files that ``checkpoint`` wrote when it returned ``rows``, which can't be read afterwards."""
+    written = rows._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if written.isDefined():
+        system, location = _locate(rows.sparkSession, written.get())
+        system.delete(location, True)
+
+
 def digest(*values: object) -> str:
     """A short text, fit for a file name, that changes when the values do."""
     return hashlib.sha256(repr(values).encode()).hexdigest()[:16]
 
 
+def file_stamp() -> Column:
+    """A hash of the name, size and time of the file that a row is read from. A filter on it skips whole files."""
+    return F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
+
+def _listing(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+
+
+def file_stamps(spark: SparkSession, paths: list[str]) -> list[int]:
+    """The ``file_stamp`` of each file under ``paths``."""
+    return [row[0] for row in _listing(spark, paths).select(file_stamp()).collect()]
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A ``digest`` of the names, sizes and times of the files under ``paths``."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    return digest(listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+    return digest(_listing(spark, paths).select(F.bit_xor(file_stamp())).first()[0])

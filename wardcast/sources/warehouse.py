@@ -1,9 +1,12 @@
 """A folder of Parquet tables that are replaced whole or not at all.
 
-Every write goes to a new version folder, ``<root>/<table>/<number>-<tag>-<random>``. It is
-published by an empty marker file beside it, once it is complete and has passed its checks. Readers
-take the newest published version. A stopped or failed job thus leaves the earlier table in place,
-and a job may read the table that it replaces. Of two jobs that write a table at once, the later fails.
+Every write goes to a new version folder, ``<root>/<table>/<number>-<tag>-<random>``. It is published by a
+marker file beside it, which holds its schema, once it is complete and has passed its checks. Readers take the
+newest published version. A stopped or failed job thus leaves the earlier table in place, and a job may read the
+table that it replaces. Of two jobs that write a table at once, the later fails.
+
+Tables that belong together are written as one set, under ``<root>/_sets/<random>``. Their markers count only
+once the set has its single commit file, so readers get all of the old tables or all of the new ones.
 
 Nothing is deleted here; ``superseded`` lists the folders that a retention policy may expire.
 """
@@ -12,35 +15,56 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from wardcast.functions.text import quoted
 from wardcast.runtime import new_shared_path, run_together
 from wardcast.sources import files
 
 log = logging.getLogger(__name__)
 
+Tables = dict[str, DataFrame]
+
 _NAME = re.compile(r"[A-Za-z]\w*")
-_MARKER = re.compile(r"_(?P<folder>(?P<number>\d+)-(?P<tag>\w+)-\w+)\.published")
+_MARKER = re.compile(r"_(?P<number>\d+)-(?P<tag>\w+)-(?P<id>\w+)\.(?P<kind>published|member)")
 _DROPPED = "dropped"
+_SET_MEMBER = "set_member"
 
 
 @dataclass(frozen=True)
 class Version:
-    """One version folder of a table. The tag says what the version was made from or for."""
+    """One version of a table. The tag says what the version was made from or for."""
 
-    table_path: str
+    root: str
+    table: str
     number: int
     tag: str
-    folder: str
+    write_id: str
+    in_set: bool = False
+
+    @property
+    def folder(self) -> str:
+        return f"{self.number:09d}-{self.tag}-{self.write_id}"
+
+    @property
+    def marker_path(self) -> str:
+        return f"{self.root}/{self.table}/_{self.folder}.{'member' if self.in_set else 'published'}"
+
+    @property
+    def set_path(self) -> str:
+        return f"{self.root}/_sets/{self.write_id}"
 
     @property
     def path(self) -> str:
-        return f"{self.table_path}/{self.folder}"
+        if self.in_set:
+            return f"{self.set_path}/{_SET_MEMBER}={self.table}"
+        return f"{self.root}/{self.table}/{self.folder}"
 
 
 class Warehouse:
@@ -58,16 +82,24 @@ class Warehouse:
         """A path below the root."""
         return "/".join((self.root, *names))
 
-    def versions(self, name: str) -> list[Version]:
-        """The published versions of a table, oldest first."""
-        table_path = self.path(name)
-        markers = filter(None, map(_MARKER.fullmatch, files.list_names(self.spark, table_path)))
-        return [Version(table_path, int(m["number"]), m["tag"], m["folder"]) for m in markers]
+    def _marked(self, name: str) -> list[Version]:
+        """The versions that have a marker, oldest first, whether or not their set was committed."""
+        markers = filter(None, map(_MARKER.fullmatch, files.list_names(self.spark, self.path(name))))
+        return [
+            Version(self.root, name, int(marker["number"]), marker["tag"], marker["id"], marker["kind"] == "member")
+            for marker in markers
+        ]
+
+    def versions(self, name: str) -> Iterator[Version]:
+        """The published versions of a table, newest first."""
+        for version in reversed(self._marked(name)):
+            if not version.in_set or files.exists(self.spark, f"{version.set_path}/_committed"):
+                yield version
 
     def current(self, name: str) -> Version | None:
         """The version that readers get; none if the table doesn't exist."""
-        versions = self.versions(name)
-        return versions[-1] if versions and versions[-1].tag != _DROPPED else None
+        newest = next(self.versions(name), None)
+        return newest if newest and newest.tag != _DROPPED else None
 
     def exists(self, name: str) -> bool:
         """Whether the table exists."""
@@ -81,83 +113,116 @@ class Warehouse:
         """The names of all tables."""
         return [name for name in files.list_names(self.spark, self.root) if _NAME.fullmatch(name) and self.exists(name)]
 
-    def _current_path(self, name: str) -> str:
+    def _required(self, name: str) -> tuple[Version, StructType]:
         version = self.current(name)
         if version is None:
             raise LookupError(f"there is no table {name!r} in {self.root}")
-        return version.path
+        schema = self.note(version)
+        return version, StructType.fromJson(schema) if schema else self.spark.read.parquet(version.path).schema
+
+    def _read(self, version: Version, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(version.path).selectExpr(*map(quoted, schema.names))
 
-    def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """Read a table. Passing its schema saves the job that would infer it."""
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self._current_path(name))
+    def read(self, name: str) -> DataFrame:
+        """Read a table."""
+        return self._read(*self._required(name))
 
     def replace(
         self,
         name: str,
         rows: DataFrame,
         check: Callable[[DataFrame], object] | None = None,
+        partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Make ``rows`` the content of a table, and return the table as written.
 
-        ``check`` gets the written rows before anyone else can see them. If it raises, the earlier
-        table stays.
+        ``check`` gets the written rows before anyone else can see them. If it raises, the earlier table stays.
         """
-        check_all = (lambda written: check(written[name])) if check else None
-        return self.replace_all({name: rows}, check_all)[name]
+        draft = self.draft(name, self.tag)
+        rows.write.parquet(draft.path, partitionBy=list(partition_by))
+        written = self._read(draft, rows.schema)
+        if check:
+            check(written)
+        self._require_newest(draft)
+        self.publish(draft, written.schema.jsonValue())
+        return written
+
+    def replace_all(self, tables: Tables, check: Callable[[Tables], object] | None = None) -> Tables:
+        """Replace several tables at one stroke, after all are written and checked."""
+        drafts = self._draft_set(tables)
+        run_together(self.spark, [partial(tables[draft.table].write.parquet, draft.path) for draft in drafts])
+        return self._commit({draft: tables[draft.table].schema for draft in drafts}, check)
 
-    def replace_all(
+    def replace_split(
         self,
-        tables: dict[str, DataFrame],
-        check: Callable[[dict[str, DataFrame]], object] | None = None,
-    ) -> dict[str, DataFrame]:
-        """Replace several tables. None is published before all are written and checked."""
-        drafts = {name: self.draft(name, self.tag) for name in tables}
-        writes = [partial(self.write, drafts[name], rows) for name, rows in tables.items()]
-        written = dict(zip(tables, run_together(self.spark, writes)))
+        rows: DataFrame,
+        table_of: Column,
+        columns: dict[str, Sequence[str]],
+        check: Callable[[Tables], object] | None = None,
+    ) -> Tables:
+        """Like ``replace_all``, from a single pass: each row goes to the table that ``table_of`` names.
+
+        ``columns`` lists the tables and the columns that each has. Rows for no such table are left out.
+        """
+        drafts = self._draft_set(columns)
+        members = rows.withColumn(_SET_MEMBER, table_of).where(table_of.isin(*columns))
+        members.write.parquet(drafts[0].set_path, partitionBy=[_SET_MEMBER])
+        schemas = {draft: StructType([rows.schema[name] for name in columns[draft.table]]) for draft in drafts}
+        for draft in drafts:
+            if not files.exists(self.spark, draft.path):
+                rows.limit(0).write.parquet(draft.path)
+        return self._commit(schemas, check)
+
+    def _draft_set(self, names: Iterable[str]) -> list[Version]:
+        write_id = uuid.uuid4().hex
+        return [replace(self.draft(name, self.tag), write_id=write_id, in_set=True) for name in names]
+
+    def _commit(self, schemas: dict[Version, StructType], check: Callable[[Tables], object] | None) -> Tables:
+        written = {draft.table: self._read(draft, schema) for draft, schema in schemas.items()}
         if check:
-            # Without a given schema, the check sees the one in the files.
-            reads = [partial(self.spark.read.parquet, draft.path) for draft in drafts.values()]
-            check(dict(zip(tables, run_together(self.spark, reads))))
-        for name, draft in drafts.items():
-            if any(version.number >= draft.number for version in self.versions(name)):
-                raise RuntimeError(f"another job has replaced {name!r} in the meantime")
-        for draft in drafts.values():
-            self.publish(draft)
+            check(written)
+        for draft in schemas:
+            self._require_newest(draft)
+            self.publish(draft, written[draft.table].schema.jsonValue())
+        files.write_file(self.spark, f"{next(iter(schemas)).set_path}/_committed")
         return written
 
+    def _require_newest(self, draft: Version) -> None:
+        if any(version.number >= draft.number for version in self._marked(draft.table)):
+            raise RuntimeError(f"another job has replaced {draft.table!r} in the meantime")
+
     def expose(self, database: str, names: Iterable[str]) -> None:
         """Make the current versions of tables known to Spark's catalog, as views in ``database``."""
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", args={"database": database})
         for name in names:
-            path = self._current_path(name)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{name}` AS SELECT * FROM parquet.`{path}`")
+            version, schema = self._required(name)
+            query = f"SELECT {', '.join(map(quoted, schema.names))} FROM parquet.{quoted(version.path)}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{quoted(name)} AS {query}")
 
     def drop(self, name: str) -> None:
         """Withdraw a table from readers, if it exists."""
         if self.exists(name):
-            self.publish(self.draft(name, _DROPPED))
+            self.publish(self.draft(name, _DROPPED), {})
 
     def superseded(self, name: str) -> list[str]:
         """The paths of the table's earlier versions, which new readers no longer get."""
-        return [version.path for version in self.versions(name)[:-1] if version.tag != _DROPPED]
+        return [version.path for version in list(self.versions(name))[1:] if version.tag != _DROPPED]
 
     def draft(self, name: str, tag: str, number: int | None = None) -> Version:
         """Name a version that is yet to be written; by default the one after the newest."""
         if number is None:
-            number = max((version.number for version in self.versions(name)), default=0) + 1
-        return Version(self.path(name), number, tag, f"{number:09d}-{tag}-{uuid.uuid4().hex[:8]}")
+            number = max((version.number for version in self._marked(name)), default=0) + 1
+        return Version(self.root, name, number, tag, uuid.uuid4().hex[:8])
 
-    def write(self, draft: Version, rows: DataFrame) -> DataFrame:
-        """Fill a draft and read it back."""
-        rows.write.parquet(draft.path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(draft.path)
-
-    def publish(self, draft: Version) -> None:
-        """Show a written draft to readers."""
-        files.write_file(self.spark, f"{draft.table_path}/_{draft.folder}.published")
+    def publish(self, draft: Version, note: dict) -> None:
+        """Write the marker of a filled draft, with a note on how to read it."""
+        files.write_file(self.spark, draft.marker_path, json.dumps(note))
         log.info("published %s", draft.path)
 
+    def note(self, version: Version) -> dict:
+        """The note in a version's marker."""
+        return json.loads(files.read_file(self.spark, version.marker_path) or "{}")
+
     def report(self, subject: str, **figures: object) -> None:
         """Log a job's key figures and keep them as a JSON file under ``_reports``."""
         text = json.dumps(figures, default=str)
