@@ -5,6 +5,7 @@ import gzip
 import logging
 import random
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -38,7 +39,7 @@ def test_reports_survive_the_way_through_csv_files(spark, tiny_data, tmp_path):
 
 def test_any_text_survives_quoting(spark, tmp_path):
     pick = random.Random(0).choice
-    texts = ["".join(pick("a ,\"'\\#\r\t\0é") for _ in range(length)) for length in [1, 2, 3, 4] * 500]
+    texts = ["".join(pick("a ,\"'\\#\r\t\0é\uffff") for _ in range(length)) for length in [1, 2, 3, 4] * 500]
     lines = [export_line(pick([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), iucr=text, location_text=text) for text in texts]
     loaded = load_crimes_csv(spark, export_of(tmp_path, *lines)).select("iucr", "location_text")
     assert sorted(loaded.collect()) == sorted(zip(texts, texts))
@@ -85,6 +86,12 @@ def test_a_bad_optional_field_becomes_null_and_text_stays_whole(spark, tmp_path)
     assert loaded.collect() == [(None, Decimal("36.123456790"), None, long_text)]
 
 
+def test_a_line_is_judged_alike_at_any_length(spark, tmp_path):
+    lines = [export_line(block_name="x" * n).replace("SIMPLE", '"SIMPLE, SMALL" ') for n in (1, 21_000, 2_000_000)]
+    loaded = load_crimes_csv(spark, export_of(tmp_path, *lines))
+    assert [row.offence_description for row in loaded.collect()] == ['"SIMPLE, SMALL" '] * 3
+
+
 def test_missing_numbers_can_be_loaded_as_zero(spark, tmp_path):
     data_dir = export_of(tmp_path, export_line(ward=None, latitude="?", case_number=None))
     cli.main(["load_crimes_csv", data_dir, "--output-dir", data_dir, "--zero-for-missing"])
@@ -114,7 +121,7 @@ def test_every_column_of_every_table_is_described(spark, small_or_hostile_data):
     data_dir = small_or_hostile_data
     described = describe_tables(spark, data_dir).collect()
     tables = {name: given_table(data_dir, name) for name in {row.table_name for row in described}}
-    assert len(tables) == 8
+    assert set(tables) == {path.stem for path in Path(data_dir).glob("*.parquet")}
     assert sorted((row.table_name, row.column_no, row.column_name, row.n_rows, row.n_null) for row in described) == [
         (name, number, column, table.num_rows, table[column].null_count)
         for name, table in sorted(tables.items())

@@ -8,26 +8,15 @@ from pyspark.sql import functions as F
 from wardcast.runtime import evaluate_once
 from wardcast.sources.schemas import EXPORT_FIELDS, REPORT_COLUMNS, ExportField
 
+OUTCOMES = ("loaded", "rejected", "skipped")
+LOADED_COLUMNS = ("id_key", *REPORT_COLUMNS)
 QUARANTINE_COLUMNS = ("line_id", "file_name", "line_no", "reason", "line_text")
 
-# Fields are split as text first, because the CSV reader's own number parsing is too forgiving.
-# With only text fields, it fills the last column exactly when a line has another field count.
-_TEXT_SCHEMA = ", ".join(f"{name} string" for name in (*REPORT_COLUMNS, "miscounted"))
-_DIALECT = {
-    "escape": '"',
-    # By default this is the NUL character, which would then vanish from quoted fields.
-    "charToEscapeQuoteEscaping": '"',
-    "nullValue": "",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "miscounted",
-}
 _HEADER_FIRST_FIELD = "ID"
 
-# The CSV reader stops the job at a line with this many fields. A line that is long enough to have them
-# reaches it only if a pattern finds the right number of fields first.
-_READER_FIELD_LIMIT = 20_480
-_FIELD = r'(?:(?:"[^"]*+")++|[^,]*+)'
-_RIGHT_FIELD_COUNT = rf"\A{_FIELD}(?:,{_FIELD}){{{len(EXPORT_FIELDS) - 1}}}\z"
+# A field runs to the next comma outside quotes. This one pattern splits lines of any length and content, which
+# Spark's CSV reader doesn't. It never backtracks.
+_FIELD_AND_COMMA = r'\G((?:[^",]++|"[^"]*+")*+),'
 
 # What the load accepts as a number.
 _PLAIN_DIGITS = r"\A\d+\z"
@@ -46,60 +35,70 @@ def _without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
+def _fields(line: Column) -> Column:
+    """The fields of a line as text, without enclosing quotes. Empty ones are null."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        is_quoted = field.startswith('"') & field.endswith('"')
+        return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+
+    closed = F.concat(_without_carriage_return(line), F.lit(","))
+    return F.transform(F.regexp_extract_all(closed, F.lit(_FIELD_AND_COMMA), 1), unquoted)
+
+
 def _split_lines(lines: DataFrame) -> DataFrame:
-    """The lines that aren't skipped, with their text ``fields`` or the ``flaw`` that prevents a split."""
-    text = _without_carriage_return(F.col("line_text"))
+    """Add each line's text ``fields``, and the ``flaw`` if they aren't those of a report."""
     n_quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
-    is_miscounted = F.isnull("fields") | F.isnotnull("fields.miscounted")
+    is_miscounted = ~F.array_size("fields").eqNullSafe(len(EXPORT_FIELDS))
     flaw = F.when(n_quotes % 2 == 1, "quotes").when(is_miscounted, "field_count")
-    is_safe = (F.octet_length("line_text") < _READER_FIELD_LIMIT - 1) | text.rlike(_RIGHT_FIELD_COUNT)
-    fields = F.when(is_safe, F.from_csv(text, _TEXT_SCHEMA, _DIALECT))
-    return evaluate_once(lines.where(~is_skipped()), "fields", fields).withColumn("flaw", flaw)
+    return evaluate_once(lines, "fields", _fields(F.col("line_text"))).withColumn("flaw", flaw)
+
+
+def _text(field: ExportField) -> str:
+    return f"get(fields, {EXPORT_FIELDS.index(field)})"
 
 
 def _typed(field: ExportField) -> str:
     """SQL for a field in its declared type; null if it is empty or no number that fits."""
-    text = f"fields.{field.name}"
+    text = _text(field)
     if field.data_type == "string":
         return text
     pattern = _DECIMAL_NUMBER if field.data_type.startswith("decimal") else _PLAIN_DIGITS
     return f"if({text} RLIKE r'{pattern}', try_cast({text} AS {field.data_type}), NULL)"
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Split every line that isn't skipped, and add the ``reason`` if it must be rejected.
-
-    No content of a line can raise an error.
-    """
+def _with_outcome(lines: DataFrame) -> DataFrame:
     required = [field for field in EXPORT_FIELDS if field.required]
-    is_empty = " OR ".join(f"fields.{field.name} IS NULL" for field in required)
-    is_no_number = " OR ".join(
-        f"{_typed(field)} IS NULL" for field in required if field.data_type != "string"
-    )
+    is_empty = " OR ".join(f"{_text(field)} IS NULL" for field in required)
+    is_no_number = " OR ".join(f"{_typed(field)} IS NULL" for field in required if field.data_type != "string")
     reason = F.when(F.expr(is_empty), "required_empty").when(F.expr(is_no_number), "required_number")
-    return _split_lines(lines).withColumn("reason", F.coalesce("flaw", reason))
-
+    outcome = F.when(is_skipped(), "skipped").when(F.isnull("reason"), "loaded").otherwise("rejected")
+    return evaluate_once(_split_lines(lines), "reason", F.coalesce("flaw", reason)).withColumn("outcome", outcome)
 
-def loaded_reports(parsed: DataFrame) -> DataFrame:
-    """The typed report of every accepted line, with the ``file_name`` and ``line_no`` that it came from."""
-    return parsed.where("reason IS NULL").selectExpr(
-        "file_name", "line_no", *[f"{_typed(field)} AS {field.name}" for field in EXPORT_FIELDS]
-    )
 
+def judge_lines(lines: DataFrame, first_key: int = 1) -> DataFrame:
+    """Parse each line once into its ``outcome``, the ``LOADED_COLUMNS`` and the ``QUARANTINE_COLUMNS``.
 
-def keyed_reports(parsed: DataFrame) -> DataFrame:
-    """The loaded reports with a new positive ``id_key``, given out without a shuffle."""
-    return loaded_reports(parsed).select((F.monotonically_increasing_id() + 1).alias("id_key"), *REPORT_COLUMNS)
+    Every line gets a new ``id_key`` from ``first_key`` on, without a shuffle. Only a rejected line keeps its text,
+    with the first test that it fails as ``reason``. No content of a line can raise an error.
+    """
+    return _with_outcome(lines).selectExpr(
+        "outcome",
+        f"monotonically_increasing_id() + {first_key} AS id_key",
+        *[f"{_typed(field)} AS {field.name}" for field in EXPORT_FIELDS],
+        *QUARANTINE_COLUMNS[:-1],
+        "if(outcome = 'rejected', line_text, NULL) AS line_text",
+    )
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """Every rejected line, unchanged, with the first test that it fails."""
-    return parsed.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Every line that a load would reject, unchanged, with the first test that it fails."""
+    return _with_outcome(lines).where("outcome = 'rejected'").select(*QUARANTINE_COLUMNS)
 
 
 def propose_schema(lines: DataFrame) -> DataFrame:
     """Name, type, width and nullability of each CSV column, inferred from every well-formed line."""
-    in_order = F.array(*[f"fields.{name}" for name in REPORT_COLUMNS])
     value = F.col("value")
     kind = (
         F.when(value.isNull(), "empty")
@@ -109,10 +108,10 @@ def propose_schema(lines: DataFrame) -> DataFrame:
     )
     kinds = ("empty", "integer", "decimal", "other")
     evidence = (
-        _split_lines(lines)
+        _split_lines(lines.where(~is_skipped()))
         .where("flaw IS NULL")
-        .where(~F.col("fields.crime_id").eqNullSafe(_HEADER_FIRST_FIELD))
-        .select(F.posexplode(in_order).alias("position", "value"))
+        .where(~F.get("fields", 0).eqNullSafe(_HEADER_FIRST_FIELD))
+        .select(F.posexplode("fields").alias("position", "value"))
         .select("position", kind.alias("kind"), F.length(value).alias("length"))
         .groupBy("position")
         .agg(
@@ -122,9 +121,11 @@ def propose_schema(lines: DataFrame) -> DataFrame:
     )
     names = (
         lines.where("line_no = 1")
-        .agg(_without_carriage_return(F.min_by("line_text", "line_id")).alias("header"))
-        .select(F.from_csv("header", _TEXT_SCHEMA, _DIALECT).alias("fields"))
-        .select(F.posexplode(in_order).alias("position", "title"))
+        .agg(F.min_by("line_text", "line_id").alias("header"))
+        .where("header IS NOT NULL")
+        .select(_fields(F.col("header")).alias("fields"))
+        .select(F.expr(f"array({', '.join(map(_text, EXPORT_FIELDS))}) AS fields"))
+        .select(F.posexplode("fields").alias("position", "title"))
     )
     return (
         names.join(evidence, "position", "left")

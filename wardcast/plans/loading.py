@@ -2,13 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardcast.operators import csv_lines
 from wardcast.operators.checks import require_equal, require_unique
-from wardcast.runtime import materialize, run_together, use_all_cores
+from wardcast.runtime import materialize, releasing_scratch, run_together, use_all_cores
 from wardcast.sources.schemas import TABLE_SCHEMAS
 from wardcast.sources.tables import read_table
 from wardcast.sources.warehouse import Warehouse
@@ -17,29 +17,35 @@ log = logging.getLogger(__name__)
 
 
 def write_loaded(warehouse: Warehouse, lines: DataFrame, zero_for_missing: bool = False) -> dict[str, DataFrame]:
-    """Replace the tables ``crimes`` and ``rejected_lines``, provided that they account for every line."""
+    """Replace the tables ``crimes`` and ``rejected_lines``, provided that they account for every line.
+
+    The lines are read, parsed and counted in the one pass that writes both tables.
+    """
+    read = Observation()
 
     def confirm(written: dict[str, DataFrame]) -> None:
-        n_loaded, n_rejected, (n_skipped, n_lines) = run_together(
+        crimes, declared = written["crimes"], StructType.fromDDL(TABLE_SCHEMAS["crimes"])
+        n_loaded, n_rejected, in_files = run_together(
             warehouse.spark,
             [
-                lambda: require_unique(written["crimes"], "id_key"),
+                lambda: require_unique(crimes, "id_key"),
                 written["rejected_lines"].count,
-                lines.agg(F.count_if(csv_lines.is_skipped()), F.count("*")).first,
+                lambda: warehouse.spark.read.parquet(crimes.inputFiles()[0]).select(declared.names).schema,
             ],
         )
-        declared = StructType.fromDDL(TABLE_SCHEMAS["crimes"])
-        require_equal("schema of crimes", written["crimes"].schema.simpleString(), declared.simpleString())
-        require_equal("loaded, rejected and skipped lines", n_loaded + n_rejected + n_skipped, n_lines)
+        n_skipped = read.get["n_skipped"]
+        require_equal("schema of crimes", in_files.simpleString(), declared.simpleString())
+        require_equal("loaded, rejected and skipped lines", n_loaded + n_rejected + n_skipped, read.get["n_lines"])
         warehouse.report("load", n_loaded=n_loaded, n_rejected=n_rejected, n_skipped=n_skipped)
 
-    parsed = csv_lines.parse_lines(use_all_cores(lines))
-    crimes = csv_lines.keyed_reports(parsed)
-    if zero_for_missing:
-        crimes = crimes.fillna(0)
-    return warehouse.replace_all({"crimes": crimes, "rejected_lines": csv_lines.rejected_lines(parsed)}, confirm)
+    counts = F.count("*").alias("n_lines"), F.count_if(csv_lines.is_skipped()).alias("n_skipped")
+    judged = csv_lines.judge_lines(use_all_cores(lines).observe(read, *counts))
+    table = F.expr("CASE outcome WHEN 'loaded' THEN 'crimes' WHEN 'rejected' THEN 'rejected_lines' END")
+    columns = {"crimes": csv_lines.LOADED_COLUMNS, "rejected_lines": csv_lines.QUARANTINE_COLUMNS}
+    return warehouse.replace_split(judged.fillna(0) if zero_for_missing else judged, table, columns, confirm)
 
 
+@releasing_scratch()
 def load_crimes_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, zero_for_missing: bool = False
 ) -> DataFrame:
@@ -53,8 +59,8 @@ def load_crimes_csv(
 
 def csv_reject_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every line that a load would reject, with the reason, so that it can be repaired."""
-    parsed = csv_lines.parse_lines(use_all_cores(read_table(spark, data_dir, "crime_lines")))
-    return Warehouse(spark, output_dir).replace("rejected_lines", csv_lines.rejected_lines(parsed))
+    rejected = csv_lines.rejected_lines(use_all_cores(read_table(spark, data_dir, "crime_lines")))
+    return Warehouse(spark, output_dir).replace("rejected_lines", rejected)
 
 
 def propose_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
