@@ -3,15 +3,16 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import HEADER, add_file, add_shuffled, export_line, table
+from tests.building import HEADER, add_file, add_shuffled, export_line, frame, table
 from tests.comparing import assert_as_defined, assert_same_rows
 from tests.hostile import hostile_tables
 from wardcast.jobs import JOBS
 from wardcast.sources import ledger
-from wardcast.sources.tables import read_all_tables
+from wardcast.sources.tables import read_all_tables, read_table
 from wardcast.sources.warehouse import Warehouse
 from wardcast.streaming.arrivals import stream_csv_ingest
 from wardcast.streaming.counts import stream_weekly_counts
+from wardcast.streaming.predictions import stream_error_monitor
 
 STREAMED_TABLES = {
     "stream_csv_ingest": "crime_lines",
@@ -30,6 +31,7 @@ def test_a_stream_stopped_in_mid_batch_resumes_without_loss_or_double_counting(
     spark, monkeypatch, tmp_path, job, streamed
 ):
     monkeypatch.setattr(ledger, "PARTS_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(ledger, "BYTES_PER_RANGE", 3000)
     tables = hostile_tables()
     rows = table(streamed, tables[streamed])
     data_dir = add_file(tmp_path / "data", "model_catalog", tables["model_catalog"])
@@ -38,9 +40,9 @@ def test_a_stream_stopped_in_mid_batch_resumes_without_loss_or_double_counting(
     def run():
         return JOBS[job](spark, data_dir, str(tmp_path / "output"), files_per_batch=1)
 
-    def publish_and_stop(warehouse, version):
-        publish(warehouse, version)
-        if version.number == 1:
+    def publish_and_stop(warehouse, version, note):
+        publish(warehouse, version, note)
+        if note["batch_no"] == 1:
             raise RuntimeError("stopped")
 
     add_shuffled(data_dir, streamed, rows[100:])
@@ -86,3 +88,29 @@ def test_arriving_csv_files_are_each_loaded_once(spark, tmp_path):
     stored = read_all_tables(spark, str(tmp_path))
     assert (stored["ingested_reports"].count(), stored["ingest_rejects"].count()) == (4, 2)
     assert_same_rows(stored["ingest_tally"], tally)
+    assert stored["ingest_rejects"].select("line_id").distinct().count() == 2
+    assert read_table(spark, str(tmp_path), "crimes").select("id_key").distinct().count() == 4
+    assert JOBS["filter_crimes_to_grid"](spark, str(tmp_path)).count() == 4
+
+
+def test_a_stream_follows_the_published_table_and_starts_afresh_when_it_is_replaced(spark, tmp_path):
+    folder = add_file(tmp_path, "weekly_predictions", [{"model_id": 9}])
+    for n_rows in (2, 3):
+        Warehouse(spark, folder).replace("weekly_predictions", frame(spark, "weekly_predictions", [{}] * n_rows))
+        assert stream_error_monitor(spark, folder, folder).select("model_id", "n_scored").collect() == [(1, n_rows)]
+
+
+def test_a_batch_with_an_old_and_a_new_id_reads_and_rewrites_just_their_two_ranges(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(ledger, "PARTS_PER_SNAPSHOT", 1)
+    monkeypatch.setattr(ledger, "BYTES_PER_RANGE", 20_000)
+    sums = ledger.Ledger(Warehouse(spark, tmp_path), "sums", "id bigint, n bigint", ["id"], ledger.totals("n"))
+    sums.add(0, spark.range(30_000).selectExpr("id * id AS id", "1L AS n"))
+    before = set(sums.paths())
+    batch = spark.createDataFrame([(4, 1), (2**62, 1)], "id bigint, n bigint")
+    touched = sums.touched_ranges(1, batch)
+    assert len(before) > 6 and len(touched) == 2
+    assert sums.read(ranges=touched).count() < 10_000
+    assert sums.earlier_rows(1, batch).collect() == [(4, 1)]
+    sums.add(1, batch)
+    assert len(before - set(sums.paths())) == len(set(sums.paths()) - before) == 2
+    assert dict(sums.read().groupBy("n").count().collect()) == {1: 30_000, 2: 1}

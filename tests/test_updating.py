@@ -7,6 +7,8 @@ from tests.comparing import assert_as_defined, assert_same_rows
 from tests.hostile import hostile_tables
 from wardcast.plans.model_catalog import delete_model
 from wardcast.plans.updating import merge_revised_reports, refresh_weekly_counts
+from wardcast.sources import ledger
+from wardcast.sources.tables import read_table
 from wardcast.sources.warehouse import Warehouse
 
 
@@ -21,7 +23,7 @@ def test_updates_in_portions_equal_a_full_rebuild(spark, tmp_path, job, stored):
         add_file(data_dir, "crime_feed", portion)
         assert_as_defined(job(spark, data_dir, updated.root), job.__name__, data_dir)
     job(spark, data_dir, rebuilt.root)
-    assert_same_rows(updated.read(stored), rebuilt.read(stored))
+    assert_same_rows(read_table(spark, updated.root, stored), read_table(spark, rebuilt.root, stored))
 
 
 def test_only_a_newer_or_equally_new_revision_replaces_a_report(spark, tmp_path):
@@ -38,6 +40,20 @@ def test_only_a_newer_or_equally_new_revision_replaces_a_report(spark, tmp_path)
     ]
 
 
+def test_a_portion_with_an_old_and_a_new_report_rewrites_just_their_two_ranges(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(ledger, "BYTES_PER_RANGE", 40_000)
+    add_file(tmp_path, "crimes", [{}] * 20_000)
+    folder = add_file(tmp_path, "crime_feed", [{"crime_id": key} for key in range(1, 20_000, 1000)])
+    before = set(merge_revised_reports(spark, folder, folder).inputFiles())
+    monkeypatch.undo()
+    add_file(tmp_path, "crime_feed", [{"delivery_id": 100 + key, "crime_id": key} for key in (5, 90_000)])
+    merged = merge_revised_reports(spark, folder, folder)
+    after = set(merged.inputFiles())
+    assert len(before) > 4 and len(before - after) == len(after - before) == 2
+    assert_as_defined(merged, "merge_revised_reports", folder)
+    assert set(merge_revised_reports(spark, folder, folder).inputFiles()) == after
+
+
 def test_a_new_load_starts_the_stored_table_afresh(spark, tmp_path):
     data_dir = add_file(tmp_path, "crime_feed", [{"crime_id": 1}])
     for key in (7, 1):

@@ -68,6 +68,15 @@ def merge_versions(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     return _marked_versions(stored, arrivals).where("is_current").select(stored.columns)
 
 
+def apply_arrivals(current: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """``merge_versions`` for a table that has one version per report. Only the revised reports are shuffled."""
+    revised = materialize(arrivals.select("crime_id").distinct())
+    n_revised = revised.count()
+    contested = materialize(lookup_join(current, revised, ["crime_id"], "left_semi", n_revised))
+    untouched = lookup_join(current, revised, ["crime_id"], "left_anti", n_revised)
+    return untouched.unionByName(merge_versions(contested, arrivals))
+
+
 def with_weekly_cell(versions: DataFrame) -> DataFrame:
     """Add the ``cell`` in which a version counts; null without a readable date, a real ward or a type."""
     counts_somewhere = F.isnotnull("event_date") & reports.has_ward() & F.isnotnull("primary_type")

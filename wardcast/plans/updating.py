@@ -1,40 +1,51 @@
 """Bringing stored tables up to date with the feed of new and revised reports.
 
-A stored table is tagged with the load that it started from. It is carried forward as long as that load
+A stored table remembers the load that it started from. It is carried forward as long as that load
 is current, and started afresh after a new one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.operators import revisions
+from wardcast.runtime import releasing_scratch
 from wardcast.sources import files
+from wardcast.sources.ledger import Ledger
 from wardcast.sources.schemas import REPORT_COLUMNS
 from wardcast.sources.tables import read_table, table_paths
 from wardcast.sources.warehouse import Warehouse
 
 
-def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Warehouse, DataFrame, DataFrame]:
-    return (
-        Warehouse(spark, output_dir, files.fingerprint(spark, table_paths(spark, data_dir, "crimes"))),
-        revisions.loaded_versions(read_table(spark, data_dir, "crimes")),
-        revisions.feed_versions(read_table(spark, data_dir, "crime_feed")),
-    )
-
-
+@releasing_scratch()
 def merge_revised_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed into the stored table of each report's current version.
 
-    The feed may come whole, in portions or twice; a stale revision never replaces a newer one.
+    The feed may come whole, in portions or twice; a stale revision never replaces a newer one. A later run reads
+    only the feed's new files, and rewrites only the ranges of ``crime_id`` that they touch.
     """
-    warehouse, loaded, arrivals = _open(spark, data_dir, output_dir)
-    stored = warehouse.read("current_reports") if warehouse.has_finished("current_reports") else loaded
-    written = warehouse.replace("current_reports", revisions.merge_versions(stored, arrivals))
-    return written.selectExpr(*REPORT_COLUMNS, "if(from_feed, 'crime_feed', 'crimes') AS origin", "is_new")
-
-
+    crimes, feed = (read_table(spark, data_dir, name) for name in ("crimes", "crime_feed"))
+    crime_paths, loaded = table_paths(spark, data_dir, "crimes"), revisions.loaded_versions(crimes)
+    inputs = {
+        "load": files.fingerprint(spark, crime_paths),
+        "feed_files": files.file_stamps(spark, table_paths(spark, data_dir, "crime_feed")),
+    }
+    current = Ledger(Warehouse(spark, output_dir), "current_reports", loaded.schema.toNullable().toDDL(), ["crime_id"])
+    run_no, merged = current.progress()
+    if merged.get("load") != inputs["load"]:
+        rows = revisions.merge_versions(loaded, revisions.feed_versions(feed))
+        current.start_over(run_no, rows, crimes, sum(files.size(spark, path) for path in crime_paths), inputs)
+    elif new_files := set(inputs["feed_files"]) - set(merged["feed_files"]):
+        arrivals = revisions.feed_versions(feed.where(files.file_stamp().isin(*new_files)))
+        ranges = current.touched_ranges(run_no, arrivals)
+        current.rewrite(run_no, ranges, revisions.apply_arrivals(current.read(ranges=ranges), arrivals), inputs)
+    return current.read().selectExpr(*REPORT_COLUMNS, "if(from_feed, 'crime_feed', 'crimes') AS origin", "is_new")
+
+
+@releasing_scratch()
 def refresh_weekly_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the stored weekly counts with the whole feed, and return the cells that differ from the load."""
-    warehouse, loaded, arrivals = _open(spark, data_dir, output_dir)
+    warehouse = Warehouse(spark, output_dir, files.fingerprint(spark, table_paths(spark, data_dir, "crimes")))
+    loaded = revisions.loaded_versions(read_table(spark, data_dir, "crimes"))
+    arrivals = revisions.feed_versions(read_table(spark, data_dir, "crime_feed"))
     if warehouse.has_finished("weekly_counts"):
         counts = revisions.refreshed_weekly_counts(warehouse.read("weekly_counts"), loaded, arrivals)
     else:

@@ -1,26 +1,34 @@
-"""Stored tables that grow by one part per micro-batch of a stream, exactly once.
+"""Stored tables that grow by one part per batch, exactly once.
 
-A batch writes only what it changes. Readers fold the parts into one row per key, and from time to time
-the fold is stored so that the number of parts to read stays small. A part is filed under its batch
+A batch writes only what it changes, and readers fold the parts into one row per key. A part is filed under its batch
 number and a batch reads only earlier parts, so a batch that is run again replaces its own work.
+
+A table that is keyed by one id is divided into ranges of ids. A batch reads only the ranges that its ids fall in.
+A range is rewritten when it has gathered too many parts, and is split then if it has grown too large.
 """
 
-import json
-from collections.abc import Sequence
+import math
+from bisect import bisect_right
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from wardcast.functions.literals import no_rows
 from wardcast.operators.joins import lookup_join
 from wardcast.runtime import materialize
 from wardcast.sources import files
-from wardcast.sources.warehouse import Version, Warehouse
+from wardcast.sources.id_ranges import FIRST_RANGE, even_cuts, range_of
+from wardcast.sources.warehouse import Warehouse
 
 PARTS_PER_SNAPSHOT = 32
+BYTES_PER_RANGE = 256 << 20
+
+_FOLDER, _RANGE = "_ledgers", "ids_from"
 
-_FOLDER, _DECLARATION = "_ledgers", "_ledger.json"
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+# By range, the folders that hold its rows and their sizes in bytes.
+Layout = dict[int, dict[str, int]]
 
 
 class Ledger:
@@ -35,48 +43,64 @@ class Ledger:
     ):
         self.warehouse, self.name, self.schema, self.keys, self.fold = warehouse, name, schema, keys, fold
         self._store = Warehouse(warehouse.spark, warehouse.path(_FOLDER))
-        self._published = self._store.versions(name)
+        self._id = keys[0] if len(keys) == 1 and StructType.fromDDL(schema)[keys[0]].dataType == LongType() else None
 
     @classmethod
-    def all_in(cls, warehouse: Warehouse) -> list["Ledger"]:
-        """The ledgers that streams have written to a warehouse."""
+    def all_in(cls, warehouse: Warehouse) -> dict[str, "Ledger"]:
+        """By name, the ledgers that have been written to a warehouse."""
         store = Warehouse(warehouse.spark, warehouse.path(_FOLDER))
-        paths = {name: f"{store.current(name).path}/{_DECLARATION}" for name in store.tables()}
-        return [cls(warehouse, name, **json.loads(files.read_file(store.spark, path))) for name, path in paths.items()]
-
-    def _parts(self, before: int | None) -> list[Version]:
-        """The last snapshot before a batch, and one part for each batch after that snapshot."""
-        parts = [part for part in self._published if before is None or part.number < before]
-        snapshots = [part for part in parts if part.tag == _SNAPSHOT][-1:]
-        covered = snapshots[0].number if snapshots else -1
-        return snapshots + list({part.number: part for part in parts if part.number > covered}.values())
-
-    def _rows(self, parts: list[Version]) -> DataFrame:
-        spark = self.warehouse.spark
-        if not parts:
-            return no_rows(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(*[part.path for part in parts])
+        return {name: cls(warehouse, name, **store.note(store.current(name))["table"]) for name in store.tables()}
+
+    def _state(self, before: int | None = None) -> dict:
+        """What the last part before a batch says about the table."""
+        states = map(self._store.note, self._store.versions(self.name))
+        empty = {"batch_no": -1, "layout": {FIRST_RANGE: {}}, "remarks": {}}
+        state = next((state for state in states if before is None or state["batch_no"] < before), empty)
+        return state | {"layout": {int(start): folders for start, folders in state["layout"].items()}}
+
+    def progress(self) -> tuple[int, dict]:
+        """The number of the next batch, and the ``remarks`` that the last one left."""
+        state = self._state()
+        return state["batch_no"] + 1, state["remarks"]
+
+    def _paths(self, layout: Layout, ranges: Collection[int] | None = None) -> list[str]:
+        return [
+            self._store.path(self.name, folder, f"{_RANGE}={start}")
+            for start in (layout if ranges is None else ranges)
+            for folder in layout[start]
+        ]
+
+    def paths(self) -> list[str]:
+        """The folders that hold the table's unfolded rows."""
+        return self._paths(self._state()["layout"])
+
+    def _rows(self, layout: Layout, ranges: Collection[int] | None = None) -> DataFrame:
+        spark, paths = self.warehouse.spark, self._paths(layout, ranges)
+        return spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(spark, self.schema)
 
     def _folded(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*map(F.expr, self.fold)) if self.fold else rows
 
-    def read(self) -> DataFrame:
-        """The table as it stands."""
-        parts = self._parts(None)
-        return self._folded(self._rows(parts)) if len(parts) > 1 else self._rows(parts)
+    def read(self, before: int | None = None, ranges: Collection[int] | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before a batch; all of it or some of its ranges."""
+        layout = self._state(before)["layout"]
+        rows = self._rows(layout, ranges)
+        return self._folded(rows) if any(len(folders) > 1 for folders in layout.values()) else rows
+
+    def touched_ranges(self, batch_no: int, batch: DataFrame) -> list[int]:
+        """The ranges that the ids of a batch fall in."""
+        ranges = list(self._state(batch_no)["layout"])
+        if len(ranges) == 1:
+            return ranges
+        return [row[0] for row in batch.select(range_of(self._id, ranges)).distinct().collect()]
 
     def earlier_rows(self, batch_no: int, batch: DataFrame) -> DataFrame:
-        """What a table with a single key held before a batch, for the keys in that batch.
-
-        Ids mostly rise with time, so the batch's range of them lets Parquet skip much of the history.
-        """
-        (key,) = self.keys
-        parts = self._parts(batch_no)
-        rows = self._rows(parts)
-        if parts:
-            n_rows, low, high = batch.agg(F.count("*"), F.min(key), F.max(key)).first()
-            in_range = rows.where(F.col(key).between(low, high))
-            rows = materialize(lookup_join(in_range, batch.select(key).distinct(), [key], "left_semi", n_rows))
+        """What the table held before a batch, for the keys in that batch."""
+        layout, ranges = self._state(batch_no)["layout"], self.touched_ranges(batch_no, batch)
+        rows = self._rows(layout, ranges)
+        if self._paths(layout, ranges):
+            wanted = batch.select(*self.keys).distinct()
+            rows = materialize(lookup_join(rows, wanted, list(self.keys), "left_semi", batch.count()))
         return self._folded(rows)
 
     def unseen(self, batch_no: int, batch: DataFrame) -> DataFrame:
@@ -86,22 +110,51 @@ class Ledger:
 
     def add(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store the changes that a batch makes, and return them as stored."""
-        if self._published and batch_no < self._published[-1].number:
+        if batch_no < self._state()["batch_no"]:
             raise RuntimeError(f"{self.name} is ahead of its stream, whose checkpoint must have been lost")
-        written = self._add_part(_CHANGES, batch_no, self._folded(rows))
-        parts = self._parts(batch_no + 1)
-        if self.keys and len(parts) > PARTS_PER_SNAPSHOT:
-            self._add_part(_SNAPSHOT, batch_no, self._folded(self._rows(parts)).orderBy(*self.keys))
-        return written
-
-    def _add_part(self, tag: str, batch_no: int, rows: DataFrame) -> DataFrame:
-        part = self._store.draft(self.name, tag, batch_no)
-        written = self._store.write(part, rows)
-        declaration = {"schema": self.schema, "keys": self.keys, "fold": self.fold}
-        files.write_file(self._store.spark, f"{part.path}/{_DECLARATION}", json.dumps(declaration))
-        self._store.publish(part)
-        self._published.append(part)
-        return written
+        layout, added = self._add_part(batch_no, self._state(batch_no)["layout"], self._folded(rows), {})
+        crowded = [start for start in added if len(layout[start]) > PARTS_PER_SNAPSHOT or self._is_large(layout[start])]
+        if self.keys and crowded:
+            stored = self._rows(layout, crowded)
+            self._add_part(batch_no, self._cleared(layout, crowded), self._folded(stored), {})
+        return self._rows(added)
+
+    def rewrite(self, batch_no: int, ranges: Collection[int], rows: DataFrame, remarks: dict) -> None:
+        """Let ``rows`` be all that these ranges hold. The files of the other ranges stay as they are."""
+        self._add_part(batch_no, self._cleared(self._state(batch_no)["layout"], ranges), rows, remarks)
+
+    def start_over(self, batch_no: int, rows: DataFrame, like: DataFrame, n_bytes: int, remarks: dict) -> None:
+        """Let ``rows`` be the whole table, in ranges that would suit the table ``like`` of ``n_bytes``."""
+        ranges = [FIRST_RANGE, *self._cuts(like, n_bytes)]
+        self._add_part(batch_no, {start: {} for start in ranges}, rows, remarks)
+
+    def _is_large(self, folders: dict[str, int]) -> bool:
+        return self._id is not None and sum(folders.values()) > 2 * BYTES_PER_RANGE
+
+    def _cuts(self, rows: DataFrame, n_bytes: int) -> list[int]:
+        return even_cuts(rows, self._id, math.ceil(n_bytes / BYTES_PER_RANGE)) if n_bytes > BYTES_PER_RANGE else []
+
+    def _cleared(self, layout: Layout, ranges: Collection[int]) -> Layout:
+        """The layout with these ranges emptied for a rewrite, and the large ones among them split."""
+        large, starts = {start for start in ranges if self._is_large(layout[start])}, sorted(layout)
+        cuts = self._cuts(self._rows(layout, large), sum(sum(layout[start].values()) for start in large))
+        inner_cuts = [cut for cut in cuts if starts[bisect_right(starts, cut) - 1] in large]
+        return layout | {start: {} for start in (*ranges, *inner_cuts)}
+
+    def _add_part(self, batch_no: int, layout: Layout, rows: DataFrame, remarks: dict) -> tuple[Layout, Layout]:
+        """Write and publish a part on top of ``layout``. Returns the layouts of the whole table and of the part."""
+        spark, part = self.warehouse.spark, self._store.draft(self.name, f"batch{batch_no}")
+        ranged = rows.withColumn(_RANGE, range_of(self._id, layout))
+        (ranged.hint("rebalance", _RANGE) if len(layout) > 1 else ranged).write.parquet(part.path, partitionBy=[_RANGE])
+        added = {
+            int(name.removeprefix(f"{_RANGE}=")): {part.folder: files.size(spark, f"{part.path}/{name}")}
+            for name in files.list_names(spark, part.path)
+            if name.startswith(_RANGE)
+        }
+        layout = {start: folders | added.get(start, {}) for start, folders in layout.items()}
+        table = {"schema": self.schema, "keys": self.keys, "fold": self.fold}
+        self._store.publish(part, {"table": table, "batch_no": batch_no, "layout": layout, "remarks": remarks})
+        return layout, added
 
 
 def totals(*columns: str) -> list[str]:

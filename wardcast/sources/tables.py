@@ -3,15 +3,24 @@
 A table is ``<name>.parquet``, a file or a folder of files. A table that a job has published in the data
 folder goes before it, so one job's output folder can be the next job's data folder. Where there is no
 table ``crime_lines``, the folder's CSV files stand for it; the "folder" may then also be a single CSV file.
+Where there is no table ``crimes``, the reports that a stream has ingested into the folder stand for it.
 """
 
+import fnmatch
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wardcast.operators.joins import union_all
+from wardcast.runtime import run_together
 from wardcast.sources import csv_export, files
 from wardcast.sources.ledger import Ledger
 from wardcast.sources.schemas import TABLE_SCHEMAS, WEEKLY_TABLES
 from wardcast.sources.warehouse import Warehouse
 
+INGESTED_REPORTS = "ingested_reports"
+
 _PUBLISHED_IN_PARTS = {"weekly_samples": WEEKLY_TABLES}
 
 _CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
@@ -30,26 +39,39 @@ def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     published = [warehouse.current(part) for part in _PUBLISHED_IN_PARTS.get(name, [name])]
     if all(published):
         return [version.path for version in published]
-    if name == "crime_lines" and not files.exists(spark, f"{data_dir}/{name}.parquet"):
+    path = f"{data_dir}/{name}.parquet"
+    if name == "crime_lines" and not files.exists(spark, path):
         return [f"{data_dir}/{_CSV_FILES}"]
-    return [f"{data_dir}/{name}.parquet"]
+    if name == "crimes" and not files.exists(spark, path):
+        ingested = Ledger.all_in(warehouse).get(INGESTED_REPORTS)
+        return ingested and ingested.paths() or [path]
+    return [path]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
+    """Read a table with its declared schema, or if it has none, with that of its files."""
+    if name not in TABLE_SCHEMAS:
+        return _readers(spark, data_dir).get(name, partial(spark.read.parquet, f"{data_dir}/{name}.parquet"))()
     paths = table_paths(spark, data_dir, name)
     if _is_csv(paths[0]):
         return csv_export.number_lines(csv_export.read_text(spark.read, paths[0]))
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(*paths)
 
 
-def read_all_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """By name, the input tables that lie in a data folder as Parquet, and all that jobs have stored in it."""
+def _readers(spark: SparkSession, data_dir: str) -> dict[str, Callable[[], DataFrame]]:
     warehouse = Warehouse(spark, data_dir)
-    inputs = [name for name in TABLE_SCHEMAS if files.exists(spark, f"{data_dir}/{name}.parquet")]
-    published = {name: warehouse.read(name) for name in warehouse.tables()}
-    streamed = {ledger.name: ledger.read() for ledger in Ledger.all_in(warehouse)}
-    return {name: read_table(spark, data_dir, name) for name in inputs} | published | streamed
+    plain = fnmatch.filter(files.list_names(spark, str(data_dir)), "[!._]*.parquet")
+    return (
+        {name.removesuffix(".parquet"): partial(spark.read.parquet, f"{data_dir}/{name}") for name in plain}
+        | {name: partial(warehouse.read, name) for name in warehouse.tables()}
+        | {name: ledger.read for name, ledger in Ledger.all_in(warehouse).items()}
+    )
+
+
+def read_all_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """By name, every Parquet table of a data folder as its files declare it, and all that jobs have stored there."""
+    readers = _readers(spark, data_dir)
+    return dict(zip(readers, run_together(spark, readers.values())))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -58,11 +80,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     The lines of CSV files come without their numbers; ``csv_export.number_lines`` adds them to a batch.
     """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
-    path = table_paths(spark, data_dir, name)[0]
-    watched = str(data_dir) if _is_csv(path) else f"{data_dir}/{name}.parquet"
+    paths = table_paths(spark, data_dir, name)
+    watched = str(data_dir) if _is_csv(paths[0]) else paths[0]
     if not files.exists(spark, watched):
         raise FileNotFoundError(watched)
-    if _is_csv(path):
-        return csv_export.read_text(reader, path)
+    if _is_csv(paths[0]):
+        return csv_export.read_text(reader, paths[0])
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
-    return reader.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
+    return union_all(reader.schema(TABLE_SCHEMAS[name]).parquet(f"{path[:-1]}{{{path[-1]}}}") for path in paths)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from wardcast.functions import dates
 from wardcast.operators import csv_lines, reports, revisions
-from wardcast.runtime import use_all_cores
+from wardcast.runtime import materialize, use_all_cores
 from wardcast.sources.csv_export import number_lines
 from wardcast.sources.ledger import Ledger, latest, totals
-from wardcast.sources.schemas import REPORT_SCHEMA
-from wardcast.sources.tables import stream_table
+from wardcast.sources.schemas import TABLE_SCHEMAS
+from wardcast.sources.tables import INGESTED_REPORTS, stream_table
 from wardcast.sources.warehouse import Warehouse
 from wardcast.streaming.batches import add_together, catch_up
 
@@ -17,35 +17,40 @@ from wardcast.streaming.batches import add_together, catch_up
 def stream_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Append arriving CSV lines to the typed or the quarantine table, each once, and tally them per file."""
+    """Append arriving CSV lines to the typed or the quarantine table, each once, and tally them per file.
+
+    Keys go on from batch to batch. In an output folder without a table ``crimes``, the typed table stands for it.
+    """
     warehouse = Warehouse(spark, output_dir)
-    loaded = Ledger(warehouse, "ingested_reports", f"file_name string, line_no bigint, {REPORT_SCHEMA}")
+    loaded = Ledger(warehouse, INGESTED_REPORTS, f"{TABLE_SCHEMAS['crimes']}, file_name string, line_no bigint")
     rejected = Ledger(
         warehouse, "ingest_rejects", "line_id bigint, file_name string, line_no bigint, reason string, line_text string"
     )
+    counts = [f"n_{outcome}" for outcome in csv_lines.OUTCOMES]
     tally = Ledger(
         warehouse,
         "ingest_tally",
-        "file_name string, n_loaded bigint, n_rejected bigint, n_skipped bigint",
+        "file_name string, n_loaded bigint, n_rejected bigint, n_skipped bigint, last_key bigint",
         ["file_name"],
-        totals("n_loaded", "n_rejected", "n_skipped"),
+        [*totals(*counts), "max(last_key) AS last_key"],
     )
 
     def ingest(batch: DataFrame, batch_no: int) -> None:
-        lines = batch if "line_no" in batch.columns else number_lines(batch)
-        parsed = csv_lines.parse_lines(use_all_cores(lines))
-        good, bad = add_together(
-            batch_no, {loaded: csv_lines.loaded_reports(parsed), rejected: csv_lines.rejected_lines(parsed)}
-        )
-        tally.add(
-            batch_no,
-            good.selectExpr("file_name", "1 AS n_loaded", "0 AS n_rejected", "0 AS n_skipped")
-            .union(bad.selectExpr("file_name", "0", "1", "0"))
-            .union(lines.where(csv_lines.is_skipped()).selectExpr("file_name", "0", "0", "1")),
-        )
+        has_numbers = "line_no" in batch.columns
+        (last_key,) = tally.read(before=batch_no).agg(F.zeroifnull(F.max("last_key"))).first()
+        lines = use_all_cores(batch if has_numbers else number_lines(batch))
+        judged = materialize(csv_lines.judge_lines(lines, first_key=last_key + 1))
+        judged = judged if has_numbers else judged.withColumn("line_id", F.col("id_key"))
+        flags = [(F.col("outcome") == outcome).cast("int").alias(f"n_{outcome}") for outcome in csv_lines.OUTCOMES]
+        changes = {
+            loaded: judged.where("outcome = 'loaded'").select(*csv_lines.LOADED_COLUMNS, "file_name", "line_no"),
+            rejected: judged.where("outcome = 'rejected'").select(*csv_lines.QUARANTINE_COLUMNS),
+            tally: judged.select("file_name", *flags, F.col("id_key").alias("last_key")),
+        }
+        add_together(batch_no, changes)
 
     catch_up(warehouse, tally.name, stream_table(spark, data_dir, "crime_lines", files_per_batch), ingest)
-    return tally.read()
+    return tally.read().drop("last_key")
 
 
 def stream_latest_reports(

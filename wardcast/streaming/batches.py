@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wardcast.runtime import run_together
+from wardcast.runtime import releasing_scratch, run_together
 from wardcast.sources.ledger import Ledger
 from wardcast.sources.warehouse import Warehouse
 
@@ -13,7 +13,7 @@ from wardcast.sources.warehouse import Warehouse
 def catch_up(warehouse: Warehouse, name: str, stream: DataFrame, process: Callable[[DataFrame, int], object]) -> None:
     """Call ``process`` with every micro-batch that the stream called ``name`` hasn't finished yet."""
     (
-        stream.writeStream.foreachBatch(process)
+        stream.writeStream.foreachBatch(releasing_scratch()(process))
         .outputMode("update")
         .option("checkpointLocation", warehouse.path("_streams", name))
         .trigger(availableNow=True)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.functions import metrics
+from wardcast.models.registry import ModelRegistry
 from wardcast.models.requests import RequestBatch
 from wardcast.operators.scoring import HELD_OUT
 from wardcast.operators.splits import sample
 from wardcast.sources.ledger import Ledger, latest, totals
-from wardcast.sources.tables import read_table, stream_table
+from wardcast.sources.tables import stream_table
 from wardcast.sources.warehouse import Warehouse
 from wardcast.streaming.batches import catch_up
 
@@ -34,7 +35,7 @@ def stream_score_requests(
 
     def answer(requests: DataFrame, batch_no: int) -> None:
         fresh = answers.unseen(batch_no, requests)
-        answered = answers.add(batch_no, RequestBatch(fresh, read_table(spark, data_dir, "model_catalog")).answers())
+        answered = answers.add(batch_no, RequestBatch(fresh, ModelRegistry.of_folder(spark, data_dir)).answers())
         tally.add(
             batch_no,
             answered.selectExpr(
@@ -56,12 +57,14 @@ def stream_error_monitor(
 ) -> DataFrame:
     """Keep each model's held-out error per quarter current as scored rows arrive.
 
-    Nothing is ever taken back here, so Spark's own streaming aggregate holds the running figures.
+    Nothing is ever taken back here, so Spark's own streaming aggregate holds the running figures. A table
+    that a job has published is replaced instead of growing, so each of its versions is watched afresh.
     """
     warehouse = Warehouse(spark, output_dir)
+    published = Warehouse(spark, data_dir).current("weekly_predictions")
     errors = Ledger(
         warehouse,
-        "quarterly_errors",
+        f"quarterly_errors_{published.write_id}" if published else "quarterly_errors",
         "model_id bigint, quarter_start date, batch_no bigint, n_scored bigint, n_unusable bigint, "
         "bias double, mae double, rmse double",
         ["model_id", "quarter_start"],
