@@ -6,7 +6,7 @@ distributed.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardcast import settings
@@ -14,7 +14,7 @@ from wardcast.functions import dates
 from wardcast.functions.literals import constant_array, constant_rows
 from wardcast.operators import reports
 from wardcast.operators.numbering import number_rows
-from wardcast.runtime import run_together, spread
+from wardcast.runtime import materialize, run_together, spread
 
 
 def real_wards(crimes: DataFrame) -> DataFrame:
@@ -24,19 +24,26 @@ def real_wards(crimes: DataFrame) -> DataFrame:
 
 def ward_list(crimes: DataFrame) -> DataFrame:
     """The real wards with their report counts, ranked from busiest to quietest."""
-    counts = crimes.where(reports.has_ward()).groupBy("ward").agg(F.count("*").alias("n_records"))
-    return number_rows(counts, "ward_rank", [F.desc("n_records"), "ward"])
+    return _ranked_wards(crimes.groupBy("ward").agg(F.count("*").alias("n_records")))
+
+
+def _ranked_wards(counts: DataFrame) -> DataFrame:
+    real = counts.where(reports.has_ward()).select("ward", "n_records")
+    return number_rows(real, "ward_rank", [F.desc("n_records"), "ward"])
 
 
 def type_list(crimes: DataFrame) -> DataFrame:
     """The commonest offence types with their rank and their share of all reports."""
     top, n_reports = run_together(crimes.sparkSession, [reports.commonest_types(crimes).collect, crimes.count])
+    return _ranked_types(crimes.sparkSession, top, n_reports)
+
+
+def _ranked_types(spark: SparkSession, top: list[Row], n_reports: int) -> DataFrame:
     ranked = [
         row.asDict() | {"type_rank": rank, "share_of_rows": row.n_records / n_reports}
         for rank, row in enumerate(top, 1)
     ]
-    schema = "primary_type string, n_records bigint, type_rank int, share_of_rows double"
-    return constant_rows(crimes.sparkSession, ranked, schema)
+    return constant_rows(spark, ranked, "primary_type string, n_records bigint, type_rank int, share_of_rows double")
 
 
 def _event_dates(crimes: DataFrame) -> DataFrame:
@@ -45,18 +52,43 @@ def _event_dates(crimes: DataFrame) -> DataFrame:
 
 def date_list(crimes: DataFrame) -> DataFrame:
     """The dates of the span that have any report, numbered, with the gap before each."""
+    return _numbered_dates(_event_dates(crimes).distinct())
+
+
+def _numbered_dates(days: DataFrame) -> DataFrame:
     # This window sees at most one row per day of the span.
     by_date = Window.orderBy("event_date")
-    return (
-        _event_dates(crimes)
-        .distinct()
-        .select(
-            "event_date",
-            F.row_number().over(by_date).cast("bigint").alias("date_id"),
-            dates.yearweek("event_date").alias("yearweek"),
-            (F.datediff("event_date", F.lag("event_date").over(by_date)) - 1).alias("n_missing_before"),
+    return days.select(
+        "event_date",
+        F.row_number().over(by_date).cast("bigint").alias("date_id"),
+        dates.yearweek("event_date").alias("yearweek"),
+        (F.datediff("event_date", F.lag("event_date").over(by_date)) - 1).alias("n_missing_before"),
+    )
+
+
+def all_lists(crimes: DataFrame) -> tuple[dict[str, DataFrame], list[str], int]:
+    """From one pass: the lists ``wards``, ``types`` and ``dates``, the names of the types and the number of reports."""
+    keys = ["ward", "primary_type", "event_date"]
+    dated = reports.with_clean_type(reports.with_event_date(crimes))
+    counts = materialize(
+        dated.groupingSets([[key] for key in keys], *keys).agg(
+            F.count("*").alias("n_records"), (F.grouping("primary_type") == 0).alias("is_type")
         )
     )
+    types = counts.where("is_type").select("primary_type", "n_records")
+    top, (n_reports,) = run_together(
+        crimes.sparkSession,
+        [
+            types.orderBy(F.desc("n_records"), "primary_type").limit(settings.N_TOP_TYPES).collect,
+            types.agg(F.zeroifnull(F.sum("n_records"))).first,
+        ],
+    )
+    lists = {
+        "wards": _ranked_wards(counts),
+        "types": _ranked_types(crimes.sparkSession, top, n_reports),
+        "dates": _numbered_dates(counts.where(reports.in_span())),
+    }
+    return lists, [row.primary_type for row in top], n_reports
 
 
 def observed_days(crimes: DataFrame) -> list[date]:

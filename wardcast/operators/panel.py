@@ -28,13 +28,15 @@ N_WEEKS = (settings.LAST_DATE - settings.FIRST_DATE).days // 7 + 1
 class WeeklyPanel:
     """``series`` has ``ward``, ``primary_type``, its place ``type_no`` in ``types``, and ``counts``.
 
-    There is one count for each of ``weeks``. ``kept`` are the reports that were counted.
+    There is one count for each of ``weeks``. ``kept`` are the reports that were counted, and ``filled`` is
+    their number ``n`` and first ``day`` of the span in each cell that has any, before zeros were filled in.
     """
 
     series: DataFrame
     weeks: Sequence[date]
     types: Sequence[str]
     kept: DataFrame
+    filled: DataFrame
 
     def cells(self) -> DataFrame:
         """One row per series and week, with a ``cell_id``, its calendar fields and the counts around it.
@@ -62,6 +64,11 @@ class WeeklyPanel:
         """The cells that have both neighbours."""
         return self.cells().where(F.col("week_no").between(1, len(self.weeks) - 2))
 
+    def n_inner_reports(self) -> int:
+        """The number of kept reports that the inner cells must add up to."""
+        outer_weeks = [(day - settings.FIRST_DATE).days // 7 for day in (*self.weeks[:1], *self.weeks[-1:])]
+        return self.filled.where(~F.expr("day div 7").isin(outer_weeks)).agg(F.zeroifnull(F.sum("n"))).first()[0]
+
 
 def count_at(offset: int) -> Column:
     """For a row of ``cells``: its series' count ``offset`` panel weeks later, null beyond the ends."""
@@ -78,7 +85,8 @@ def build_panel(crimes: DataFrame, full_calendar: bool = False) -> WeeklyPanel:
     first_days = range(0, 7 * N_WEEKS, 7) if full_calendar else _first_days(wards)
     series = _dense_series(wards.where(reports.has_ward()), types, [day // 7 for day in first_days])
     weeks = [settings.FIRST_DATE + timedelta(days=day) for day in first_days]
-    return WeeklyPanel(series, weeks, types, reports.kept_reports(crimes, types))
+    filled = wards.where(reports.has_ward()).select(F.inline("entries")).where(F.col("slot") < len(types) * N_WEEKS)
+    return WeeklyPanel(series, weeks, types, reports.kept_reports(crimes, types), filled)
 
 
 def _filled_slots(crimes: DataFrame, types: Sequence[str]) -> DataFrame:
@@ -141,6 +149,26 @@ def single_series(crimes: DataFrame, ward: int, primary_type: str) -> DataFrame:
     )
 
 
+def single_week(crimes: DataFrame, sunday: date) -> DataFrame:
+    """The model's features for one week, for every real ward and study type. A report without a type has none."""
+    types = reports.study_types(crimes.where("primary_type IS NOT NULL"))
+    days = F.datediff("event_date", F.lit(sunday))
+    counts = materialize(
+        reports.with_event_date(crimes.where(reports.has_ward()))
+        .groupBy("ward", clean_label("primary_type").alias("primary_type"))
+        .agg(F.count_if(days.between(0, 6)).alias("n_current"), F.count_if(days.between(-7, -1)).alias("n_previous"))
+    )
+    series = counts.select("ward").distinct().withColumn("primary_type", F.explode(constant_array(types, "string")))
+    return series.join(counts, list(SERIES_KEY), "left").fillna(0).withColumns(
+        {
+            "n_change": F.col("n_current") - F.col("n_previous"),
+            "year_text": F.lit(str(sunday.year)),
+            "week_text": F.lit(dates.week_text_of(sunday)),
+            "ward_text": zero_padded(F.col("ward")),
+        }
+    )
+
+
 def with_seasonal_features(cells: DataFrame) -> DataFrame:
     """Add the count 52 weeks earlier and the mean of the last four weeks, on a gap-free calendar."""
     last_four = count_at(0) + count_at(-1) + count_at(-2) + count_at(-3)

@@ -1,7 +1,5 @@
 """From loaded reports to the fact table, the weekly panel and the tables that models learn from."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,27 +10,38 @@ from wardcast.operators import daily, dimensions, panel, reports, splits
 from wardcast.operators.checks import require_equal, require_unique
 from wardcast.operators.joins import union_all
 from wardcast.operators.panel import SERIES_KEY, WeeklyPanel
-from wardcast.runtime import run_together
+from wardcast.runtime import releasing_scratch, run_together
 from wardcast.sources.schemas import WEEKLY_TABLES
 from wardcast.sources.tables import read_table
 from wardcast.sources.warehouse import Warehouse
 
-FORECAST_TABLES = {"forecast_train": "train", "forecast_test": "test"}
+FORECAST_TABLES = ("forecast_train", "forecast_test")
+
 
+def write_facts(warehouse: Warehouse, crimes: DataFrame) -> DataFrame:
+    """Replace the ward, type and date lists, and ``kept_reports`` provided that its key is unique.
 
-def write_facts(warehouse: Warehouse, crimes: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
-    """Replace ``kept_reports``, provided that its key is unique."""
+    This takes two passes over ``crimes``. The facts are stored by year, so that later stages read only their own.
+    """
+    lists, types, n_before = dimensions.all_lists(crimes)
 
     def confirm(written: DataFrame) -> None:
-        n_before, n_after = run_together(warehouse.spark, [crimes.count, lambda: require_unique(written, "id_key")])
-        warehouse.report("kept_reports", n_before=n_before, n_after=n_after)
+        warehouse.report("kept_reports", n_before=n_before, n_after=require_unique(written, "id_key"))
 
-    return warehouse.replace("kept_reports", reports.fact_table(crimes, types), confirm)
+    facts, _ = run_together(
+        warehouse.spark,
+        [
+            lambda: warehouse.replace("kept_reports", reports.fact_table(crimes, types), confirm, ["event_year"]),
+            lambda: warehouse.replace_all(lists),
+        ],
+    )
+    return facts
 
 
 def write_map_subset(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
-    """Replace ``mapped_reports``."""
-    written = warehouse.replace("mapped_reports", reports.mapped_reports(facts))
+    """Replace ``mapped_reports``. Of stored facts, only the mapped years are read."""
+    mapped_years = facts.where(F.col("event_year").between(*settings.MAP_YEARS))
+    written = warehouse.replace("mapped_reports", reports.mapped_reports(mapped_years))
     warehouse.report("mapped_reports", n_rows=written.count())
     return written
 
@@ -41,30 +50,34 @@ def write_training_sets(warehouse: Warehouse, weekly: WeeklyPanel, seed: int) ->
     """Replace ``train``, ``test`` and ``valid``, provided that no report is lost and no id repeats."""
 
     def confirm(written: dict[str, DataFrame]) -> None:
-        extents, (panel_total,), n_kept, _ = run_together(
+        rows = union_all(written.values())
+        extents, (n_written,), n_kept, _ = run_together(
             warehouse.spark,
             [
                 lambda: splits.extents(written, "week_date"),
-                weekly.cells().agg(F.zeroifnull(F.sum("n_current"))).first,
-                weekly.kept.count,
-                lambda: require_unique(union_all(written.values()), "row_id"),
+                rows.agg(F.zeroifnull(F.sum("n_current"))).first,
+                weekly.n_inner_reports,
+                lambda: require_unique(rows, "row_id"),
             ],
         )
-        require_equal("sum of the weekly counts", panel_total, n_kept)
+        require_equal("sum of the weekly counts", n_written, n_kept)
         warehouse.report("training_sets", **extents)
 
     samples = splits.weekly_samples(weekly, seed)
-    return warehouse.replace_all({name: splits.sample(samples, name) for name in WEEKLY_TABLES}, confirm)
+    columns = dict.fromkeys(WEEKLY_TABLES, samples.columns)
+    return warehouse.replace_split(samples, F.col("sample_name"), columns, confirm)
 
 
 def write_forecast_sets(warehouse: Warehouse, mapped: DataFrame) -> dict[str, DataFrame]:
     """Replace ``forecast_train`` and ``forecast_test``."""
     days = splits.daily_samples(daily.daily_series(mapped))
-    written = warehouse.replace_all({table: splits.sample(days, name) for table, name in FORECAST_TABLES.items()})
+    table = F.concat(F.lit("forecast_"), "sample_name")
+    written = warehouse.replace_split(days, table, dict.fromkeys(FORECAST_TABLES, days.columns))
     warehouse.report("forecast_sets", **splits.extents(written, "event_date"))
     return written
 
 
+@releasing_scratch()
 def ward_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the list of real wards, ranked from busiest to quietest."""
     return Warehouse(spark, output_dir).replace("wards", dimensions.ward_list(read_table(spark, data_dir, "crimes")))
@@ -80,11 +93,13 @@ def observed_calendar(spark: SparkSession, data_dir: str, output_dir: str | None
     return Warehouse(spark, output_dir).replace("dates", dimensions.date_list(read_table(spark, data_dir, "crimes")))
 
 
+@releasing_scratch()
 def daily_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the numbered grid of every observed date, real ward and common offence type."""
     return Warehouse(spark, output_dir).replace("daily_grid", dimensions.grid(read_table(spark, data_dir, "crimes")))
 
 
+@releasing_scratch()
 def weekly_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the daily grid rolled up to weeks. A cell has the date and the number of its first daily cell."""
     cells = dimensions.grid(read_table(spark, data_dir, "crimes"), weekly=True).select(
@@ -98,21 +113,10 @@ def weekly_grid(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return Warehouse(spark, output_dir).replace("weekly_grid", cells, lambda rows: require_unique(rows, "grid_id"))
 
 
+@releasing_scratch()
 def filter_crimes_to_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the ward, type and date lists, and the fact table of the reports that lie on their grid."""
-    crimes = read_table(spark, data_dir, "crimes")
-    warehouse = Warehouse(spark, output_dir)
-    types = dimensions.type_list(crimes)
-    facts, *_ = run_together(
-        spark,
-        [
-            lambda: write_facts(warehouse, crimes, [row.primary_type for row in types.collect()]),
-            lambda: warehouse.replace("wards", dimensions.ward_list(crimes)),
-            lambda: warehouse.replace("types", types),
-            lambda: warehouse.replace("dates", dimensions.date_list(crimes)),
-        ],
-    )
-    return facts
+    return write_facts(Warehouse(spark, output_dir), read_table(spark, data_dir, "crimes"))
 
 
 def build_map_subset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -125,6 +129,7 @@ def weekly_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.filled_cells(reports.kept_reports(read_table(spark, data_dir, "crimes")))
 
 
+@releasing_scratch()
 def weekly_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the report count of every week, ward and type, zeros included."""
     cells = panel.build_panel(read_table(spark, data_dir, "crimes")).cells().select(
@@ -179,6 +184,7 @@ def ward_series_lookup(
     return panel.single_series(read_table(spark, data_dir, "crimes"), ward, primary_type)
 
 
+@releasing_scratch()
 def build_training_sets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = settings.SEED
 ) -> DataFrame:
@@ -197,6 +203,7 @@ def daily_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.daily_counts(reports.mapped_reports(reports.kept_reports(read_table(spark, data_dir, "crimes"))))
 
 
+@releasing_scratch()
 def build_forecast_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the daily theft, narcotics and weapons counts side by side, split by date for forecasting."""
     mapped = reports.mapped_reports(reports.kept_reports(read_table(spark, data_dir, "crimes")))
