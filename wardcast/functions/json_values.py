@@ -4,12 +4,16 @@ A document is parsed once into a variant. The readers below return null for a va
 kind instead of converting it, so the string "0.5" is not a number.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.runtime import evaluate_once
 
-_END_MARK = "end of document"
+# No text can guess this mark, and so none can pose as its own end.
+_END_MARK = uuid.uuid4().hex
+_ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def with_document(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
@@ -17,7 +21,13 @@ def with_document(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
 
     Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
     first element of an array, whose second element is reached only if nothing stands in between.
+
+    JSON may repeat a key, and the last value counts. Spark offers that only as a session setting, which is
+    turned on here unless the session has made its own choice.
     """
+    settings = rows.sparkSession.conf
+    if settings.get(_ALLOW_REPEATED_KEYS, None) is None:
+        settings.set(_ALLOW_REPEATED_KEYS, True)
     pairs = evaluate_once(rows, name, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))))
     is_whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
     return evaluate_once(pairs, name, F.when(is_whole, F.try_variant_get(name, "$[0]", "variant")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardcast import settings
 from wardcast.functions import dates
 from wardcast.functions.literals import constant_array, constant_rows, no_rows
+from wardcast.functions.text import quoted
 from wardcast.operators import reports
 from wardcast.operators.joins import union_all
 from wardcast.operators.numbering import number_rows
@@ -44,10 +45,14 @@ def ward_years(crimes: DataFrame, wards: list[int]) -> DataFrame:
     )
 
 
-def edge_weeks(dated: DataFrame) -> DataFrame:
-    """Volume and covered days of the weeks at both ends of the history."""
+def edge_weeks(dated: DataFrame, whole_weeks: bool = False) -> DataFrame:
+    """Volume and covered days of the weeks at both ends of the history.
+
+    The two stretches end in mid-week. With ``whole_weeks``, a week that reaches into one is shown in full.
+    """
     day = F.col("event_date")
-    edge = F.when(day < settings.EARLY_EDGE_END, "start").when(day > settings.LATE_EDGE_START, "end")
+    first, last = (dates.week_start(day), F.date_add(dates.week_start(day), 6)) if whole_weeks else (day, day)
+    edge = F.when(first < settings.EARLY_EDGE_END, "start").when(last > settings.LATE_EDGE_START, "end")
     return (
         dated.withColumn("edge", edge)
         .where("edge IS NOT NULL")
@@ -127,7 +132,7 @@ def column_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFram
             {"table_name": name, "column_no": number, "column_name": column, "data_type": data_type}
             for number, (column, data_type) in enumerate(rows.dtypes, 1)
         ]
-        n_nulls = F.array(*[F.count_if(F.isnull(column)) for column in rows.columns])
+        n_nulls = F.array(*[F.count_if(F.isnull(quoted(column))) for column in rows.columns])
         return (
             rows.agg(F.count("*").alias("n_rows"), n_nulls.alias("n_null"))
             .select(F.inline(constant_array(columns, f"struct<{declared}>")), "*")

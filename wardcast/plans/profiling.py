@@ -59,7 +59,7 @@ def edge_week_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kept_edge_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the kept reports' weeks at both ends of the history, to confirm that the incomplete ones are gone."""
-    return profiles.edge_weeks(reports.kept_reports(read_table(spark, data_dir, "crimes")))
+    return profiles.edge_weeks(reports.kept_reports(read_table(spark, data_dir, "crimes")), whole_weeks=True)
 
 
 def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
