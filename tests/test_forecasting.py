@@ -1,5 +1,6 @@
 """Forecasters, on series with a known pattern and by their accuracy on held-out dates."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 import numpy as np
@@ -139,3 +140,26 @@ def test_weekly_forecasts_use_no_later_count(spark, tmp_path, job):
     before = early_forecasts()
     add_file(tmp_path, "crimes", [{"date_text": time_text(date(2023, 3, 5))}] * 500)
     assert_same_rows(early_forecasts(), before)
+
+
+def test_ward_forecasts_beat_the_mean_where_cells_average_a_report_or_more(spark, tmp_path):
+    generator = np.random.default_rng(2)
+    reports = [
+        {"date_text": time_text(date(2023, 7, 9) - timedelta(weeks=age)), "ward": ward}
+        for ward in range(1, 9)
+        for age in range(300)
+        for _ in range(generator.poisson(ward * (1 + age / 400)))
+    ]
+    folder = add_file(tmp_path, "crimes", reports)
+    cells = defined("weekly_cells", folder)
+    means = cells[cells.week_date < VALID_FROM].groupby("ward").n_current.mean().rename("usual")
+    found = fetched(forecasting.forecast_ward_series(spark, folder)).join(means, on="ward")
+    ours, plain = (found[["forecast", "usual"]].sub(found.n_current, axis=0) ** 2).div(1 + found.usual, axis=0).sum()
+    assert means.min() >= 1 and ours < plain
+
+
+def test_the_lag_term_reaches_the_last_date_that_is_asked_for(spark):
+    days = spark.createDataFrame(calendar(443).assign(n=0))
+    flat = next(fit_forecasters(days.where("event_date = '2014-01-01'"), SeriesColumns(["n"])))
+    lagged = replace(flat, algorithm="lagged", lag_effects=[[0.999]], last_residuals=[100.0])
+    assert fetched(lagged.predict(days), "event_date").n_predict[442] == pytest.approx(100 * 0.999**442)

@@ -6,13 +6,16 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import add_shuffled, given_table
+from tests.building import add_file, add_shuffled, given_table
 from tests.comparing import assert_same_rows, fetched
+from wardcast.models import linear
+from wardcast.models.backfitting import NotConverged
 from wardcast.models.features import WEEKLY_FEATURES, Features
 from wardcast.models.least_squares import NormalEquations
 from wardcast.models.linear import fit_linear, fit_poisson
 from wardcast.models.search import ALGORITHMS, Candidate, Trainer
 from wardcast.models.trees import TREE_CLASSES
+from wardcast.models.workbench import Workbench
 from wardcast.plans import training
 from wardcast.plans.model_catalog import catalog_listing, latest_training_report
 from wardcast.plans.serving import predict_table_stored_model
@@ -108,6 +111,43 @@ def test_a_trained_linear_model_can_be_served_from_its_catalog_row(spark, tiny_d
     assert_same_rows(served, trained.select(served.columns))
 
 
+def test_thousands_of_types_beside_the_wards_are_fitted_to_the_least_error(spark, tmp_path):
+    generator = np.random.default_rng(1)
+    types, counts = generator.integers(0, 2100, 30_000), generator.poisson(5, 30_000)
+    wards = (types // 100 + generator.integers(0, 12, 30_000)) % 30
+    rows = pd.DataFrame({"primary_type": types.astype(str), "ward_text": wards.astype(str), "n_current": counts})
+    rows["n_next_noisy"] = types % 7 + wards + counts + generator.normal(size=30_000)
+    folder = add_file(tmp_path, "weekly_samples", rows.assign(sample_name="train").to_dict("records"))
+    found = fetched(training.train_linear_regressor(spark, folder), "row_id")
+    numbers = pd.get_dummies(rows.drop(columns="primary_type"), dtype=float)
+    within = numbers - numbers.groupby(types).transform("mean")
+    target = within.pop("n_next_noisy")
+    assert mse(found.prediction, rows.n_next_noisy) <= 1.0001 * mse(least_squares(within.to_numpy(), target), target)
+
+
+def test_a_count_model_that_runs_out_of_steps_is_an_error(spark, awkward, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_POISSON_STEPS", 2)
+    with pytest.raises(NotConverged):
+        fit_poisson(spark.createDataFrame(awkward), Features(("size",), ("zone",)), F.col("n"))
+
+
+def test_the_winner_of_a_search_has_learned_from_every_row(spark, tmp_path):
+    rows = spark.range(400).selectExpr("id", "string(id) AS name", "double(id % 9) AS n")
+    workbench = Workbench(Warehouse(spark, tmp_path))
+    handle = workbench.train_regressor(rows, "n", Features((), ("name",)), ["linear", "decision_tree"], key="id")
+    assert workbench.registry.load(handle).encoding.n_codes == {"name": 400}
+
+
+def test_on_a_planted_interaction_boosting_runs_until_it_stops_gaining_and_wins(spark, tmp_path):
+    rows = spark.range(8000).selectExpr("id", "pmod(hash(id), 20) AS a", "pmod(hash(id, 1), 20) AS b")
+    rows = rows.withColumn("n", F.expr("10 * sin(a / 3) * cos(b / 4) + pmod(hash(id, 2), 7) - 3"))
+    workbench = Workbench(Warehouse(spark, tmp_path))
+    handle = workbench.train_regressor(rows, "n", Features(("a", "b"), ()), ["linear", "boosted_trees"], key="id")
+    scores = dict(workbench.training_report(handle).select("algorithm", "score").collect())
+    assert scores["boosted_trees"] > scores["linear"] / 3
+    assert 6 < workbench.registry.load(handle).trees.getNumTrees < ALGORITHMS["boosted_trees"][0]["maxIter"]
+
+
 def test_count_model_reaches_the_least_deviance(spark, any_or_hostile_data):
     data_dir = any_or_hostile_data
     train = samples_of(data_dir).query("sample_name == 'train' and n_next >= 0")
@@ -186,7 +226,8 @@ def test_tuning_tries_every_stage_and_keeps_an_accurate_winner(spark, tiny_data,
     handle = catalog_listing(spark, str(tmp_path)).first().model_handle
     scores = training.validate_regressor(spark, tiny_data, str(tmp_path), handle)
     assert scores.where("sample_name = 'test'").first().r2 > 0.6
-    assert list(trials.stage) == ["algorithm"] * len(ALGORITHMS) + ["features"] * 6 + ["settings"] * 2
+    assert list(trials.stage) == ["algorithm"] * len(ALGORITHMS) + ["settings"] * 2 * len(ALGORITHMS) + ["features"] * 6
+    assert set(trials.algorithm[trials.stage == "settings"]) == set(ALGORITHMS)
     assert not trials.duplicated(["algorithm", "settings", "features"]).any()
     assert list(trials.index[trials.is_best]) == [trials.neg_mse.idxmax()]
 

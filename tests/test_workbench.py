@@ -62,6 +62,13 @@ def test_a_single_row_is_predicted_and_explained_like_a_table_row(workbench, vis
     assert workbench.answer_one({"staff": "9"}, handle) is None
 
 
+def test_importance_is_averaged_over_as_many_shuffles_as_are_asked_for(workbench, visits):
+    handle, rows = train(workbench, visits, "linear"), visits.dropna()
+    once, often = (workbench.importance(rows, handle, "n_visits", "id", n_shuffles=n).first() for n in (1, 9))
+    assert once.base_r2 == pytest.approx(often.base_r2)
+    assert once.importance != often.importance == pytest.approx(once.importance, abs=0.1)
+
+
 def test_a_forecaster_is_scored_and_applied_by_its_handle(workbench, visits):
     handle = workbench.train_forecaster(visits.where("id < 500"), SeriesColumns(["n_visits"], "day", ["staff"]))
     later = visits.where("id >= 500")

@@ -41,8 +41,8 @@ N_LAGS = 7
 # Learned effects are drawn toward 0 as if this many more days had shown none.
 PRIOR_DAYS = 5.0
 
-# The echo of the last training days is followed this far; later forecasts rest on the calendar alone.
-ECHO_DAYS = 366
+# An echo of the last training days that is this faint no longer changes a forecast.
+FAINTEST_ECHO = 1e-18
 
 
 @dataclass(frozen=True)
@@ -89,24 +89,24 @@ class DailyForecaster:
         exogenous = [F.zeroifnull(F.col(name).cast("double") - self.means[name]) for name in self.columns.exogenous]
         return [*weekdays, years, *waves, *exogenous]
 
-    def _echoes(self) -> list[list[float]]:
-        """Per series, the residuals expected on the days after training, each day feeding the next."""
-        n_series = len(self.columns.series)
-        recent, echoes = np.array(self.last_residuals), np.zeros((ECHO_DAYS if self.lag_effects else 0, n_series))
-        for echo in echoes:
-            echo[:] = np.dot(self.lag_effects, recent)
-            recent = np.concatenate([echo, recent[:-n_series]])
-        return echoes.T.tolist()
+    def _echoes(self, through: date) -> list[list[float]]:
+        """Per series, the residuals expected from the end of training ``through`` a date, each day feeding the next."""
+        n_series, n_days = len(self.columns.series), (through - self.last_date).days
+        recent, echoes = np.array(self.last_residuals), []
+        while len(echoes) < n_days and np.abs(recent).max(initial=0) > FAINTEST_ECHO:
+            echoes.append(np.dot(self.lag_effects, recent))
+            recent = np.concatenate([echoes[-1], recent[:-n_series]])
+        return np.reshape(echoes, (-1, n_series)).T.tolist()
 
     def with_inputs(self, days: DataFrame) -> DataFrame:
         """Add the column that ``forecasts`` are computed from."""
         return days.withColumn("_inputs", F.array(*self.inputs()))
 
-    def forecasts(self) -> dict[str, Column]:
-        """By series, its forecast for a day. Counts can't be negative."""
+    def forecasts(self, through: date) -> dict[str, Column]:
+        """By series, its forecast for a day up to ``through``. Counts can't be negative."""
         days_ahead = F.datediff(self.columns.day, F.lit(self.last_date)) - 1
         forecasts = {}
-        for name, effects, echo in zip(self.columns.series, self.effects, self._echoes()):
+        for name, effects, echo in zip(self.columns.series, self.effects, self._echoes(through)):
             terms = [f"{self.means[name]!r}D", *[f"{effect!r}D * _inputs[{i}]" for i, effect in enumerate(effects)]]
             from_lags = F.zeroifnull(F.get(constant_array(echo, "double"), days_ahead))
             forecasts[name] = F.greatest(F.expr(" + ".join(terms)) + from_lags, F.lit(0.0))
@@ -114,7 +114,9 @@ class DailyForecaster:
 
     def predict(self, days: DataFrame) -> DataFrame:
         """Add ``<series>_predict`` for every series."""
-        forecasts = [forecast.alias(f"{name}_predict") for name, forecast in self.forecasts().items()]
+        last_asked = days.agg(F.max(self.columns.day)).first()[0] if self.lag_effects else None
+        through = last_asked or self.last_date
+        forecasts = [forecast.alias(f"{name}_predict") for name, forecast in self.forecasts(through).items()]
         return self.with_inputs(days).select(*days.columns, *forecasts)
 
     def save(self, folder: str) -> dict:
@@ -193,7 +195,7 @@ def try_forecasters(
     if not algorithms or not set(algorithms) <= set(FORECASTERS):
         raise ValueError(f"choose forecasters from {', '.join(FORECASTERS)}")
     is_past = F.col(columns.day) <= fit_end
-    n_past, n_later = days.agg(F.count_if(is_past), F.count_if(~is_past)).first()
+    n_past, n_later, last = days.agg(F.count_if(is_past), F.count_if(~is_past), F.max(columns.day)).first()
     if not (n_past and n_later):
         return []
     started = time.perf_counter()
@@ -201,7 +203,7 @@ def try_forecasters(
     for model in fit_forecasters(days.where(is_past), columns):
         if model.algorithm in algorithms:
             trials.append({"algorithm": model.algorithm, "seconds": time.perf_counter() - started, "n_days": n_later})
-            by_series = [named_metric(metric)(F.col(name), forecast) for name, forecast in model.forecasts().items()]
+            by_series = [named_metric(metric)(F.col(name), value) for name, value in model.forecasts(last).items()]
             scores.append(sum(map(F.zeroifnull, by_series)) / len(by_series))
     for trial, score in zip(trials, model.with_inputs(days.where(~is_past)).agg(*scores).first()):
         trial["score"] = score

@@ -27,9 +27,7 @@ from wardcast.runtime import spread
 # ``prediction``, the background's mean prediction ``base_value``, and one of ``attributions`` per feature.
 Method = Callable[[Regressor, DataFrame, list[str], DataFrame], DataFrame]
 
-# One shuffle of a small table is noisy, so it is repeated until about this many rows are scored.
-ENOUGH_SHUFFLED_ROWS = 20_000
-MAX_SHUFFLES = 30
+N_SHUFFLES = 5
 ROWS_PER_RING = 5_000
 
 MAX_BACKGROUND_ROWS = 1000
@@ -39,18 +37,22 @@ MAX_EXACT_FEATURES = 10
 RESIDUE = 1e-12
 
 
-def permutation_scores(model: Regressor, rows: DataFrame, label: str, key: str, seed: int) -> list[dict]:
+def permutation_scores(
+    model: Regressor, rows: DataFrame, label: str, key: str, seed: int, n_shuffles: int = N_SHUFFLES
+) -> list[dict]:
     """Per feature, the model's R² before and after that feature is shuffled, most important first.
 
     Rows are dealt at random into rings of bounded size, and each takes the value of its successor.
-    That is a random permutation of the whole table, for the price of one even shuffle.
+    That is a random permutation of the whole table, for the price of one even shuffle. The scores are
+    averaged over ``n_shuffles`` of them.
     """
+    if n_shuffles < 1:
+        raise ValueError("n_shuffles must be at least 1")
     names = model.feature_names
     codes = F.array(*map(code_column, names))
     ring = Window.partitionBy("shuffle_no", "ring").orderBy("draw", key)
     one_shuffled = {code_column(name): F.expr(f"if(shuffled = {i}, other, own)[{i}]") for i, name in enumerate(names)}
     n_rows = rows.count()
-    n_shuffles = min(math.ceil(ENOUGH_SHUFFLED_ROWS / max(n_rows, 1)), MAX_SHUFFLES)
     variants = (
         model.encoding.apply(rows)
         .select(key, label, codes.alias("own"), F.expr(f"explode(sequence(1, {n_shuffles})) AS shuffle_no"))

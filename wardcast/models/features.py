@@ -55,8 +55,8 @@ WEEKLY_FEATURES = Features(
 
 
 def number_of(feature: str, logarithmic: bool = False) -> Column:
-    """A number column as a double, or as ln(1 + its size) with its sign. A missing value counts as 0."""
-    number = f"coalesce(double(`{feature}`), 0)"
+    """A number column as a double, or as ln(1 + its size) with its sign. A value that isn't finite counts as 0."""
+    number = f"if(abs(double(`{feature}`)) < double('inf'), double(`{feature}`), 0)"
     return F.expr(f"signum({number}) * ln(1 + abs({number}))" if logarithmic else number)
 
 
@@ -75,12 +75,14 @@ class Encoding:
     """Turns each feature into one number, its code.
 
     A number, or its logarithm, is multiplied by its scale. A category is looked up in the table ``codes``, so
-    a model can know any number of wards; ``n_codes`` says how many rows each has there. Unknown values get 0.
+    a model can know any number of wards; ``n_codes`` says how many rows each has there, and ``text_bytes`` how long
+    their values are together. Unknown values get 0.
     """
 
     scales: dict[str, float]
     n_codes: dict[str, int]
     codes: DataFrame
+    text_bytes: int | None = None
     logarithmic: bool = False
 
     @property
@@ -106,7 +108,8 @@ class Encoding:
                 "category AS _category", f"code AS `{code_column(feature)}`"
             )
             rows = rows.withColumn("_category", category_of(feature))
-            rows = lookup_join(rows, codes, ["_category"], size=self.n_codes[feature]).drop("_category")
+            rows = lookup_join(rows, codes, ["_category"], "left", self.n_codes[feature], self.text_bytes)
+            rows = rows.drop("_category")
         numbers = {code_column(name): number_of(name, self.logarithmic) * scale for name, scale in self.scales.items()}
         categories = {name: F.zeroifnull(name) for name in map(code_column, self.categories)}
         return rows.withColumns(numbers | categories)
@@ -114,7 +117,7 @@ class Encoding:
     def save(self, folder: str) -> dict:
         """Write the code table, and return the rest as JSON values."""
         self.codes.hint("rebalance").write.parquet(f"{folder}/codes")
-        return {"scales": self.scales, "n_codes": self.n_codes, "logarithmic": self.logarithmic}
+        return {name: getattr(self, name) for name in ("scales", "n_codes", "text_bytes", "logarithmic")}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, saved: dict) -> "Encoding":

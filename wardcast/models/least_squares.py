@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.literals import constant_array, constant_rows
 from wardcast.models.features import CODES_SCHEMA, Encoding, Features, category_of, number_of
+from wardcast.operators.joins import text_size
 from wardcast.runtime import evaluate_once, materialize, run_together
 
-# The most values that all categories but the wide one may have together.
-MAX_NARROW_LEVELS = 2000
-
 # Directions with less than this share of their sum of squares left are taken as redundant.
 RANK_TOLERANCE = 1e-11
 
@@ -55,7 +53,10 @@ def solve_semidefinite(matrix: np.ndarray, right: np.ndarray, magnitudes: np.nda
 
 
 class NormalEquations:
-    """The sums that determine the weighted linear fit on ``features``, or on any subset of them."""
+    """The sums that determine the weighted linear fit on ``features``, or on any subset of them.
+
+    All categories but the wide one go into the matrix; ``backfitting.least_squares`` sees to it that they are small.
+    """
 
     def __init__(self, rows: DataFrame, features: Features, target: Column, weight: Column | None = None):
         self.spark = rows.sparkSession
@@ -76,9 +77,10 @@ class NormalEquations:
         self.total_weight = float(self._gram[_CONSTANT, _CONSTANT])
         self._means = self._gram[_CONSTANT] / (self.total_weight or 1.0)
         self._of_the_mean = np.outer(self._gram[_CONSTANT], self._means)
-        self._n_groups, self._of_group_means = 0, self._of_the_mean
+        self._n_groups, self._group_bytes, self._of_group_means = 0, 0, self._of_the_mean
         if features.wide and self.total_weight:
-            self._n_groups, self._of_group_means = run_together(self.spark, [self._groups.count, self._between])
+            steps = [self._groups.agg(F.count("*"), text_size("category")).first, self._between]
+            (self._n_groups, self._group_bytes), self._of_group_means = run_together(self.spark, steps)
 
     def _sum_products(self, data: DataFrame) -> tuple[list[tuple[int, str]], np.ndarray]:
         """The narrow levels, and the weighted sums of products of all values and level indicators."""
@@ -90,11 +92,9 @@ class NormalEquations:
         grouped = cells.groupingSets(margins, *columns) if columns else cells
         found = [
             ([(i, value) for i, value in enumerate(row[:-1]) if value is not None], row[-1])
-            for row in grouped.agg(sums).take(MAX_NARROW_LEVELS**2)
+            for row in grouped.agg(sums).collect()
         ]
         levels = sorted({level for margin, _ in found for level in margin})
-        if len(levels) > MAX_NARROW_LEVELS:
-            raise ValueError(f"{self._narrow} have over {MAX_NARROW_LEVELS} values; declare one as wide")
 
         slot = {level: self._n_values + i for i, level in enumerate(levels)}
         upper = np.zeros((self._n_values + len(levels),) * 2)
@@ -176,4 +176,5 @@ class NormalEquations:
         intercept = float(form[: self._n_values] @ self._means[: self._n_values])
         sizes = Counter(code["feature"] for code in narrow_codes)
         n_codes = {name: self._n_groups if name == features.wide else sizes[name] for name in features.categories}
-        return intercept, Encoding(slopes, n_codes, codes).only(names)
+        text_bytes = self._group_bytes + sum(len(value.encode()) for _, value in self._levels)
+        return intercept, Encoding(slopes, n_codes, codes, text_bytes).only(names)

@@ -6,8 +6,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.models.backfitting import LeastSquares, NotConverged, least_squares, wide_categories
 from wardcast.models.features import Encoding, Features, code_column, number_of
-from wardcast.models.least_squares import NormalEquations
 from wardcast.models.regressor import Regressor
 from wardcast.runtime import run_together
 
@@ -51,7 +51,7 @@ class LinearModel(Regressor):
         return cls(algorithm, Encoding.load(spark, folder, saved["encoding"]), saved["intercept"])
 
 
-def fit_linear(equations: NormalEquations, features: Features, ridge: float = 0.0) -> LinearModel:
+def fit_linear(equations: LeastSquares, features: Features, ridge: float = 0.0) -> LinearModel:
     """The least-squares model on some or all of the features that the equations cover."""
     intercept, encoding = equations.solve(features.names, ridge)
     return LinearModel("linear", encoding, intercept)
@@ -61,29 +61,33 @@ def fit_poisson(rows: DataFrame, features: Features, count: Column, ridge: float
     """Fit a log-linear model of a count that is never negative, by reweighted least squares.
 
     Numbers enter by their logarithm, so the prediction grows as a power of them and not exponentially.
+    Raises ``NotConverged`` rather than return a fit that is still improving.
     """
     rows = rows.select(*features.names, count.cast("double").alias("_y"))
     fitted = rows.withColumn("_log_mean", F.expr("ln(_y + 0.5)"))
+    wide = wide_categories(rows, features)
     for step in range(MAX_POISSON_STEPS):
-        model, gain, deviance, total = _poisson_step(fitted, features, ridge)
+        model, gain, deviance, total = _poisson_step(fitted, features, wide, ridge)
         if not total:
             return replace(model, intercept=LOG_OF_ZERO)
         # The gain also bounds how far the fitted counts' sum can be from the actual one.
         if step and gain <= POISSON_TOLERANCE * min(max(deviance, POISSON_TOLERANCE), total):
-            break
+            return model
         log_mean = F.greatest(F.least(model.total(), F.lit(MAX_LOG_COUNT)), F.lit(-MAX_LOG_COUNT))
         fitted = model.encoding.apply(rows).withColumn("_log_mean", log_mean)
-    return model
+    raise NotConverged(f"the Poisson fit was still improving after {MAX_POISSON_STEPS} steps")
 
 
-def _poisson_step(fitted: DataFrame, features: Features, ridge: float) -> tuple[LinearModel, float, float, float]:
+def _poisson_step(
+    fitted: DataFrame, features: Features, wide: list[str], ridge: float
+) -> tuple[LinearModel, float, float, float]:
     """One Newton step: the next model, its expected gain, the deviance before it, and the total count."""
     logarithms = {name: number_of(name, logarithmic=True) for name in features.numbers}
     fitted = fitted.withColumns(logarithms | {"_mean": F.exp("_log_mean")})
     equations, (pearson, deviance, total) = run_together(
         fitted.sparkSession,
         [
-            lambda: NormalEquations(fitted, features, F.expr("_log_mean + _y / _mean - 1"), F.col("_mean")),
+            lambda: least_squares(fitted, features, F.expr("_log_mean + _y / _mean - 1"), F.col("_mean"), wide),
             fitted.selectExpr(
                 "coalesce(sum(pow(_y - _mean, 2) / _mean), 0)",
                 "2 * sum(if(_y > 0, _y * ln(_y / _mean), 0) - _y + _mean)",
@@ -96,7 +100,7 @@ def _poisson_step(fitted: DataFrame, features: Features, ridge: float) -> tuple[
     return LinearModel("poisson", replace(encoding, logarithmic=True), intercept), abs(gain), deviance, total
 
 
-def forward_selection(equations: NormalEquations) -> list[tuple[str, float]]:
+def forward_selection(equations: LeastSquares) -> list[tuple[str, float]]:
     """The features in the order in which each lowers the linear model's error most, with that error.
 
     Every subset is solved from the same sums, so the rows aren't read again. Ties go to the lower name.

@@ -1,5 +1,6 @@
 """Fitting regressors by name, and choosing among them on rows held out from fitting."""
 
+import logging
 import math
 import time
 from collections.abc import Sequence
@@ -12,14 +13,16 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.draws import uniform_draw
 from wardcast.functions.metrics import DEFAULT_METRIC, named_metric
+from wardcast.models.backfitting import LeastSquares, NotConverged, least_squares
 from wardcast.models.features import Features
-from wardcast.models.least_squares import NormalEquations
 from wardcast.models.linear import fit_linear, fit_poisson
 from wardcast.models.regressor import Regressor
-from wardcast.models.trees import TREE_CLASSES, TreeTrainer
-from wardcast.runtime import run_together
+from wardcast.models.trees import TREE_CLASSES, TreeModel, TreeTrainer
+from wardcast.runtime import materialize, run_together
 from wardcast.settings import SEED
 
+log = logging.getLogger(__name__)
+
 HOLDOUT_SHARE = 0.15
 
 # By algorithm: its default settings, followed by the changes to them that tuning tries.
@@ -37,9 +40,16 @@ ALGORITHMS = {
         {"maxDepth": 9, "minInstancesPerNode": 20},
     ),
     "boosted_trees": (
-        {"maxIter": 6, "maxDepth": 4, "stepSize": 0.5, "maxBins": 128, "minInstancesPerNode": 10},
-        {"maxIter": 10, "maxDepth": 3},
-        {"maxDepth": 5, "stepSize": 0.25},
+        {
+            "maxIter": 200,
+            "validationTol": 0.002,
+            "maxDepth": 4,
+            "stepSize": 0.4,
+            "maxBins": 128,
+            "minInstancesPerNode": 10,
+        },
+        {"maxDepth": 3},
+        {"maxDepth": 5, "stepSize": 0.2},
     ),
 }
 
@@ -62,14 +72,21 @@ class Candidate:
 
 @dataclass(frozen=True)
 class Trial:
-    """A candidate as fitted in some stage of a search. It has no score without rows to score it on."""
+    """A candidate as fitted in some stage of a search. It has no score if it didn't converge or met no rows."""
 
     stage: str
     candidate: Candidate
-    model: Regressor
+    model: Regressor | None
     score: float | None
     seconds: float
 
+    def settled(self) -> Candidate:
+        """The candidate for a fit on all rows. Boosting gets the number of rounds that this trial stopped at."""
+        settings = dict(self.candidate.settings)
+        if settings.pop("validationTol", None) is not None:
+            settings["maxIter"] = self.model.trees.getNumTrees if isinstance(self.model, TreeModel) else 1
+        return replace(self.candidate, settings=settings)
+
     def summary(self) -> dict:
         """The trial as it is kept in the catalog."""
         return {
@@ -95,8 +112,8 @@ class Trainer:
         self._equations_lock, self._trees_lock = Lock(), Lock()
 
     @cached_property
-    def _equations(self) -> NormalEquations:
-        return NormalEquations(self.rows, self.features, self.target)
+    def _equations(self) -> LeastSquares:
+        return least_squares(self.rows, self.features, self.target)
 
     @cached_property
     def _trees(self) -> TreeTrainer:
@@ -131,13 +148,17 @@ class Search:
         key: str = "row_id",
     ):
         is_held_out = uniform_draw(seed, "holdout", key) < HOLDOUT_SHARE
-        self._score = named_metric(metric)(target, F.col("prediction"))
-        self._holdout = rows.where(is_held_out)
+        self._score = named_metric(metric)(F.col("_label"), F.col("prediction"))
+        self._holdout = materialize(rows.where(is_held_out).select(*features.names, target.alias("_label")))
         self._trainer = Trainer(rows.where(~is_held_out), features, target, seed, key)
 
     def _try(self, stage: str, candidate: Candidate) -> Trial:
         started = time.perf_counter()
-        model = self._trainer.fit(candidate)
+        try:
+            model = self._trainer.fit(candidate)
+        except NotConverged as failure:
+            log.warning("%s is out of the search: %s", candidate.algorithm, failure)
+            return Trial(stage, candidate, None, None, time.perf_counter() - started)
         score = model.predict(self._holdout).agg(self._score).first()[0]
         return Trial(stage, candidate, model, score, time.perf_counter() - started)
 
@@ -150,15 +171,14 @@ class Search:
         return self.run("algorithm", [Candidate.default(name, self._trainer.features) for name in algorithms])
 
     def tune(self, algorithms: Sequence[str]) -> list[Trial]:
-        """Search in three stages, each from the best trial so far.
-
-        First come the algorithms, then the feature sets that lack one feature, and last the other settings,
-        some of which are costly.
-        """
+        """Try every algorithm with all its settings, and then the best of those without each one feature."""
         trials = self.compare_algorithms(algorithms)
+        variants = [
+            replace(trial.candidate, settings=trial.candidate.settings | change)
+            for trial in trials
+            for change in ALGORITHMS[trial.candidate.algorithm][1:]
+        ]
+        trials += self.run("settings", variants)
         best = best_trial(trials).candidate
         subsets = [best.features.without(name) for name in best.features.names]
-        trials += self.run("features", [replace(best, features=subset) for subset in subsets if subset.names])
-        best = best_trial(trials).candidate
-        changes = ALGORITHMS[best.algorithm][1:]
-        return trials + self.run("settings", [replace(best, settings=best.settings | change) for change in changes])
+        return trials + self.run("features", [replace(best, features=subset) for subset in subsets if subset.names])

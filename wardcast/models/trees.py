@@ -15,9 +15,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.functions.draws import uniform_draw
 from wardcast.models.features import Encoding, Features, category_of, code_column, number_of
 from wardcast.models.regressor import Regressor
+from wardcast.operators.joins import text_size
 from wardcast.runtime import materialize, run_together
+from wardcast.settings import SEED
 
 # By algorithm: the estimator, and the class of the model that it fits.
 TREE_CLASSES = {
@@ -32,6 +35,9 @@ PRIOR_ROWS = 20
 # A number must explain this share of the target's variance to be the line that trees start from.
 MIN_LINE_R2 = 0.5
 
+# Boosting with a ``validationTol`` stops when it no longer gains that much on this share of the rows.
+WATCHED_SHARE = 0.15
+
 # Multiples of this step add up exactly, so the order in which tasks finish can't change a split.
 LABEL_STEP = 2.0**-10
 
@@ -110,14 +116,16 @@ class TreeTrainer:
             .groupBy("feature", "category")
             .agg(deviation.alias("code"))
         )
-        n_codes = dict.fromkeys(features.categories, 0) | dict(codes.groupBy("feature").count().collect())
-        self.encoding = Encoding(dict.fromkeys(features.numbers, 1.0), n_codes, codes)
+        sizes = codes.groupBy("feature").agg(F.count("*"), text_size("category")).collect()
+        n_codes = dict.fromkeys(features.categories, 0) | {feature: n_rows for feature, n_rows, _ in sizes}
+        self.encoding = Encoding(dict.fromkeys(features.numbers, 1.0), n_codes, codes, sum(row[2] for row in sizes))
         n_tasks = max(min(self.n_rows // MIN_ROWS_PER_TASK + 1, MIN_TASKS), self.n_rows // ROWS_PER_TASK)
         self._encoded = materialize(
             self.encoding.apply(rows)
             .repartition(n_tasks, key)
             .sortWithinPartitions(key)
-            .select("_label", *map(code_column, features.names))
+            .withColumn("_is_watched", uniform_draw(SEED, "boosting", key) < WATCHED_SHARE)
+            .select("_label", "_is_watched", *map(code_column, features.names))
         )
 
     def fit(self, algorithm: str, features: Features, seed: int, **settings: object) -> TreeModel:
@@ -127,5 +135,7 @@ class TreeTrainer:
         slopes = {name: slope for _, name, slope in lines[-1:]}
         left_over = self._encoded.withColumn("label", F.col("_label") - _in_steps(_line(slopes)))
         estimator = TREE_CLASSES[algorithm][0](featuresCol="_inputs", seed=seed, **settings)
+        if "validationTol" in settings and self._encoded.select("_is_watched").distinct().count() == 2:
+            estimator.setValidationIndicatorCol("_is_watched")
         trees = estimator.fit(_with_inputs(left_over, encoding, self.mean))
         return TreeModel(algorithm, encoding, self.mean, slopes, trees)

@@ -15,6 +15,7 @@ from wardcast.models.daily_forecasters import LEARNED_FORECASTERS, DailyForecast
 from wardcast.models.features import Features
 from wardcast.models.registry import ModelRegistry
 from wardcast.operators.forecast_results import results_json
+from wardcast.runtime import releasing_scratch
 from wardcast.settings import SEED
 from wardcast.sources.schemas import feature_key
 from wardcast.sources.warehouse import Warehouse
@@ -33,6 +34,7 @@ class Workbench:
         self.warehouse = warehouse
         self.registry = ModelRegistry(warehouse)
 
+    @releasing_scratch()
     def train_regressor(
         self,
         rows: DataFrame,
@@ -47,7 +49,7 @@ class Workbench:
         seed: int = SEED,
         table_name: str = "train",
     ) -> str:
-        """Register the algorithm that scores best on rows held out from fitting, and return its handle.
+        """Fit the algorithm that scores best on held-out rows to all rows, register it and return its handle.
 
         With ``tune``, settings and feature subsets are searched too. If there is nothing to choose, no row is
         held out. ``key`` must identify the rows; those without a finite target are left out.
@@ -56,18 +58,22 @@ class Workbench:
         if not algorithms:
             raise ValueError("no algorithm is left to try")
         rows = rows.where(is_finite(target))
-        if tune or len(algorithms) > 1:
+        trainer = search.Trainer(rows, features, F.col(target), seed, key)
+        first = search.Candidate.default(algorithms[0], features)
+        if tune or len(algorithms) > 1 or "validationTol" in first.settings:
             contest = search.Search(rows, features, F.col(target), metric, seed, key)
             trials = contest.tune(algorithms) if tune else contest.compare_algorithms(algorithms)
+            best = search.best_trial(trials)
+            model = trainer.fit(best.settled())
         else:
             started = time.perf_counter()
-            candidate = search.Candidate.default(algorithms[0], features)
-            model = search.Trainer(rows, features, F.col(target), seed, key).fit(candidate)
-            trials = [search.Trial("algorithm", candidate, model, None, time.perf_counter() - started)]
-        best = search.best_trial(trials)
+            model = trainer.fit(first)
+            best = search.Trial("algorithm", first, model, None, time.perf_counter() - started)
+            trials = [best]
         summaries = [trial.summary() | {"is_best": trial is best} for trial in trials]
-        return self.registry.register(best.model, table_name, target, summaries, metric)
+        return self.registry.register(model, table_name, target, summaries, metric)
 
+    @releasing_scratch()
     def train_forecaster(
         self,
         days: DataFrame,
@@ -105,9 +111,17 @@ class Workbench:
         predicted = f"{label}_predict" if isinstance(model, DailyForecaster) else "prediction"
         return model.predict(rows).agg(named_metric(metric)(F.col(label), F.col(predicted))).first()[0]
 
-    def importance(self, rows: DataFrame, handle: str, label: str, key: str = "row_id", seed: int = SEED) -> DataFrame:
+    def importance(
+        self,
+        rows: DataFrame,
+        handle: str,
+        label: str,
+        key: str = "row_id",
+        seed: int = SEED,
+        n_shuffles: int = explain.N_SHUFFLES,
+    ) -> DataFrame:
         """How much a regressor's R² drops when each feature is shuffled. The scores also go into the catalog."""
-        scores = explain.permutation_scores(self.registry.load(handle), rows, label, key, seed)
+        scores = explain.permutation_scores(self.registry.load(handle), rows, label, key, seed, n_shuffles)
         self.registry.store_importance(handle, {score["feature"]: score["importance"] for score in scores})
         return constant_rows(self.warehouse.spark, scores, _IMPORTANCE_SCHEMA)
 

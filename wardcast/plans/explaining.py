@@ -36,12 +36,13 @@ def explain_model_importance(
     handle: str | None = None,
     algorithm: str = "linear",
     seed: int = SEED,
+    n_shuffles: int = explain.N_SHUFFLES,
 ) -> DataFrame:
     """Measure how much R² on the test rows drops when each feature is shuffled, and store the scores."""
     samples = read_table(spark, data_dir, "weekly_samples")
     workbench = Workbench(Warehouse(spark, output_dir))
     handle = handle or train_next_week_model(workbench, samples, [algorithm], seed=seed)
-    scores = workbench.importance(sample(samples, "test"), handle, "n_next", seed=seed)
+    scores = workbench.importance(sample(samples, "test"), handle, "n_next", seed=seed, n_shuffles=n_shuffles)
     return workbench.warehouse.replace("permutation_importance", scores)
 
 

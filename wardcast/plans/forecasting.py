@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from wardcast import settings
 from wardcast.functions.literals import constant_rows
 from wardcast.models import daily_forecasters, linear, smoothing
+from wardcast.models.backfitting import least_squares
 from wardcast.models.features import WEEKLY_FEATURES
-from wardcast.models.least_squares import NormalEquations
 from wardcast.models.registry import ModelRegistry
 from wardcast.models.workbench import Workbench
 from wardcast.operators import daily, forecast_results, panel, reports
@@ -104,7 +104,7 @@ def predict_weekly_crimes(spark: SparkSession, data_dir: str, output_dir: str |
     weekly = panel.build_panel(read_table(spark, data_dir, "crimes"))
     cells = weekly.cells().fillna({"n_change": 0})
     is_past = F.col("week_date") < settings.VALID_FROM
-    equations = NormalEquations(
+    equations = least_squares(
         cells.where(is_past & F.isnotnull("n_next")),
         WEEKLY_FEATURES,
         target=F.col("n_next") - F.col("n_current"),

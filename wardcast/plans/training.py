@@ -11,8 +11,8 @@ from wardcast import settings
 from wardcast.functions import metrics
 from wardcast.functions.literals import constant_rows
 from wardcast.models import linear, search
+from wardcast.models.backfitting import least_squares
 from wardcast.models.features import WEEKLY_FEATURES
-from wardcast.models.least_squares import NormalEquations
 from wardcast.models.trees import TREE_CLASSES
 from wardcast.models.workbench import Workbench
 from wardcast.operators import scoring
@@ -31,9 +31,11 @@ def train_next_week_model(workbench: Workbench, samples: DataFrame, algorithms:
     return workbench.train_regressor(sample(samples, "train"), TARGET, WEEKLY_FEATURES, algorithms, **options)
 
 
-def prediction_tables(predictions: DataFrame) -> dict[str, DataFrame]:
-    """The held-out rows as the tables ``test_predict`` and ``valid_predict``."""
-    return {f"{name}_predict": sample(predictions, name) for name in scoring.HELD_OUT}
+def write_prediction_tables(warehouse: Warehouse, predictions: DataFrame) -> DataFrame:
+    """Replace ``test_predict`` and ``valid_predict`` in one pass, and return the rows of both."""
+    columns = {f"{name}_predict": predictions.columns for name in scoring.HELD_OUT}
+    held_out = sample(predictions, *scoring.HELD_OUT)
+    return union_all(warehouse.replace_split(held_out, F.concat("sample_name", F.lit("_predict")), columns).values())
 
 
 def train_linear_regressor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,9 +65,8 @@ def train_best_regressor(
         F.col("prediction").alias("n_next_predict"),
         F.lit(workbench.registry.load(handle).algorithm).alias("algorithm"),
     )
-    tables = prediction_tables(predictions)
-    written = workbench.warehouse.replace_all(tables | {"training_report": workbench.training_report(handle)})
-    return union_all(written[name] for name in tables)
+    workbench.warehouse.replace("training_report", workbench.training_report(handle))
+    return write_prediction_tables(workbench.warehouse, predictions)
 
 
 def tune_regressor_settings(
@@ -140,7 +141,7 @@ def poisson_count_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order the features by what each adds to a linear model, to see which could be dropped."""
     train = sample(read_table(spark, data_dir, "weekly_samples"), "train")
-    steps = linear.forward_selection(NormalEquations(train, WEEKLY_FEATURES, F.col(TARGET)))
+    steps = linear.forward_selection(least_squares(train, WEEKLY_FEATURES, F.col(TARGET)))
     rows = [{"step_no": no, "feature": name, "train_mse": mse} for no, (name, mse) in enumerate(steps, 1)]
     return constant_rows(spark, rows, "step_no int, feature string, train_mse double")
 
