@@ -40,7 +40,7 @@ def _add_command(commands, name: str, job: Callable[..., DataFrame]) -> None:
             command.add_argument(
                 option,
                 type=value_type,
-                nargs="+" if typing.get_origin(parameter.annotation) is Sequence else None,
+                nargs="*" if typing.get_origin(parameter.annotation) is Sequence else None,
                 default=parameter.default,
                 help="default: %(default)s" if parameter.default else None,
             )

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from wardcast.plans import (
+    any_table,
     diagnostics,
     explaining,
     forecasting,
@@ -32,6 +33,7 @@ JOB_MODULES = (
     model_catalog,
     serving,
     forecasting,
+    any_table,
     diagnostics,
     maps,
     publishing,
