@@ -2,7 +2,8 @@
 
 The catalog is a warehouse table with the columns of ``model_catalog``, so every catalog job also works
 on models trained here. A model's files are written before its row is published, so a listed model can
-be loaded.
+be loaded. Its weights stay in those files, however many they are; only models trained elsewhere list theirs
+in the catalog. A warehouse without a catalog of its own starts from the ``model_catalog`` that lies in its folder.
 """
 
 import json
@@ -11,36 +12,41 @@ import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.functions.literals import constant_rows, no_rows
 from wardcast.functions.metrics import DEFAULT_METRIC
 from wardcast.models.daily_forecasters import FORECASTERS, DailyForecaster
+from wardcast.models.features import WEEKLY_FEATURES
 from wardcast.models.linear import LinearModel
 from wardcast.models.regressor import Regressor
-from wardcast.models.stored import weight_entries
+from wardcast.models.series_forecasters import SERIES_FORECASTERS, SeriesForecaster
 from wardcast.models.trees import TREE_CLASSES, TreeModel
 from wardcast.sources import files
-from wardcast.sources.schemas import FEATURE_KEYS, TABLE_SCHEMAS, feature_key
+from wardcast.sources.schemas import TABLE_SCHEMAS, feature_key
+from wardcast.sources.tables import read_table
 from wardcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-Model = Regressor | DailyForecaster
+Model = Regressor | DailyForecaster | SeriesForecaster
 
 CATALOG = "model_catalog"
 
-# A linear model with up to this many weights also lists them in its catalog row.
-MAX_LISTED_WEIGHTS = 100_000
-
 _MODEL_CLASSES = {
     **dict.fromkeys(("linear", "poisson"), LinearModel),
     **dict.fromkeys(TREE_CLASSES, TreeModel),
     **dict.fromkeys(FORECASTERS, DailyForecaster),
+    **dict.fromkeys(SERIES_FORECASTERS, SeriesForecaster),
 }
 
 
+def weekly_algorithm() -> Column:
+    """For the catalog row of a regressor that was saved here and takes just the weekly features, its algorithm."""
+    return F.get_json_object("model_metadata", "$.weekly_algorithm")
+
+
 class ModelRegistry:
     """The models of one warehouse."""
 
@@ -50,12 +56,28 @@ class ModelRegistry:
         self._metadata: dict[str, dict] = {}
         self._loaded: dict[str, Model] = {}
 
+    @classmethod
+    def of_folder(cls, spark: SparkSession, data_dir: str) -> "ModelRegistry":
+        """The models of a data folder, which must have a catalog."""
+        registry = cls(Warehouse(spark, data_dir))
+        if not registry._has_catalog():
+            raise FileNotFoundError(f"there is no {CATALOG} in {data_dir}")
+        return registry
+
+    def _has_catalog(self) -> bool:
+        return self.warehouse.exists(CATALOG) or files.exists(self.spark, self.warehouse.path(f"{CATALOG}.parquet"))
+
     def catalog(self) -> DataFrame:
         """One row per model."""
-        if self.warehouse.exists(CATALOG):
-            return self.warehouse.read(CATALOG, TABLE_SCHEMAS[CATALOG])
+        if self._has_catalog():
+            return read_table(self.spark, self.warehouse.root, CATALOG)
         return no_rows(self.spark, TABLE_SCHEMAS[CATALOG])
 
+    def adopt(self, catalog: DataFrame) -> None:
+        """Start from a copy of another folder's catalog, unless there is a catalog here already."""
+        if not self._has_catalog():
+            self.warehouse.replace(CATALOG, catalog)
+
     def entry(self, handle: str) -> DataFrame:
         """The catalog row of one model."""
         return self.catalog().where(F.col("model_handle") == handle)
@@ -72,6 +94,8 @@ class ModelRegistry:
             "trials": list(trials),
             "target": target,
             "algorithm": model.algorithm,
+            "weekly_algorithm": model.algorithm if _takes_weekly_features(model) else None,
+            "root": self.warehouse.root,
             "folder": folder,
             "parameters": model.save(self.warehouse.path("_models", folder)),
         }
@@ -85,8 +109,6 @@ class ModelRegistry:
         }
         files.write_file(self.spark, self.warehouse.path("_models", folder, "model.json"), entry["model_metadata"])
         row = constant_rows(self.spark, [entry], TABLE_SCHEMAS[CATALOG])
-        if _fits_in_catalog(model):
-            row = row.withColumn("weights", weight_entries(model).agg(F.collect_list(F.struct("*"))).scalar())
         self.warehouse.replace(CATALOG, self.catalog().unionByName(row))
         log.info("registered a %s model under the handle %s", model.algorithm, entry["model_handle"])
         return entry["model_handle"]
@@ -94,7 +116,7 @@ class ModelRegistry:
     def _next_id(self) -> int:
         # The folder of a deleted model stays, so its id, which stored predictions may carry, isn't given out again.
         used = [int(name.split("_")[0]) for name in files.list_names(self.spark, self.warehouse.path("_models"))]
-        if self.warehouse.exists(CATALOG):
+        if self._has_catalog():
             used.append(self.catalog().agg(F.zeroifnull(F.max("model_id"))).first()[0])
         return max(used, default=0) + 1
 
@@ -115,6 +137,9 @@ class ModelRegistry:
         if handle not in self._loaded:
             metadata = self.metadata(handle)
             folder, algorithm = self.warehouse.path("_models", metadata["folder"]), metadata["algorithm"]
+            if not files.exists(self.spark, folder):
+                # The row was adopted from the folder in which the model was trained.
+                folder = f"{metadata['root']}/_models/{metadata['folder']}"
             self._loaded[handle] = _MODEL_CLASSES[algorithm].load(self.spark, folder, algorithm, metadata["parameters"])
         return self._loaded[handle]
 
@@ -141,9 +166,9 @@ class ModelRegistry:
         return self.warehouse.replace(CATALOG, self.catalog().where(~F.col("model_id").eqNullSafe(model_id)))
 
 
-def _fits_in_catalog(model: Model) -> bool:
+def _takes_weekly_features(model: Model) -> bool:
     return (
-        model.algorithm == "linear"
-        and set(model.feature_names) <= set(FEATURE_KEYS)
-        and sum(model.encoding.n_codes.values()) <= MAX_LISTED_WEIGHTS
+        isinstance(model, Regressor)
+        and set(model.features.numbers) <= set(WEEKLY_FEATURES.numbers)
+        and set(model.features.categories) <= set(WEEKLY_FEATURES.categories)
     )

@@ -1,9 +1,11 @@
 """Single rows sent as JSON, each to be predicted or explained by the catalog model that it names.
 
-A request is unfolded into its seven inputs, which are joined to the models' terms. So the work per
-request is the same however many weights its model has, and a popular model is no hot spot.
+A request to a linear model is unfolded into its seven inputs, which are joined to the models' terms. So the work per
+request is the same however many weights its model has, and a popular model is no hot spot. Saved models of other
+kinds are loaded, and each predicts the requests that name it.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -12,8 +14,9 @@ from pyspark.sql import functions as F
 
 from wardcast.functions import json_values as js
 from wardcast.models.features import WEEKLY_FEATURES, Features
-from wardcast.models.stored import INTERCEPT, model_terms
-from wardcast.operators.joins import fits_in_broadcast, lookup_join
+from wardcast.models.registry import ModelRegistry, weekly_algorithm
+from wardcast.models.stored import INTERCEPT, PLAIN_KEYS, model_terms, saved_terms
+from wardcast.operators.joins import fits_in_broadcast, lookup_join, text_size, union_all
 from wardcast.runtime import evaluate_once, materialize, run_together
 from wardcast.sources.schemas import FEATURE_KEYS, feature_key
 
@@ -49,48 +52,77 @@ def _inputs() -> Column:
 
 
 class RequestBatch:
-    """A set of requests, retries counted once, with the terms of just those models that they name."""
+    """A set of requests, with just those models that they name. Rows with the same ``keys`` count once."""
 
-    def __init__(self, requests: DataFrame, catalog: DataFrame):
-        self._requests = requests
+    def __init__(self, requests: DataFrame, registry: ModelRegistry, keys: Sequence[str] = ("request_id",)):
+        self._requests, self._keys = requests, list(keys)
+        catalog = registry.catalog()
         # Only narrow columns are shuffled to find the models; their weights are then picked out by id.
+        facts = F.struct(
+            "model_id",
+            F.array_size("weights").alias("n_weights"),
+            F.octet_length(F.concat_ws("", "weights.feature", "weights.category")).alias("text_bytes"),
+            weekly_algorithm().isNotNull().alias("is_saved"),
+        )
         self._models = materialize(
-            catalog.select("model_handle", "model_id", F.array_size("weights").alias("n_weights"))
-            .groupBy("model_handle")
-            .agg(F.max("model_id").alias("model_id"), F.max_by("n_weights", "model_id").alias("n_weights"))
+            catalog.groupBy("model_handle")
+            .agg(F.max(facts).alias("facts"))
             .join(requests.select("model_handle").distinct(), "model_handle")
+            .select("model_handle", "facts.*")
         )
-        self._n_models, n_weights = self._models.agg(F.count("*"), F.zeroifnull(F.sum("n_weights"))).first()
+        self._n_models, self._handle_bytes, n_weights, self._term_bytes, saved = self._models.agg(
+            F.count("*"),
+            text_size("model_handle"),
+            F.zeroifnull(F.sum("n_weights")),
+            F.zeroifnull(F.sum("text_bytes")),
+            F.expr("collect_list(struct(model_id, model_handle)) FILTER (WHERE is_saved)"),
+        ).first()
         self._n_terms = self._n_models + n_weights
-        self._terms = model_terms(lookup_join(catalog, self._models, ["model_id"], "left_semi", self._n_models))
-
-    def _contributions(self, models: DataFrame) -> DataFrame:
-        """One row per request and input, with the request's ``status`` and what the input has ``added``."""
+        named = lookup_join(catalog, self._models.select("model_id"), ["model_id"], "left_semi", self._n_models)
+        self._terms, self._non_linear = model_terms(named), {}
+        for model_id, handle in saved:
+            model = registry.load(handle)
+            if model.is_additive:
+                self._terms = self._terms.union(saved_terms(model_id, model))
+                self._n_terms += len(PLAIN_KEYS) + sum(model.encoding.n_codes.values())
+                self._term_bytes += model.encoding.text_bytes
+            else:
+                self._non_linear[model_id] = model
+
+    def _parsed(self, models: DataFrame) -> DataFrame:
+        """One row per request, with its model, its features and its ``status``."""
         status = (
             F.when(F.isnull("model_id"), "unknown_model")
-            .when(F.isnull("n_weights"), "no_weights")
+            .when(F.isnull("n_weights") & ~F.col("is_saved"), "no_weights")
             .when(~has_numbers(), "bad_input")
             .otherwise("ok")
         )
-        distinct = self._requests.dropDuplicates(["request_id"])
-        parsed = with_features(lookup_join(distinct, models, ["model_handle"], size=self._n_models))
-        parsed = evaluate_once(parsed, "status", status)
-        if not fits_in_broadcast(self._n_terms):
-            # The join will look for frequent keys first, which shouldn't parse the JSON a second time.
-            parsed = materialize(parsed)
-        weighted = lookup_join(parsed.select("*", _inputs()), self._terms, _TERM_KEY, size=self._n_terms)
+        distinct = self._requests.dropDuplicates(self._keys)
+        addressed = lookup_join(distinct, models, ["model_handle"], "left", self._n_models, self._handle_bytes)
+        parsed = evaluate_once(with_features(addressed), "status", status)
+        # Further models, or a join that first looks for frequent keys, shouldn't parse the JSON a second time.
+        is_read_once = not self._non_linear and fits_in_broadcast(self._n_terms, self._term_bytes)
+        return parsed if is_read_once else materialize(parsed)
+
+    def _contributions(self, parsed: DataFrame) -> DataFrame:
+        """One row per input of each request that no non-linear model answers, with what the input has ``added``."""
+        is_summed = F.isnull("model_id") | ~F.col("model_id").isin(list(self._non_linear))
+        inputs = parsed.where(is_summed).select("*", _inputs())
+        weighted = lookup_join(inputs, self._terms, _TERM_KEY, "left", self._n_terms, self._term_bytes)
         return weighted.withColumn("added", F.zeroifnull(F.col("weight") * F.col("amount")))
 
     def answers(self) -> DataFrame:
         """Per request: ``received_at``, ``model_id``, ``status`` and, if that is 'ok', the ``prediction``."""
-        return (
-            self._contributions(self._models)
-            .groupBy("request_id", "received_at", "model_id", "status")
-            .agg(F.when(F.col("status") == "ok", F.sum("added")).alias("prediction"))
-        )
+        parsed, request = self._parsed(self._models), [*self._keys, "received_at", "model_id", "status"]
+        summed = self._contributions(parsed).groupBy(request).agg(F.sum("added").alias("prediction"))
+        others = [
+            model.predict(parsed.where(F.col("model_id") == model_id)).select(summed.columns)
+            for model_id, model in self._non_linear.items()
+        ]
+        return union_all([summed, *others]).withColumn("prediction", F.expr("if(status = 'ok', prediction, NULL)"))
 
     def attributions(self, background: DataFrame) -> DataFrame:
-        """Per answerable request and feature: what it adds, minus what it adds for the mean background row.
+        """Per request to a linear model and feature: what it adds, minus what it adds for the mean background row.
 
         The models are linear, so the background enters only through each input's mean amount.
         """
@@ -104,7 +136,7 @@ class RequestBatch:
         )
         attribution = f"added - try_divide(coalesce(background_totals[feature], 0), {n_rows}) AS attribution"
         return (
-            self._contributions(self._models.join(usual, "model_id", "left"))
+            self._contributions(self._parsed(self._models.join(usual, "model_id", "left")))
             .where((F.col("status") == "ok") & (F.col("feature") != INTERCEPT))
             .selectExpr("request_id", "feature", "model_id", attribution)
         )

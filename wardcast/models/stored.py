@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardcast.functions.literals import constant_rows
 from wardcast.models.features import WEEKLY_FEATURES, Encoding
 from wardcast.models.linear import LinearModel
+from wardcast.operators.joins import text_size
 from wardcast.runtime import materialize
 from wardcast.sources.schemas import FEATURE_KEYS
 
@@ -29,11 +30,11 @@ def model_terms(models: DataFrame) -> DataFrame:
     )
 
 
-def latest_linear_model(catalog: DataFrame) -> tuple[int | None, LinearModel]:
-    """The id and the model of the latest catalog row with weights; no id if there is no such row."""
-    terms = materialize(model_terms(catalog.where("weights IS NOT NULL").orderBy(F.desc("model_id")).limit(1)))
-    model_id, (intercept, *slopes), sizes = terms.agg(
-        F.max("model_id"),
+def linear_model_of(terms: DataFrame) -> LinearModel:
+    """The model that has these ``model_terms``; without any, it predicts 0."""
+    terms = materialize(terms)
+    text_bytes, (intercept, *slopes), sizes = terms.agg(
+        text_size("category"),
         F.array(*[F.expr(f"coalesce(sum(weight) FILTER (WHERE feature = '{key}'), 0)") for key in PLAIN_KEYS]),
         F.array(*[F.count_if(F.col("feature") == FEATURE_KEYS[name]) for name in WEEKLY_FEATURES.categories]),
     ).first()
@@ -42,20 +43,22 @@ def latest_linear_model(catalog: DataFrame) -> tuple[int | None, LinearModel]:
         scales=dict(zip(WEEKLY_FEATURES.numbers, slopes)),
         n_codes=dict(zip(WEEKLY_FEATURES.categories, sizes)),
         codes=terms.select(column_name.alias("feature"), "category", F.col("weight").alias("code")),
+        text_bytes=text_bytes,
     )
-    return model_id, LinearModel("linear", encoding, intercept)
+    return LinearModel("linear", encoding, intercept)
 
 
-def weight_entries(model: LinearModel) -> DataFrame:
-    """A linear model of the weekly features as the entries of a catalog row's ``weights``."""
+def saved_terms(model_id: int, model: LinearModel) -> DataFrame:
+    """A linear model of the weekly features in the form of ``model_terms``, straight from its code table."""
     encoding = model.encoding
     numbers = {INTERCEPT: model.intercept} | {FEATURE_KEYS[name]: slope for name, slope in encoding.scales.items()}
     categories = encoding.codes.where(F.col("feature").isin(list(encoding.categories)))
-    return constant_rows(
+    terms = constant_rows(
         categories.sparkSession,
-        [{"feature": key, "weight": weight} for key, weight in numbers.items()],
+        [{"feature": key, "category": "", "weight": weight} for key, weight in numbers.items()],
         "feature string, category string, weight double",
     ).union(categories.select(_translate(FEATURE_KEYS), "category", "code"))
+    return terms.selectExpr(f"{model_id}L AS model_id", "*")
 
 
 def _translate(names: dict[str, str]) -> Column:

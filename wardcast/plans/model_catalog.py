@@ -39,9 +39,8 @@ def delete_model(
     Without ``model_id``, the input catalog's oldest model is deleted.
     """
     given = read_table(spark, data_dir, CATALOG)
-    warehouse = Warehouse(spark, output_dir)
-    if not warehouse.exists(CATALOG):
-        warehouse.replace(CATALOG, given)
+    registry = ModelRegistry(Warehouse(spark, output_dir))
+    registry.adopt(given)
     if model_id is None:
         model_id = given.agg(F.min("model_id")).first()[0]
-    return ModelRegistry(warehouse).delete(model_id).select("model_id", "model_handle", "train_table_name")
+    return registry.delete(model_id).select("model_id", "model_handle", "train_table_name")

@@ -1,32 +1,45 @@
-"""Predictions and explanations from the linear models in the catalog.
+"""Predictions and explanations from the models in the catalog.
 
-A request names its own model. The jobs on whole tables use the one under ``handle``, or else the latest.
+A request names its own model. The jobs on whole tables use the one under ``handle``, or else the latest linear one.
+A model is served from the weights in its catalog row, or if it was trained here, from its saved files.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast import settings
 from wardcast.functions.literals import constant_rows
 from wardcast.models import explain
-from wardcast.models.linear import LinearModel
 from wardcast.models.recursive import recursive_forecasts
+from wardcast.models.registry import CATALOG, ModelRegistry, weekly_algorithm
+from wardcast.models.regressor import Regressor
 from wardcast.models.requests import RequestBatch, row_input
-from wardcast.models.stored import latest_linear_model
+from wardcast.models.stored import linear_model_of, model_terms
+from wardcast.models.workbench import Workbench
+from wardcast.operators import panel
 from wardcast.operators.forecast_results import results_json
-from wardcast.operators.joins import union_all
 from wardcast.operators.splits import sample
-from wardcast.plans.training import TARGET, prediction_tables
+from wardcast.plans.training import TARGET, train_next_week_model, write_prediction_tables
+from wardcast.plans.updating import merge_revised_reports
+from wardcast.runtime import releasing_scratch
 from wardcast.sources.schemas import FEATURE_KEYS, WEEKLY_CELL_COLUMNS
 from wardcast.sources.tables import read_table
 from wardcast.sources.warehouse import Warehouse
 
 
-def _stored_model(spark: SparkSession, data_dir: str, handle: str | None) -> tuple[int | None, LinearModel]:
-    catalog = read_table(spark, data_dir, "model_catalog")
-    model_id, model = latest_linear_model(catalog.where(F.col("model_handle") == handle) if handle else catalog)
-    if handle and model_id is None:
-        raise LookupError(f"the catalog has no model {handle!r} with weights")
-    return model_id, model
+def _stored_model(registry: ModelRegistry, handle: str | None, any_kind: bool = False) -> tuple[int | None, Regressor]:
+    """A model of the weekly features and its id; no id if there is none. With ``any_kind`` it needn't be linear."""
+    is_saved = weekly_algorithm().isNotNull() if handle and any_kind else weekly_algorithm() == "linear"
+    models = (registry.entry(handle) if handle else registry.catalog()).where(F.isnotnull("weights") | is_saved)
+    (latest,) = models.agg(F.max(F.struct("model_id", "model_handle", F.isnull("weights").alias("is_saved")))).first()
+    if latest is None and handle:
+        raise LookupError(f"the catalog has no {'usable' if any_kind else 'linear'} model {handle!r}")
+    if latest and latest.is_saved:
+        return latest.model_id, registry.load(latest.model_handle)
+    model_id = latest and latest.model_id
+    return model_id, linear_model_of(model_terms(models.where(F.col("model_id") == model_id)))
 
 
 def _for_model(rows: DataFrame, model_id: int | None) -> DataFrame:
@@ -36,7 +49,7 @@ def _for_model(rows: DataFrame, model_id: int | None) -> DataFrame:
 
 def _request_batch(spark: SparkSession, data_dir: str) -> RequestBatch:
     requests = read_table(spark, data_dir, "prediction_requests")
-    return RequestBatch(requests, read_table(spark, data_dir, "model_catalog"))
+    return RequestBatch(requests, ModelRegistry.of_folder(spark, data_dir))
 
 
 def build_row_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,11 +72,11 @@ def explain_json_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_table_stored_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, handle: str | None = None
 ) -> DataFrame:
-    """Predict the test and validation rows with a linear model from the catalog.
+    """Predict the test and validation rows with a model from the catalog.
 
     The written tables also carry each prediction as JSON, in ``ml_results``.
     """
-    model_id, model = _stored_model(spark, data_dir, handle)
+    model_id, model = _stored_model(ModelRegistry.of_folder(spark, data_dir), handle, any_kind=True)
     predictions = _for_model(model.predict(read_table(spark, data_dir, "weekly_samples")), model_id).select(
         "row_id",
         "model_id",
@@ -72,8 +85,7 @@ def predict_table_stored_model(
         F.col("prediction").alias("n_next_predict"),
         results_json({TARGET: F.col("prediction")}).alias("ml_results"),
     )
-    written = Warehouse(spark, output_dir).replace_all(prediction_tables(predictions))
-    return union_all(written.values()).drop("ml_results")
+    return write_prediction_tables(Warehouse(spark, output_dir), predictions).drop("ml_results")
 
 
 def shapley_stored_model(
@@ -85,7 +97,7 @@ def shapley_stored_model(
     """
     samples = read_table(spark, data_dir, "weekly_samples")
     train = sample(samples, "train")
-    model_id, model = _stored_model(spark, data_dir, handle)
+    model_id, model = _stored_model(ModelRegistry.of_folder(spark, data_dir), handle)
     values = (
         explain.by_feature(model, explain.shapley_values(model, sample(samples, "test"), ["row_id"], train))
         .replace(FEATURE_KEYS, subset="feature")
@@ -107,5 +119,65 @@ def recursive_weekly_forecast(
     spark: SparkSession, data_dir: str, handle: str | None = None, n_weeks: int = 8
 ) -> DataFrame:
     """Roll a stored linear model several weeks ahead for every ward and offence type."""
-    model_id, model = _stored_model(spark, data_dir, handle)
+    model_id, model = _stored_model(ModelRegistry.of_folder(spark, data_dir), handle)
     return recursive_forecasts(model, _for_model(read_table(spark, data_dir, "weekly_samples"), model_id), n_weeks)
+
+
+@releasing_scratch()
+def serve_requests_by_handle(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    linear_handle: str | None = None,
+    trees_handle: str | None = None,
+) -> DataFrame:
+    """Answer one mixed batch: all prediction requests, and every test row sent to a linear and to a tree model.
+
+    The two models are trained and registered beside the earlier ones. A later run into the same folder serves
+    them again without training, or the saved models whose handles it is given.
+    """
+    samples = read_table(spark, data_dir, "weekly_samples")
+    workbench = Workbench(Warehouse(spark, output_dir))
+    workbench.registry.adopt(read_table(spark, data_dir, CATALOG))
+    requests = read_table(spark, data_dir, "prediction_requests").withColumn("addressed_to", F.lit("catalog"))
+    test_rows = sample(samples, "test").select(F.col("row_id").alias("request_id"), row_input().alias("row_input"))
+    for name, algorithm, handle in (("linear", "linear", linear_handle), ("trees", "random_forest", trees_handle)):
+        table_name = f"train_served_{name}"
+        handle = handle or workbench.registry.latest_handle(table_name)
+        handle = handle or train_next_week_model(workbench, samples, [algorithm], table_name=table_name)
+        addressed = test_rows.withColumns({"addressed_to": F.lit(name), "model_handle": F.lit(handle)})
+        requests = requests.unionByName(addressed, allowMissingColumns=True)
+    answers = RequestBatch(requests, workbench.registry, ["addressed_to", "request_id"]).answers()
+    return workbench.warehouse.replace("served_answers", answers.drop("received_at"))
+
+
+@releasing_scratch()
+def predict_coming_week(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    week: str = settings.LAST_FEED_WEEK.isoformat(),
+    handle: str | None = None,
+) -> DataFrame:
+    """Merge the feed, then predict the week after the Sunday ``week`` for every ward and type with a stored model.
+
+    Each predicted week has a table of its own, so a rerun replaces that week and leaves the others.
+    """
+    sunday = date.fromisoformat(week)
+    if sunday.isoweekday() != 7:
+        raise ValueError(f"a week starts on a Sunday, and {week} isn't one")
+    warehouse, target_week = Warehouse(spark, output_dir), sunday + timedelta(weeks=1)
+    registry = ModelRegistry(warehouse)
+    if not handle or registry.entry(handle).isEmpty():
+        registry = ModelRegistry.of_folder(spark, data_dir)
+    model_id, model = _stored_model(registry, handle, any_kind=True)
+    cells = panel.single_week(merge_revised_reports(spark, data_dir, warehouse.root), sunday)
+    predictions = _for_model(model.predict(cells), model_id).select(
+        *panel.SERIES_KEY,
+        F.lit(target_week).alias("target_week"),
+        "model_id",
+        "n_change",
+        "n_current",
+        F.col("prediction").alias("n_next_predict"),
+    )
+    return warehouse.replace(f"predictions_{target_week:%Y_%m_%d}", predictions)

@@ -12,6 +12,9 @@ LAST_DATE = date(2023, 7, 15)
 EARLY_EDGE_END = date(2002, 10, 1)
 LATE_EDGE_START = date(2022, 11, 1)
 
+# The Sunday of the last week that the feed covers in full.
+LAST_FEED_WEEK = date(2024, 1, 7)
+
 UNKNOWN_WARD = 0
 N_TOP_TYPES = 12
 
