@@ -23,9 +23,20 @@ def exact_medians(rows: DataFrame, keys: list[str], value: Column, first_step: f
     The first histogram is on a logarithmic scale, which needs no knowledge of the values' range. A small
     ``first_step`` on that scale saves passes where values lie close together; it never changes the result.
     """
+    middles = exact_places(rows, keys, value, ("(total + 1) div 2", "total div 2 + 1"), first_step)
+    return middles.withColumn("median", F.expr("lower / 2 + upper / 2"))
+
+
+def exact_places(
+    rows: DataFrame, keys: list[str], value: Column, places: tuple[str, str], first_step: float = 1e-3
+) -> DataFrame:
+    """Per group: ``n_records``, and the values ``lower`` and ``upper`` at two equal or neighbouring places.
+
+    A place counts from 1 in ascending order, and is SQL in the group's ``total`` of values. Beyond that it gives null.
+    """
     values = rows.select(*keys, value.cast("double").alias("value"))
     log_bucket = F.floor(F.signum("value") * F.log(F.abs("value") + 1) / first_step)
-    ranges = materialize(_middle_ranges(values, keys, log_bucket))
+    ranges = materialize(_enclosing_ranges(values, keys, log_bucket, places))
     while True:
         n_groups, n_unordered = ranges.agg(F.count("*"), F.max("n_unordered")).first()
         clamped = lookup_join(values, ranges, keys, size=n_groups).withColumn(
@@ -34,17 +45,15 @@ def exact_medians(rows: DataFrame, keys: list[str], value: Column, first_step: f
         if (n_unordered or 0) <= MAX_ORDERED_VALUES:
             break
         even_bucket = F.expr(f"if(value = lower, 0, width_bucket(value, lower, upper, {N_BUCKETS}))")
-        ranges = materialize(_middle_ranges(clamped, keys, even_bucket))
-    return _middle_ranges(clamped, keys, F.col("value")).selectExpr(
-        *keys, "n_records", "lower", "upper", "lower / 2 + upper / 2 AS median"
-    )
+        ranges = materialize(_enclosing_ranges(clamped, keys, even_bucket, places))
+    return _enclosing_ranges(clamped, keys, F.col("value"), places).select(*keys, "n_records", "lower", "upper")
 
 
-def _middle_ranges(values: DataFrame, keys: list[str], bucket: Column) -> DataFrame:
-    """The tightest range around each group's two middle values that a histogram can tell.
+def _enclosing_ranges(values: DataFrame, keys: list[str], bucket: Column, places: tuple[str, str]) -> DataFrame:
+    """The tightest range around each group's two wanted values that a histogram can tell.
 
     ``bucket`` must not fall as the value rises. ``n_unordered`` counts the values in the range whose
-    order is still unknown; at 0, the range's ends are the middle values themselves.
+    order is still unknown; at 0, the range's ends are the wanted values themselves.
     """
     group = Window.partitionBy(keys)
     return (
@@ -58,8 +67,8 @@ def _middle_ranges(values: DataFrame, keys: list[str], bucket: Column) -> DataFr
         .withColumns({"through": F.sum("n").over(group.orderBy("bucket")), "total": F.sum("n").over(group)})
         .selectExpr(
             "*",
-            "(total + 1) div 2 BETWEEN through - n + 1 AND through AS has_lower",
-            "total div 2 + 1 BETWEEN through - n + 1 AND through AS has_upper",
+            f"{places[0]} BETWEEN through - n + 1 AND through AS has_lower",
+            f"{places[1]} BETWEEN through - n + 1 AND through AS has_upper",
         )
         .groupBy(keys)
         .agg(

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.operators import forecast_results, scoring
-from wardcast.runtime import materialize, run_together, use_all_cores
+from wardcast.operators import forecast_results, intervals, scoring
+from wardcast.runtime import materialize, releasing_scratch, run_together, use_all_cores
 from wardcast.sources.tables import read_table
 from wardcast.sources.warehouse import Warehouse
 
@@ -90,3 +90,15 @@ def forecast_error_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the regressors' and the forecasters' fractional errors on the same weeks and offence types."""
     return forecast_results.against_regression(_forecasts(spark, data_dir), _predictions(spark, data_dir))
+
+
+@releasing_scratch()
+def prediction_intervals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, level: float = 0.9
+) -> DataFrame:
+    """Write a range around every validation prediction, sized by its model's test errors, and how often they hold."""
+    warehouse = Warehouse(spark, output_dir)
+    ranges = intervals.conformal_ranges(read_table(spark, data_dir, "weekly_predictions"), level)
+    written = warehouse.replace("prediction_intervals", ranges)
+    warehouse.replace("interval_coverage", intervals.coverage(written))
+    return written

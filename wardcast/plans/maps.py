@@ -1,11 +1,14 @@
 """Where reports lie, as tables for maps."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardcast import settings
 from wardcast.operators import geo, reports
+from wardcast.operators.joins import lookup_join
+from wardcast.operators.nearest import nearest_wards
 from wardcast.operators.sampling import sample_rows
-from wardcast.runtime import run_together
+from wardcast.runtime import materialize, releasing_scratch, run_together
 from wardcast.sources.tables import read_table
 from wardcast.sources.warehouse import Warehouse
 
@@ -14,21 +17,19 @@ def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.kept_reports(read_table(spark, data_dir, "crimes"))
 
 
-def _kept_positions(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
-    """The kept reports' positions as a narrow scratch table, since exact medians take several passes."""
-    return Warehouse(spark).replace("kept_positions", _kept(spark, data_dir).select(*keys, *geo.AXES))
-
-
+@releasing_scratch()
 def centred_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Express every kept report's position as an offset from the exact median position of them all."""
-    kept = _kept_positions(spark, data_dir, "id_key", "ward")
-    centred = geo.with_offsets(kept, geo.median_position(kept))
+    kept = _kept(spark, data_dir)
+    # Exact medians take several passes, so they work on a narrow copy.
+    centred = geo.with_offsets(kept, geo.median_position(materialize(kept.select(*geo.AXES))))
     return centred.select("id_key", "ward", "delta_latitude", "delta_longitude")
 
 
+@releasing_scratch()
 def ward_label_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where each ward's label goes on the centred map."""
-    return geo.ward_labels(_kept_positions(spark, data_dir, "ward"))
+    return materialize(geo.ward_labels(materialize(_kept(spark, data_dir).select("ward", *geo.AXES))), keep=True)
 
 
 def approx_ward_centres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +43,7 @@ def map_density_cells(spark: SparkSession, data_dir: str, output_dir: str | None
     return Warehouse(spark, output_dir).replace("map_density_cells", cells)
 
 
+@releasing_scratch()
 def crime_map_points(
     spark: SparkSession,
     data_dir: str,
@@ -57,3 +59,20 @@ def crime_map_points(
     warehouse = Warehouse(spark, output_dir)
     warehouse.report("map_centre", **centre)
     return warehouse.replace_all({"map_points": points, "map_ward_labels": labels})["map_points"]
+
+
+@releasing_scratch()
+def recover_missing_wards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give each located report without a ward that of the nearest report that has one.
+
+    All reports are written as ``crimes``, so that the output folder can be the preparation's data folder.
+    """
+    crimes = read_table(spark, data_dir, "crimes")
+    found = materialize(nearest_wards(crimes))
+    n_lacking, n_recovered = found.agg(F.count("*"), F.count("recovered_ward")).first()
+    filled = lookup_join(crimes, found.select("id_key", "recovered_ward").dropna(), ["id_key"], size=n_recovered)
+    filled = filled.withColumn("ward", F.coalesce("recovered_ward", "ward")).select(crimes.columns)
+    warehouse = Warehouse(spark, output_dir)
+    written = warehouse.replace_all({"crimes": filled, "recovered_wards": found})
+    warehouse.report("recovered_wards", n_recovered=n_recovered, n_unknown=n_lacking - n_recovered)
+    return written["recovered_wards"]
