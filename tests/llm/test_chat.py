@@ -1,7 +1,7 @@
 """Windows keep their budget, and together give back every turn and each assistant text exactly once."""
 
-import hashlib
 import random
+from hashlib import sha256
 
 import pyarrow as pa
 import pytest
@@ -26,7 +26,7 @@ def turns(spark, rows):
 def digests(pairs):
     targets = "".join(text for role, text in pairs if role == "assistant")
     whole = "".join(f"{role}\n{text}\n" for role, text in pairs)
-    return len(pairs), hashlib.sha256(whole.encode()).hexdigest(), len(targets), hashlib.sha256(targets.encode()).hexdigest()
+    return len(pairs), sha256(whole.encode()).hexdigest(), len(targets), sha256(targets.encode()).hexdigest()
 
 
 @given(st.lists(st.tuples(st.sampled_from(["system", "user", "assistant"]) | tricky_texts, tricky_texts)))
@@ -37,8 +37,8 @@ def test_no_text_or_role_can_pose_as_a_turn(pairs):
 
 @pytest.fixture(scope="module")
 def long_talk():
-    rng = random.Random(4)
-    return [("system", "Be brief."), *((("user", "assistant")[n % 2], text_of(n, rng.randint(1, 9))) for n in range(600))]
+    rng, roles = random.Random(4), ("user", "assistant")
+    return [("system", "Be brief."), *((roles[n % 2], text_of(n, rng.randint(1, 9))) for n in range(600))]
 
 
 def test_a_long_conversation_is_cut_within_budget_however_it_is_partitioned(spark, spark_setting, long_talk):

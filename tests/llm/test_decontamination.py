@@ -38,21 +38,24 @@ def test_the_corpus_holds_the_items_that_a_full_comparison_finds(spark, tiny_dat
         for name in ("documents", "benchmark")
     )
     found = by_id(benchmark_contamination(spark, tiny_data))
-    assert {(doc_id, item) for doc_id, row in found.items() for item in row.item_ids} == set(contained_pairs(texts, items))
+    pairs = {(doc_id, item) for doc_id, row in found.items() for item in row.item_ids}
+    assert pairs == set(contained_pairs(texts, items))
     assert len(found) == len(texts)
     assert 0 < sum(row.contaminated for row in found.values()) < len(texts) / 10
 
 
 def test_items_of_every_size_are_found_whole_cut_scattered_and_restyled(spark):
     sizes = (1, 2, 4, 5, 6, 8, 12, 20, 36, 70, 400)
-    items = [*((n, text_of(n, size)) for n, size in enumerate(sizes)), (50, text_of(9, 70).upper()), (51, None), (52, "?!")]
+    items = [(n, text_of(n, size)) for n, size in enumerate(sizes)]
+    items += [(50, text_of(9, 70).upper()), (51, None), (52, "?!")]
     texts = [*ODD_TEXTS, f"{text_of(100, 30_000)} {items[6][1]}"]
     for n, size in enumerate(sizes):
         words = prose(n, size)
         texts += [" ".join(prose(200 + kept, kept) + words[: size * kept // 20]) for kept in range(12, 21)]
         texts += [",\n".join(words).title(), " ".join([*words[size // 2 :], *prose(300, 99), *words[: size // 2]])]
     found = find_benchmark_items(documents(spark, enumerate(texts)), benchmark(spark, items))
-    assert {(row.doc_id, row.item_id): row.containment for row in found.collect()} == contained_pairs(enumerate(texts), items)
+    pairs = {(row.doc_id, row.item_id): row.containment for row in found.collect()}
+    assert pairs == contained_pairs(enumerate(texts), items)
     assert not runs_python(found)
 
 

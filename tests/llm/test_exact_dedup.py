@@ -43,7 +43,8 @@ def test_odd_rows_and_a_dominant_group(spark):
     verdicts = {row.doc_id: (row.keep_id, row.group_size, row.kept) for row in found}
     assert len(found) == len(rows)
     assert [verdicts[n] for n in (0, 1, 2)] == [(1, 2, False), (1, 2, True), (2, 1, True)]
-    assert [verdicts[n] for n in (3, None, 50, 100)] == [(3, 3, True), (3, 3, False), (50, 1, True), (3099, 3000, False)]
+    assert [verdicts[n] for n in (3, None, 50)] == [(3, 3, True), (3, 3, False), (50, 1, True)]
+    assert verdicts[100] == (3099, 3000, False)
 
 
 def test_an_empty_table_has_no_rows(spark):

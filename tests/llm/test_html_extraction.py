@@ -70,7 +70,8 @@ def test_a_page_without_landmarks_is_judged_by_its_text(model):
 def test_given_labels_teach_a_layout_of_anonymous_elements(spark):
     def page(n):
         story = f"{text_of(n, 30)}."
-        return n, "", f"<p>{text_of(500 + n, 30)}.</p><table><tr><td>{story}<td>{story}</table><p>Bye now.</p>", f"{story} {story}"
+        markup = f"<p>{text_of(500 + n, 30)}.</p><table><tr><td>{story}<td>{story}</table><p>Bye now.</p>"
+        return n, "", markup, f"{story} {story}"
 
     learned = fit_extractor(pages(spark, [page(n) for n in range(1, 60)]))
     assert main_text(page(99)[2], learned) == page(99)[3]

@@ -63,8 +63,11 @@ def test_edited_notices_several_licenses_and_odd_rows(spark):
 def test_own_templates_replace_the_built_in_ones(spark):
     rows = [("House", "House-1", "for internal use only"), ("House", "Blank", None), (None, "Short", "too short")]
     templates = table(spark, rows, family=pa.string(), license=pa.string(), text=pa.string())
-    assert report(spark, [(1, "For internal use only, too short. All rights reserved.")], templates).first().licenses == ["House-1"]
+    found = report(spark, [(1, "For internal use only, too short. All rights reserved.")], templates)
+    assert found.first().licenses == ["House-1"]
 
 
 def test_the_scan_runs_no_python(spark):
-    assert not runs_python(licenses._window_bands(documents(spark, [(1, "a")]).select("doc_id", "text"), ScanSettings()))
+    texts = documents(spark, [(1, "a")]).select("doc_id", "text")
+    assert not runs_python(licenses._window_bands(texts, ScanSettings()))
+    assert not runs_python(find_licenses(texts))

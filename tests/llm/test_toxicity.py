@@ -63,7 +63,8 @@ def test_without_toxic_examples_nothing_is_rejected(spark, marks):
 
 def test_held_out_documents_are_classified_well(spark, medium_data):
     assert training_labels(spark, medium_data).where(is_held_out()).count() == 0
-    judged = toxicity_scores(spark, medium_data).where("held_out").join(read_corpus_table(spark, medium_data, "labels"), "doc_id")
+    held_out = toxicity_scores(spark, medium_data).where("held_out")
+    judged = held_out.join(read_corpus_table(spark, medium_data, "labels"), "doc_id")
     flagged = dict(judged.groupBy("toxic").avg("predicted").collect())
     assert flagged[1] > 0.9
     assert flagged[0] < 0.01

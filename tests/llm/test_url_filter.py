@@ -6,7 +6,7 @@ import pytest
 from tests.llm.samples import by_id, prose, table
 from wardcast.llm.url_filter import judge_urls, mine_block_rules
 
-CURATED = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("free.example.org", "/casino/news", "allow")]
+CURATED = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("free.test", "/casino/news", "allow")]
 
 
 def labelled(spark, rows):
@@ -44,7 +44,7 @@ def test_hosts_paths_and_verdicts(spark, mined):
         "http://É.net:80/a\nb://c": ("É.net:80", "/a\nb://c", None, "allow"),
         "https://free.other.test/big-casino": ("free.other.test", "/big-casino", None, "block"),
         "https://casino.test/free": ("casino.test", "/free", None, "allow"),
-        "http://free.example.org/casino/news": ("free.example.org", "/casino/news", "free.example.org/casino/news", "allow"),
+        "http://free.test/casino/news": ("free.test", "/casino/news", "free.test/casino/news", "allow"),
         f"http://{'a.' * 20_000}net/": (f"{'a.' * 20_000}net", "/", "net/", "block"),
         "example.net/en/": ("", "", None, "allow"),
         None: ("", "", None, "allow"),

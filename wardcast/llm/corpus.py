@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.functions.text import quoted
 from wardcast.operators.joins import fits_in_broadcast, repeated_keys
 from wardcast.runtime import materialize
 
@@ -36,7 +37,7 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
 def without_documents(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``documents``, with all their columns, whose doc_id is null or not in ``rejected``."""
     ids = broadcast_if_small(rejected.select("doc_id"))
-    return documents.join(ids, "doc_id", "left_anti").select(*map(_quoted, documents.columns))
+    return documents.join(ids, "doc_id", "left_anti").select(*map(quoted, documents.columns))
 
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     if not n_repeated:
         return documents
     repeated = F.broadcast(repeated) if fits_in_broadcast(n_repeated) else repeated
-    row = F.struct(*map(_quoted, documents.columns))
+    row = F.struct(*map(quoted, documents.columns))
     chosen = documents.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
     chosen = chosen.agg(F.max_by(row, F.struct(or_empty("text"), F.to_json(row))).alias("row")).select("row.*")
     return chosen.unionByName(documents.join(repeated, "doc_id", "left_anti"))
@@ -57,7 +58,3 @@ def bounded_sample(rows: DataFrame, max_rows: int, *keys: str) -> DataFrame:
     # Thinning first keeps the rows that meet in the final selection near the bound, whatever the table's size.
     share = (2 * max_rows + 100) / max(rows.count(), 1)
     return rows.where(draw <= share).orderBy(draw, *keys).limit(max_rows)
-
-
-def _quoted(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")

@@ -59,7 +59,7 @@ def find_benchmark_items(
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
     items = shingles.with_words(benchmark.select("item_id", "text")).where(F.size("words") > 0)
     items = materialize(items.withColumn("pattern", F.xxhash64("words")))
-    patterns = items.select("pattern", "words", F.least(F.size("words"), F.lit(shingle_words)).alias("width")).distinct()
+    patterns = items.selectExpr("pattern", "words", f"least(size(words), {shingle_words}) AS width").distinct()
     size = F.size(shingles.shingle_set(F.col("words"), F.col("width")))
     patterns = materialize(patterns.withColumn("least_size", F.pow(2, F.length(F.bin(size)) - 1).cast("int")))
 

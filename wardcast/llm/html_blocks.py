@@ -34,7 +34,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 class Context(NamedTuple):
     """What the open elements say about the text inside them.
 
-    The region is ``furniture``, ``landmark`` (in an article or main element), ``named`` (content by its class) or ``none``.
+    The region is furniture, landmark (in an article or main element), named (content by its class) or none.
     """
 
     ancestors: frozenset[str] = frozenset()
@@ -151,7 +151,7 @@ class _BlockSplitter(HTMLParser):
 
 
 def leaf_blocks(html: str | None) -> list[Block]:
-    """The visible text of a page in order, with references decoded and white space collapsed. Any markup is accepted."""
+    """The visible text of any markup in order, with references decoded and white space collapsed."""
     splitter = _BlockSplitter()
     splitter.feed(html or "")
     if not _CUT_OFF_MARKUP.match(splitter.rawdata):

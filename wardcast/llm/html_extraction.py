@@ -89,5 +89,5 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
             for rows in text_slices(batch):
                 yield pa.array([main_text(html, model) for html in batch[rows].to_pylist()], pa.string())
 
-    extracted = use_all_cores(pages.select("page_id", "url", "html")).select("page_id", "url", extract("html").alias("text"))
-    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+    extracted = use_all_cores(pages.select("page_id", "url", "html")).withColumn("text", extract("html"))
+    return extracted.drop("html").withColumn("n_chars", F.length("text").cast("long"))

@@ -46,7 +46,8 @@ class MinHasher:
             # Only white space at the head of a text makes a part without a word.
             start += start < stop and not is_word[start]
             n_runs = stop - start - self.shingle_words + 1
-            own = np.sort(shingles[start : start + n_runs] if n_runs > 0 else _run_hashes(words[start:stop], stop - start))
+            own = shingles[start : start + n_runs] if n_runs > 0 else _run_hashes(words[start:stop], stop - start)
+            own = np.sort(own)
             sets.append(np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]))
         return sets
 

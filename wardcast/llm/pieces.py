@@ -35,7 +35,8 @@ class BatchCodec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         texts = pc.replace_substring(texts, SPACE_MARK, " ")
-        return self._encoder.encode(pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, self._lead)))
+        with_lead = pc.binary_replace_slice(texts, 0, 0, self._lead)
+        return self._encoder.encode(pc.if_else(pc.equal(texts, ""), texts, with_lead))
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""

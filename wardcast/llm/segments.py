@@ -44,7 +44,7 @@ def maximal_segments(rises: Iterable[tuple[int, float]], background: float) -> l
 class ChanceSegments:
     """The extreme-value law of Karlin and Altschul (1990).
 
-    By chance, n tokens hold a Poisson number of segments that score s or more, with mean ``rate * n * exp(-decay * s)``.
+    By chance, n tokens hold a Poisson number of segments of score s or more, with mean rate * n * exp(-decay * s).
     """
 
     rate: float

@@ -64,7 +64,8 @@ def windows(texts: DataFrame, width: int, length: int, stride: int) -> tuple[Dat
     worded = with_words(texts).where(F.size("words") >= width)
     last_start = F.greatest(F.size("words") - width - (length - stride), F.lit(0))
     started = worded.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(stride))))
-    rows, words = as_columns(started, (F.xxhash64(F.get("words", started.start + n)) for n in range(length + width - 1)))
+    n_words = length + width - 1
+    rows, words = as_columns(started, (F.xxhash64(F.get("words", started.start + n)) for n in range(n_words)))
     return as_columns(rows, (F.xxhash64(*words[n : n + width]) for n in range(length)))
 
 
