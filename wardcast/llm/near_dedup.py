@@ -3,8 +3,8 @@
 1. Documents with the same shingle set are folded into one representative.
 2. Each shared bucket gives one star, from its most typical member to the others, so n members cost n - 1 edges.
 3. Every edge is confirmed on the two exact sets, and the links are merged into components.
-4. One star can miss a link between two of its leaves. In buckets that still span several components, each member
-   outside the centre's component therefore gets a star of its own, to the members that an exact bound can't rule out.
+4. One star can miss a link between two of its leaves. Leaves of buckets that still span several components therefore
+   get stars of their own, to just the documents that an exact bound on the overlap can't rule out.
 
 So the components are those of all similar pairs that share a bucket, without a cap on buckets or partners.
 """
@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.llm.batches import small_batches
@@ -47,7 +47,9 @@ def near_duplicate_classes(documents: DataFrame, min_percent: int = 75, hasher:
 
     leaves = materialize(_star_leaves(representatives))
     roots = connected_components(_confirmed(leaves.select("centre", "doc_id"), texts, hasher, min_percent))
-    missed = materialize(_confirmed(_further_stars(leaves, roots, texts, hasher, min_percent), texts, hasher, min_percent))
+    unsettled = materialize(texts.join(broadcast_if_small(_unsettled_leaves(leaves, roots)), "doc_id"))
+    further = _further_stars(materialize(_rarest_shingles(unsettled, hasher, min_percent)), min_percent)
+    missed = materialize(_confirmed(further, unsettled.drop("component"), hasher, min_percent))
     if missed.count():
         roots = connected_components(roots.union(missed))
 
@@ -91,7 +93,7 @@ def _confirmed(edges: DataFrame, texts: DataFrame, hasher: MinHasher, min_percen
     """The distinct edges (centre, doc_id) whose exact sets are similar enough. Only their own texts are shuffled."""
     edges = materialize(edges.distinct())
     needed = edges.select(F.explode(F.array("centre", "doc_id")).alias("doc_id")).distinct()
-    texts = materialize(texts.join(broadcast_if_small(needed), "doc_id").withColumn("text", F.expr("binary(text)")))
+    texts = materialize(texts.join(broadcast_if_small(needed), "doc_id").selectExpr("doc_id", "binary(text) AS text"))
     paired = salted_join(edges, texts.toDF("centre", "centre_text"), "centre", "doc_id").join(texts, "doc_id")
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,52 +109,52 @@ def _confirmed(edges: DataFrame, texts: DataFrame, hasher: MinHasher, min_percen
     return paired.mapInArrow(confirm, "centre long, doc_id long")
 
 
-def _further_stars(
-    leaves: DataFrame, roots: DataFrame, texts: DataFrame, hasher: MinHasher, min_percent: int
-) -> DataFrame:
-    """The edges between leaves of one bucket that could still join two components.
+def _only_mixed(groups: DataFrame) -> DataFrame:
+    return groups.where("is_mixed").drop("is_mixed")
 
-    Such a link can rest only on shingles that occur in two components; the others are ``private`` and count against
-    it. This rules out, in linear time, the many documents that meet in a bucket merely through a common passage.
-    """
-    members = leaves.join(roots.toDF("doc_id", "root"), "doc_id", "left")
-    members = materialize(members.withColumn("component", F.coalesce("root", "doc_id")).drop("root"))
-    members = materialize(with_group_facts(members, "bucket", "doc_id", [F.expr(_SPANS_COMPONENTS)], _only_mixed))
-    open_texts = texts.join(broadcast_if_small(members.select("doc_id", "component").distinct()), "doc_id")
-
-    def could_link(n_shared: Column, n_union: Column) -> Column:
-        return 100 * n_shared >= min_percent * n_union
-
-    sizes = _public_sizes(open_texts, hasher).where(could_link(F.col("n_public"), F.col("n_shingles")))
-    members = materialize(members.join(sizes, "doc_id"))
-    fewest_private = F.min(F.col("n_shingles") - F.col("n_public")).alias("fewest_private")
-    members = with_group_facts(members, "bucket", "doc_id", [fewest_private])
-    members = materialize(members.where(could_link(F.col("n_public"), F.col("n_shingles") + F.col("fewest_private"))))
-
-    outsiders = salted_join(members, roots.toDF("centre", "root"), "centre", "doc_id", "left")
-    outsiders = outsiders.where("component != coalesce(root, centre)")
-    outsiders = outsiders.select("bucket", F.struct("doc_id", "component", "n_shingles", "n_public").alias("hub"))
-    most_shared = F.least("n_public", "hub.n_public")
-    edges = salted_join(members, outsiders, "bucket", "doc_id").where(
-        (F.col("component") != F.col("hub.component"))
-        & could_link(most_shared, F.col("n_shingles") + F.col("hub.n_shingles") - most_shared)
-    )
-    return edges.select(F.col("hub.doc_id").alias("centre"), "doc_id")
 
+def _unsettled_leaves(leaves: DataFrame, roots: DataFrame) -> DataFrame:
+    """The doc_id and component of the leaves that share a bucket with a leaf of another component."""
+    members = leaves.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    members = materialize(members.select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("component")))
+    mixed = with_group_facts(members, "bucket", "doc_id", [F.expr(_SPANS_COMPONENTS)], _only_mixed)
+    return mixed.select("doc_id", "component").distinct()
 
-def _only_mixed(groups: DataFrame) -> DataFrame:
-    return groups.where("is_mixed").drop("is_mixed")
 
+def _rarest_shingles(texts: DataFrame, hasher: MinHasher, min_percent: int) -> DataFrame:
+    """For each (doc_id, text, component), the shingles that could be the rarest one behind a link to another component.
 
-def _public_sizes(texts: DataFrame, hasher: MinHasher) -> DataFrame:
-    """For each (doc_id, text, component), n_shingles and how many of them another component has too, if any."""
+    ``reach`` is the most that the document can then share: that shingle and its more frequent ones. Shingles that no
+    other component has don't count, which settles the many documents that meet merely through a common passage.
+    """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            sets = hasher.hashed_sets(batch["text"])
-            yield batch.select(["doc_id", "component"]).append_column("shingles", [s.view(np.int64) for s in sets])
+            sets = [hashes.view(np.int64) for hashes in hasher.hashed_sets(batch["text"])]
+            yield batch.select(["doc_id", "component"]).append_column("shingles", sets)
+
+    sets = texts.mapInArrow(list_shingles, "doc_id long, component long, shingles array<long>")
+    uses = sets.selectExpr("doc_id", "component", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
+    facts = [F.expr(_SPANS_COMPONENTS), F.count("*").alias("n_uses")]
+    reach = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("n_uses"), "shingle")).cast("long")
+    shared = with_group_facts(uses, "shingle", "doc_id", facts, _only_mixed).withColumn("reach", reach).drop("n_uses")
+    return shared.where(f"100 * reach >= {min_percent} * size")
+
 
-    sets = materialize(texts.mapInArrow(list_shingles, "doc_id long, component long, shingles array<long>"))
-    uses = sets.selectExpr("doc_id", "component", "size(shingles) AS n_shingles", "explode(shingles) AS shingle")
-    public = with_group_facts(uses, "shingle", "doc_id", [F.expr(_SPANS_COMPONENTS)], _only_mixed)
-    return public.groupBy("doc_id", "n_shingles").agg(F.count("*").alias("n_public"))
+def _further_stars(rarest: DataFrame, min_percent: int) -> DataFrame:
+    """The edges between components that pass the positional filter of Xiao et al. (2008), which loses no link.
+
+    For each shingle, the documents outside its largest component are centres. The filter depends only on a partner's
+    size and reach, so a centre is tested against each such profile once, however many documents have it.
+    """
+    by_component = rarest.groupBy("shingle", "component").count()
+    largest = by_component.groupBy("shingle").agg(F.max(F.struct("count", "component")).component.alias("largest"))
+    centres = materialize(salted_join(rarest, largest, "shingle", "doc_id").where("component != largest"))
+    partners = rarest.selectExpr("struct(shingle, size, reach) AS profile", "doc_id", "component AS other")
+    profiles = partners.select("profile.shingle", "profile").distinct()
+    overlap = "least(reach, profile.reach)"
+    fitting = salted_join(centres, profiles, "shingle", "doc_id").where(
+        f"100 * {overlap} >= {min_percent} * (size + profile.size - {overlap})"
+    )
+    fitting = materialize(fitting.selectExpr("profile", "doc_id AS centre", "component"))
+    return salted_join(fitting, partners, "profile", "centre").where("component != other").select("centre", "doc_id")
