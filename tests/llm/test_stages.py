@@ -24,9 +24,10 @@ def test_planted_documents_go_at_their_own_stage(spark, tmp_path):
     write_tables(spark, tmp_path, [*texts.items(), (3, texts[3])], [(n, int(n % 5 == 0)) for n in range(150)])
 
     result = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
-    warehouse, left = Warehouse(spark, tmp_path / "out"), set(texts)
-    for (name, _), dropped in zip(corpus_pipeline.STAGES, [set(range(0, 200, 5)), {1, 303}, {301}, {302}]):
-        left -= dropped
+    warehouse, left = Warehouse(spark, tmp_path / "out"), [*texts, 3]
+    for (name, _), dropped in zip(corpus_pipeline.STAGES, [range(0, 200, 5), [1, 3, 303], [301], [302]]):
+        for doc_id in dropped:
+            left.remove(doc_id)
         kept = warehouse.read(name)
         assert kept.columns == documents(spark, []).columns
         assert sorted(kept.select("doc_id", "text").collect()) == [(n, texts[n]) for n in sorted(left)]

@@ -25,13 +25,15 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
 
 
-def broadcast_if_small(narrow: DataFrame) -> DataFrame:
+def broadcast_if_small(narrow: DataFrame, listing: str | None = None) -> DataFrame:
     """Compute and count a table of a few numbers per row, and mark it for broadcast if it is small enough.
 
     Joined to documents by id, a small table leaves the texts where they are; a large one shuffles them evenly.
+    Each element of the array column ``listing`` counts as a row.
     """
     stored = materialize(narrow)
-    return F.broadcast(stored) if fits_in_broadcast(stored.count()) else stored
+    (size,) = stored.agg(F.sum(F.size(listing)) if listing else F.count("*")).first()
+    return F.broadcast(stored) if fits_in_broadcast(size or 0) else stored
 
 
 def without_documents(documents: DataFrame, rejected: DataFrame) -> DataFrame:

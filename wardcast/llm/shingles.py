@@ -75,10 +75,11 @@ def exact_containment(documents: DataFrame, patterns: DataFrame, candidates: Dat
     ``patterns`` has one row per (pattern, width, words). Only the candidates' texts are shingled, once for each
     width, and the shingles are compared as text. Rows that share a doc_id get the best share among them.
     """
-    sets = patterns.select("pattern", "width", shingle_set(F.col("words"), F.col("width")).alias("wanted"))
-    pairs = broadcast_if_small(candidates.select("doc_id", "width", "pattern").distinct())
-    texts = documents.select("doc_id", "text").join(broadcast_if_small(pairs.drop("pattern").distinct()), "doc_id")
-    present = evaluate_once(with_words(texts), "present", shingle_set(F.col("words"), F.col("width"))).drop("words")
-    compared = lookup_join(present.join(pairs, ["doc_id", "width"]), sets, ["pattern", "width"], "inner")
+    sets = patterns.select("pattern", shingle_set(F.col("words"), F.col("width")).alias("wanted"))
+    listed = candidates.groupBy("doc_id", "width").agg(F.collect_set("pattern").alias("patterns"))
+    texts = documents.select("doc_id", "text").join(broadcast_if_small(listed, "patterns"), "doc_id")
+    present = evaluate_once(with_words(texts), "present", shingle_set(F.col("words"), F.col("width")))
+    pairs = present.select("doc_id", "present", F.explode("patterns").alias("pattern"))
+    compared = lookup_join(pairs, sets, ["pattern"], "inner")
     share = 1 - F.size(F.array_except("wanted", "present")) / F.size("wanted")
     return compared.groupBy("doc_id", "pattern").agg(F.max(F.round(share, 9)).alias("containment"))

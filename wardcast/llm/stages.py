@@ -23,8 +23,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that are less likely toxic than not, by a model of the labelled ones among them."""
-    model = fit_toxicity(docs, training_labels(spark, data_dir))
-    return docs.where(model.probability(F.col("text")) < 0.5)
+    return fit_toxicity(docs, training_labels(spark, data_dir)).keep_clean(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ texts gives each segment a p-value that allows for the text's length; the signif
 
 import math
 import string
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -105,9 +106,11 @@ class ToxicityModel:
     intercept: float
     slope: float
 
-    def probability(self, text: Column) -> Column:
-        """The probability that a text is toxic."""
-        return self._probability(_scan(self.lexicon, text, F.lit(ALL_FOLDS)))
+    def keep_clean(self, documents: DataFrame) -> DataFrame:
+        """The rows, with all their columns, whose ``text`` is less likely toxic than not. No shuffle."""
+        name = f"scan_{uuid.uuid4().hex}"
+        scanned = documents.withColumn(name, _scan(self.lexicon, F.col("text"), F.lit(ALL_FOLDS)))
+        return scanned.where(self._probability(F.col(name)) < 0.5).drop(name)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """One row per (doc_id, text): doc_id, score, predicted, and all significant ``passages``. No shuffle.
