@@ -4,11 +4,12 @@ Categories are coded by their mean target, so trees work with any number of ward
 the product of those means, which estimates a cell's usual level and would take many splits to learn.
 
 Trees can't predict beyond the values that they have seen. So where one number explains most of the
-target, they start from a straight line in that number and learn what it leaves over.
+target, they start from a straight line in that number and learn what it leaves over. Failing
+such a number, they start from the means of the pair of categories that interact most, if any do.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Model, regression
 from pyspark.ml.functions import array_to_vector
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.draws import uniform_draw
 from wardcast.models.features import Encoding, Features, category_of, code_column, number_of
+from wardcast.models.pairs import CategoryPair, strongest_pair
 from wardcast.models.regressor import Regressor
 from wardcast.operators.joins import text_size
 from wardcast.runtime import materialize, run_together
@@ -49,43 +51,48 @@ ROWS_PER_TASK = 1_000_000
 
 @dataclass(frozen=True)
 class TreeModel(Regressor):
-    """Fitted trees over the codes, added to a line with these ``slopes``.
+    """Fitted trees over the codes, added to a line with these ``slopes`` or to the means of a ``pair``.
 
     ``mean`` is the mean target, from which category codes deviate.
     """
 
     mean: float
     slopes: dict[str, float]
-    trees: Model
+    pair: CategoryPair | None
+    trees: Model | None
+
+    def with_inputs(self, encoded: DataFrame) -> DataFrame:
+        """Add what the trees see as ``_inputs``, and what they add to as ``_start``."""
+        level = math.prod((F.col(code_column(name)) + self.mean for name in self.encoding.categories), start=F.lit(1.0))
+        start = sum((F.col(code_column(name)) * slope for name, slope in self.slopes.items()), F.lit(0.0))
+        inputs = [level, *map(code_column, self.encoding.names)]
+        if self.pair:
+            encoded, start = self.pair.apply(encoded, self.mean), F.col("_pair_mean")
+            inputs.append(start)
+        return encoded.withColumns({"_inputs": array_to_vector(F.array(*inputs)), "_start": start})
 
     def score(self, encoded: DataFrame) -> DataFrame:
-        scored = self.trees.transform(_with_inputs(encoded, self.encoding, self.mean))
-        return scored.select(*encoded.columns, (F.col("prediction") + _line(self.slopes)).alias("prediction"))
+        scored = self.trees.transform(self.with_inputs(encoded))
+        return scored.select(*encoded.columns, (F.col("prediction") + F.col("_start")).alias("prediction"))
 
     def save(self, folder: str) -> dict:
         writes = [lambda: self.encoding.save(folder), lambda: self.trees.save(f"{folder}/trees")]
         encoding, _ = run_together(self.encoding.codes.sparkSession, writes)
-        return {"mean": self.mean, "slopes": self.slopes, "encoding": encoding}
+        pair = self.pair and self.pair.save(folder)
+        return {"mean": self.mean, "slopes": self.slopes, "pair": pair, "encoding": encoding}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, algorithm: str, saved: dict) -> "TreeModel":
         trees = TREE_CLASSES[algorithm][1].load(f"{folder}/trees")
-        return cls(algorithm, Encoding.load(spark, folder, saved["encoding"]), saved["mean"], saved["slopes"], trees)
-
-
-def _line(slopes: dict[str, float]) -> Column:
-    return sum((F.col(code_column(name)) * slope for name, slope in slopes.items()), F.lit(0.0))
+        encoding = Encoding.load(spark, folder, saved["encoding"])
+        pair = saved.get("pair") and CategoryPair.load(spark, folder, saved["pair"])
+        return cls(algorithm, encoding, saved["mean"], saved["slopes"], pair, trees)
 
 
 def _in_steps(value: Column) -> Column:
     return F.rint(value / LABEL_STEP) * LABEL_STEP
 
 
-def _with_inputs(encoded: DataFrame, encoding: Encoding, mean: float) -> DataFrame:
-    level = math.prod((F.col(code_column(name)) + mean for name in encoding.categories), start=F.lit(1.0))
-    return encoded.withColumn("_inputs", array_to_vector(F.array(level, *map(code_column, encoding.names))))
-
-
 class TreeTrainer:
     """Encodes the training rows once, for any number of fits.
 
@@ -127,15 +134,17 @@ class TreeTrainer:
             .withColumn("_is_watched", uniform_draw(SEED, "boosting", key) < WATCHED_SHARE)
             .select("_label", "_is_watched", *map(code_column, features.names))
         )
+        self._pair = None if self._lines else strongest_pair(self._encoded, features.categories, self.mean)
 
     def fit(self, algorithm: str, features: Features, seed: int, **settings: object) -> TreeModel:
         """Fit on some or all of the features. ``settings`` are parameters of Spark's estimator."""
         encoding = self.encoding.only(features.names)
         lines = sorted(line for line in self._lines if line[1] in features.numbers)
         slopes = {name: slope for _, name, slope in lines[-1:]}
-        left_over = self._encoded.withColumn("label", F.col("_label") - _in_steps(_line(slopes)))
+        pair = self._pair if self._pair and set(self._pair.names) <= set(features.categories) else None
+        model = TreeModel(algorithm, encoding, self.mean, slopes, pair, trees=None)
+        left_over = model.with_inputs(self._encoded).withColumn("label", F.col("_label") - _in_steps(F.col("_start")))
         estimator = TREE_CLASSES[algorithm][0](featuresCol="_inputs", seed=seed, **settings)
         if "validationTol" in settings and self._encoded.select("_is_watched").distinct().count() == 2:
             estimator.setValidationIndicatorCol("_is_watched")
-        trees = estimator.fit(_with_inputs(left_over, encoding, self.mean))
-        return TreeModel(algorithm, encoding, self.mean, slopes, trees)
+        return replace(model, trees=estimator.fit(left_over))
