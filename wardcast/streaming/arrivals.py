@@ -26,18 +26,18 @@ def stream_csv_ingest(
     rejected = Ledger(
         warehouse, "ingest_rejects", "line_id bigint, file_name string, line_no bigint, reason string, line_text string"
     )
-    counts = [f"n_{outcome}" for outcome in csv_lines.OUTCOMES]
     tally = Ledger(
         warehouse,
         "ingest_tally",
-        "file_name string, n_loaded bigint, n_rejected bigint, n_skipped bigint, last_key bigint",
+        "file_name string, n_loaded bigint, n_rejected bigint, n_skipped bigint",
         ["file_name"],
-        [*totals(*counts), "max(last_key) AS last_key"],
+        totals("n_loaded", "n_rejected", "n_skipped"),
     )
+    keys = Ledger(warehouse, "ingest_keys", "outcome string, id_key bigint", ["outcome"], ["max(id_key) AS id_key"])
 
     def ingest(batch: DataFrame, batch_no: int) -> None:
         has_numbers = "line_no" in batch.columns
-        (last_key,) = tally.read(before=batch_no).agg(F.zeroifnull(F.max("last_key"))).first()
+        (last_key,) = keys.read(before=batch_no).agg(F.zeroifnull(F.max("id_key"))).first()
         lines = use_all_cores(batch if has_numbers else number_lines(batch))
         judged = materialize(csv_lines.judge_lines(lines, first_key=last_key + 1))
         judged = judged if has_numbers else judged.withColumn("line_id", F.col("id_key"))
@@ -45,12 +45,13 @@ def stream_csv_ingest(
         changes = {
             loaded: judged.where("outcome = 'loaded'").select(*csv_lines.LOADED_COLUMNS, "file_name", "line_no"),
             rejected: judged.where("outcome = 'rejected'").select(*csv_lines.QUARANTINE_COLUMNS),
-            tally: judged.select("file_name", *flags, F.col("id_key").alias("last_key")),
+            tally: judged.select("file_name", *flags),
+            keys: judged,
         }
         add_together(batch_no, changes)
 
     catch_up(warehouse, tally.name, stream_table(spark, data_dir, "crime_lines", files_per_batch), ingest)
-    return tally.read().drop("last_key")
+    return tally.read()
 
 
 def stream_latest_reports(
