@@ -122,7 +122,6 @@ def propose_schema(lines: DataFrame) -> DataFrame:
     names = (
         lines.where("line_no = 1")
         .agg(F.min_by("line_text", "line_id").alias("header"))
-        .where("header IS NOT NULL")
         .select(_fields(F.col("header")).alias("fields"))
         .select(F.expr(f"array({', '.join(map(_text, EXPORT_FIELDS))}) AS fields"))
         .select(F.posexplode("fields").alias("position", "title"))
