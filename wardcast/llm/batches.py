@@ -8,13 +8,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from wardcast.runtime import ship_package
 
 SLICE_BYTES = 2 << 20
-MAX_CACHED_PARTS = 500_000
 MAX_CACHED_CHARS = 40
 
 # Each text counts this much on top of its length, so that a slice of tiny texts is bounded too.
 _BYTES_PER_TEXT = 1024
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and have texts sent to Python a few slices at a time unless the session says otherwise.
+
+    The JVM and the worker each keep buffers of several batches outside the heap, so large batches cost much memory.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
 
 
 def byte_set(characters: str) -> np.ndarray:
@@ -67,10 +80,13 @@ def cut_texts(texts: pa.Array, cut_between: np.ndarray) -> tuple[pa.Array, np.nd
 class PartEncoder:
     """Turns texts into ids part by part, for a tokenizer that never looks across the given cuts.
 
-    The ids of the first ``MAX_CACHED_PARTS`` short parts are remembered; the frequent words are among them.
+    The ids of the first ``max_cached`` short parts are remembered; the frequent words are among them.
     """
 
-    def __init__(self, cut_between: np.ndarray, encode_parts: Callable[[list[str]], Iterable[Iterable[int]]]):
+    def __init__(
+        self, cut_between: np.ndarray, encode_parts: Callable[[list[str]], Iterable[Iterable[int]]], max_cached: int
+    ):
+        self._max_cached = max_cached
         self._cut_between = cut_between
         self._encode_parts = encode_parts
         self._known: dict[str, bytes] = {}
@@ -87,6 +103,6 @@ class PartEncoder:
         unknown = [position for position, ids in enumerate(packed) if ids is None]
         for position, ids in zip(unknown, self._encode_parts([parts[position] for position in unknown])):
             packed[position] = array("i", ids).tobytes()
-            if len(self._known) < MAX_CACHED_PARTS and len(parts[position]) <= MAX_CACHED_CHARS:
+            if len(self._known) < self._max_cached and len(parts[position]) <= MAX_CACHED_CHARS:
                 self._known[parts[position]] = packed[position]
         return packed

@@ -11,11 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.llm.batches import text_slices
+from wardcast.llm.batches import prepare_workers, text_slices
 from wardcast.llm.corpus import bounded_sample
 from wardcast.llm.crf import ChainModel, fit_chain_model
 from wardcast.llm.html_blocks import Block, leaf_blocks, page_features
-from wardcast.runtime import materialize, ship_package, use_all_cores
+from wardcast.runtime import materialize, use_all_cores
 
 CHAIN_BLOCKS = 64
 
@@ -39,7 +39,7 @@ def fit_extractor(pages: DataFrame, max_pages: int = 500) -> ChainModel:
     main element. Long pages are cut into chains of ``CHAIN_BLOCKS``, of which 4 * ``max_pages`` at most are fitted.
     Without any labelled page, the model is ``PRIOR_WEIGHTS``.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     main_text = F.col("main_text") if "main_text" in pages.columns else F.lit(None)
     examples = pages.select("page_id", "html", main_text.cast("string").alias("main_text"))
     examples = examples.where(F.col("main_text").isNotNull() | F.col("html").rlike(r"(?i)<(article|main)[\s>]"))
@@ -81,7 +81,7 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     Null or empty html, or a page without content, gives the empty text. Pages of any length and depth are read
     whole. Repeated rows, null ids and null URLs are passed on, and other columns are ignored.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

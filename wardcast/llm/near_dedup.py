@@ -18,12 +18,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardcast.llm.batches import small_batches
+from wardcast.llm.batches import prepare_workers, small_batches
 from wardcast.llm.components import connected_components
 from wardcast.llm.corpus import broadcast_if_small, one_row_per_id
 from wardcast.llm.groups import salted_join, with_group_facts
 from wardcast.llm.minhash import MinHasher
-from wardcast.runtime import materialize, ship_package, use_all_cores
+from wardcast.runtime import materialize, use_all_cores
 
 _SPANS_COMPONENTS = "min(component) != max(component) AS is_mixed"
 
@@ -38,7 +38,7 @@ def near_duplicate_classes(documents: DataFrame, min_percent: int = 75, hasher:
     A null text or one without words has no shingles and is linked to nothing. Of rows that share a doc_id, the text
     that sorts last counts. Rows without an id and other columns are ignored, and an empty table gives no rows.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     texts = one_row_per_id(documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL"))
     sketches = materialize(_sketches(use_all_cores(texts), hasher))
     first_copy = F.min("doc_id").alias("node")

@@ -14,7 +14,7 @@ import ahocorasick
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 SPACE_MARK = "▁"
-MAX_CACHED_TRANSITIONS = 1 << 18
+MAX_CACHED_TRANSITIONS = 80_000
 
 _Piece = ModelProto.SentencePiece
 

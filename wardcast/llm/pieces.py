@@ -10,10 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.llm.batches import PartEncoder, flat_bytes, small_batches, text_slices
+from wardcast.llm.batches import PartEncoder, flat_bytes, prepare_workers, small_batches, text_slices
 from wardcast.llm.corpus import or_empty
 from wardcast.llm.piece_lattice import SPACE_MARK, PieceLattice
-from wardcast.runtime import ship_package, use_all_cores
+from wardcast.runtime import use_all_cores
+
+MAX_CACHED_WORDS = 170_000
 
 _LISTS_PER_SLICE = 256
 
@@ -28,7 +30,7 @@ class BatchCodec:
         cut_between[:, 0x80:0xC0] = False
         for pair in {pair for piece in map(str.encode, lattice.scores) for pair in zip(piece, piece[1:])}:
             cut_between[pair] = False
-        self._encoder = PartEncoder(cut_between, lambda parts: map(lattice.encode, parts))
+        self._encoder = PartEncoder(cut_between, lambda parts: map(lattice.encode, parts), MAX_CACHED_WORDS)
         self._surfaces = pa.array(lattice.surfaces, pa.large_binary())
         self._lead = " " if lattice.adds_leading_space else ""
 
@@ -55,7 +57,7 @@ class PieceCodec:
     """A SentencePiece model file, read here and sent to the executors. Its ids equal the sentencepiece library's."""
 
     def __init__(self, spark: SparkSession, model_file: str):
-        ship_package(spark)
+        prepare_workers(spark)
         serialized_model = Path(model_file).read_bytes()
         # An unsupported model is refused here rather than in every task.
         _batch_codec(serialized_model)

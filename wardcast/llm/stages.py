@@ -7,7 +7,6 @@ stays empty. A row without a doc_id can't be named by a verdict, so only the tox
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardcast.llm.corpus import one_row_per_id, read_corpus_table, tokenizer_path, without_documents
 from wardcast.llm.decontamination import find_benchmark_items

@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardcast.llm.batches import SLICE_BYTES, PartEncoder, small_batches
+from wardcast.llm.batches import SLICE_BYTES, PartEncoder, prepare_workers, small_batches
 from wardcast.llm.corpus import bounded_sample, or_empty
 from wardcast.llm.token_shards import NO_DOC_ID, ShardReader, locate, write_shard
 from wardcast.llm.tokenizing import text_encoder
-from wardcast.runtime import ship_package, spread
+from wardcast.runtime import spread
 from wardcast.sources import files
 
 # The dictionary is for short documents, so it learns from those.
@@ -69,7 +69,7 @@ def write_token_store(
     and rows without one come first. An empty table gives a store without shards. Other columns are ignored.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = documents.select(F.coalesce(F.col("doc_id"), F.lit(NO_DOC_ID)).alias("doc_id"), or_empty("text"))
     tokenizer_json = Path(tokenizer_file).read_text("utf-8")
     id_bytes = 2 if max(end_id, *Tokenizer.from_str(tokenizer_json).get_vocab().values()) < 2**16 else 4
@@ -124,7 +124,7 @@ def read_token_store(
     With ``doc_ids``, only those documents' frames are read. ``packed`` gives the ids as little-endian unsigned
     32-bit integers in one binary value instead of an array.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     shards = read_manifest(spark, path)
     if doc_ids is not None:
         wanted = F.lit(list(doc_ids)).cast("array<long>")

@@ -11,6 +11,8 @@ from tokenizers import Tokenizer
 
 from wardcast.llm.batches import WHITE_SPACE, PartEncoder, byte_set
 
+MAX_CACHED_WORDS = 500_000
+
 _PARTS_PER_CALL = 512
 _NO_CUTS = np.zeros((256, 256), bool)
 _WORD_ENDS = np.outer(~WHITE_SPACE, WHITE_SPACE) | np.outer(byte_set(string.ascii_letters), byte_set(".,"))
@@ -47,4 +49,4 @@ def text_encoder(tokenizer_json: str, by_words: bool) -> PartEncoder:
             encoded.update(zip(others, encode_each(others)))
             yield from map(encoded.get, some)
 
-    return PartEncoder(_WORD_ENDS if by_words else _NO_CUTS, encode_parts)
+    return PartEncoder(_WORD_ENDS if by_words else _NO_CUTS, encode_parts, MAX_CACHED_WORDS)

@@ -21,10 +21,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardcast.llm.batches import as_list, byte_set, cut_texts, small_batches, text_slices
+from wardcast.llm.batches import as_list, byte_set, cut_texts, prepare_workers, small_batches, text_slices
 from wardcast.llm.corpus import bounded_sample, broadcast_if_small, or_empty
 from wardcast.llm.segments import ChanceSegments, maximal_segments
-from wardcast.runtime import materialize, ship_package, use_all_cores
+from wardcast.runtime import materialize, use_all_cores
 
 STEM_CHARS = 5
 MAX_TOKEN_CHARS = 40
@@ -146,7 +146,7 @@ def fit_toxicity(
     Without examples of both kinds, every text gets the same score; without toxic ones it is below 0.5.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     labelled = documents.select("doc_id", or_empty("text")).join(
