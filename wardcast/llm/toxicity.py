@@ -175,47 +175,50 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([tokens.dictionary, *counts.reshape(len(_CELLS), n_tokens)], ["token", *_CELLS])
 
 
-def _outside(counts: dict, label: str, left_out: int):
-    return sum(counts[f"{label}_{fold}"] for fold in range(N_FOLDS) if fold != left_out)
+def _without_each_fold(cells: np.ndarray) -> np.ndarray:
+    """Rows of ``_CELLS`` as clean and toxic counts by row and left-out fold."""
+    by_fold = cells.reshape(-1, 2, N_FOLDS).swapaxes(0, 1)
+    overall = by_fold.sum(axis=2, keepdims=True)
+    return np.concatenate([overall - by_fold, overall], axis=2)
 
 
 def _fit_lexicon(examples: DataFrame, prior_strength: float, min_log_odds: float, max_entries: int) -> Lexicon:
     sums = [F.coalesce(F.sum(cell), F.lit(0)).alias(cell) for cell in _CELLS]
     counts = examples.mapInArrow(_count_tokens, "token string, " + ", ".join(f"{cell} long" for cell in _CELLS))
-    counts = counts.where(F.length("token").between(1, MAX_TOKEN_CHARS))
-    counts = materialize(counts.groupBy("token").agg(*sums).withColumn("stem", F.left("token", F.lit(STEM_CHARS))))
-    totals = counts.agg(*sums).first().asDict()
-    of_token = {cell: F.col(cell) for cell in _CELLS}
-    of_stem = {cell: F.col(f"stem_{cell}") for cell in _CELLS}
-    of_siblings = {cell: of_stem[cell] - of_token[cell] for cell in _CELLS}
-
-    def log_odds(*levels: dict[str, Column]) -> Column:
-        by_fold = []
-        for fold in range(N_FOLDS + 1):
-            corpus_odds = (_outside(totals, "toxic", fold) + 1) / (_outside(totals, "clean", fold) + 1)
-            share = corpus_odds / (1 + corpus_odds)
-            for level in levels:
-                toxic, clean = _outside(level, "toxic", fold), _outside(level, "clean", fold)
-                share = (toxic + prior_strength * share) / (toxic + clean + prior_strength)
-            by_fold.append(-F.log((1 / share - 1) * corpus_odds))
-        return F.array(*by_fold)
-
-    rated = counts.withColumns({f"stem_{cell}": F.sum(cell).over(Window.partitionBy("stem")) for cell in _CELLS})
-    rated = rated.select(
-        F.struct("token", _outside(of_token, "toxic", ALL_FOLDS), log_odds(of_siblings, of_token)).alias("own"),
-        F.struct(F.concat("stem", F.lit("*")), _outside(of_stem, "toxic", ALL_FOLDS), log_odds(of_stem)).alias("stem"),
+    counts = materialize(counts.where(F.length("token").between(1, MAX_TOKEN_CHARS)).groupBy("token").agg(*sums))
+    all_clean, all_toxic = _without_each_fold(np.array(counts.agg(*sums).first())) + 1
+
+    def log_odds(*levels: np.ndarray) -> np.ndarray:
+        share = all_toxic / (all_toxic + all_clean)
+        for clean, toxic in levels:
+            share = (toxic + prior_strength * share) / (toxic + clean + prior_strength)
+        return np.log(share / (1 - share) * all_clean / all_toxic)
+
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            of_token, of_stem = (_without_each_fold(batch[name].flatten().to_numpy()) for name in ("own", "shared"))
+            by_token, by_stem = log_odds(of_stem - of_token, of_token), log_odds(of_stem)
+            # A harmless token with a toxic stem is listed too, so that it doesn't inherit the stem's score.
+            listed = np.flatnonzero(np.maximum(by_token, by_stem).max(axis=1) >= min_log_odds)
+            for name, (_, toxic), scores in (("token", of_token, by_token), ("stem", of_stem, by_stem)):
+                by_fold = pa.array(list(scores[listed]), pa.list_(pa.float64()))
+                columns = [batch[name].take(listed), toxic[listed, ALL_FOLDS], by_fold]
+                yield pa.record_batch(columns, ["entry", "uses", "log_odds"])
+
+    stemmed = counts.withColumn("stem", F.concat(F.left("token", F.lit(STEM_CHARS)), F.lit("*"))).select(
+        "token",
+        "stem",
+        F.array(*_CELLS).alias("own"),
+        F.array(*[F.sum(cell).over(Window.partitionBy("stem")) for cell in _CELLS]).alias("shared"),
     )
-    own, stem = (F.col(name).cast("struct<entry:string, uses:long, log_odds:array<double>>") for name in rated.columns)
-    # A harmless token with a toxic stem is listed too, so that it doesn't inherit the stem's score.
-    rated = rated.where(F.array_max(F.concat(own.log_odds, stem.log_odds)) >= min_log_odds)
-    entries = rated.select(F.inline(F.array(own, stem))).distinct()
-    entries = entries.orderBy(F.desc("uses"), "entry").limit(max_entries).collect()
+    entries = stemmed.mapInArrow(list_entries, "entry string, uses long, log_odds array<double>")
+    entries = entries.dropDuplicates(["entry"]).orderBy(F.desc("uses"), "entry").limit(max_entries).collect()
 
     scores = np.array([*(row.log_odds for row in entries), [0.0] * (N_FOLDS + 1)])
     scores[scores < min_log_odds] = 0
-    listed = sum(row.uses for row in entries if row.log_odds[ALL_FOLDS] >= min_log_odds and row.entry[-1] != "*")
+    n_listed = sum(row.uses for row in entries if row.log_odds[ALL_FOLDS] >= min_log_odds and row.entry[-1] != "*")
     # The other tokens make up nearly all of clean text, and this share of toxic text.
-    background = math.log1p(-(listed + 1) / (_outside(totals, "toxic", ALL_FOLDS) + 2))
+    background = math.log1p(-(n_listed + 1) / (all_toxic[0, ALL_FOLDS] + 1))
     return Lexicon(pd.Index([row.entry for row in entries], dtype=object), scores, background)
 
 
