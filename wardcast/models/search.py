@@ -119,14 +119,22 @@ class Trainer:
     def _trees(self) -> TreeTrainer:
         return TreeTrainer(self.rows, self.features, self.target, self.key)
 
+    def prepare(self, algorithms: Sequence[str]) -> None:
+        """Make the passes that a later fit will need, whichever of these algorithms it is for."""
+        if set(algorithms) <= set(TREE_CLASSES):
+            self._tree_trainer()
+
+    def _tree_trainer(self) -> TreeTrainer:
+        with self._trees_lock:
+            return self._trees
+
     def fit(self, candidate: Candidate) -> Regressor:
         """Fit one candidate. Without any rows, the result is a model that predicts 0."""
         if candidate.algorithm == "poisson":
             count = F.greatest(F.rint(self.target), F.lit(0))
             return fit_poisson(self.rows, candidate.features, count, **candidate.settings)
         if candidate.algorithm in TREE_CLASSES:
-            with self._trees_lock:
-                trees = self._trees
+            trees = self._tree_trainer()
             if trees.n_rows:
                 return trees.fit(candidate.algorithm, candidate.features, self.seed, **candidate.settings)
             candidate = Candidate.default("linear", candidate.features)

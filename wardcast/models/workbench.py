@@ -3,6 +3,7 @@
 import json
 import time
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from wardcast.models.daily_forecasters import LEARNED_FORECASTERS, DailyForecast
 from wardcast.models.features import Features
 from wardcast.models.registry import ModelRegistry
 from wardcast.operators.forecast_results import results_json
-from wardcast.runtime import releasing_scratch
+from wardcast.runtime import releasing_scratch, run_together
 from wardcast.settings import SEED
 from wardcast.sources.schemas import feature_key
 from wardcast.sources.warehouse import Warehouse
@@ -62,7 +63,8 @@ class Workbench:
         first = search.Candidate.default(algorithms[0], features)
         if tune or len(algorithms) > 1 or "validationTol" in first.settings:
             contest = search.Search(rows, features, F.col(target), metric, seed, key)
-            trials = contest.tune(algorithms) if tune else contest.compare_algorithms(algorithms)
+            steps = contest.tune if tune else contest.compare_algorithms, trainer.prepare
+            trials, _ = run_together(rows.sparkSession, [partial(step, algorithms) for step in steps])
             best = search.best_trial(trials)
             model = trainer.fit(best.settled())
         else:

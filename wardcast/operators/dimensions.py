@@ -66,29 +66,34 @@ def _numbered_dates(days: DataFrame) -> DataFrame:
     )
 
 
-def all_lists(crimes: DataFrame) -> tuple[dict[str, DataFrame], list[str], int]:
-    """From one pass: the lists ``wards``, ``types`` and ``dates``, the names of the types and the number of reports."""
-    keys = ["ward", "primary_type", "event_date"]
-    dated = reports.with_clean_type(reports.with_event_date(crimes))
-    counts = materialize(
-        dated.groupingSets([[key] for key in keys], *keys).agg(
-            F.count("*").alias("n_records"), (F.grouping("primary_type") == 0).alias("is_type")
+class StudyLists:
+    """The names of the study ``types``, the number of reports and all three lists, from one pass over the reports."""
+
+    def __init__(self, crimes: DataFrame):
+        keys = ["ward", "primary_type", "event_date"]
+        dated = reports.with_clean_type(reports.with_event_date(crimes))
+        self._counts = materialize(
+            dated.groupingSets([[key] for key in keys], *keys).agg(
+                F.count("*").alias("n_records"), (F.grouping("primary_type") == 0).alias("is_type")
+            )
         )
-    )
-    types = counts.where("is_type").select("primary_type", "n_records")
-    top, (n_reports,) = run_together(
-        crimes.sparkSession,
-        [
-            types.orderBy(F.desc("n_records"), "primary_type").limit(settings.N_TOP_TYPES).collect,
-            types.agg(F.zeroifnull(F.sum("n_records"))).first,
-        ],
-    )
-    lists = {
-        "wards": _ranked_wards(counts),
-        "types": _ranked_types(crimes.sparkSession, top, n_reports),
-        "dates": _numbered_dates(counts.where(reports.in_span())),
-    }
-    return lists, [row.primary_type for row in top], n_reports
+        types = self._counts.where("is_type").select("primary_type", "n_records")
+        self._top, (self.n_reports,) = run_together(
+            crimes.sparkSession,
+            [
+                types.orderBy(F.desc("n_records"), "primary_type").limit(settings.N_TOP_TYPES).collect,
+                types.agg(F.zeroifnull(F.sum("n_records"))).first,
+            ],
+        )
+        self.types = [row.primary_type for row in self._top]
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The same as ``ward_list``, ``type_list`` and ``date_list``, by table name."""
+        return {
+            "wards": _ranked_wards(self._counts),
+            "types": _ranked_types(self._counts.sparkSession, self._top, self.n_reports),
+            "dates": _numbered_dates(self._counts.where(reports.in_span())),
+        }
 
 
 def observed_days(crimes: DataFrame) -> list[date]:

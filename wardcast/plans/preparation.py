@@ -23,16 +23,16 @@ def write_facts(warehouse: Warehouse, crimes: DataFrame) -> DataFrame:
 
     This takes two passes over ``crimes``. The facts are stored by year, so that later stages read only their own.
     """
-    lists, types, n_before = dimensions.all_lists(crimes)
+    lists = dimensions.StudyLists(crimes)
 
     def confirm(written: DataFrame) -> None:
-        warehouse.report("kept_reports", n_before=n_before, n_after=require_unique(written, "id_key"))
+        warehouse.report("kept_reports", n_before=lists.n_reports, n_after=require_unique(written, "id_key"))
 
     facts, _ = run_together(
         warehouse.spark,
         [
-            lambda: warehouse.replace("kept_reports", reports.fact_table(crimes, types), confirm, ["event_year"]),
-            lambda: warehouse.replace_all(lists),
+            lambda: warehouse.replace("kept_reports", reports.fact_table(crimes, lists.types), confirm, ["event_year"]),
+            lambda: warehouse.replace_all(lists.tables()),
         ],
     )
     return facts
