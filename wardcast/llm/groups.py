@@ -45,26 +45,27 @@ def with_prefix_sums(rows: DataFrame, key: str, order: Sequence[Column], amount:
     Rows are sorted into ranges, so a large group spans many tasks. Each sums its own stretch, which is then
     shifted by the totals of the stretches before it. Null is a key like any other.
     """
+    stretch = F.struct(F.col(key).alias("group"), F.spark_partition_id().alias("range"))
     ranged = materialize(
         rows.withColumn("_row", F.monotonically_increasing_id())
         .orderBy(key, *order, "_row")
-        .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id(), "amount": amount})
+        .withColumns({"_stretch": stretch, "_row": F.monotonically_increasing_id(), "amount": amount})
     )
-    in_group = Window.partitionBy("_key")
-    so_far = in_group.orderBy("_stretch")
+    in_group = Window.partitionBy("_stretch.group")
+    so_far = in_group.orderBy("_stretch.range")
     stretches = (
-        ranged.groupBy(F.col(key).alias("_key"), F.col("_range").alias("_stretch"))
+        ranged.groupBy("_stretch")
         .agg(F.sum("amount").alias("sum"), F.count("*").alias("size"))
         .select(
-            "_key",
             "_stretch",
             (F.sum("sum").over(so_far) - F.col("sum")).alias("_shift"),
             (F.sum("size").over(so_far) - F.col("size")).alias("_first"),
             F.sum("sum").over(in_group).alias("total"),
         )
     )
-    in_stretch = Window.partitionBy(key, "_range").orderBy("_row")
-    return ranged.join(stretches, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_range") == F.col("_stretch"))).select(
+    # The join and this window have the same key, and so share one shuffle.
+    in_stretch = Window.partitionBy("_stretch").orderBy("_row")
+    return ranged.join(stretches, "_stretch").select(
         *rows.columns,
         "amount",
         (F.col("_shift") + F.sum("amount").over(in_stretch) - F.col("amount")).alias("before"),
