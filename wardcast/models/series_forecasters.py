@@ -2,7 +2,7 @@
 
 Each series has a level: its mean, with older dates counting less and less. The known-ahead columns move a date away
 from the level by a share of the series' size. Those shares are learned per target from all series together, so a
-short series profits from the others. Levels and shares are tables, so no model grows on the driver.
+short series profits from the others. Levels and shares are tables, so nothing large is collected.
 """
 
 import math
