@@ -25,7 +25,7 @@ def report(spark, rows, templates=None):
 def test_the_bands_meet_the_miss_probability_for_every_passage_size():
     settings = ScanSettings()
     sizes = range(1, settings.passage + 1)
-    assert {settings.band_rows(size) for size in sizes} == {1, 2}
+    assert [settings.band_rows(size) for size in sizes] == [1, 1, 1, 2, 2]
     assert all(settings.collision_probability(size, settings.band_rows(size)) >= 0.9999 for size in sizes)
 
 

@@ -40,8 +40,9 @@ class ScanSettings:
 
     @property
     def n_row_pairs(self) -> int:
-        """Half the signature's length, which suffices for a single shingle in bands of one row."""
-        return math.ceil(math.log(self.miss_probability) / math.log1p(-self.least_similarity(1)) / 2)
+        """Half the signature's length: enough for one shingle in bands of one row, and a passage in bands of two."""
+        missed_by_a_pair = max((1 - self.least_similarity(1)) ** 2, 1 - self.least_similarity(self.passage) ** 2)
+        return math.ceil(math.log(self.miss_probability, missed_by_a_pair))
 
     def collision_probability(self, size: int, band_rows: int) -> float:
         """The least chance that a passage of ``size`` shingles shares a band with the window that holds it."""
