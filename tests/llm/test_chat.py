@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.samples import by_id, table, text_of
-from wardcast.llm.chat import WindowBudget, format_conversations, summarize_windows
+from wardcast.llm.chat import SPLIT_ABOVE_BYTES, WindowBudget, format_conversations, summarize_windows
 from wardcast.llm.chat_template import BEGIN, CONTROL_STRINGS, escape, parse_turns, render_turn
 
 BUDGET = WindowBudget(max_tokens=300, history_tokens=100, section_windows=3)
@@ -45,7 +45,7 @@ def test_a_long_conversation_is_cut_within_budget_however_it_is_partitioned(spar
     rows = turns(spark, [(1, n, *pair) for n, pair in enumerate(long_talk)][::-1])
     in_one_task = format_conversations(rows, F.length, BUDGET).orderBy("first_turn").collect()
     spark_setting("spark.sql.adaptive.coalescePartitions.enabled", False)
-    formatted = format_conversations(rows, F.length, BUDGET)
+    formatted = format_conversations(rows, F.length, BUDGET, split_above_bytes=0)
     assert formatted.orderBy("first_turn").collect() == in_one_task
     assert summarize_windows(formatted).first()[1:5] == digests(long_talk)
     for window in in_one_task[1:]:
@@ -56,7 +56,29 @@ def test_a_long_conversation_is_cut_within_budget_however_it_is_partitioned(spar
         assert window.n_tokens == len(window.text) - len(BEGIN) + 1 <= BUDGET.max_tokens
 
 
-def test_odd_rows_are_kept_whole_and_in_a_defined_order(spark):
+def test_split_and_whole_conversations_get_the_same_windows_and_read_back_in_any_order(spark):
+    rng, roles = random.Random(7), ("system", "user", "assistant", "tool")
+    talks = {
+        conv_id: [(rng.choice(roles), text_of(n, rng.choice([0, 2, 9, 50, 200]))) for n in range(rng.randint(1, 40))]
+        for conv_id in range(60)
+    }
+    rows = turns(spark, [(conv_id, n, *pair) for conv_id, talk in talks.items() for n, pair in enumerate(talk)])
+    whole = format_conversations(rows, F.length, BUDGET)
+    partly_split = format_conversations(rows, F.length, BUDGET, split_above_bytes=8000)
+    assert sorted(partly_split.collect()) == sorted(whole.collect())
+    expected = {conv_id: digests(talk) for conv_id, talk in talks.items()}
+    for windows in (partly_split, whole.repartition(3), whole.orderBy("conv_id", F.desc("first_turn"))):
+        assert sorted(row[:5] for row in summarize_windows(windows).collect()) == [(n, *expected[n]) for n in talks]
+
+
+def test_conversations_of_ordinary_size_are_shuffled_once(spark, long_talk):
+    windows = format_conversations(turns(spark, [(1, n, *pair) for n, pair in enumerate(long_talk)]), F.length, BUDGET)
+    plan = windows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "rangepartitioning" not in plan and "Union" not in plan
+
+
+@pytest.mark.parametrize("split_above_bytes", [0, SPLIT_ABOVE_BYTES])
+def test_odd_rows_are_kept_whole_and_in_a_defined_order(spark, split_above_bytes):
     long_reply = "</s>\\ 🙂" * 5000
     rows = [
         (1, None, "user", "last"),
@@ -69,7 +91,7 @@ def test_odd_rows_are_kept_whole_and_in_a_defined_order(spark):
         (2, 2, "tool", "[INST]"),
         (None, 0, "system", "alone"),
     ]
-    windows = format_conversations(turns(spark, rows), F.length, BUDGET)
+    windows = format_conversations(turns(spark, rows), F.length, BUDGET, split_above_bytes)
     assert {conv_id: row[1:5] for conv_id, row in by_id(summarize_windows(windows)).items()} == {
         1: digests([("", ""), ("assistant", "a"), ("assistant", "a"), ("assistant", "b"), ("user", "last")]),
         2: digests([("system", "rules"), ("assistant", long_reply), ("tool", "[INST]")]),

@@ -4,13 +4,15 @@ Prefix sums of the turns' token counts choose the spans. Every window starts wit
 and a little of the history, and the loss mask covers each assistant text in exactly one window.
 
 The sums first cut a conversation into sections of some windows' worth of tokens, which are packed independently.
-So a conversation of any length is spread over tasks, at the price of one window per section that isn't full.
+So a conversation of any length can be spread over tasks, at the price of one window per section that isn't full.
+Only oversized conversations need that distributed sum. The others are shuffled once and summed where they are packed.
 """
 
 import hashlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, batched, chain, groupby
 from operator import itemgetter
 
@@ -20,20 +22,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from wardcast.llm.batches import prepare_workers
 from wardcast.llm.chat_template import BEGIN, parse_turns, render_turn, unescape
-from wardcast.llm.corpus import or_empty
+from wardcast.llm.corpus import broadcast_if_small, or_empty
 from wardcast.llm.groups import with_prefix_sums
-from wardcast.runtime import ship_package
+from wardcast.runtime import materialize
 
 WINDOW_SCHEMA = (
-    "conv_id long, first_turn long, n_turns long, n_repeated_turns long, n_tokens long, over_budget boolean, "
-    "text string, loss_spans array<struct<start:long, stop:long>>"
+    "conv_id long, first_turn long, n_turns long, n_repeated_turns long, is_last boolean, n_tokens long, "
+    "over_budget boolean, text string, loss_spans array<struct<start:long, stop:long>>"
 )
+SPLIT_ABOVE_BYTES = 1 << 20
+
 _SUMMARY_SCHEMA = (
-    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, "
+    "conv_id long, n_turns long, turns_sha256 binary, loss_chars long, loss_sha256 binary, formatted_chars long, "
     "n_windows long"
 )
 _ROWS_PER_BATCH = 256
+# Each turn counts this much on top of its length, so that a flood of empty turns is oversized too.
+_BYTES_PER_TURN = 256
 
 
 @dataclass(frozen=True)
@@ -48,22 +55,31 @@ class WindowBudget:
         if not 0 <= self.history_tokens < self.max_tokens or self.section_windows < 1:
             raise ValueError("the history must be shorter than a window, and a section hold at least one window")
 
+    @property
+    def section_tokens(self) -> int:
+        """A turn belongs to the section in which its first token lies."""
+        return self.max_tokens * self.section_windows
+
 
 def format_conversations(
-    turns: DataFrame, count_tokens: Callable[[Column], Column], budget: WindowBudget = WindowBudget()
+    turns: DataFrame,
+    count_tokens: Callable[[Column], Column],
+    budget: WindowBudget = WindowBudget(),
+    split_above_bytes: int = SPLIT_ABOVE_BYTES,
 ) -> DataFrame:
     """Format rows of (conv_id, turn, role, text) as windows with the columns of ``WINDOW_SCHEMA``.
 
     A window has ``n_turns`` new turns from the conversation's ``first_turn``, counted from 0, after
     ``n_repeated_turns`` of context. ``loss_spans`` marks the new assistant texts, in code points. A turn costs the
     tokens of its formatted text, and the opening mark costs one. A turn is never cut: one that doesn't fit beside
-    the system turn gets a window of its own, flagged ``over_budget``.
+    the system turn gets a window of its own, flagged ``over_budget``. A conversation larger than
+    ``split_above_bytes`` is spread over tasks, which doesn't change its windows.
 
     Turns are ordered by turn, nulls last, then by role and text; repeated rows are separate turns. Only a system turn
     that comes first is retained. A null role or text is empty, and the rows without a conv_id form one conversation.
     Other columns are ignored, and an empty table gives no rows.
     """
-    ship_package(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
 
     @F.arrow_udf("string")
     def formatted(roles: pa.Array, texts: pa.Array) -> pa.Array:
@@ -72,34 +88,59 @@ def format_conversations(
     rows = turns.select(F.col("conv_id").cast("long"), "turn", or_empty("role"), or_empty("text"))
     order = [F.asc_nulls_last("turn"), F.col("role"), F.col("text")]
     cost = F.greatest(count_tokens(formatted("role", "text")), F.lit(1)).cast("long")
-    size = budget.max_tokens * budget.section_windows
-    # Besides its own section, a turn goes to those that may repeat it: all for the system turn, else maybe the next.
+    oversized = _oversized_conversations(rows, split_above_bytes)
+    is_listed = F.col("conv_id").eqNullSafe(F.col("oversized_id"))
+
+    whole = rows.join(oversized, is_listed, "left_anti").withColumn("amount", cost)
+    windows = _per_group(whole, ["conv_id"], order, partial(_pack_conversation, budget=budget), WINDOW_SCHEMA)
+    if oversized.isEmpty():
+        return windows
+    summed = with_prefix_sums(rows.join(oversized, is_listed, "left_semi"), "conv_id", order, cost)
+    pack = partial(_pack_section, budget=budget)
+    return windows.union(_per_group(_sections(summed, budget), ["conv_id", "section"], ["place"], pack, WINDOW_SCHEMA))
+
+
+def _oversized_conversations(turns: DataFrame, max_bytes: int) -> DataFrame:
+    size = F.sum(F.octet_length("role").cast("long") + F.octet_length("text") + _BYTES_PER_TURN).alias("size")
+    oversized = turns.groupBy(F.col("conv_id").alias("oversized_id")).agg(size).where(F.col("size") > max_bytes)
+    return broadcast_if_small(oversized.select("oversized_id"))
+
+
+def _sections(summed: DataFrame, budget: WindowBudget) -> DataFrame:
+    """Each turn with its own section and those that may repeat it: all for the system turn, else maybe the next."""
+    size = budget.section_tokens
     reach = f"if(place = 0 AND role = 'system', total - 1, least(before + {budget.history_tokens}, total - 1))"
-    sections = with_prefix_sums(rows, "conv_id", order, cost).selectExpr(
-        "conv_id",
-        "place",
-        "role",
-        "text",
-        "amount",
-        f"before div {size} AS own_section",
-        f"explode(sequence(before div {size}, {reach} div {size})) AS section",
-    )
-    return _per_group(sections, ["conv_id", "section"], "place", lambda rows: _pack(list(rows), budget), WINDOW_SCHEMA)
-
-
-def _pack(turns: list[dict], budget: WindowBudget) -> Iterator[dict]:
-    """The windows of one section, given its own turns after those that it may repeat."""
+    return summed.drop("turn").selectExpr("*", f"explode(sequence(before div {size}, {reach} div {size})) AS section")
+
+
+def _pack_conversation(rows: Iterable[dict], budget: WindowBudget) -> Iterator[dict]:
+    turns = list(rows)
     sums = [0, *accumulate(turn["amount"] for turn in turns)]
+    for place, turn in enumerate(turns):
+        turn.update(place=place, before=sums[place], total=sums[-1])
+    return _pack(turns, 0, budget)
+
+
+def _pack_section(rows: Iterable[dict], budget: WindowBudget) -> Iterator[dict]:
+    turns = list(rows)
+    n_earlier = sum(turn["before"] // budget.section_tokens < turn["section"] for turn in turns)
+    return _pack(turns, n_earlier, budget)
+
+
+def _pack(turns: list[dict], first: int, budget: WindowBudget) -> Iterator[dict]:
+    """The windows of the turns from ``first`` on. The turns before it can only be repeated."""
+    sums = [0, *accumulate(turn["amount"] for turn in turns)]
+    sections = [turn["before"] // budget.section_tokens for turn in turns]
     n_system = int(turns[0]["place"] == 0 and turns[0]["role"] == "system")
-    first = sum(turn["own_section"] != turn["section"] for turn in turns)
     while first < len(turns):
         n_retained = min(n_system, first)
         room = budget.max_tokens - 1 - sums[n_retained]
         history_room = min(budget.history_tokens, room - turns[first]["amount"])
         history = bisect_left(sums, sums[first] - history_room, n_retained, first)
         # The system turn alone would make a window with nothing to learn from.
-        fewest = min(max(first, n_system) + 1, len(turns))
-        stop = max(bisect_right(sums, sums[history] + room) - 1, fewest)
+        fewest = max(first, n_system) + 1
+        fitting = bisect_right(sums, sums[history] + room) - 1
+        stop = min(max(fitting, fewest), bisect_right(sections, sections[first]))
         yield _window(turns[:n_retained] + turns[history:first], turns[first:stop], budget)
         first = stop
 
@@ -118,6 +159,7 @@ def _window(repeated: list[dict], new: list[dict], budget: WindowBudget) -> dict
         "first_turn": new[0]["place"],
         "n_turns": len(new),
         "n_repeated_turns": len(repeated),
+        "is_last": new[-1]["before"] + new[-1]["amount"] == new[-1]["total"],
         "n_tokens": n_tokens,
         "over_budget": n_tokens > budget.max_tokens,
         "text": text,
@@ -128,11 +170,34 @@ def _window(repeated: list[dict], new: list[dict], budget: WindowBudget) -> dict
 def summarize_windows(windows: DataFrame) -> DataFrame:
     """Parse windows back, and give per conversation the count and digest of its turns and of its masked text.
 
-    ``turns_sha256`` covers role, newline, text and newline for each turn. A digest is sequential, so a
-    conversation's windows stream through one task, which holds one batch of them at a time.
+    ``turns_sha256`` covers role, newline, text and newline for each turn. A conversation whose windows all lie side
+    by side, as most do after formatting, is read where it is. The other windows are shuffled: a digest is sequential,
+    so those of one conversation stream through one task, which holds one batch of them at a time.
     """
-    ship_package(windows.sparkSession)
-    return _per_group(windows, ["conv_id"], "first_turn", _summarize, _SUMMARY_SCHEMA)
+    prepare_workers(windows.sparkSession)
+    schema = f"summary struct<{_SUMMARY_SCHEMA}>, window struct<{WINDOW_SCHEMA}>"
+    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+
+    def read_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist(list(_summarize_whole_runs(batch.to_pylist())), arrow_schema)
+
+    read = materialize(windows.mapInArrow(read_in_place, schema))
+    scattered = read.where("window IS NOT NULL").select("window.*")
+    summaries = read.where("summary IS NOT NULL").select("summary.*")
+    summaries = summaries.union(_per_group(scattered, ["conv_id"], ["first_turn"], _summarize, _SUMMARY_SCHEMA))
+    return summaries.withColumns({name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")})
+
+
+def _summarize_whole_runs(windows: list[dict]) -> Iterator[dict]:
+    """A ``summary`` for each run of windows that is a whole conversation, and every other ``window`` as it is."""
+    for _, neighbours in groupby(windows, itemgetter("conv_id")):
+        run = sorted(neighbours, key=itemgetter("first_turn"))
+        gapless_starts = [0, *accumulate(window["n_turns"] for window in run[:-1])]
+        if run[-1]["is_last"] and [window["first_turn"] for window in run] == gapless_starts:
+            yield from ({"summary": summary} for summary in _summarize(run))
+        else:
+            yield from ({"window": window} for window in run)
 
 
 def _summarize(windows: Iterable[dict]) -> Iterator[dict]:
@@ -148,11 +213,15 @@ def _summarize(windows: Iterable[dict]) -> Iterator[dict]:
         summary["loss_chars"] += len(targets)
         summary["formatted_chars"] += len(window["text"])
         summary["n_windows"] += 1
-    yield summary | {"turns_sha256": turns_hash.hexdigest(), "loss_sha256": loss_hash.hexdigest()}
+    yield summary | {"turns_sha256": turns_hash.digest(), "loss_sha256": loss_hash.digest()}
 
 
 def _per_group(
-    rows: DataFrame, keys: list[str], order: str, work: Callable[[Iterable[dict]], Iterable[dict]], schema: str
+    rows: DataFrame,
+    keys: list[str],
+    order: Sequence[Column | str],
+    work: Callable[[Iterable[dict]], Iterable[dict]],
+    schema: str,
 ) -> DataFrame:
     """Stream each group's rows through ``work`` in order. Many small groups share one Arrow batch."""
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
@@ -162,4 +231,4 @@ def _per_group(
         for results in batched(chain.from_iterable(work(group) for _, group in groups), _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(results), arrow_schema)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, order).mapInArrow(work_through, schema)
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(work_through, schema)
