@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardcast.llm import shingles
 from wardcast.operators.joins import lookup_join, union_all
-from wardcast.runtime import materialize, use_all_cores
+from wardcast.runtime import materialize
 
 MAX_BLOCK_SHINGLES = 16
 
@@ -67,8 +67,9 @@ def find_benchmark_items(
     partitions = partitions or [SizePartition(shingle_words, 1)]
     lengths = {partition: partition.n_permutations(min_containment, miss_probability) for partition in partitions}
     index = materialize(_item_signatures(patterns, lengths))
+    dealt = shingles.on_all_cores(texts)
     probes = union_all(
-        _block_signatures(use_all_cores(texts), width, {partition: lengths[partition] for partition in same_width})
+        _block_signatures(dealt, width, {partition: lengths[partition] for partition in same_width})
         for width, same_width in groupby(partitions, lambda partition: partition.width)
     )
     found = shingles.exact_containment(texts, patterns, lookup_join(probes, index, ["key"], "inner"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wardcast.llm import shingles
 from wardcast.llm.license_templates import LICENSE_TEMPLATES, TEMPLATE_SCHEMA
 from wardcast.operators.joins import lookup_join
-from wardcast.runtime import materialize, use_all_cores
+from wardcast.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,7 @@ def find_licenses(
     patterns = named.select("pattern", "width", "words").distinct()
 
     index = materialize(_passage_bands(patterns, settings))
-    candidates = lookup_join(_window_bands(use_all_cores(texts), settings), index, ["key"], "inner")
+    candidates = lookup_join(_window_bands(shingles.on_all_cores(texts), settings), index, ["key"], "inner")
     found = shingles.exact_containment(texts, patterns, candidates)
     found = found.where(F.col("containment") >= settings.min_containment)
     found = lookup_join(found, named.select("pattern", "family", "license"), ["pattern"], "inner")

@@ -12,6 +12,17 @@ from wardcast.llm.corpus import broadcast_if_small
 from wardcast.operators.joins import lookup_join
 from wardcast.runtime import evaluate_once
 
+# monotonically_increasing_id counts each partition's rows from a multiple of this.
+_IDS_PER_PARTITION = 1 << 33
+
+
+def on_all_cores(texts: DataFrame) -> DataFrame:
+    """Deal the texts out if fewer partitions have rows than half the cores. A table of any real size stays in place."""
+    n_cores = texts.sparkSession.sparkContext.defaultParallelism
+    enough = (n_cores + 1) // 2
+    first_rows = texts.select(F.monotonically_increasing_id().alias("id")).where(F.col("id") % _IDS_PER_PARTITION == 0)
+    return texts if len(first_rows.take(enough)) == enough else texts.repartition(n_cores)
+
 
 def with_words(rows: DataFrame) -> DataFrame:
     """Replace the column ``text`` by its ``words``; a null text has none."""
