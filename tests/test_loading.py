@@ -54,6 +54,15 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, spark_set
     assert len({line.line_id for line in lines}) == 3000
 
 
+@pytest.mark.parametrize("job", [load_crimes_csv, csv_reject_report, propose_csv_schema])
+def test_a_job_on_csv_files_leaves_the_session_as_it_was(spark, tmp_path, job):
+    (tmp_path / "export.csv").write_text(f"{HEADER}\n{export_line()}\njunk\n")
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+    settings = spark.conf.getAll
+    assert job(spark, str(tmp_path)).count() > 0
+    assert spark.conf.getAll == settings
+
+
 def test_numbering_fails_loudly_if_the_blocks_change_between_passes(spark, spark_setting, tmp_path):
     (tmp_path / "export.csv").write_text("line\n" * 3000)
     lines = read_table(spark, str(tmp_path), "crime_lines")

@@ -57,17 +57,20 @@ def load_crimes_csv(
     return write_loaded(Warehouse(spark, output_dir), lines, zero_for_missing)["crimes"]
 
 
+@releasing_scratch()
 def csv_reject_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every line that a load would reject, with the reason, so that it can be repaired."""
     rejected = csv_lines.rejected_lines(use_all_cores(read_table(spark, data_dir, "crime_lines")))
     return Warehouse(spark, output_dir).replace("rejected_lines", rejected)
 
 
+@releasing_scratch()
 def propose_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose each CSV column's name, type, width and nullability, without loading anything.
 
     The proposal is also logged as a CREATE TABLE statement.
     """
-    proposal = materialize(csv_lines.propose_schema(use_all_cores(read_table(spark, data_dir, "crime_lines"))))
+    lines = use_all_cores(read_table(spark, data_dir, "crime_lines"))
+    proposal = materialize(csv_lines.propose_schema(lines), keep=True)
     log.info("proposed table:\n%s", csv_lines.table_definition("crimes", proposal.collect()))
     return proposal

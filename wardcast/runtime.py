@@ -6,7 +6,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -24,7 +24,7 @@ MAX_CONCURRENT_STEPS = 8
 
 _PACKAGE_ARCHIVE = "wardcast-modules.zip"
 
-_scratch: ContextVar[list[DataFrame] | None] = ContextVar("scratch", default=None)
+_scratch: ContextVar[ExitStack | None] = ContextVar("scratch", default=None)
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -94,22 +94,23 @@ def materialize(rows: DataFrame, keep: bool = False) -> DataFrame:
     """
     shared_folder(rows.sparkSession)
     stored = rows.checkpoint()
-    if not keep and (made := _scratch.get()) is not None:
-        made.append(stored)
+    if not keep:
+        on_release(lambda: files.remove_checkpoint(stored))
     return stored
 
 
+def on_release(undo: Callable[[], object]) -> None:
+    """Have the surrounding ``releasing_scratch``, if there is one, call ``undo`` on leaving."""
+    if (pending := _scratch.get()) is not None:
+        pending.callback(undo)
+
+
 @contextmanager
 def releasing_scratch() -> Iterator[None]:
     """On leaving, delete what ``materialize`` wrote inside. This is for work whose results are stored elsewhere."""
-    made: list[DataFrame] = []
-    outer = _scratch.set(made)
-    try:
+    with ExitStack() as pending:
+        pending.callback(_scratch.reset, _scratch.set(pending))
         yield
-    finally:
-        _scratch.reset(outer)
-        for rows in made:
-            files.remove_checkpoint(rows)
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

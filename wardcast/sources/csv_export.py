@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wardcast.operators.joins import lookup_join
-from wardcast.runtime import materialize
+from wardcast.runtime import materialize, on_release
 
 _MIN_BLOCKS = "spark.sql.files.minPartitionNum"
 
@@ -28,6 +28,7 @@ def number_lines(text: DataFrame) -> DataFrame:
     spark = text.sparkSession
     if spark.conf.get(_MIN_BLOCKS, None) is None:
         spark.conf.set(_MIN_BLOCKS, spark.sparkContext.defaultParallelism)
+        on_release(lambda: spark.conf.unset(_MIN_BLOCKS))
 
     lines = text.withColumn("line_id", F.monotonically_increasing_id() + 1)
     block = ["file_name", "block_start"]
