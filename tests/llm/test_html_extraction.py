@@ -8,10 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm.samples import by_id, table, text_of
 from wardcast.llm.corpus import read_corpus_table
 from wardcast.llm.crf import ChainModel, marginals
+from wardcast.llm.html_blocks import leaf_blocks, page_features
 from wardcast.llm.html_extraction import extract_main_text, fit_extractor, main_text
 from wardcast.llm.queries import page_main_texts
 
@@ -67,6 +70,32 @@ def test_a_page_without_landmarks_is_judged_by_its_text(model):
     assert main_text(page, model) == f"Title {STORY} {STORY}"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="content-sidebar-wrap"><article>{title}{body}</article><div class="sidebar">{junk}</div></div>',
+        '<div class="layout sidebar-left"><div class="post">{title}{body}</div><aside>{junk}</aside>',
+        '<article class="post comments-open">{title}{body}</article><div id="comments">{junk}{junk}{junk}</div>',
+        '<form id="page"><div id="nav"><a>Home</a></div><div id="content">{title}{body}</div></form>',
+        '<div class="post"><div class="entry-header">{title}</div>{body}</div>',
+        "<main><article>{title}{body}</article><section><h3>Readers say</h3>{junk}</section></main>",
+        "<main>{title}<article>{body}</article></main>",
+        '<article>{title}{body}<div id="disqus_thread">{junk}</div><div role="dialog">{junk}</div></article>',
+        '<div id="content">{title}{body}</div><div>{junk}</div>',
+        '<div class="sidebar"><h1>About</h1>{junk}{junk}{junk}</div><article>{title}{body}</article>',
+        '<table><tr><td><a href="/">Home</a><br><a href="/x">More</a></td><td>{title}{body}</td></tr></table>',
+    ],
+)
+def test_the_article_is_found_in_layouts_that_the_model_has_not_seen(model, layout):
+    page = layout.format(title="<h1>Title</h1>", body=f"<p>{STORY}</p>", junk=f"<p>{text_of(6, 40)}.</p>")
+    assert main_text(page, model) == f"Title {STORY}"
+
+
+def test_a_page_of_bare_divs_keeps_its_prose_and_one_of_furniture_alone_gives_nothing(model):
+    assert main_text(f"<div><a>Home</a> <a>More</a></div><div>{STORY}</div><div>&copy; Site</div>", model) == STORY
+    assert main_text(f'<div id="header"><h1>Site</h1>Motto.</div><div class="sidebar">{STORY}</div>', model) == ""
+
+
 def test_given_labels_teach_a_layout_of_anonymous_elements(spark):
     def page(n):
         story = f"{text_of(n, 30)}."
@@ -77,6 +106,18 @@ def test_given_labels_teach_a_layout_of_anonymous_elements(spark):
     assert main_text(page(99)[2], learned) == page(99)[3]
 
 
+TAGS = ["h1", "p", "li", "a", "form", "article", "main", "div class=sidebar", "span class=ad", "div id=post"]
+
+
+# Deliberately broken markup: tags open and close in any order.
+@given(st.lists(st.sampled_from(["x", "y ", *(f"<{tag}>" for tag in TAGS), *(f"</{tag.split()[0]}>" for tag in TAGS)])))
+def test_the_blocks_of_any_tag_soup_hold_all_its_text_in_order(pieces):
+    blocks = leaf_blocks("".join(pieces))
+    assert len(page_features(blocks)) == len(blocks)
+    visible = "".join(piece for piece in pieces if piece[0] != "<")
+    assert "".join(block.text for block in blocks).replace(" ", "") == visible.replace(" ", "")
+
+
 def test_odd_pages(spark, model):
     # Deliberately broken markup.
     expected = {

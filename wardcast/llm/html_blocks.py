@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from collections.abc import Container
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import accumulate, compress
 from typing import NamedTuple
 
 # Tags by how they affect the flow of text.
@@ -16,13 +18,17 @@ UNSEEN_TAGS = frozenset("canvas iframe noscript object script select style svg t
 CLOSED_BY_SIBLING = frozenset("dd dt li option p td th tr".split())
 
 # Tags, and words of class, id and role attributes, by which markup declares what a region is for.
-CONTENT_WORDS = frozenset("article content entry main post story".split())
+STORY_WORDS = frozenset("article entry post story".split())
+CONTENT_WORDS = STORY_WORDS | {"content", "main"}
 FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs "
+    "comment comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead menu "
+    "modal nav navbar navigation newsletter notice notification pagination popup promo related replies reply respond "
+    "share sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Signs of furniture that sites also put on an element around the article, as in content-sidebar-wrap or comments-open.
+WRAPPER_SIGNS = frozenset("ad ads comments form menu nav sidebar sponsored widget".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]{1,24}|[A-Z]{1,24}")
 # Names such as has-sidebar or tag-social describe an element's state or topic, not its purpose.
@@ -30,17 +36,21 @@ _MODIFIER_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _CUT_OFF_MARKUP = re.compile(r"<[a-zA-Z!/?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+Position = tuple[int, int]
+
 
 class Context(NamedTuple):
     """What the open elements say about the text inside them.
 
     The region is furniture, landmark (in an article or main element), named (content by its class) or none.
+    ``may_wrap`` says that the innermost element looks like furniture, but could also be a wrapper of the article.
     """
 
     ancestors: frozenset[str] = frozenset()
     parent: str = ""
     region: str = "none"
     unseen: bool = False
+    may_wrap: bool = False
 
 
 class Block(NamedTuple):
@@ -50,26 +60,35 @@ class Block(NamedTuple):
     context: Context
     link_share: float
 
+    @property
+    def is_headline(self) -> bool:
+        """Whether this is a heading of the first rank."""
+        return self.context.parent == "h1"
+
     def text_features(self) -> list[str]:
         """Features that need no meaningful markup."""
         size = min((self.text.count(" ") + 1).bit_length(), 7)
         ending = "stop" if self.text[-1] in ".!?。" else "open"
         return [
             "block",
-            f"parent:{self.context.parent}",
             f"words:{size}",
             f"links:{round(3 * self.link_share)}",
             f"ends:{ending}",
             f"copyright:{'©' in self.text}",
         ]
 
+    def own_features(self) -> list[str]:
+        """The text features and the block's own tag. A div can hold anything, so it is no feature."""
+        parent = self.context.parent
+        return self.text_features() if parent in ("", "div") else [*self.text_features(), f"parent:{parent}"]
+
 
 @lru_cache(maxsize=4096)
-def _inside(outer: Context, tag: str, names: str, hidden: bool) -> Context:
+def _inside(outer: Context, tag: str, names: str, hidden: bool, is_wrapper: bool) -> Context:
     names = "" if tag in ("html", "body") else _MODIFIER_NAME.sub("", names)
     words = {word.lower() for word in _NAME_WORD.findall(names)}
-    signs_of_furniture = {tag} & FURNITURE_TAGS | words & FURNITURE_WORDS
-    if outer.region == "landmark":
+    signs_of_furniture = set() if is_wrapper else {tag} & FURNITURE_TAGS | words & FURNITURE_WORDS
+    if outer.region == "landmark" or "in:story" in outer.ancestors:
         # An article's own header holds its headline.
         signs_of_furniture -= {"header"}
     # Some sites wrap the whole page in one form.
@@ -82,14 +101,24 @@ def _inside(outer: Context, tag: str, names: str, hidden: bool) -> Context:
     else:
         region = "named" if words & CONTENT_WORDS else outer.region
     known = tag if re.fullmatch(r"[a-z]{1,10}|h[1-6]", tag) and len(outer.ancestors) < 32 else "other"
-    parent = outer.parent if tag in INLINE_TAGS else known
-    return Context(outer.ancestors | {f"in:{known}"}, parent, region, outer.unseen or hidden or tag in UNSEEN_TAGS)
+    kinds = {known, "story"} if words & STORY_WORDS else {known}
+    return Context(
+        ancestors=outer.ancestors | {f"in:{kind}" for kind in kinds - {"div"}},
+        parent=outer.parent if tag in INLINE_TAGS else known,
+        region=region,
+        unseen=outer.unseen or hidden or tag in UNSEEN_TAGS,
+        may_wrap=bool(signs_of_furniture) and signs_of_furniture <= WRAPPER_SIGNS and tag not in ("menu", "nav"),
+    )
 
 
 class _BlockSplitter(HTMLParser):
-    def __init__(self):
+    def __init__(self, wrappers: Container[Position]):
         super().__init__()
         self.blocks: list[Block] = []
+        # For each element that may be a wrapper, by where it opens, the blocks inside it.
+        self.spans: dict[Position, slice] = {}
+        self._wrappers = wrappers
+        self._open_spans: list[Position] = []
         self._open: list[tuple[str, Context]] = [("", Context())]
         self._n_open: Counter[str] = Counter()
         self._runs: list[tuple[str, Context]] = []
@@ -108,9 +137,12 @@ class _BlockSplitter(HTMLParser):
             if name in ("class", "id", "role"):
                 names += f" {value or ''}"
             hidden |= name == "hidden" or name == "style" and bool(_HIDING_STYLE.search(value or ""))
-        context = _inside(self._open[-1][1], tag, names, hidden)
+        context = _inside(self._open[-1][1], tag, names, hidden, self.getpos() in self._wrappers)
         if tag not in INLINE_TAGS and not context.unseen:
             self.end_block()
+        if context.may_wrap:
+            self.spans[self.getpos()] = slice(len(self.blocks), None)
+            self._open_spans.append(self.getpos())
         self._open.append((tag, context))
         self._n_open[tag] += 1
 
@@ -124,9 +156,17 @@ class _BlockSplitter(HTMLParser):
                 return
             closed, context = self._open.pop()
             self._n_open[closed] -= 1
+            if context.may_wrap:
+                self._end_span(context)
         if tag not in INLINE_TAGS and not context.unseen:
             self.end_block()
 
+    def _end_span(self, context: Context) -> None:
+        if self._runs and self._runs[-1][1].region == "furniture" and not context.unseen:
+            self.end_block()
+        opened = self._open_spans.pop()
+        self.spans[opened] = slice(self.spans[opened].start, len(self.blocks))
+
     def handle_data(self, data: str) -> None:
         context = self._open[-1][1]
         if context.unseen:
@@ -145,30 +185,76 @@ class _BlockSplitter(HTMLParser):
             return
         whole = "".join([data for data, _ in self._runs])
         if text := " ".join(whole.split()):
-            linked = sum(len(data) for data, context in self._runs if "in:a" in context.ancestors)
-            self.blocks.append(Block(text, self._runs[0][1], linked / len(whole)))
+            sizes = [(len(data.strip()), "in:a" in context.ancestors) for data, context in self._runs]
+            link_share = sum(size for size, is_link in sizes if is_link) / sum(size for size, _ in sizes)
+            self.blocks.append(Block(text, self._runs[0][1], link_share))
         self._runs = []
 
 
 def leaf_blocks(html: str | None) -> list[Block]:
     """The visible text of any markup in order, with references decoded and white space collapsed."""
-    splitter = _BlockSplitter()
-    splitter.feed(html or "")
+    page = _split(html or "")
+    wrappers = _wrappers(page)
+    return (_split(html, wrappers) if wrappers else page).blocks
+
+
+def _split(html: str, wrappers: Container[Position] = ()) -> _BlockSplitter:
+    splitter = _BlockSplitter(wrappers)
+    splitter.feed(html)
     if not _CUT_OFF_MARKUP.match(splitter.rawdata):
         splitter.close()
     splitter.end_block()
-    return splitter.blocks
+    return splitter
 
 
-def page_features(blocks: list[Block]) -> list[list[str]]:
-    """For each block its text features, its region and its ancestors' tags.
+def _wrappers(page: _BlockSplitter) -> set[Position]:
+    """Where a page declares no content, the seeming furniture with a headline and more prose than lies outside any."""
+    prose = _prose_by_region(page.blocks)
+    if prose["landmark"] or prose["named"]:
+        return set()
+    headlines_before = [0, *accumulate(block.is_headline for block in page.blocks)]
+    prose_before = [0, *accumulate(map(_prose, page.blocks))]
 
-    On a page that has a landmark, unmarked text is known to lie ``outside`` it, which says more than ``none``.
-    """
-    has_landmark = any(block.context.region == "landmark" for block in blocks)
-    regions = {"none": "outside", "named": "outside"} if has_landmark else {}
-    features = []
+    def within(sums: list[float], span: slice) -> float:
+        return sums[-1 if span.stop is None else span.stop] - sums[span.start]
+
+    return {
+        opened
+        for opened, span in page.spans.items()
+        if within(headlines_before, span) and within(prose_before, span) > prose["none"]
+    }
+
+
+def _prose(block: Block) -> float:
+    """The number of characters that are neither links nor a headline."""
+    return 0 if block.is_headline else len(block.text) * (1 - block.link_share)
+
+
+def _prose_by_region(blocks: list[Block]) -> Counter[str]:
+    prose: Counter[str] = Counter()
     for block in blocks:
-        region = regions.get(block.context.region, block.context.region)
-        features.append([*block.text_features(), f"region:{region}", *sorted(block.context.ancestors)])
-    return features
+        prose[block.context.region] += _prose(block)
+    return prose
+
+
+def page_regions(blocks: list[Block]) -> list[str]:
+    """Each block's region, or ``outside`` where the page declares its content elsewhere, which says more than ``none``.
+
+    An article with a headline outranks the rest of a main element, and any landmark outranks other text.
+    Content that is only named so outranks unmarked text if there is more of it.
+    """
+    regions = [block.context.region for block in blocks]
+    in_article = [block.context.region == "landmark" and "in:article" in block.context.ancestors for block in blocks]
+    if any(block.is_headline for block in compress(blocks, in_article)):
+        return [region if inside or region == "furniture" else "outside" for region, inside in zip(regions, in_article)]
+    prose = _prose_by_region(blocks)
+    outranked = ("none", "named") if "landmark" in regions else ("none",) if prose["named"] > prose["none"] else ()
+    return ["outside" if region in outranked else region for region in regions]
+
+
+def page_features(blocks: list[Block]) -> list[list[str]]:
+    """For each block its own features, its region and its ancestors' tags."""
+    return [
+        [*block.own_features(), f"region:{region}", *sorted(block.context.ancestors)]
+        for block, region in zip(blocks, page_regions(blocks))
+    ]

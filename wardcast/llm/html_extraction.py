@@ -1,8 +1,8 @@
 """Extracting a page's main text with a conditional random field over its leaf blocks.
 
 The model learns from pages whose main text is given, and from pages whose own markup declares it with an article
-or main element. Each example is also shown without its ancestors and region, so that the weights of the text
-features suffice for pages that are built from anonymous elements.
+or main element. Each example is also shown without its ancestors and region, and without any tag, so that the
+weights of the text features suffice for pages that are built from anonymous elements.
 """
 
 from collections.abc import Iterator
@@ -14,19 +14,23 @@ from pyspark.sql import functions as F
 from wardcast.llm.batches import prepare_workers, text_slices
 from wardcast.llm.corpus import bounded_sample
 from wardcast.llm.crf import ChainModel, fit_chain_model
-from wardcast.llm.html_blocks import Block, leaf_blocks, page_features
+from wardcast.llm.html_blocks import Block, leaf_blocks, page_features, page_regions
 from wardcast.runtime import materialize, use_all_cores
 
 CHAIN_BLOCKS = 64
 
-# What is believed before any page is seen: markup mostly means what it says, and links are mostly navigation.
+# What is believed before any page is seen: long blocks are mostly content, links navigation and copyright lines
+# footers, but what the markup declares outweighs how a text looks.
 PRIOR_WEIGHTS = {
-    "region:furniture": -16.0,
-    "region:landmark": 8.0,
-    "region:named": 4.0,
-    "region:outside": -4.0,
+    "region:furniture": -24.0,
+    "region:landmark": 20.0,
+    "region:named": 12.0,
+    "region:outside": -12.0,
     "block": 0.5,
-    "links:3": -2.0,
+    "words:6": 3.0,
+    "words:7": 4.0,
+    "links:3": -8.0,
+    "copyright:True": -8.0,
 }
 
 _CHAIN = pa.schema([("features", pa.list_(pa.list_(pa.string()))), ("labels", pa.list_(pa.int32()))])
@@ -50,7 +54,7 @@ def fit_extractor(pages: DataFrame, max_pages: int = 500) -> ChainModel:
 
 def _labels(blocks: list[Block], main_text: str | None) -> list[int]:
     if main_text is None:
-        return [int(block.context.region == "landmark") for block in blocks]
+        return [int(region == "landmark") for region in page_regions(blocks)]
     wanted = f" {' '.join(main_text.split())} "
     return [int(f" {block.text} " in wanted) for block in blocks]
 
@@ -61,7 +65,8 @@ def _labelled_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for page in batch.to_pylist():
             blocks = leaf_blocks(page["html"])
             labels = _labels(blocks, page["main_text"])
-            for features in (page_features(blocks), [block.text_features() for block in blocks]):
+            plainer = ([view(block) for block in blocks] for view in (Block.own_features, Block.text_features))
+            for features in (page_features(blocks), *plainer):
                 for start in range(0, len(blocks), CHAIN_BLOCKS):
                     stretch = slice(start, start + CHAIN_BLOCKS)
                     chains.append({"features": features[stretch], "labels": labels[stretch]})
