@@ -9,6 +9,7 @@ import pytest
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, runs_python, table, text_of
 from wardcast.llm.decontamination import contamination_report, find_benchmark_items
 from wardcast.llm.queries import benchmark_contamination
+from wardcast.operators import joins
 
 
 def words_of(text):
@@ -44,7 +45,9 @@ def test_the_corpus_holds_the_items_that_a_full_comparison_finds(spark, tiny_dat
     assert 0 < sum(row.contaminated for row in found.values()) < len(texts) / 10
 
 
-def test_items_of_every_size_are_found_whole_cut_scattered_and_restyled(spark):
+@pytest.mark.parametrize("broadcast_rows", [joins.MAX_BROADCAST_ROWS, 50])
+def test_items_of_every_size_are_found_whole_cut_scattered_and_restyled(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     sizes = (1, 2, 4, 5, 6, 8, 12, 20, 36, 70, 400)
     items = [(n, text_of(n, size)) for n, size in enumerate(sizes)]
     items += [(50, text_of(9, 70).upper()), (51, None), (52, "?!")]

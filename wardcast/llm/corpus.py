@@ -1,4 +1,4 @@
-"""The corpus tables, and ways to pick documents out of them without moving their texts."""
+"""The corpus tables, and ways to pick documents out of them by their integer doc_id without moving their texts."""
 
 import os
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.functions.text import quoted
+from wardcast.llm.bit_tables import BitTable
 from wardcast.operators.joins import fits_in_broadcast, repeated_keys
 from wardcast.runtime import materialize
 
@@ -25,21 +26,29 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
 
 
-def broadcast_if_small(narrow: DataFrame, listing: str | None = None) -> DataFrame:
-    """Compute and count a table of a few numbers per row, and mark it for broadcast if it is small enough.
+def broadcast_if_small(narrow: DataFrame) -> DataFrame:
+    """Compute and count a table of a few numbers per row, and mark it for broadcast if it is small enough."""
+    stored = materialize(narrow)
+    return F.broadcast(stored) if fits_in_broadcast(stored.count()) else stored
+
+
+def join_by_id(documents: DataFrame, narrow: DataFrame, listing: str | None = None) -> DataFrame:
+    """Join documents by doc_id to a table of a few numbers per row, moving as few texts as its size allows.
 
-    Joined to documents by id, a small table leaves the texts where they are; a large one shuffles them evenly.
-    Each element of the array column ``listing`` counts as a row.
+    A small table is broadcast; each element of its array column ``listing`` counts as a row. Of a larger one, just
+    the ids are broadcast as masks, so that only their own texts are shuffled. Failing that, all are, evenly.
     """
     stored = materialize(narrow)
     (size,) = stored.agg(F.sum(F.size(listing)) if listing else F.count("*")).first()
-    return F.broadcast(stored) if fits_in_broadcast(size or 0) else stored
+    if fits_in_broadcast(size or 0):
+        return documents.join(F.broadcast(stored), "doc_id")
+    ids = BitTable.of_ids(stored, "doc_id")
+    return (ids.keep(documents) if ids.is_small else documents).join(stored, "doc_id")
 
 
 def without_documents(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``documents``, with all their columns, whose doc_id is null or not in ``rejected``."""
-    ids = broadcast_if_small(rejected.select("doc_id"))
-    return documents.join(ids, "doc_id", "left_anti").select(*map(quoted, documents.columns))
+    return BitTable.of_ids(rejected, "doc_id").remove(documents)
 
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:

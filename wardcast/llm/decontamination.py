@@ -56,7 +56,7 @@ def find_benchmark_items(
     nothing, on either side. Items with the same words are searched once and all reported. Repeated rows give one
     pair, documents without an id are not searched, and other columns are ignored.
     """
-    texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
+    texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     items = shingles.with_words(benchmark.select("item_id", "text")).where(F.size("words") > 0)
     items = materialize(items.withColumn("pattern", F.xxhash64("words")))
     patterns = items.selectExpr("pattern", "words", f"least(size(words), {shingle_words}) AS width").distinct()
@@ -66,14 +66,13 @@ def find_benchmark_items(
     partitions = sorted(SizePartition(*row) for row in patterns.select("width", "least_size").distinct().collect())
     partitions = partitions or [SizePartition(shingle_words, 1)]
     lengths = {partition: partition.n_permutations(min_containment, miss_probability) for partition in partitions}
-    index = materialize(_item_signatures(patterns, lengths))
     dealt = shingles.on_all_cores(texts)
     probes = union_all(
         _block_signatures(dealt, width, {partition: lengths[partition] for partition in same_width})
         for width, same_width in groupby(partitions, lambda partition: partition.width)
     )
-    found = shingles.exact_containment(texts, patterns, lookup_join(probes, index, ["key"], "inner"))
-    found = found.where(F.col("containment") >= min_containment)
+    candidates = shingles.collisions(probes, _item_signatures(patterns, lengths))
+    found = shingles.exact_containment(texts, patterns, candidates).where(F.col("containment") >= min_containment)
     named = lookup_join(found, items.select("pattern", "item_id"), ["pattern"], "inner")
     return named.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 

@@ -66,14 +66,14 @@ def find_licenses(
     """
     if templates is None:
         templates = documents.sparkSession.range(1, numPartitions=1).select(F.inline(_built_in_templates()))
-    texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
+    texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     named = shingles.with_words(templates.select("family", "license", "text"))
     named = named.where(F.size("words") >= settings.shingle_words)
     named = materialize(named.withColumns({"pattern": F.xxhash64("words"), "width": F.lit(settings.shingle_words)}))
     patterns = named.select("pattern", "width", "words").distinct()
 
-    index = materialize(_passage_bands(patterns, settings))
-    candidates = lookup_join(_window_bands(shingles.on_all_cores(texts), settings), index, ["key"], "inner")
+    probes = _window_bands(shingles.on_all_cores(texts), settings)
+    candidates = shingles.collisions(probes, _passage_bands(patterns, settings))
     found = shingles.exact_containment(texts, patterns, candidates)
     found = found.where(F.col("containment") >= settings.min_containment)
     found = lookup_join(found, named.select("pattern", "family", "license"), ["pattern"], "inner")

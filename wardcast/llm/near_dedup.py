@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wardcast.llm.batches import prepare_workers, small_batches
 from wardcast.llm.components import connected_components
-from wardcast.llm.corpus import broadcast_if_small, one_row_per_id
+from wardcast.llm.corpus import join_by_id, one_row_per_id
 from wardcast.llm.groups import salted_join, with_group_facts
 from wardcast.llm.minhash import MinHasher
 from wardcast.runtime import materialize, use_all_cores
@@ -47,7 +47,7 @@ def near_duplicate_classes(documents: DataFrame, min_percent: int = 75, hasher:
 
     leaves = materialize(_star_leaves(representatives))
     roots = connected_components(_confirmed(leaves.select("centre", "doc_id"), texts, hasher, min_percent))
-    unsettled = materialize(texts.join(broadcast_if_small(_unsettled_leaves(leaves, roots)), "doc_id"))
+    unsettled = materialize(join_by_id(texts, _unsettled_leaves(leaves, roots)))
     further = _further_stars(materialize(_rarest_shingles(unsettled, hasher, min_percent)), min_percent)
     missed = materialize(_confirmed(further, unsettled.drop("component"), hasher, min_percent))
     if missed.count():
@@ -93,7 +93,7 @@ def _confirmed(edges: DataFrame, texts: DataFrame, hasher: MinHasher, min_percen
     """The distinct edges (centre, doc_id) whose exact sets are similar enough. Only their own texts are shuffled."""
     edges = materialize(edges.distinct())
     needed = edges.select(F.explode(F.array("centre", "doc_id")).alias("doc_id")).distinct()
-    texts = materialize(texts.join(broadcast_if_small(needed), "doc_id").selectExpr("doc_id", "binary(text) AS text"))
+    texts = materialize(join_by_id(texts, needed).selectExpr("doc_id", "binary(text) AS text"))
     paired = salted_join(edges, texts.toDF("centre", "centre_text"), "centre", "doc_id").join(texts, "doc_id")
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

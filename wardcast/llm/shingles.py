@@ -8,9 +8,10 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.llm.corpus import broadcast_if_small
-from wardcast.operators.joins import lookup_join
-from wardcast.runtime import evaluate_once
+from wardcast.llm.bit_tables import BitTable
+from wardcast.llm.corpus import join_by_id
+from wardcast.operators.joins import fits_in_broadcast, lookup_join
+from wardcast.runtime import evaluate_once, materialize
 
 # monotonically_increasing_id counts each partition's rows from a multiple of this.
 _IDS_PER_PARTITION = 1 << 33
@@ -80,6 +81,19 @@ def windows(texts: DataFrame, width: int, length: int, stride: int) -> tuple[Dat
     return as_columns(rows, (F.xxhash64(*words[n : n + width]) for n in range(length)))
 
 
+def collisions(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Join the texts' MinHash ``probes`` to the entries of an ``index`` with the same hash as ``key``.
+
+    The probes outweigh the texts, and nearly all of them miss. So where the index is too large to broadcast, a Bloom
+    filter of its keys is broadcast instead, and only the probes that pass it are shuffled.
+    """
+    index = materialize(index)
+    n_entries = index.count()
+    if not fits_in_broadcast(n_entries):
+        probes = materialize(BitTable.bloom_filter(index, "key").keep(probes))
+    return lookup_join(probes, index, ["key"], "inner", n_entries)
+
+
 def exact_containment(documents: DataFrame, patterns: DataFrame, candidates: DataFrame) -> DataFrame:
     """For each candidate (doc_id, pattern), the share of the pattern's shingles that the whole text has.
 
@@ -88,7 +102,7 @@ def exact_containment(documents: DataFrame, patterns: DataFrame, candidates: Dat
     """
     sets = patterns.select("pattern", shingle_set(F.col("words"), F.col("width")).alias("wanted"))
     listed = candidates.groupBy("doc_id", "width").agg(F.collect_set("pattern").alias("patterns"))
-    texts = documents.select("doc_id", "text").join(broadcast_if_small(listed, "patterns"), "doc_id")
+    texts = join_by_id(documents.select("doc_id", "text"), listed, "patterns")
     present = evaluate_once(with_words(texts), "present", shingle_set(F.col("words"), F.col("width")))
     pairs = present.select("doc_id", "present", F.explode("patterns").alias("pattern"))
     compared = lookup_join(pairs, sets, ["pattern"], "inner")

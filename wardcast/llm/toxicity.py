@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.llm.batches import as_list, byte_set, cut_texts, prepare_workers, small_batches, text_slices
-from wardcast.llm.corpus import bounded_sample, broadcast_if_small, or_empty
+from wardcast.llm.corpus import bounded_sample, join_by_id, or_empty
 from wardcast.llm.segments import ChanceSegments, maximal_segments
 from wardcast.runtime import materialize, use_all_cores
 
@@ -149,9 +149,7 @@ def fit_toxicity(
     prepare_workers(spark)
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    labelled = documents.select("doc_id", or_empty("text")).join(
-        broadcast_if_small(bounded_sample(known, max_examples, "doc_id")), "doc_id"
-    )
+    labelled = join_by_id(documents.select("doc_id", or_empty("text")), bounded_sample(known, max_examples, "doc_id"))
     distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
     examples = materialize(distinct.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(N_FOLDS)).cast("int")))
 
