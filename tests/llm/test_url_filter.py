@@ -1,10 +1,14 @@
 """Curated rules decide where they fit, and mined combinations decide the rest. All URLs here are made up."""
 
+import random
+from itertools import combinations
+
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.samples import by_id, prose, table
-from wardcast.llm.url_filter import judge_urls, mine_block_rules
+from wardcast.llm.url_filter import judge_urls, mine_block_rules, url_tokens
 
 CURATED = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("free.test", "/casino/news", "allow")]
 
@@ -62,7 +66,53 @@ def test_repeated_rows_and_null_ids_are_all_judged(spark, mined):
 def test_long_blocked_urls_from_one_template_do_not_explode(spark):
     template = "http://spam.test/" + "/".join(prose(1, 60))
     rules = mine_block_rules(labelled(spark, [(f"{template}/{n}", True) for n in range(20)])).collect()
-    assert [len(rule["items"]) for rule in rules] == [1] * 6
+    tokens = spark.range(1).select(url_tokens(F.lit(template))).first()[0]
+    assert len(tokens) > 30
+    assert sorted(rule["items"] for rule in rules) == [[token] for token in sorted(tokens)]
+
+
+def test_a_pair_is_found_behind_many_tokens_that_are_stronger_alone(spark):
+    tracking = "&".join(a + b for a in "abcde" for b in "abcdefgh")
+    kinds = [
+        (f"free.test/casino?{tracking}", True, 6),
+        (f"paid.test/books?{tracking}", False, 6),
+        ("free.test/books?", False, 14),
+        ("paid.test/casino?", False, 14),
+    ]
+    rows = [(f"http://{url}={n}", blocked) for url, blocked, count in kinds for n in range(count)]
+    rules = mine_block_rules(labelled(spark, rows))
+    pair = ["host:free", "path:casino"]
+    tracked = [[f"query:{word}", token] for word in tracking.split("&") for token in pair]
+    assert sorted(map(tuple, rules.collect())) == [(items, 1.0, 1.0) for items in [pair, *tracked]]
+    found = by_id(judged(spark, enumerate(url for url, _ in rows), rules))
+    assert [found[n].verdict == "block" for n in range(len(rows))] == [blocked for _, blocked in rows]
+
+
+def test_many_weak_tokens_that_differ_in_their_allowed_urls_do_not_explode(spark):
+    words = [a + b for a in "abcde" for b in "abcdefgh"]
+    rows = [(f"http://a.test/{'/'.join(words)}/{n}", True) for n in range(3)]
+    rules = mine_block_rules(labelled(spark, rows + [(f"http://a.test/{word}", False) for word in words])).collect()
+    assert sorted(rule["items"] for rule in rules) == [[f"path:{a}", f"path:{b}"] for a, b in combinations(words, 2)]
+
+
+def test_the_rules_are_those_of_trying_every_combination(spark):
+    draw, words = random.Random(0), "abcdefghij"
+    baskets = [{word for word in words if draw.random() < 0.7} for _ in range(150)]
+    examples = [(basket, draw.random() < (0.95 if basket >= set("abcde") else 0.1)) for basket in baskets]
+    confident = {}
+    for items in (frozenset(items) for size in range(len(words)) for items in combinations(words, size + 1)):
+        labels = [blocked for basket, blocked in examples if items <= basket]
+        if sum(labels) >= 2 and sum(labels) / len(labels) >= 0.9:
+            confident[items] = sum(labels) / len(labels)
+    expected = [
+        (sorted(f"path:{word}" for word in items), confidence)
+        for items, confidence in confident.items()
+        if not any(part < items and confident[part] >= confidence for part in confident)
+    ]
+    rows = [(f"http://{n}/{'/'.join(sorted(basket))}", blocked) for n, (basket, blocked) in enumerate(examples)]
+    rules = mine_block_rules(labelled(spark, rows)).collect()
+    assert max(len(items) for items, _ in expected) > 4
+    assert sorted((sorted(rule["items"]), rule.confidence) for rule in rules) == sorted(expected)
 
 
 def test_without_labels_only_curated_rules_block(spark):

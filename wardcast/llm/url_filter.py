@@ -1,18 +1,18 @@
 """Allowing or blocking URLs by curated rules, and where none fits, by association rules mined from labelled URLs.
 
-FP-growth finds the token combinations that are frequent among blocked URLs. Each is then counted on all examples
-and pruned by support and confidence. The rules are indexed by their rarest token, so a URL is tested only against
-the few rules that one of its tokens leads to.
+Token combinations that are frequent among blocked URLs are grown from conditional pattern bases, as in FP-growth.
+The allowed URLs are counted along, so a branch ends as soon as it can't lead to a rule. The rules are indexed by their
+rarest token, so a URL is tested only against the few rules that one of its tokens leads to.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm.corpus import bounded_sample
-from wardcast.operators.joins import lookup_join
+from wardcast.operators.joins import lookup_join, union_all
 from wardcast.runtime import evaluate_once, materialize
 
 MAX_TOKEN_CHARS = 64
@@ -49,14 +49,12 @@ def url_tokens(url: Column) -> Column:
 class MiningSettings:
     """A rule must cover ``min_support`` of the blocked examples, and ``min_count`` of them at least.
 
-    Rules are fitted on at most ``max_examples`` distinct labelled URLs. Each blocked one offers FP-growth its
-    ``tokens_per_url`` most telling tokens, so there are at most 2 ** tokens_per_url / min_support combinations.
+    Rules are fitted on at most ``max_examples`` distinct labelled URLs.
     """
 
     min_support: float = 0.02
     min_count: int = 2
     min_confidence: float = 0.9
-    tokens_per_url: int = 6
     max_examples: int = 500_000
 
 
@@ -78,23 +76,48 @@ def mine_block_rules(labelled: DataFrame, settings: MiningSettings = MiningSetti
     uses = examples.select("url", "blocked", F.explode("tokens").alias("token"))
     frequent = uses.groupBy("token").agg(F.count("*").alias("n_urls"), F.sum("blocked").alias("n_blocked"))
     frequent = materialize(frequent.where(F.col("n_blocked") >= min_count))
-    # The number of URLs that use a token is spelled out in front of it, so that sorting puts the rarest first.
-    item = F.format_string("%012d %s", "n_urls", "token")
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("n_blocked") / F.col("n_urls"), item.alias("item"))))
-    baskets = lookup_join(uses.where("blocked = 1"), frequent, ["token"]).groupBy("url")
-    telling = F.filter(ranked, lambda entry: entry.col1.isNotNull())
-    baskets = materialize(baskets.agg(F.slice(telling["item"], 1, settings.tokens_per_url).alias("items")))
-    itemsets = FPGrowth(minSupport=min_count / n_blocked * (1 - 1e-9)).fit(baskets).freqItemsets
-    items = F.transform(F.sort_array("items"), lambda entry: F.substring_index(entry, " ", -1))
-
-    covered = _matches(examples, materialize(itemsets.select(items.alias("items"))))
-    rules = covered.groupBy("items").agg(
-        (F.sum("blocked") / n_blocked).alias("support"), F.avg("blocked").alias("confidence")
-    )
-    rules = materialize(rules.where(F.col("confidence") >= settings.min_confidence))
-    parts = _matches(rules.selectExpr("items AS tokens", "confidence AS own_confidence"), rules)
-    redundant = parts.where("size(items) < size(tokens) AND confidence >= own_confidence")
-    return materialize(rules.join(redundant.selectExpr("tokens AS items"), "items", "left_anti"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("n_urls", "token")))["token"]
+    baskets = lookup_join(uses, frequent, ["token"], "inner").groupBy("url", "blocked")
+    combinations = union_all(_grow_combinations(baskets.agg(rarest_first.alias("tokens")), min_count))
+    rules = combinations.where(F.col("confidence") >= settings.min_confidence).where("confidence > best_part")
+    return materialize(rules.select("items", (F.col("n_blocked") / n_blocked).alias("support"), "confidence"))
+
+
+def _grow_combinations(baskets: DataFrame, min_count: float) -> Iterator[DataFrame]:
+    """For each length in turn, the combinations in the baskets (tokens, blocked) that may be a rule or part of one.
+
+    They have ``items``, ``n_blocked``, ``confidence`` and as ``best_part`` the highest confidence of any part.
+
+    Every token of a combination must shut out an allowed URL that the other tokens let in. Otherwise the combination,
+    and all that contain it, are at least as confident without that token. So no rule is lost, although tokens that
+    always occur together are never combined, and a combination that no allowed URL has is not extended.
+    """
+    totals = [F.sum(name).alias(name) for name in ("n_blocked", "n_allowed")]
+    no_items = F.array().cast("array<string>")
+    # A combination's pattern base is the ``rest`` of each basket that has it, with equal ones merged.
+    bases = baskets.selectExpr("tokens AS rest", "blocked AS n_blocked", "1 - blocked AS n_allowed")
+    bases, parts = bases.withColumn("items", no_items), None
+    while parts is None or not parts.isEmpty():
+        steps = materialize(bases.groupBy("items", "rest").agg(*totals))
+        steps = steps.select("*", F.posexplode("rest").alias("place", "token"))
+        steps = steps.withColumn("items", F.array_append("items", F.col("token")))
+        counted = steps.groupBy("items").agg(*totals).where(F.col("n_blocked") >= min_count)
+        kept = counted.withColumn("best_part", F.lit(0.0)) if parts is None else _narrower_than_parts(counted, parts)
+        kept = materialize(kept.withColumn("confidence", F.expr("n_blocked / (n_blocked + n_allowed)")))
+        yield kept
+        parts = kept.where("n_allowed > 0")
+        bases = lookup_join(steps.where("place + 1 < size(rest)"), parts.select("items"), ["items"], "left_semi")
+        bases = bases.withColumn("rest", F.slice("rest", F.col("place") + 2, F.size("rest")))
+
+
+def _narrower_than_parts(combinations: DataFrame, parts: DataFrame) -> DataFrame:
+    """The combinations that, whichever token is left out, become one of ``parts`` with more allowed URLs."""
+    parts = parts.selectExpr("items AS part", "n_allowed AS part_allowed", "greatest(confidence, best_part) AS best")
+    shortened = F.transform("items", lambda token: F.array_remove("items", token))
+    compared = lookup_join(combinations.withColumn("part", F.explode(shortened)), parts, ["part"], "inner")
+    narrower = compared.where("n_allowed < part_allowed").groupBy(*combinations.columns)
+    narrower = narrower.agg(F.count("*").alias("n_parts"), F.max("best").alias("best_part"))
+    return narrower.where("n_parts = size(items)").drop("n_parts")
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
