@@ -115,6 +115,21 @@ def test_the_rules_are_those_of_trying_every_combination(spark):
     assert sorted((sorted(rule["items"]), rule.confidence) for rule in rules) == sorted(expected)
 
 
+def test_a_blocked_host_with_a_third_of_the_rows_leaves_the_others_their_rules(spark):
+    sizes = {"casino": 1_200, "bets": 20, "pills": 2, "books": 2_378}
+    rows = [(f"http://{host}.test/{n}", host != "books") for host, size in sizes.items() for n in range(size)]
+    rules = mine_block_rules(labelled(spark, rows))
+    found = by_id(judged(spark, enumerate(f"http://{host}.test/new" for host in sizes), rules))
+    assert [found[n].verdict for n in range(len(sizes))] == ["block", "block", "block", "allow"]
+
+
+def test_each_of_many_equally_small_hosts_gets_its_rule(spark):
+    hosts = [a + b for a in "abcdefghij" for b in "abcdefghij"]
+    rows = [(f"http://{host}/{n}", True) for host in hosts for n in range(3)]
+    rules = mine_block_rules(labelled(spark, rows)).collect()
+    assert sorted(rule["items"] for rule in rules) == [[f"host:{host}"] for host in hosts]
+
+
 def test_without_labels_only_curated_rules_block(spark):
     found = judged(spark, enumerate(["http://a.net/", "http://a.org/"]), mine_block_rules(labelled(spark, [])))
     assert {n: row.verdict for n, row in by_id(found).items()} == {0: "block", 1: "allow"}

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.llm.corpus import bounded_sample
 from wardcast.operators.joins import lookup_join, union_all
 from wardcast.runtime import evaluate_once, materialize
 
@@ -47,15 +46,13 @@ def url_tokens(url: Column) -> Column:
 
 @dataclass(frozen=True)
 class MiningSettings:
-    """A rule must cover ``min_support`` of the blocked examples, and ``min_count`` of them at least.
+    """A rule must cover ``min_count`` blocked URLs, which must be ``min_confidence`` of all URLs that it covers.
 
-    Rules are fitted on at most ``max_examples`` distinct labelled URLs.
+    The floor is a count over all labelled URLs. As a share, or on a sample, one large site would crowd out the others.
     """
 
-    min_support: float = 0.02
     min_count: int = 2
     min_confidence: float = 0.9
-    max_examples: int = 500_000
 
 
 def mine_block_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings()) -> DataFrame:
@@ -65,12 +62,11 @@ def mine_block_rules(labelled: DataFrame, settings: MiningSettings = MiningSetti
     A URL counts once, as blocked if any of its rows is. Nulls are skipped; without blocked URLs there are no rules.
     """
     distinct = labelled.dropna(subset=["url", "blocked"]).groupBy("url")
-    distinct = materialize(distinct.agg(F.max(F.col("blocked").cast("int")).alias("blocked")))
-    examples = bounded_sample(distinct, settings.max_examples, "url").repartition("url")
+    examples = distinct.agg(F.max(F.col("blocked").cast("int")).alias("blocked"))
     examples = materialize(examples.withColumn("tokens", url_tokens(F.col("url"))))
     n_blocked = examples.where("blocked = 1").count()
-    min_count = max(settings.min_count, settings.min_support * n_blocked)
-    if n_blocked < max(min_count, 1):
+    min_count = max(settings.min_count, 1)
+    if n_blocked < min_count:
         return labelled.sparkSession.createDataFrame([], "items array<string>, support double, confidence double")
 
     uses = examples.select("url", "blocked", F.explode("tokens").alias("token"))
@@ -83,7 +79,7 @@ def mine_block_rules(labelled: DataFrame, settings: MiningSettings = MiningSetti
     return materialize(rules.select("items", (F.col("n_blocked") / n_blocked).alias("support"), "confidence"))
 
 
-def _grow_combinations(baskets: DataFrame, min_count: float) -> Iterator[DataFrame]:
+def _grow_combinations(baskets: DataFrame, min_count: int) -> Iterator[DataFrame]:
     """For each length in turn, the combinations in the baskets (tokens, blocked) that may be a rule or part of one.
 
     They have ``items``, ``n_blocked``, ``confidence`` and as ``best_part`` the highest confidence of any part.
