@@ -60,6 +60,18 @@ def test_edited_notices_several_licenses_and_odd_rows(spark):
     assert report(spark, []).count() == 0
 
 
+def test_licenses_with_the_same_opening_are_told_apart_by_their_whole_texts(spark):
+    whole = {name: text for _, name, text in sorted(LICENSE_TEMPLATES, key=lambda template: len(template[2]))}
+    names = ["BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause", "MIT", "MIT-0", "JSON", "ISC", "0BSD"]
+    cases = [([name], whole[name]) for name in names]
+    # The holder's name is made up for the test.
+    filled = {name: re.sub(r"(?i)the (copyright holder|author)s?", "Example Works", whole[name]) for name in names}
+    cases += [([name], re.sub(r"\d\.", "*", text)) for name, text in filled.items()]
+    cases.append((names[:2], f"{whole[names[0]]} {whole[names[1]]}"))
+    found = by_id(report(spark, enumerate(text for _, text in cases)))
+    assert [found[n].licenses for n in range(len(cases))] == [expected for expected, _ in cases]
+
+
 def test_own_templates_replace_the_built_in_ones(spark):
     rows = [("House", "House-1", "for internal use only"), ("House", "Blank", None), (None, "Short", "too short")]
     templates = table(spark, rows, family=pa.string(), license=pa.string(), text=pa.string())

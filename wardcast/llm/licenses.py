@@ -60,6 +60,7 @@ def find_licenses(
 
     ``templates`` (family, license, text) defaults to the common licenses. A text names a license if it has
     ``min_containment`` of a template's shingles. Of each family, the closest licenses are reported, ties included.
+    Templates that share most of their wording, like a license's opening and its variants, are told apart by the rest.
 
     Null texts, and texts or templates of fewer than ``shingle_words`` words, match nothing. Repeated rows give one
     result, documents without an id are not scanned, and other columns are ignored.
@@ -76,12 +77,44 @@ def find_licenses(
     candidates = shingles.collisions(probes, _passage_bands(patterns, settings))
     found = shingles.exact_containment(texts, patterns, candidates)
     found = found.where(F.col("containment") >= settings.min_containment)
-    found = lookup_join(found, named.select("pattern", "family", "license"), ["pattern"], "inner")
+    found = _best_variants(lookup_join(found, _with_variants(named, settings), ["pattern"], "inner"))
     closest = F.max("containment").over(Window.partitionBy("doc_id", "family"))
     found = found.withColumn("closest", closest).where("containment = closest")
     return found.select("doc_id", "family", "license", "containment").distinct()
 
 
+def _with_variants(named: DataFrame, settings: ScanSettings) -> DataFrame:
+    """Each template with the patterns of its family that it mostly overlaps, and those that it is wholly part of."""
+    own = shingles.shingle_set(F.col("words"), settings.shingle_words)
+    sets = named.select("pattern", "family", "license", own.alias("own"))
+    others = sets.selectExpr("pattern AS other", "family AS other_family", "own AS theirs")
+    pairs = sets.join(others, F.expr("family <=> other_family"))
+    shared = F.size(F.array_intersect("own", "theirs"))
+    alike = shared / F.least(F.size("own"), F.size("theirs")) >= settings.min_containment
+    return materialize(
+        pairs.groupBy("pattern", "family", "license", F.size("own").alias("n_shingles")).agg(
+            F.collect_set(F.when(alike, F.col("other"))).alias("variants"),
+            F.collect_set(F.when(shared == F.size("own"), F.col("other"))).alias("part_of"),
+        )
+    )
+
+
+def _best_variants(found: DataFrame) -> DataFrame:
+    """Drop each match for which the same text has a variant with more evidence: shingles present less those absent.
+
+    Containment alone would favour the shortest wording once a holder's name is filled in. A complete match yields
+    only to a template that it is part of, so two variants that are both quoted in full both stay.
+    """
+    found = found.withColumn("evidence", F.expr("round(n_shingles * (2 * containment - 1))"))
+    rivals = F.collect_list(F.struct("pattern", "evidence")).over(Window.partitionBy("doc_id", "family"))
+    yields_to = F.expr("if(containment = 1, part_of, variants)")
+
+    def wins(rival: Column) -> Column:
+        return (rival.evidence > F.col("evidence")) & F.array_contains(yields_to, rival.pattern)
+
+    return found.withColumn("rivals", rivals).where(~F.exists("rivals", wins))
+
+
 def _built_in_templates() -> Column:
     rows = F.array(*(F.struct(*map(F.lit, template)) for template in LICENSE_TEMPLATES))
     return rows.cast(f"array<struct<{TEMPLATE_SCHEMA}>>")
