@@ -54,6 +54,20 @@ def test_a_portion_with_an_old_and_a_new_report_rewrites_just_their_two_ranges(s
     assert set(merge_revised_reports(spark, folder, folder).inputFiles()) == after
 
 
+def test_a_large_range_is_written_by_several_tasks_even_if_one_task_read_it(spark, spark_setting, tmp_path):
+    spark_setting("spark.sql.shuffle.partitions", 64)
+    spark_setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    spark_setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    rows = spark.range(40_000, numPartitions=1).selectExpr("id", "md5(string(id)) AS text")
+    texts = ledger.Ledger(Warehouse(spark, tmp_path), "texts", "id bigint, text string", ["id"])
+    texts.start_over(0, rows, rows, 2 * ledger.BYTES_PER_RANGE, {})
+    stored = spark.read.parquet(*texts.paths())
+    sizes = [n_rows for _, n_rows in stored.groupBy("_metadata.file_path").count().collect()]
+    assert len(texts.paths()) == 2 and max(sizes) < 5000
+    assert len(sizes) <= 2 * ledger.SLICES_PER_RANGE
+    assert_same_rows(stored, rows)
+
+
 def test_a_new_load_starts_the_stored_table_afresh(spark, tmp_path):
     data_dir = add_file(tmp_path, "crime_feed", [{"crime_id": 1}])
     for key in (7, 1):

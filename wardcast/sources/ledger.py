@@ -24,8 +24,9 @@ from wardcast.sources.warehouse import Warehouse
 
 PARTS_PER_SNAPSHOT = 32
 BYTES_PER_RANGE = 256 << 20
+SLICES_PER_RANGE = 16
 
-_FOLDER, _RANGE = "_ledgers", "ids_from"
+_FOLDER, _RANGE, _SLICE = "_ledgers", "ids_from", "_slice"
 
 # By range, the folders that hold its rows and their sizes in bytes.
 Layout = dict[int, dict[str, int]]
@@ -141,11 +142,22 @@ class Ledger:
         inner_cuts = [cut for cut in cuts if starts[bisect_right(starts, cut) - 1] in large]
         return layout | {start: {} for start in (*ranges, *inner_cuts)}
 
+    def _ranged(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        """The rows with their range, gathered so that each range is written as a few files.
+
+        Spark can't divide what one task sends to another, and neighbouring rows often share a range. So they travel
+        in slices of a range, which Spark puts together again up to its advisory partition size.
+        """
+        ranged = rows.withColumn(_RANGE, range_of(self._id, layout))
+        if len(layout) == 1:
+            return ranged
+        sliced = ranged.withColumn(_SLICE, F.pmod(F.xxhash64(self._id), F.lit(SLICES_PER_RANGE)))
+        return sliced.hint("rebalance", _RANGE, _SLICE).drop(_SLICE)
+
     def _add_part(self, batch_no: int, layout: Layout, rows: DataFrame, remarks: dict) -> tuple[Layout, Layout]:
         """Write and publish a part on top of ``layout``. Returns the layouts of the whole table and of the part."""
         spark, part = self.warehouse.spark, self._store.draft(self.name, f"batch{batch_no}")
-        ranged = rows.withColumn(_RANGE, range_of(self._id, layout))
-        (ranged.hint("rebalance", _RANGE) if len(layout) > 1 else ranged).write.parquet(part.path, partitionBy=[_RANGE])
+        self._ranged(rows, layout).write.parquet(part.path, partitionBy=[_RANGE])
         added = {
             int(name.removeprefix(f"{_RANGE}=")): {part.folder: files.size(spark, f"{part.path}/{name}")}
             for name in files.list_names(spark, part.path)
