@@ -1,16 +1,28 @@
 """How often whole jobs read, parse and shuffle their input, counted over every query that they run."""
 
 import re
+import time
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import functions as F
 
+from tests.comparing import assert_same_rows
 from wardcast.jobs import JOBS
+from wardcast.models import linear, trees
+from wardcast.models.backfitting import least_squares
+from wardcast.models.features import Features
+from wardcast.models.search import Candidate, Trainer
 from wardcast.plans import preparation
-from wardcast.runtime import shared_folder
+from wardcast.runtime import run_together, shared_folder
 from wardcast.sources.warehouse import Warehouse
 
+FEATURES = Features(("size",), ("kind", "area"), "area")
+
 
 def plans_run_by(spark, work) -> list[str]:
     """The physical plan of each query that ``work`` starts, including those behind checkpoints and checks."""
@@ -79,3 +91,54 @@ def test_a_writing_job_leaves_no_scratch_data_behind(spark, tiny_data, tmp_path,
     result = JOBS[job](spark, tiny_data, str(tmp_path))
     assert set(checkpoints.iterdir()) <= before
     result.count()
+
+
+@pytest.fixture
+def visits(spark):
+    return spark.range(600, numPartitions=2).selectExpr(
+        "id", "id % 11 AS size", "string(id % 3) AS kind", "string(id % 7) AS area", "id % 11 + id % 3 + id % 2 AS n"
+    )
+
+
+def counting(spark, data_type: str):
+    """A column function that changes nothing, and the number of values that have gone through it."""
+    n_values = spark.sparkContext.accumulator(0)
+    return F.udf(lambda value: n_values.add(1) or value, data_type), n_values
+
+
+@pytest.mark.parametrize("algorithm", trees.TREE_CLASSES)
+def test_a_tree_fit_builds_the_vector_of_each_row_once(spark, monkeypatch, visits, algorithm):
+    counted, n_vectors = counting(spark, "array<double>")
+    monkeypatch.setattr(trees, "array_to_vector", lambda values: array_to_vector(counted(values)))
+    Trainer(visits, FEATURES, F.col("n"), key="id").fit(Candidate.default(algorithm, FEATURES))
+    assert n_vectors.value == visits.count()
+
+
+def test_tree_fits_on_a_large_table_take_turns_share_their_rows_and_release_them(spark, monkeypatch, visits):
+    running, seen = [], []
+
+    def slow_fit(_, examples):
+        running.append(examples)
+        seen.append(list(running))
+        time.sleep(2)
+        running.remove(examples)
+
+    monkeypatch.setattr(trees, "HELD_ROWS_PER_CORE", 1)
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", slow_fit)
+    trainer = Trainer(visits, FEATURES, F.col("n"), key="id")
+    run_together(spark, [partial(trainer.fit, Candidate.default("decision_tree", FEATURES))] * 4)
+    assert len(seen) == 4 and max(map(len, seen)) == trees.MIN_CONCURRENT_FITS
+    assert all(together[0] is together[-1] and not together[0].storageLevel.useMemory for together in seen)
+
+
+def test_count_models_read_the_rows_once_per_step_and_share_the_first(spark, monkeypatch, visits):
+    steps, ridges = [], (0.0, 300.0)
+    monkeypatch.setattr(linear, "least_squares", lambda *inputs: steps.append(inputs) or least_squares(*inputs))
+    apart = [linear.fit_poisson(visits, FEATURES, F.col("n"), ridge) for ridge in ridges]
+    n_steps_apart = len(steps)
+    counted, n_labels = counting(spark, "bigint")
+    trainer = Trainer(visits, FEATURES, counted("n"), key="id")
+    together = [trainer.fit(Candidate("poisson", FEATURES, {"ridge": ridge})) for ridge in ridges]
+    assert n_labels.value == (n_steps_apart - 1) * visits.count()
+    for one, other in zip(apart, together):
+        assert_same_rows(one.predict(visits), other.predict(visits))

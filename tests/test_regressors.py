@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.building import add_file, add_shuffled, given_table
 from tests.comparing import assert_same_rows, fetched
 from wardcast.models import linear
-from wardcast.models.backfitting import NotConverged
+from wardcast.models.backfitting import Backfitting, NotConverged
 from wardcast.models.features import WEEKLY_FEATURES, Features
 from wardcast.models.least_squares import NormalEquations
 from wardcast.models.linear import fit_linear, fit_poisson
@@ -86,6 +86,16 @@ def test_weighted_fit_equals_the_dense_one(spark, awkward, wide):
     np.testing.assert_allclose(found.prediction, expected, atol=1e-7)
 
 
+@pytest.mark.parametrize("wide", [[], ["area"], ["area", "zone"]])
+def test_extra_columns_are_added_up_once_and_unweighted(spark, awkward, wide):
+    features = Features(("size",), ("zone", "area", "kind"), *wide[:1])
+    inputs = spark.createDataFrame(awkward), features, F.col("n"), F.col("weight")
+    extras = [F.col("n"), F.col("twice")]
+    equations = Backfitting(*inputs, wide, extras) if len(wide) > 1 else NormalEquations(*inputs, extras)
+    assert equations.extra_sums == pytest.approx([awkward.n.sum(), awkward.twice.sum()])
+    assert equations.total_weight == pytest.approx(awkward.weight.sum())
+
+
 def test_count_model_copes_with_groups_of_only_zeros(spark, awkward):
     features = Features(("size", "twice"), ("zone", "area", "kind"), "area")
     rows = spark.createDataFrame(awkward)

@@ -6,7 +6,7 @@ the rounds go on until the gains still to be expected are negligible.
 """
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -42,11 +42,21 @@ def wide_categories(rows: DataFrame, features: Features) -> list[str]:
 class Backfitting:
     """Answers what ``NormalEquations`` does, for any number of ``wide`` categories."""
 
-    def __init__(self, rows: DataFrame, features: Features, target: Column, weight: Column, wide: list[str]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        features: Features,
+        target: Column,
+        weight: Column,
+        wide: list[str],
+        extras: Sequence[Column] = (),
+    ):
         self.features, self._wide = features, wide
-        self._rows = materialize(rows.select(*features.names, target.alias("_target"), weight.alias("_weight")))
-        self.total_weight, self._total_squares = self._rows.selectExpr(
-            "coalesce(sum(_weight), 0)", "coalesce(sum(_weight * _target * _target), 0)"
+        named = [extra.alias(f"_extra{i}") for i, extra in enumerate(extras)]
+        self._rows = materialize(rows.select(*features.names, target.alias("_target"), weight.alias("_weight"), *named))
+        summed = "_weight", "_weight * _target * _target", *[f"_extra{i}" for i in range(len(extras))]
+        self.total_weight, self._total_squares, *self.extra_sums = self._rows.selectExpr(
+            *[f"coalesce(sum({value}), 0)" for value in summed]
         ).first()
         self._fits: dict[tuple, tuple[float, Encoding, float]] = {}
 
@@ -107,10 +117,15 @@ LeastSquares = NormalEquations | Backfitting
 
 
 def least_squares(
-    rows: DataFrame, features: Features, target: Column, weight: Column | None = None, wide: list[str] | None = None
+    rows: DataFrame,
+    features: Features,
+    target: Column,
+    weight: Column | None = None,
+    wide: list[str] | None = None,
+    extras: Sequence[Column] = (),
 ) -> LeastSquares:
     """The weighted linear fit for categories of any size. ``wide`` saves finding the ``wide_categories`` again."""
     wide = wide_categories(rows, features) if wide is None else wide
     if len(wide) > 1:
-        return Backfitting(rows, features, target, F.lit(1.0) if weight is None else weight, wide)
-    return NormalEquations(rows, replace(features, wide=wide[0] if wide else None), target, weight)
+        return Backfitting(rows, features, target, F.lit(1.0) if weight is None else weight, wide, extras)
+    return NormalEquations(rows, replace(features, wide=wide[0] if wide else None), target, weight, extras)

@@ -129,7 +129,9 @@ def _sum_mixtures(model: Regressor, rows: DataFrame, keys: list[str], mixtures:
 
 def _additive(model: Regressor, rows: DataFrame, keys: list[str], background: DataFrame) -> DataFrame:
     names = list(map(code_column, model.feature_names))
-    base, *means = model.score(model.encoding.apply(background)).agg(*map(F.avg, ["prediction", *names])).first()
+    # Averaging equal values can change their last digit, and a constant feature must get exactly 0.
+    averages = [F.when(F.min(name) == F.max(name), F.min(name)).otherwise(F.avg(name)) for name in names]
+    base, *means = model.score(model.encoding.apply(background)).agg(F.avg("prediction"), *averages).first()
     return model.score(model.encoding.apply(rows)).select(
         *keys,
         "prediction",

@@ -7,7 +7,7 @@ reduces the rows to one small matrix and a table with one row per group. Only th
 """
 
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from itertools import combinations, combinations_with_replacement
 
 import numpy as np
@@ -56,9 +56,17 @@ class NormalEquations:
     """The sums that determine the weighted linear fit on ``features``, or on any subset of them.
 
     All categories but the wide one go into the matrix; ``backfitting.least_squares`` sees to it that they are small.
+    Given ``extras``, further columns to add up as ``extra_sums``, all sums come from a single pass over the rows.
     """
 
-    def __init__(self, rows: DataFrame, features: Features, target: Column, weight: Column | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        features: Features,
+        target: Column,
+        weight: Column | None = None,
+        extras: Sequence[Column] = (),
+    ):
         self.spark = rows.sparkSession
         self.features = features
         self._narrow = [name for name in features.categories if name != features.wide]
@@ -69,10 +77,13 @@ class NormalEquations:
             *[value.cast("double").alias(f"x{i}") for i, value in enumerate(values)],
             *[category_of(name).alias(f"c{i}") for i, name in enumerate(self._narrow)],
             (category_of(features.wide) if features.wide else F.lit("")).alias("category"),
+            *[extra.alias(f"e{i}") for i, extra in enumerate(extras)],
         )
-        (self._levels, self._gram), self._groups = run_together(
+        extra_names = [f"e{i}" for i in range(len(extras))]
+        cells, groups = self._sum_rows(data, extra_names)
+        (self._levels, self._gram, self.extra_sums), self._groups = run_together(
             self.spark,
-            [lambda: self._sum_products(data), lambda: self._sum_groups(data) if features.wide else None],
+            [lambda: self._sum_cells(cells, extra_names), lambda: self._map_groups(groups) if features.wide else None],
         )
         self.total_weight = float(self._gram[_CONSTANT, _CONSTANT])
         self._means = self._gram[_CONSTANT] / (self.total_weight or 1.0)
@@ -82,12 +93,23 @@ class NormalEquations:
             steps = [self._groups.agg(F.count("*"), text_size("category")).first, self._between]
             (self._n_groups, self._group_bytes), self._of_group_means = run_together(self.spark, steps)
 
-    def _sum_products(self, data: DataFrame) -> tuple[list[tuple[int, str]], np.ndarray]:
-        """The narrow levels, and the weighted sums of products of all values and level indicators."""
+    def _sum_rows(self, data: DataFrame, extras: list[str]) -> tuple[DataFrame, DataFrame]:
+        """The sums of products per combination of narrow levels; and per wide category, in all and with each level."""
         columns = [f"c{i}" for i in range(len(self._narrow))]
-        pairs = list(combinations_with_replacement(range(self._n_values), 2))
-        cells = data.groupBy(columns).agg(*[F.expr(f"sum(w * x{i} * x{j}) AS s{i}_{j}") for i, j in pairs])
-        sums = F.expr("array(" + ", ".join(f"coalesce(sum(s{i}_{j}), 0)" for i, j in pairs) + ")")
+        pairs = combinations_with_replacement(range(self._n_values), 2)
+        sums = [F.expr(f"sum(w * x{i} * x{j}) AS s{i}_{j}") for i, j in pairs]
+        sums += [F.sum(name).alias(name) for name in extras]
+        by_group = [["category"], *[["category", name] for name in columns]]
+        if extras and self.features.wide:
+            both = materialize(data.groupingSets([columns, *by_group], "category", *columns).agg(*sums))
+            return both.where("category IS NULL"), both.where("category IS NOT NULL")
+        return data.groupBy(columns).agg(*sums), data.groupingSets(by_group, "category", *columns).agg(*sums)
+
+    def _sum_cells(self, cells: DataFrame, extras: list[str]) -> tuple[list[tuple[int, str]], np.ndarray, list[float]]:
+        """The narrow levels, the weighted sums of products of all values and level indicators, and the extra sums."""
+        columns = [f"c{i}" for i in range(len(self._narrow))]
+        products = [f"s{i}_{j}" for i, j in combinations_with_replacement(range(self._n_values), 2)]
+        sums = F.expr("array(" + ", ".join(f"coalesce(sum({name}), 0)" for name in products + extras) + ")")
         margins = [margin for size in range(3) for margin in combinations(columns, size)]
         grouped = cells.groupingSets(margins, *columns) if columns else cells
         found = [
@@ -98,26 +120,24 @@ class NormalEquations:
 
         slot = {level: self._n_values + i for i, level in enumerate(levels)}
         upper = np.zeros((self._n_values + len(levels),) * 2)
+        extra_sums = [0.0] * len(extras)
         for margin, margin_sums in found:
             if margin:
                 upper[slot[margin[0]], slot[margin[-1]]] = margin_sums[0]
             else:
-                upper[np.triu_indices(self._n_values)] = margin_sums
+                upper[np.triu_indices(self._n_values)] = margin_sums[: len(products)]
+                extra_sums = margin_sums[len(products) :]
             if len(margin) == 1:
                 upper[: self._n_values, slot[margin[0]]] = margin_sums[: self._n_values]
-        return levels, upper + np.triu(upper, 1).T
+        return levels, upper + np.triu(upper, 1).T, extra_sums
 
-    def _sum_groups(self, data: DataFrame) -> DataFrame:
+    def _map_groups(self, groups: DataFrame) -> DataFrame:
         """Per wide category, a map of its weighted sums: in all under '', and for each narrow level."""
         columns = [f"c{i}" for i in range(len(self._narrow))]
-        sums = ", ".join(f"sum(w * x{i})" for i in range(self._n_values))
+        sums = ", ".join(f"s0_{i}" for i in range(self._n_values))
         level = "coalesce(" + "".join(f"'{i}:' || c{i}, " for i in range(len(columns))) + "'')"
-        return materialize(
-            data.groupingSets([["category"], *[["category", name] for name in columns]], "category", *columns)
-            .agg(F.expr(f"array({sums}) AS sums"))
-            .groupBy("category")
-            .agg(F.expr(f"map_from_entries(collect_list(struct({level}, sums))) AS sums"))
-        )
+        by_level = F.expr(f"map_from_entries(collect_list(struct({level}, array({sums})))) AS sums")
+        return materialize(groups.groupBy("category").agg(by_level))
 
     def _group_vectors(self) -> DataFrame:
         """Per wide category, its weighted sums as a ``vector`` in the order of the matrix."""

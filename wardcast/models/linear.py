@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from wardcast.models.backfitting import LeastSquares, NotConverged, least_squares, wide_categories
 from wardcast.models.features import Encoding, Features, code_column, number_of
 from wardcast.models.regressor import Regressor
-from wardcast.runtime import run_together
 
 # Logarithms of expected counts are held within this bound, so that weights stay finite.
 MAX_LOG_COUNT = 50.0
@@ -57,47 +56,48 @@ def fit_linear(equations: LeastSquares, features: Features, ridge: float = 0.0)
     return LinearModel("linear", encoding, intercept)
 
 
-def fit_poisson(rows: DataFrame, features: Features, count: Column, ridge: float = 0.0) -> LinearModel:
-    """Fit a log-linear model of a count that is never negative, by reweighted least squares.
+class PoissonTrainer:
+    """Fits log-linear models of a count that is never negative, by reweighted least squares.
 
     Numbers enter by their logarithm, so the prediction grows as a power of them and not exponentially.
-    Raises ``NotConverged`` rather than return a fit that is still improving.
+    Each step reads the rows once. The sums of the first don't depend on the ridge, so all fits share them.
     """
-    rows = rows.select(*features.names, count.cast("double").alias("_y"))
-    fitted = rows.withColumn("_log_mean", F.expr("ln(_y + 0.5)"))
-    wide = wide_categories(rows, features)
-    for step in range(MAX_POISSON_STEPS):
-        model, gain, deviance, total = _poisson_step(fitted, features, wide, ridge)
-        if not total:
-            return replace(model, intercept=LOG_OF_ZERO)
-        # The gain also bounds how far the fitted counts' sum can be from the actual one.
-        if step and gain <= POISSON_TOLERANCE * min(max(deviance, POISSON_TOLERANCE), total):
-            return model
-        log_mean = F.greatest(F.least(model.total(), F.lit(MAX_LOG_COUNT)), F.lit(-MAX_LOG_COUNT))
-        fitted = model.encoding.apply(rows).withColumn("_log_mean", log_mean)
-    raise NotConverged(f"the Poisson fit was still improving after {MAX_POISSON_STEPS} steps")
-
-
-def _poisson_step(
-    fitted: DataFrame, features: Features, wide: list[str], ridge: float
-) -> tuple[LinearModel, float, float, float]:
-    """One Newton step: the next model, its expected gain, the deviance before it, and the total count."""
-    logarithms = {name: number_of(name, logarithmic=True) for name in features.numbers}
-    fitted = fitted.withColumns(logarithms | {"_mean": F.exp("_log_mean")})
-    equations, (pearson, deviance, total) = run_together(
-        fitted.sparkSession,
-        [
-            lambda: least_squares(fitted, features, F.expr("_log_mean + _y / _mean - 1"), F.col("_mean"), wide),
-            fitted.selectExpr(
-                "coalesce(sum(pow(_y - _mean, 2) / _mean), 0)",
-                "2 * sum(if(_y > 0, _y * ln(_y / _mean), 0) - _y + _mean)",
-                "sum(_y)",
-            ).first,
-        ],
-    )
-    intercept, encoding = equations.solve(features.names, ridge)
-    gain = pearson - equations.least_error(features.names, ridge)
-    return LinearModel("poisson", replace(encoding, logarithmic=True), intercept), abs(gain), deviance, total
+
+    def __init__(self, rows: DataFrame, features: Features, count: Column):
+        self.features = features
+        self._rows = rows.select(*features.names, count.cast("double").alias("_y"))
+        self._wide = wide_categories(self._rows, features)
+        self._first_sums = self._sums(self._rows, F.expr("ln(_y + 0.5)"))
+
+    def fit(self, ridge: float = 0.0) -> LinearModel:
+        """Take Newton steps. Raises ``NotConverged`` rather than return a fit that is still improving."""
+        equations, pearson, deviance, total = self._first_sums
+        for step in range(MAX_POISSON_STEPS):
+            intercept, encoding = equations.solve(self.features.names, ridge)
+            model = LinearModel("poisson", replace(encoding, logarithmic=True), intercept)
+            if not total:
+                return replace(model, intercept=LOG_OF_ZERO)
+            # The gain also bounds how far the fitted counts' sum can be from the actual one.
+            gain = abs(pearson - equations.least_error(self.features.names, ridge))
+            if step and gain <= POISSON_TOLERANCE * min(max(deviance, POISSON_TOLERANCE), total):
+                return model
+            log_mean = F.greatest(F.least(model.total(), F.lit(MAX_LOG_COUNT)), F.lit(-MAX_LOG_COUNT))
+            equations, pearson, deviance, total = self._sums(model.encoding.apply(self._rows), log_mean)
+        raise NotConverged(f"the Poisson fit was still improving after {MAX_POISSON_STEPS} steps")
+
+    def _sums(self, rows: DataFrame, log_mean: Column) -> tuple[LeastSquares, float, float, float]:
+        """The equations of a step from the fit ``log_mean``, its Pearson error and deviance, and the total count."""
+        logarithms = {name: number_of(name, logarithmic=True) for name in self.features.numbers}
+        fitted = rows.withColumn("_log_mean", log_mean).withColumns(logarithms | {"_mean": F.exp("_log_mean")})
+        target = F.expr("_log_mean + _y / _mean - 1")
+        extras = "pow(_y - _mean, 2) / _mean", "2 * (if(_y > 0, _y * ln(_y / _mean), 0) - _y + _mean)", "_y"
+        equations = least_squares(fitted, self.features, target, F.col("_mean"), self._wide, list(map(F.expr, extras)))
+        return equations, *equations.extra_sums
+
+
+def fit_poisson(rows: DataFrame, features: Features, count: Column, ridge: float = 0.0) -> LinearModel:
+    """A single fit of a ``PoissonTrainer``."""
+    return PoissonTrainer(rows, features, count).fit(ridge)
 
 
 def forward_selection(equations: LeastSquares) -> list[tuple[str, float]]:

@@ -15,7 +15,7 @@ from wardcast.functions.draws import uniform_draw
 from wardcast.functions.metrics import DEFAULT_METRIC, named_metric
 from wardcast.models.backfitting import LeastSquares, NotConverged, least_squares
 from wardcast.models.features import Features
-from wardcast.models.linear import fit_linear, fit_poisson
+from wardcast.models.linear import PoissonTrainer, fit_linear, fit_poisson
 from wardcast.models.regressor import Regressor
 from wardcast.models.trees import TREE_CLASSES, TreeModel, TreeTrainer
 from wardcast.runtime import materialize, run_together
@@ -109,12 +109,17 @@ class Trainer:
 
     def __init__(self, rows: DataFrame, features: Features, target: Column, seed: int = SEED, key: str = "row_id"):
         self.rows, self.features, self.target, self.seed, self.key = rows, features, target, seed, key
-        self._equations_lock, self._trees_lock = Lock(), Lock()
+        self._count = F.greatest(F.rint(target), F.lit(0))
+        self._equations_lock, self._poisson_lock, self._trees_lock = Lock(), Lock(), Lock()
 
     @cached_property
     def _equations(self) -> LeastSquares:
         return least_squares(self.rows, self.features, self.target)
 
+    @cached_property
+    def _poisson(self) -> PoissonTrainer:
+        return PoissonTrainer(self.rows, self.features, self._count)
+
     @cached_property
     def _trees(self) -> TreeTrainer:
         return TreeTrainer(self.rows, self.features, self.target, self.key)
@@ -131,8 +136,11 @@ class Trainer:
     def fit(self, candidate: Candidate) -> Regressor:
         """Fit one candidate. Without any rows, the result is a model that predicts 0."""
         if candidate.algorithm == "poisson":
-            count = F.greatest(F.rint(self.target), F.lit(0))
-            return fit_poisson(self.rows, candidate.features, count, **candidate.settings)
+            if candidate.features != self.features:
+                return fit_poisson(self.rows, candidate.features, self._count, **candidate.settings)
+            with self._poisson_lock:
+                poisson = self._poisson
+            return poisson.fit(**candidate.settings)
         if candidate.algorithm in TREE_CLASSES:
             trees = self._tree_trainer()
             if trees.n_rows:
@@ -180,13 +188,13 @@ class Search:
 
     def tune(self, algorithms: Sequence[str]) -> list[Trial]:
         """Try every algorithm with all its settings, and then the best of those without each one feature."""
-        trials = self.compare_algorithms(algorithms)
-        variants = [
-            replace(trial.candidate, settings=trial.candidate.settings | change)
-            for trial in trials
-            for change in ALGORITHMS[trial.candidate.algorithm][1:]
+        defaults = [Candidate.default(name, self._trainer.features) for name in algorithms]
+        steps = [partial(self._try, "algorithm", default) for default in defaults] + [
+            partial(self._try, "settings", replace(default, settings=default.settings | change))
+            for default in defaults
+            for change in ALGORITHMS[default.algorithm][1:]
         ]
-        trials += self.run("settings", variants)
+        trials = run_together(self._holdout.sparkSession, steps)
         best = best_trial(trials).candidate
         subsets = [best.features.without(name) for name in best.features.names]
         return trials + self.run("features", [replace(best, features=subset) for subset in subsets if subset.names])

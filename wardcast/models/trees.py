@@ -9,7 +9,11 @@ such a number, they start from the means of the pair of categories that interact
 """
 
 import math
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
+from threading import Lock, Semaphore
 
 from pyspark.ml import Model, regression
 from pyspark.ml.functions import array_to_vector
@@ -21,7 +25,7 @@ from wardcast.models.features import Encoding, Features, category_of, code_colum
 from wardcast.models.pairs import CategoryPair, strongest_pair
 from wardcast.models.regressor import Regressor
 from wardcast.operators.joins import text_size
-from wardcast.runtime import materialize, run_together
+from wardcast.runtime import cached, materialize, run_together
 from wardcast.settings import SEED
 
 # By algorithm: the estimator, and the class of the model that it fits.
@@ -48,6 +52,11 @@ MIN_ROWS_PER_TASK = 10_000
 MIN_TASKS = 8
 ROWS_PER_TASK = 1_000_000
 
+# A running fit holds all its rows on the executors, so fits on large tables take turns. Two may always run, as one
+# leaves cores idle between its passes.
+HELD_ROWS_PER_CORE = 2_000_000
+MIN_CONCURRENT_FITS = 2
+
 
 @dataclass(frozen=True)
 class TreeModel(Regressor):
@@ -135,6 +144,35 @@ class TreeTrainer:
             .select("_label", "_is_watched", *map(code_column, features.names))
         )
         self._pair = None if self._lines else strongest_pair(self._encoded, features.categories, self.mean)
+        room = HELD_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+        self._turns = Semaphore(max(room // max(self.n_rows, 1), MIN_CONCURRENT_FITS))
+        self._held: dict[tuple[str, ...], tuple[DataFrame, ExitStack]] = {}
+        self._n_readers, self._held_lock = Counter(), Lock()
+
+    @contextmanager
+    def _examples(self, model: TreeModel) -> Iterator[DataFrame]:
+        """The ``_inputs`` of a model's trees, and as ``label`` what its start leaves over.
+
+        Spark reads these at least three times per fit, and vectors are costly to build. So they are built once for
+        all running fits on the same features, and dropped when the last of those ends.
+        """
+        names = model.feature_names
+        with self._held_lock:
+            if names not in self._held:
+                left_over = F.col("_label") - _in_steps(F.col("_start"))
+                examples = model.with_inputs(self._encoded).select("_inputs", left_over.alias("label"), "_is_watched")
+                holding = ExitStack()
+                self._held[names] = holding.enter_context(cached(examples)), holding
+            examples, holding = self._held[names]
+            self._n_readers[names] += 1
+        try:
+            yield examples
+        finally:
+            with self._held_lock:
+                self._n_readers[names] -= 1
+                if not self._n_readers[names]:
+                    del self._held[names]
+                    holding.close()
 
     def fit(self, algorithm: str, features: Features, seed: int, **settings: object) -> TreeModel:
         """Fit on some or all of the features. ``settings`` are parameters of Spark's estimator."""
@@ -143,8 +181,8 @@ class TreeTrainer:
         slopes = {name: slope for _, name, slope in lines[-1:]}
         pair = self._pair if self._pair and set(self._pair.names) <= set(features.categories) else None
         model = TreeModel(algorithm, encoding, self.mean, slopes, pair, trees=None)
-        left_over = model.with_inputs(self._encoded).withColumn("label", F.col("_label") - _in_steps(F.col("_start")))
         estimator = TREE_CLASSES[algorithm][0](featuresCol="_inputs", seed=seed, **settings)
-        if "validationTol" in settings and self._encoded.select("_is_watched").distinct().count() == 2:
-            estimator.setValidationIndicatorCol("_is_watched")
-        return replace(model, trees=estimator.fit(left_over))
+        with self._turns, self._examples(model) as examples:
+            if "validationTol" in settings and examples.select("_is_watched").distinct().count() == 2:
+                estimator.setValidationIndicatorCol("_is_watched")
+            return replace(model, trees=estimator.fit(examples))

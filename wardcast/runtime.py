@@ -103,6 +103,20 @@ def materialize(rows: DataFrame, keep: bool = False) -> DataFrame:
     return stored
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once and hold them on the executors until leaving, in the same partitions and order.
+
+    This is for rows that are read several times in quick succession. A lost part is computed again.
+    """
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def on_release(undo: Callable[[], object]) -> None:
     """Have the surrounding ``releasing_scratch``, if there is one, call ``undo`` on leaving."""
     if (pending := _scratch.get()) is not None:
