recover_missing_wards: prune the search before it shuffles

Symptom: recover_missing_wards shuffled 353 MB for 0.07 GB of reports, most of it rows that the nearest-donor search dropped right afterwards.
Evidence: Each level paired a position with dozens of squares and shuffled all pairs to a window just to find its new bound; two levels alone wrote 121 and 137 MB. Every level also regrouped all donors, and positions with a donor on the spot were searched like any other.
Fix: Aggregate the bound per position first and filter the pairs where they are made. Cut only the squares that some position still follows, and settle positions that have their own donor without a search. Broadcasts keep the row limit of lookup_join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 734 -> 469 s, shuffle 5.04 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.05 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 403 -> 134 MB; at 6 GB of input CPU 3771 -> 1823 s, shuffle 54.74 -> 17.55 GB, spill 0.00 -> 0.00 GB, read 6.60 -> 6.57 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 503 -> 253 MB; with hot keys, at 1 GB of input CPU 746 -> 487 s, shuffle 5.04 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.05 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 403 -> 134 MB.

@@ -2,7 +2,8 @@
 
 The map is cut into ever smaller squares. A position follows only the squares whose donors' bounding box could
 hold something nearer than the best donor that it has met, until each such square has a single donor position. So a
-far-off position costs as little as a close one, and reports that share a position are searched once.
+far-off position costs as little as a close one. Reports that share a position are searched once, and not at all if
+a donor shares it too. Only the squares that some position follows are cut further.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,8 @@ from wardcast.runtime import materialize
 POSITION_BITS = 39
 BITS_PER_LEVEL = 3
 
+_SQUARE = ["square_x", "square_y"]
+
 
 def _positions(crimes: DataFrame) -> DataFrame:
     """Add ``x`` and ``y`` in map units, in which a degree of longitude is half as long; null unless plausible."""
@@ -25,6 +28,12 @@ def _positions(crimes: DataFrame) -> DataFrame:
     return crimes.withColumns({"x": F.when(is_located, x), "y": F.when(is_located, y)})
 
 
+def _followed_donors(donors: DataFrame, searching: DataFrame, shift: int, max_squares: int) -> DataFrame:
+    """The donors in those squares of side 2 ** shift that ``searching`` follows, which are ``max_squares`` at most."""
+    placed = donors.withColumns({f"square_{axis}": F.shiftright(axis, shift) for axis in "xy"})
+    return lookup_join(placed, searching.select(_SQUARE).distinct(), _SQUARE, "left_semi", max_squares)
+
+
 def _squares(donors: DataFrame, shift: int) -> DataFrame:
     """The squares of side 2 ** shift that hold donors, with their parent, their bounding box and one ``donor``."""
     squares = donors.groupBy(F.shiftright("x", shift).alias("inner_x"), F.shiftright("y", shift).alias("inner_y")).agg(
@@ -40,20 +49,32 @@ def _gap(low: str, high: str) -> Column:
     return F.hypot(*(F.expr(f"greatest({low}.{axis} - {axis}, {axis} - {high}.{axis}, 0)") for axis in "xy"))
 
 
+def _in_reach(searching: DataFrame, squares: DataFrame, n_squares: int) -> DataFrame:
+    """Pair each position with those inner ``squares`` that lie within its new ``bound``, the nearest donor met."""
+    # A followed square has dozens of inner ones, and few stay in reach. So the pairs are never shuffled: they are
+    # made once to aggregate the bounds, and once more to be filtered by them.
+    met = lookup_join(searching, squares, _SQUARE, "inner", n_squares)
+    bounds = met.groupBy("x", "y").agg(F.min(F.least("bound", _gap("donor", "donor"))).alias("bound"))
+    bounded = materialize(searching.drop("bound").join(bounds, ["x", "y"]))
+    # The margin covers the rounding of doubles; the finalists are compared exactly.
+    is_in_reach = _gap("low", "high") <= F.col("bound") * (1 + 1e-9)
+    return lookup_join(bounded, squares, _SQUARE, "inner", n_squares).where(is_in_reach)
+
+
 def _nearest(positions: DataFrame, donors: DataFrame) -> DataFrame:
     """For each distinct (x, y), the ``best`` of the donors, with its exact squared distance."""
     searching = positions.selectExpr("x", "y", "0L AS square_x", "0L AS square_y", "double('inf') AS bound")
-    finalists = []
+    finalists, max_followed = [], 1
     for shift in range(POSITION_BITS - BITS_PER_LEVEL, -1, -BITS_PER_LEVEL):
-        reached = lookup_join(searching, materialize(_squares(donors, shift)), ["square_x", "square_y"], "inner")
-        # The margin covers the rounding of doubles; the finalists are compared exactly.
-        is_in_reach = _gap("low", "high") <= F.col("bound") * (1 + 1e-9)
-        bound = F.least("bound", F.min(_gap("donor", "donor")).over(Window.partitionBy("x", "y")))
-        reached = materialize(reached.where(is_in_reach).withColumn("bound", bound).where(is_in_reach))
+        followed = _followed_donors(donors, searching, shift + BITS_PER_LEVEL, max_followed)
+        squares = materialize(_squares(followed, shift))
+        n_squares = squares.count()
+        reached = materialize(_in_reach(searching, squares, n_squares))
         finalists.append(reached.where("low = high").select("x", "y", "donor"))
         crowded = reached.where("low != high")
         searching = crowded.select("x", "y", "inner_x", "inner_y", "bound").toDF(*searching.columns)
-        if searching.isEmpty():
+        max_followed = min(n_squares, searching.count())
+        if not max_followed:
             break
     dx, dy = ((F.col(axis) - F.col(f"donor.{axis}")).cast("decimal(13, 0)") for axis in "xy")
     best = F.min(F.struct((dx * dx + dy * dy).alias("squared"), "donor.id_key", "donor.ward"))
@@ -66,10 +87,22 @@ def nearest_wards(crimes: DataFrame) -> DataFrame:
     Ties go to the lowest ``id_key``. All three are null without a plausible position or without any donor.
     """
     placed = _positions(crimes)
-    donors = placed.where(reports.has_ward() & F.isnotnull("x")).groupBy("x", "y")
-    donors = materialize(donors.agg(F.min("id_key").alias("id_key"), F.min_by("ward", "id_key").alias("ward")))
-    lacking = materialize(placed.where(~F.coalesce(reports.has_ward(), F.lit(False))).select("id_key", "x", "y"))
-    nearest = _nearest(lacking.select("x", "y").dropna().distinct(), donors)
+    has_ward = F.coalesce(reports.has_ward(), F.lit(False))
+    donor_id = F.when(has_ward, F.col("id_key"))
+    positions = materialize(
+        placed.where(F.isnotnull("x"))
+        .groupBy("x", "y")
+        .agg(
+            F.min(donor_id).alias("id_key"),
+            F.min_by("ward", donor_id).alias("ward"),
+            F.bool_or(has_ward).alias("has_donor"),
+            F.bool_or(~has_ward).alias("needs_donor"),
+        )
+    )
+    donors = positions.where("has_donor")
+    lacking = materialize(placed.where(~has_ward).select("id_key", "x", "y"))
+    on_the_spot = donors.where("needs_donor").selectExpr("x", "y", "struct(0BD AS squared, id_key, ward) AS best")
+    nearest = union_all([_nearest(positions.where("NOT has_donor"), donors), on_the_spot])
     return lookup_join(lacking, nearest, ["x", "y"]).selectExpr(
         "id_key", "best.id_key AS donor_id_key", "best.ward AS recovered_ward", "sqrt(best.squared) / 2e9 AS distance"
     )
