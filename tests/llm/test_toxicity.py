@@ -1,12 +1,16 @@
 """The segment search is exact, and the classifier built on it holds on documents that it hasn't seen."""
 
+import random
+from collections import Counter
+
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, table, text_of
-from wardcast.llm.corpus import read_corpus_table
+from tests.shuffles import counting_shuffles
+from wardcast.llm.corpus import in_task_sized_parts, read_corpus_table
 from wardcast.llm.queries import is_held_out, toxicity_scores, training_labels
 from wardcast.llm.segments import maximal_segments
 from wardcast.llm.toxicity import fit_toxicity
@@ -61,6 +65,47 @@ def test_without_toxic_examples_nothing_is_rejected(spark, marks):
     assert {row.predicted for row in by_id(fit_toxicity(texts, labels(spark, marks)).score(texts)).values()} == {0}
 
 
+def test_fitting_shuffles_far_less_than_the_labelled_texts(spark):
+    # Long made-up texts with a small vocabulary, so that their token counts weigh next to nothing.
+    generator, words = random.Random(0), prose(0, 200)
+    texts = [" ".join(generator.choices(words, k=10_000)) for _ in range(100)]
+    with counting_shuffles(spark) as shuffled:
+        fit_toxicity(documents(spark, enumerate(texts)), labels(spark, [(n, n % 2) for n in range(100)]))
+    assert 0 < shuffled.n_bytes < sum(map(len, texts)) / 10
+
+
+def test_copies_count_once_whatever_their_ids_and_are_toxic_if_any_is(spark):
+    texts = [*(" ".join([*prose(n, 30), INSULT * (n % 5 == 0)]) for n in range(60)), ""]
+    marks = [(n, int(n % 5 == 0 and n < 60)) for n in range(61)]
+    plain = fit_toxicity(documents(spark, enumerate(texts)), labels(spark, marks))
+
+    clean_copies_of_toxic = [(100, texts[0]), (101, texts[5])]
+    two_under_one_id = [(1 if n == 2 else n, text) for n, text in enumerate(texts)]
+    rows = [*clean_copies_of_toxic, *two_under_one_id * 2, (102, texts[10]), (103, None), (None, INSULT)]
+    odd = fit_toxicity(documents(spark, rows), labels(spark, [*marks, *((n, 0) for n in range(100, 104))]))
+
+    assert "zorblax" in plain.lexicon.value.entries
+    assert list(odd.lexicon.value.entries) == list(plain.lexicon.value.entries)
+    assert odd.lexicon.value.log_odds.tolist() == plain.lexicon.value.log_odds.tolist()
+    assert (odd.chance, odd.intercept, odd.slope) == (plain.chance, plain.intercept, plain.slope)
+
+
+@pytest.mark.parametrize(("rows_per_partition", "is_shuffled"), [(2, False), (20, False), (40, True)])
+def test_thin_partitions_are_merged_and_only_overfull_ones_shuffled(
+    spark, spark_setting, rows_per_partition, is_shuffled
+):
+    spark_setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    n_rows = 40 * spark.sparkContext.defaultParallelism
+    spark_setting("spark.sql.shuffle.partitions", n_rows // 10)
+    spark_setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(n_rows, numPartitions=n_rows // rows_per_partition).selectExpr("lpad(id, 100, 'x') AS text")
+    with counting_shuffles(spark) as shuffled:
+        parts = in_task_sized_parts(rows).selectExpr("spark_partition_id() AS task", "text").collect()
+    assert sorted(row.text for row in parts) == sorted(row.text for row in rows.collect())
+    assert 10 <= max(Counter(row.task for row in parts).values()) <= 20
+    assert (shuffled.n_rows >= n_rows) == is_shuffled
+
+
 def test_held_out_documents_are_classified_well(spark, medium_data):
     assert training_labels(spark, medium_data).where(is_held_out()).count() == 0
     held_out = toxicity_scores(spark, medium_data).where("held_out")

@@ -1,5 +1,6 @@
 """The corpus tables, and ways to pick documents out of them by their integer doc_id without moving their texts."""
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.text import quoted
 from wardcast.llm.bit_tables import BitTable
-from wardcast.operators.joins import fits_in_broadcast, repeated_keys
-from wardcast.runtime import materialize
+from wardcast.operators.joins import fits_in_broadcast, repeated_keys, text_size
+from wardcast.runtime import advised_task_bytes, materialize
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +70,19 @@ def bounded_sample(rows: DataFrame, max_rows: int, *keys: str) -> DataFrame:
     # Thinning first keeps the rows that meet in the final selection near the bound, whatever the table's size.
     share = (2 * max_rows + 100) / max(rows.count(), 1)
     return rows.where(draw <= share).orderBy(draw, *keys).limit(max_rows)
+
+
+def in_task_sized_parts(stored: DataFrame) -> DataFrame:
+    """Stored rows with distinct values of ``text``, in partitions that each suit one task.
+
+    Rows picked from a large table lie thinly in many partitions, which are merged without a shuffle. The texts move
+    only if some partition holds more than twice the advised size.
+    """
+    spark = stored.sparkSession
+    advised = advised_task_bytes(spark)
+    sizes = stored.groupBy(F.spark_partition_id()).agg(text_size("text").alias("size"))
+    largest = sizes.agg(F.max("size")).first()[0] or 1
+    if largest > 2 * advised:
+        return materialize(stored.repartition("text"))
+    n_merged = math.ceil(stored.rdd.getNumPartitions() / max(advised // largest, 1))
+    return stored.coalesce(max(n_merged, spark.sparkContext.defaultParallelism))

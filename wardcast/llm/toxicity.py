@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.llm.batches import as_list, byte_set, cut_texts, prepare_workers, small_batches, text_slices
-from wardcast.llm.corpus import bounded_sample, join_by_id, or_empty
+from wardcast.llm.bit_tables import BitTable
+from wardcast.llm.corpus import bounded_sample, in_task_sized_parts, join_by_id, or_empty
 from wardcast.llm.segments import ChanceSegments, maximal_segments
 from wardcast.runtime import materialize, use_all_cores
 
@@ -150,8 +151,7 @@ def fit_toxicity(
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     labelled = join_by_id(documents.select("doc_id", or_empty("text")), bounded_sample(known, max_examples, "doc_id"))
-    distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    examples = materialize(distinct.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(N_FOLDS)).cast("int")))
+    examples = _distinct_texts(labelled).withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(N_FOLDS)).cast("int"))
 
     lexicon = spark.sparkContext.broadcast(_fit_lexicon(examples, prior_strength, min_log_odds, max_entries))
     scanned = materialize(examples.select("toxic", _scan(lexicon, F.col("text"), F.col("fold")).alias("scan")))
@@ -160,6 +160,14 @@ def fit_toxicity(
     return ToxicityModel(lexicon, chance, max_p_value, *_fit_sigmoid(np.array(sorted(bins), float).reshape(-1, 3)))
 
 
+def _distinct_texts(labelled: DataFrame) -> DataFrame:
+    """One (text, toxic) per text, toxic if any of its copies is. To find the copies, only digests are shuffled."""
+    # A doc_id may repeat, so the rows get ids of their own. Once stored, those stay the same in every pass.
+    stored = materialize(labelled.select("text", "toxic", F.monotonically_increasing_id().alias("row_id")))
+    chosen = stored.groupBy(F.unhex(F.sha2("text", 256))).agg(F.max_by("row_id", "toxic").alias("row_id"))
+    return in_task_sized_parts(BitTable.of_ids(materialize(chosen), "row_id").keep(stored).drop("row_id"))
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per token, how many clean and toxic texts of each fold use it. Repeats within a text are no new evidence."""
     for batch in small_batches(batches):
@@ -203,11 +211,13 @@ def _fit_lexicon(examples: DataFrame, prior_strength: float, min_log_odds: float
                 columns = [batch[name].take(listed), toxic[listed, ALL_FOLDS], by_fold]
                 yield pa.record_batch(columns, ["entry", "uses", "log_odds"])
 
-    stemmed = counts.withColumn("stem", F.concat(F.left("token", F.lit(STEM_CHARS)), F.lit("*"))).select(
-        "token",
-        "stem",
-        F.array(*_CELLS).alias("own"),
-        F.array(*[F.sum(cell).over(Window.partitionBy("stem")) for cell in _CELLS]).alias("shared"),
+    # Only tokens and their counts are shuffled; the stem and the arrays are derived from them afterwards.
+    stem = F.concat(F.left("token", F.lit(STEM_CHARS)), F.lit("*"))
+    stemmed = (
+        counts.repartition(stem)
+        .withColumn("stem", stem)
+        .withColumn("shared", F.array(*[F.sum(cell).over(Window.partitionBy("stem")) for cell in _CELLS]))
+        .select("token", "stem", F.array(*_CELLS).alias("own"), "shared")
     )
     entries = stemmed.mapInArrow(list_entries, "entry string, uses long, log_odds array<double>")
     entries = entries.dropDuplicates(["entry"]).orderBy(F.desc("uses"), "entry").limit(max_entries).collect()

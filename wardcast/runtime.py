@@ -153,6 +153,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(n_partitions, *keys)
 
 
+def advised_task_bytes(spark: SparkSession) -> int:
+    """The size that the session aims for when it merges or splits partitions."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 def use_all_cores(scanned: DataFrame) -> DataFrame:
     """Deal out rows that are costly to parse, if their files would leave most cores idle.
 
