@@ -119,7 +119,7 @@ def test_a_lookup_of_few_rows_but_much_text_is_not_broadcast(spark, monkeypatch,
         ("regression_scores", 1),
         ("edge_week_completeness", 1),
         ("daily_type_counts", 1),
-        ("block_weekly_features", 2),
+        ("block_weekly_features", 1),
         ("weekly_features", 0),
         ("predict_json_rows", 2),
     ],

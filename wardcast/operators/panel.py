@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wardcast import settings
 from wardcast.functions import dates
+from wardcast.functions.draws import uniform_draw
 from wardcast.functions.literals import constant_array
 from wardcast.functions.text import clean_label, zero_padded
 from wardcast.operators import reports
@@ -23,6 +24,11 @@ SERIES_KEY = ("ward", "primary_type")
 
 N_WEEKS = (settings.LAST_DATE - settings.FIRST_DATE).days // 7 + 1
 
+# A series with this many reports is busy: its weekly counts take fewer rows in two shuffles than its reports in one.
+BUSY_SERIES_REPORTS = 2 * N_WEEKS
+PROBES_PER_BUSY_SERIES = 10
+MAX_BUSY_SERIES = 10_000
+
 
 @dataclass(frozen=True)
 class WeeklyPanel:
@@ -205,29 +211,55 @@ def filled_cells(kept: DataFrame) -> DataFrame:
     )
 
 
+def _busy_series(kept: DataFrame, series_hash: Column) -> list[int]:
+    """The hashes of the series that a probe of the reports finds busy; one more than MAX_BUSY_SERIES at most."""
+    is_probed = uniform_draw(settings.SEED, "probe", "id_key") < PROBES_PER_BUSY_SERIES / BUSY_SERIES_REPORTS
+    busy = kept.where(is_probed).groupBy(series_hash).count().where(F.col("count") >= PROBES_PER_BUSY_SERIES)
+    return [hashed for hashed, _ in busy.take(MAX_BUSY_SERIES + 1)]
+
+
+def _partial_counts(kept: DataFrame, series_key: Sequence[str]) -> DataFrame:
+    """Rows whose ``n`` adds up to each series' count in the week of ``sunday``, a day number.
+
+    In a sparse series nearly every report has a week to itself, so counting would shuffle them all and save no rows.
+    Only the busy series are counted here, which leaves no series more than a few thousand rows. The probe decides
+    just where a report is counted; none is left out.
+    """
+    rows = kept.select(F.unix_date(dates.week_start("event_date")).alias("sunday"), *series_key, F.lit(1).alias("n"))
+
+    def counted(some: DataFrame) -> DataFrame:
+        return some.groupBy("sunday", *series_key).agg(F.count("*").alias("n"))
+
+    series_hash = F.xxhash64(*series_key)
+    busy = _busy_series(kept, series_hash)
+    if not busy:
+        return rows
+    if len(busy) > MAX_BUSY_SERIES:
+        return counted(rows)
+    is_busy = series_hash.isin(busy)
+    return rows.where(~is_busy).unionByName(counted(rows.where(is_busy)))
+
+
 def sparse_weekly_features(kept: DataFrame, series_key: Sequence[str]) -> DataFrame:
     """Counts and neighbours of only those weekly cells that have reports.
 
     This is for series so fine that a dense panel would be almost all zeros. A neighbouring week
     without a row counts 0, or null if it lies outside the span.
     """
-    by_week = Window.partitionBy(*series_key).orderBy("week_start")
+    by_week = Window.partitionBy(*series_key).orderBy("sunday")
+    week_start = F.date_from_unix_date("sunday")
 
-    def neighbour(shift, days: int) -> Column:
-        week = F.date_add("week_start", days)
-        return F.when(shift("week_start").over(by_week) == week, shift("n_current").over(by_week)).when(
-            week.between(settings.FIRST_DATE, settings.LAST_DATE), 0
-        )
+    def count_after(days: int) -> Column:
+        return F.zeroifnull(F.sum("n").over(by_week.rangeBetween(days, days)))
+
+    def neighbour(days: int) -> Column:
+        return F.when(F.date_add(week_start, days).between(settings.FIRST_DATE, settings.LAST_DATE), count_after(days))
 
+    counts = {"n_previous": neighbour(-7), "n_current": count_after(0), "n_next": neighbour(7)}
     return (
-        kept.groupBy(dates.week_start("event_date").alias("week_start"), *series_key)
-        .agg(F.count("*").alias("n_current"))
-        .select(
-            "week_start",
-            *series_key,
-            neighbour(F.lag, -7).alias("n_previous"),
-            "n_current",
-            neighbour(F.lead, 7).alias("n_next"),
-        )
+        _partial_counts(kept, series_key)
+        .withColumns(counts | {"repeats_week": F.lag("sunday").over(by_week).eqNullSafe(F.col("sunday"))})
+        .where("NOT repeats_week")
+        .select(week_start.alias("week_start"), *series_key, *counts)
         .selectExpr("*", "n_current - n_previous AS n_change")
     )
